@@ -1,0 +1,52 @@
+"""Connected components of a graph of any size and shape."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hustings.scratch import Workspace
+
+
+def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
+    """``node`` and ``component`` for every node of the undirected edges ``(a, b)``.
+
+    A component is named after an arbitrary one of its nodes. The result reads from ``workspace``.
+
+    This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020). In each step every node
+    merges into the neighbour with the least hash. The graph shrinks by a constant factor whatever
+    its shape, so even a long chain takes logarithmically many steps. A hub is only ever the key of
+    a partial aggregation or of a join between saved tables, which AQE splits.
+    """
+    merges = []
+    while not merges or not edges.isEmpty():
+        merge = workspace.save(_least_neighbours(edges, seed=len(merges)))
+        merges.append(merge)
+        edges = workspace.save(_contract(edges, merge))
+
+    components = merges.pop()
+    for merge in reversed(merges):
+        later = components.toDF("component", "final")
+        components = merge.join(later, "component", "left").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
+    return components
+
+
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    lesser_end = F.least(
+        *(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
+    )
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("lesser"))
+        .groupBy("node")
+        .agg(F.min("lesser")["node"].alias("component"))
+    )
+
+
+def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    return (
+        edges.join(merge.toDF("a", "new_a"), "a")
+        .join(merge.toDF("b", "new_b"), "b")
+        .where("new_a != new_b")
+        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        .distinct()
+    )
