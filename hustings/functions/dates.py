@@ -75,6 +75,9 @@ class DayRange:
         if self.first > self.last:
             raise ValueError(f"the start {self.first} is after the end {self.last}")
 
+    def __len__(self) -> int:
+        return (self.last - self.first).days + 1
+
     def holds(self, seconds: ColumnOrName) -> Column:
         """Whether epoch seconds lie in the range, in a form that reaches the Parquet scan."""
         start = (self.first - _EPOCH).days * SECONDS_PER_DAY
@@ -92,5 +95,4 @@ class DayRange:
                 F.date_add(first, number).alias("before_date"),
             )
 
-        numbers = F.sequence(F.lit(1), F.lit((self.last - self.first).days + 1))
-        return F.inline(F.transform(numbers, window))
+        return F.inline(F.transform(F.sequence(F.lit(1), F.lit(len(self))), window))

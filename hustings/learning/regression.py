@@ -38,14 +38,22 @@ def calibrate_polarity(labelled: DataFrame, word_lists: WordLists) -> DataFrame:
 def fit_logistic(x: np.ndarray, positives: np.ndarray, totals: np.ndarray) -> tuple[float, float]:
     """Intercept and slope of the penalised logistic fit to grouped outcomes, by Newton's method."""
     design = np.column_stack([np.ones_like(x), x])
+
+    def loss(trial: np.ndarray) -> float:
+        odds = design @ trial
+        misfit = positives @ np.logaddexp(0, -odds) + (totals - positives) @ np.logaddexp(0, odds)
+        return misfit + trial @ trial / 2
+
     coefficients = np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         chance = (1 + np.tanh(design @ coefficients / 2)) / 2
         gradient = design.T @ (totals * chance - positives) + coefficients
         curvature = (design.T * (totals * chance * (1 - chance))) @ design + np.eye(2)
         step = np.linalg.solve(curvature, gradient)
-        # Far from the minimum the curvature misleads, so long steps are shortened.
-        coefficients -= step / max(1.0, np.abs(step).sum())
+        # Far from the minimum a full step can overshoot. The slack allows for rounding near it.
+        while loss(coefficients - step) > loss(coefficients) * (1 + 1e-12):
+            step /= 2
+        coefficients -= step
     return float(coefficients[0]), float(coefficients[1])
 
 

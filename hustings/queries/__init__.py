@@ -1,7 +1,8 @@
-"""Every job and report as a ready-made function of ``(spark, data_dir)``.
+"""Every job and report as a ready-made function of ``(spark, data)``.
 
-``data_dir`` holds the input tables as ``NAME.parquet``. A query that writes does so in a new
-folder under the shared scratch root and returns what it reads back, so the inputs never change.
+``data`` is a folder that holds the input tables as ``NAME.parquet``, or a ``Tables`` that locates
+them one by one. A query that writes does so in a new folder under the shared scratch root and
+returns what it reads back, so its inputs never change.
 
 Each ``*_sql`` module states its neighbour's results in plain DuckDB SQL. The SQL is written for
 clarity, not speed, and the tests hold the queries to it.

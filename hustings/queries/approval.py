@@ -4,64 +4,64 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings.analytics import trends
 from hustings.operators import approval
-from hustings.sources.tables import Tables
+from hustings.sources.tables import Data, Tables
 
 
-def post_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_opinions(spark: SparkSession, data: Data) -> DataFrame:
     """The stored posts that count as factual opinions, with side, signed and weighted votes."""
-    return approval.post_opinions(Tables(spark, data_dir).stored_posts)
+    return approval.post_opinions(Tables.of(spark, data).stored_posts)
 
 
-def daily_opinion(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_opinion(spark: SparkSession, data: Data) -> DataFrame:
     """The votes of approving and of disapproving posts per candidate and day."""
-    return approval.daily_opinion(_tallies(spark, data_dir))
+    return approval.daily_opinion(_tallies(spark, data))
 
 
-def daily_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_shares(spark: SparkSession, data: Data) -> DataFrame:
     """Each side's signed share of a candidate's daily totals."""
-    return approval.daily_shares(_tallies(spark, data_dir))
+    return approval.daily_shares(_tallies(spark, data))
 
 
-def daily_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_approval(spark: SparkSession, data: Data) -> DataFrame:
     """Vote-weighted approval per candidate and day: the central figure of the dashboard."""
-    return approval.daily_approval(_tallies(spark, data_dir))
+    return approval.daily_approval(_tallies(spark, data))
 
 
-def weekly_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_approval(spark: SparkSession, data: Data) -> DataFrame:
     """Vote-weighted approval per candidate and week, with weeks starting on Sunday."""
-    return approval.weekly_approval(_tallies(spark, data_dir))
+    return approval.weekly_approval(_tallies(spark, data))
 
 
-def monthly_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_approval(spark: SparkSession, data: Data) -> DataFrame:
     """Vote-weighted approval per candidate and calendar month."""
-    return approval.monthly_approval(_tallies(spark, data_dir))
+    return approval.monthly_approval(_tallies(spark, data))
 
 
-def all_time_frames_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_time_frames_view(spark: SparkSession, data: Data) -> DataFrame:
     """Define the six approval views for SQL users and read the one that stacks all time frames."""
-    approval.register_views(_tallies(spark, data_dir))
+    approval.register_views(_tallies(spark, data))
     return spark.sql("SELECT * FROM all_time_frames")
 
 
-def rolling_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_approval(spark: SparkSession, data: Data) -> DataFrame:
     """Approval over the trailing seven days, as a trend line without holes."""
-    return trends.rolling_approval(Tables(spark, data_dir).stored_posts)
+    return trends.rolling_approval(Tables.of(spark, data).stored_posts)
 
 
-def smoothed_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_approval(spark: SparkSession, data: Data) -> DataFrame:
     """Approval over the whole history so far, with votes fading at a half-life of a week."""
-    return trends.smoothed_approval(Tables(spark, data_dir).stored_posts)
+    return trends.smoothed_approval(Tables.of(spark, data).stored_posts)
 
 
-def weekly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_leaderboard(spark: SparkSession, data: Data) -> DataFrame:
     """Each week's ranking of the candidates, with their movement since the week before."""
-    return trends.weekly_leaderboard(weekly_approval(spark, data_dir))
+    return trends.weekly_leaderboard(weekly_approval(spark, data))
 
 
-def mention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def mention_spikes(spark: SparkSession, data: Data) -> DataFrame:
     """The days on which posts about a candidate surged, with the tone of each."""
-    return trends.mention_spikes(Tables(spark, data_dir).stored_posts)
+    return trends.mention_spikes(Tables.of(spark, data).stored_posts)
 
 
-def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approval.day_tallies(Tables(spark, data_dir).stored_posts)
+def _tallies(spark: SparkSession, data: Data) -> DataFrame:
+    return approval.day_tallies(Tables.of(spark, data).stored_posts)

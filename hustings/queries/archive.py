@@ -8,37 +8,37 @@ from hustings.queries.campaign import BACKFILL_DAYS
 from hustings.scratch import new_folder
 from hustings.sinks.quarantine import Quarantine
 from hustings.sources.archive import archive_items
-from hustings.sources.tables import Tables
+from hustings.sources.tables import Data, Tables
 
 
-def parse_archive_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_archive_responses(spark: SparkSession, data: Data) -> DataFrame:
     """One typed row per post in the archive's answers, skipping answers that cannot be used."""
-    return archive_items(Tables(spark, data_dir).archive_responses)
+    return archive_items(Tables.of(spark, data).archive_responses)
 
 
-def quarantine_bad_responses(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def quarantine_bad_responses(spark: SparkSession, data: Data, strict: bool = False) -> DataFrame:
     """Set unusable answers aside with a reason, and show which requests must be made again."""
     quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
-    return quarantine_responses(Tables(spark, data_dir), quarantine, strict)
+    return quarantine_responses(Tables.of(spark, data), quarantine, strict)
 
 
-def rank_archive_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_archive_posts(spark: SparkSession, data: Data) -> DataFrame:
     """All distinct upvoted archive posts in one numbered order, best-voted and oldest first."""
-    return coverage.ranked_archive_posts(parse_archive_responses(spark, data_dir))
+    return coverage.ranked_archive_posts(parse_archive_responses(spark, data))
 
 
-def backfill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Per search and day, whether the archive was asked, failed, had nothing or gave posts."""
-    return coverage.archive_coverage(Tables(spark, data_dir).archive_responses, BACKFILL_DAYS)
+    return coverage.archive_coverage(Tables.of(spark, data).archive_responses, BACKFILL_DAYS)
 
 
-def combine_live_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def combine_live_and_archive(spark: SparkSession, data: Data) -> DataFrame:
     """Live and archive posts in one shape without exact repeats, counted by where they came from."""
-    items = parse_archive_responses(spark, data_dir)
-    return coverage.combined_sources(Tables(spark, data_dir).submissions, items)
+    items = parse_archive_responses(spark, data)
+    return coverage.combined_sources(Tables.of(spark, data).submissions, items)
 
 
-def store_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_archive_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Per candidate and day, the posts that store and archive share, lack or value differently."""
-    items = parse_archive_responses(spark, data_dir)
-    return coverage.reconcile(Tables(spark, data_dir).stored_posts, items, BACKFILL_DAYS)
+    items = parse_archive_responses(spark, data)
+    return coverage.reconcile(Tables.of(spark, data).stored_posts, items, BACKFILL_DAYS)

@@ -5,65 +5,65 @@ from pyspark.sql import DataFrame, SparkSession
 from hustings.analytics import authors, explanations, networks, sampling, sketches
 from hustings.plans.quality import export_labelling_sample
 from hustings.scratch import new_folder
-from hustings.sources.tables import Tables
+from hustings.sources.tables import Data, Tables
 
 
-def weightiest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def weightiest_posts(spark: SparkSession, data: Data) -> DataFrame:
     """The three posts that weigh most on each side of each candidate's week."""
-    return explanations.weightiest_posts(Tables(spark, data_dir).stored_posts)
+    return explanations.weightiest_posts(Tables.of(spark, data).stored_posts)
 
 
-def top_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_sentiment_words(spark: SparkSession, data: Data) -> DataFrame:
     """The ten positive and ten negative words most used about each candidate."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return explanations.top_sentiment_words(tables.stored_posts, tables.lexicon)
 
 
-def opinion_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def opinion_filter_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """How many posts and votes reach the approval figures, and why the rest don't."""
-    return explanations.opinion_funnel(Tables(spark, data_dir).stored_posts)
+    return explanations.opinion_funnel(Tables.of(spark, data).stored_posts)
 
 
-def author_balanced_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_balanced_approval(spark: SparkSession, data: Data) -> DataFrame:
     """Monthly approval with one voice per author, which bots and viral posts cannot dominate."""
-    return authors.author_balanced_approval(Tables(spark, data_dir).stored_posts)
+    return authors.author_balanced_approval(Tables.of(spark, data).stored_posts)
 
 
-def author_adjusted_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_adjusted_polarity(spark: SparkSession, data: Data) -> DataFrame:
     """Each candidate's mean polarity without the habitual tone of those who write about them."""
-    return authors.author_adjusted_polarity(Tables(spark, data_dir).stored_posts)
+    return authors.author_adjusted_polarity(Tables.of(spark, data).stored_posts)
 
 
-def coordinated_author_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def coordinated_author_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Groups of accounts linked by identical titles, since such campaigns distort approval."""
-    return networks.coordinated_groups(Tables(spark, data_dir).submissions)
+    return networks.coordinated_groups(Tables.of(spark, data).submissions)
 
 
-def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_authors(spark: SparkSession, data: Data) -> DataFrame:
     """About how many people posted about each candidate per day, week and month."""
-    return sketches.distinct_authors(Tables(spark, data_dir).stored_posts)
+    return sketches.distinct_authors(Tables.of(spark, data).stored_posts)
 
 
-def approx_vote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_vote_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Quantiles of votes per candidate and month, which show how far viral posts dominate."""
-    return sketches.vote_quantiles(Tables(spark, data_dir).stored_posts)
+    return sketches.vote_quantiles(Tables.of(spark, data).stored_posts)
 
 
-def approx_heavy_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_authors(spark: SparkSession, data: Data) -> DataFrame:
     """The accounts, such as bots, that write an outsized share of the posts about a candidate."""
-    return sketches.heavy_authors(Tables(spark, data_dir).stored_posts)
+    return sketches.heavy_authors(Tables.of(spark, data).stored_posts)
 
 
-def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_audience_overlap(spark: SparkSession, data: Data) -> DataFrame:
     """For every two candidates, about how many people post about both."""
-    return sketches.audience_overlap(Tables(spark, data_dir).stored_posts)
+    return sketches.audience_overlap(Tables.of(spark, data).stored_posts)
 
 
-def approval_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def approval_confidence_interval(spark: SparkSession, data: Data) -> DataFrame:
     """A 95% interval around monthly approval, to tell real shifts from a few lucky posts."""
-    return sampling.approval_intervals(Tables(spark, data_dir).stored_posts)
+    return sampling.approval_intervals(Tables.of(spark, data).stored_posts)
 
 
-def sample_for_labelling(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_for_labelling(spark: SparkSession, data: Data) -> DataFrame:
     """Draw a repeatable sample, even across candidates and classes, and export it as a sheet."""
-    return export_labelling_sample(Tables(spark, data_dir).stored_posts, new_folder(spark, "sample"))
+    return export_labelling_sample(Tables.of(spark, data).stored_posts, new_folder(spark, "sample"))

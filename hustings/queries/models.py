@@ -7,49 +7,49 @@ from hustings.plans import modelling
 from hustings.queries.approval import weekly_approval
 from hustings.queries.campaign import FORECAST_HELD_OUT_FROM
 from hustings.scratch import new_folder
-from hustings.sources.tables import Tables
+from hustings.sources.tables import Data, Tables
 
 
-def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_sentiment_classifier(spark: SparkSession, data: Data) -> DataFrame:
     """Learn a sentiment model from the hand labels and show its verdicts on held-out posts."""
-    return modelling.train_and_test(Tables(spark, data_dir), new_folder(spark, "classifier"))
+    return modelling.train_and_test(Tables.of(spark, data), new_folder(spark, "classifier"))
 
 
-def model_based_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_based_approval(spark: SparkSession, data: Data) -> DataFrame:
     """Classify every stored post with a learned model, and save the monthly approval that follows."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return modelling.classify_store(tables, tables.stored_posts, new_folder(spark, "classified"))
 
 
-def calibrate_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_polarity(spark: SparkSession, data: Data) -> DataFrame:
     """How likely a post is truly positive at each polarity score."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return regression.calibrate_polarity(tables.labelled_posts, tables.word_lists)
 
 
-def learn_word_valences(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_word_valences(spark: SparkSession, data: Data) -> DataFrame:
     """Which words signal approval in the hand labels, and which lexicon entries disagree."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return valences.learn_valences(tables.labelled_posts, tables.lexicon)
 
 
-def propagate_word_valence(spark: SparkSession, data_dir: str) -> DataFrame:
+def propagate_word_valence(spark: SparkSession, data: Data) -> DataFrame:
     """Suggested valences for slang and other unlisted words, from the posts they occur in."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return valences.propagate_valences(tables.stored_posts, tables.lexicon)
 
 
-def author_camps(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_camps(spark: SparkSession, data: Data) -> DataFrame:
     """Authors clustered into four camps by how they write about the candidates."""
-    return camps.author_camps(Tables(spark, data_dir).stored_posts)
+    return camps.author_camps(Tables.of(spark, data).stored_posts)
 
 
-def discussion_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def discussion_topics(spark: SparkSession, data: Data) -> DataFrame:
     """The issues that stored posts discuss, and each candidate's approval on each."""
-    posts = Tables(spark, data_dir).stored_posts
+    posts = Tables.of(spark, data).stored_posts
     return topics.approval_by_issue(posts, topics.learn_issues(posts))
 
 
-def forecast_weekly_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_weekly_approval(spark: SparkSession, data: Data) -> DataFrame:
     """Each candidate's approval for the coming week, forecast from the last two."""
-    return regression.forecast_approval(weekly_approval(spark, data_dir), FORECAST_HELD_OUT_FROM)
+    return regression.forecast_approval(weekly_approval(spark, data), FORECAST_HELD_OUT_FROM)

@@ -12,74 +12,74 @@ from hustings.operators.sizing import spread
 from hustings.plans import quality
 from hustings.scratch import new_folder
 from hustings.sources.sheets import write_labelled_sheet
-from hustings.sources.tables import Tables
+from hustings.sources.tables import Data, Tables
 
 
-def score_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_polarity(spark: SparkSession, data: Data) -> DataFrame:
     """How positive or negative every landed post is, from -1 to 1."""
-    return _post_scores(Tables(spark, data_dir)).select("post_id", "polarity")
+    return _post_scores(Tables.of(spark, data)).select("post_id", "polarity")
 
 
-def score_subjectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_subjectivity(spark: SparkSession, data: Data) -> DataFrame:
     """How personal or factual every landed post is, and how many words that rests on."""
-    return _post_scores(Tables(spark, data_dir)).select("post_id", "scored_words", "subjectivity")
+    return _post_scores(Tables.of(spark, data)).select("post_id", "scored_words", "subjectivity")
 
 
-def score_with_full_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_full_rule_set(spark: SparkSession, data: Data) -> DataFrame:
     """Both scores of every landed post, with idioms, emoticons and emoji taken into account."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return informal_scores(_post_texts(tables), ["post_id"], tables.word_lists).drop("scored_words")
 
 
 def score_with_custom_scorer(
-    spark: SparkSession, data_dir: str, scorer: Scorer | None = None
+    spark: SparkSession, data: Data, scorer: Scorer | None = None
 ) -> DataFrame:
     """Score every stored post with the caller's code, by default a count of signed words."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     scorer = scorer or sign_count_scorer(tables.lexicon)
     scored = with_custom_scores(spread(tables.stored_posts), scorer)
     return scored.select("pk", "polarity", "subjectivity")
 
 
-def candidate_sentence_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_sentence_polarity(spark: SparkSession, data: Data) -> DataFrame:
     """Score only the sentences that name a post's candidate, so praise of a rival doesn't count."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return sentence_polarity(tables.stored_posts, tables.catalog, tables.word_lists)
 
 
-def load_labelled_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_labelled_sheet(spark: SparkSession, data: Data) -> DataFrame:
     """Export the hand labels as a sheet, load it back without its footer, and check the labels."""
     sheet = f"{new_folder(spark, 'labels')}/labels.csv"
-    write_labelled_sheet(Tables(spark, data_dir).labelled_posts, sheet)
+    write_labelled_sheet(Tables.of(spark, data).labelled_posts, sheet)
     loaded = Tables(spark, labelled_posts=sheet).labelled_posts
     return evaluation.with_label_check(evaluation.drop_footer(loaded))
 
 
-def predicted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def predicted_labels(spark: SparkSession, data: Data) -> DataFrame:
     """The scorer's verdict beside each hand label, for reading through the mistakes."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     labelled = evaluation.drop_footer(tables.labelled_posts)
     return evaluation.predict_labels(labelled, tables.word_lists)
 
 
-def evaluate_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_scorer(spark: SparkSession, data: Data) -> DataFrame:
     """Report the scorer's accuracy, ROC point and area under the curve on the hand labels."""
-    return quality.evaluate_scorer(Tables(spark, data_dir), new_folder(spark, "evaluation"))
+    return quality.evaluate_scorer(Tables.of(spark, data), new_folder(spark, "evaluation"))
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrix(spark: SparkSession, data: Data) -> DataFrame:
     """The scorer's three verdicts against the hand labels, with recall and precision."""
-    return evaluation.confusion_matrix(predicted_labels(spark, data_dir))
+    return evaluation.confusion_matrix(predicted_labels(spark, data))
 
 
-def polarity_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def polarity_roc_curve(spark: SparkSession, data: Data) -> DataFrame:
     """The full ROC curve of the polarity score, with the area under it."""
-    return evaluation.roc_curve(predicted_labels(spark, data_dir))
+    return evaluation.roc_curve(predicted_labels(spark, data))
 
 
-def subjectivity_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def subjectivity_cutoff_sweep(spark: SparkSession, data: Data) -> DataFrame:
     """Accuracy and coverage at each subjectivity cutoff, to test the choice of one half."""
-    return evaluation.cutoff_sweep(predicted_labels(spark, data_dir))
+    return evaluation.cutoff_sweep(predicted_labels(spark, data))
 
 
 def _post_texts(tables: Tables) -> DataFrame:

@@ -8,35 +8,35 @@ from hustings.operators.catalog import review_catalog
 from hustings.queries.campaign import BACKFILL_DAYS, SEARCH_TEXT
 from hustings.scratch import new_folder
 from hustings.sources.sheets import write_catalog_sheet
-from hustings.sources.tables import Tables
+from hustings.sources.tables import Data, Tables
 
 
-def load_candidate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_candidate_catalog(spark: SparkSession, data: Data) -> DataFrame:
     """Export the catalog as a sheet, load it back, and flag unusable, repeated and shared rows."""
     sheet = f"{new_folder(spark, 'catalog')}/catalog.csv"
-    write_catalog_sheet(Tables(spark, data_dir).catalog, sheet)
+    write_catalog_sheet(Tables.of(spark, data).catalog, sheet)
     return review_catalog(Tables(spark, entity_queries=sheet).catalog)
 
 
-def keyword_search(spark: SparkSession, data_dir: str, query_text: str = SEARCH_TEXT) -> DataFrame:
+def keyword_search(spark: SparkSession, data: Data, query_text: str = SEARCH_TEXT) -> DataFrame:
     """All posts, of any time, that hold every word of a query."""
-    return search.search(Tables(spark, data_dir).submissions, query_text)
+    return search.search(Tables.of(spark, data).submissions, query_text)
 
 
-def date_range_search(spark: SparkSession, data_dir: str, query_text: str = SEARCH_TEXT) -> DataFrame:
+def date_range_search(spark: SparkSession, data: Data, query_text: str = SEARCH_TEXT) -> DataFrame:
     """The posts written in the backfill range that hold every word of a query."""
-    return search.search(Tables(spark, data_dir).submissions, query_text, BACKFILL_DAYS)
+    return search.search(Tables.of(spark, data).submissions, query_text, BACKFILL_DAYS)
 
 
-def match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """Which posts each catalog query matches, and so which candidates they mention."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return search.match_posts(tables.submissions, tables.catalog)
 
 
-def newest_hits_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def newest_hits_per_query(spark: SparkSession, data: Data) -> DataFrame:
     """The 250 newest posts of every catalog query, as one live search returns them."""
-    return search.newest_hits(match_candidates(spark, data_dir)).selectExpr(
+    return search.newest_hits(match_candidates(spark, data)).selectExpr(
         "query_ord",
         "hit_rank",
         "candidate",
@@ -46,33 +46,33 @@ def newest_hits_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_hits_per_query_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_hits_per_query_day(spark: SparkSession, data: Data) -> DataFrame:
     """The 100 best-voted posts of every catalog query on each day of the backfill range."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     hits = search.best_hits_per_day(tables.submissions, tables.catalog, BACKFILL_DAYS)
     return hits.select("query_ord", "date", "hit_rank", "candidate", "post_id", "score")
 
 
-def query_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_yield(spark: SparkSession, data: Data) -> DataFrame:
     """What each catalog query contributes, to find dead, redundant and ambiguous ones."""
-    return audits.query_yield(match_candidates(spark, data_dir), Tables(spark, data_dir).catalog)
+    return audits.query_yield(match_candidates(spark, data), Tables.of(spark, data).catalog)
 
 
-def poll_cap_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_cap_loss(spark: SparkSession, data: Data) -> DataFrame:
     """The posts and votes that a live search capped at 250 misses, per query and poll."""
-    return audits.poll_cap_loss(match_candidates(spark, data_dir), Tables(spark, data_dir).job_runs)
+    return audits.poll_cap_loss(match_candidates(spark, data), Tables.of(spark, data).job_runs)
 
 
-def key_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_collision_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Different posts that collapse into one store key, and which of them each job would keep."""
-    return audits.key_collisions(match_candidates(spark, data_dir))
+    return audits.key_collisions(match_candidates(spark, data))
 
 
-def candidate_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_co_mentions(spark: SparkSession, data: Data) -> DataFrame:
     """Pairs of candidates named in the same posts, whose sentiment counts in full for both."""
-    return networks.co_mentions(match_candidates(spark, data_dir))
+    return networks.co_mentions(match_candidates(spark, data))
 
 
-def candidate_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_centrality(spark: SparkSession, data: Data) -> DataFrame:
     """How central each candidate is in the discussion, from who is named together with whom."""
-    return networks.candidate_centrality(match_candidates(spark, data_dir))
+    return networks.candidate_centrality(match_candidates(spark, data))

@@ -14,7 +14,7 @@ from hustings.sinks.dashboard import Dashboard
 from hustings.sinks.database import DatabaseTable
 from hustings.sinks.post_store import PostStore
 from hustings.sinks.versioned import write_report
-from hustings.sources.tables import Tables
+from hustings.sources.tables import Data, Tables
 
 
 def store_with_history(tables: Tables) -> PostStore:
@@ -29,54 +29,54 @@ def new_dashboard(spark: SparkSession, database: DatabaseTable | None = None) ->
     return Dashboard(spark, new_folder(spark, "dashboard"), database)
 
 
-def create_post_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_post_store(spark: SparkSession, data: Data) -> DataFrame:
     """Create the post store and load the history, twice over, which must change nothing."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     store = store_with_history(tables)
     store.create()
     store.load(tables.stored_posts)
     return store.read()
 
 
-def live_ingest(spark: SparkSession, data_dir: str, newest: int | None = None) -> DataFrame:
+def live_ingest(spark: SparkSession, data: Data, newest: int | None = None) -> DataFrame:
     """The store after adding the landed posts that mention a candidate."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     store = store_with_history(tables)
     ingest(tables, store, newest)
     return store.read()
 
 
-def capped_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def capped_live_ingest(spark: SparkSession, data: Data) -> DataFrame:
     """The store after one poll of a live search, which sees the 250 newest posts of each query."""
-    return live_ingest(spark, data_dir, LIVE_SEARCH_LIMIT)
+    return live_ingest(spark, data, LIVE_SEARCH_LIMIT)
 
 
-def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """The store after filling the backfill range from the archive's answers."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     store = store_with_history(tables)
     backfill.backfill_from_archive(tables, store, BACKFILL_DAYS)
     return store.read()
 
 
-def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """The store after filling the backfill range with each query's best landed posts of each day."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     store = store_with_history(tables)
     day_windows = backfill.backfill_from_history(tables, store, BACKFILL_DAYS)
     write_report(day_windows, new_folder(spark, "day-windows"))
     return store.read()
 
 
-def refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_summary(spark: SparkSession, data: Data) -> DataFrame:
     """The serving table of daily, weekly and monthly approval, rebuilt from the stored posts."""
     dashboard = new_dashboard(spark)
-    publish.refresh_summary(Tables(spark, data_dir).stored_posts, dashboard)
+    publish.refresh_summary(Tables.of(spark, data).stored_posts, dashboard)
     return dashboard.summary.read()
 
 
 def publish_summary_to_database(
-    spark: SparkSession, data_dir: str, database: DatabaseTable | None = None
+    spark: SparkSession, data: Data, database: DatabaseTable | None = None
 ) -> DataFrame:
     """Publish the summary to a database table twice, the second time over the first.
 
@@ -85,7 +85,7 @@ def publish_summary_to_database(
     """
     dashboard = new_dashboard(spark, database or embedded_database(spark))
     for _ in range(2):
-        publish.refresh_summary(Tables(spark, data_dir).stored_posts, dashboard)
+        publish.refresh_summary(Tables.of(spark, data).stored_posts, dashboard)
     return dashboard.summary.read()
 
 
@@ -97,54 +97,54 @@ def embedded_database(spark: SparkSession) -> DatabaseTable:
     return DatabaseTable(spark, url, "approval_summary")
 
 
-def ingest_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_and_publish(spark: SparkSession, data: Data) -> DataFrame:
     """The serving table after the main job has stored the landed posts and published approval."""
-    tables, dashboard = Tables(spark, data_dir), new_dashboard(spark)
+    tables, dashboard = Tables.of(spark, data), new_dashboard(spark)
     end_to_end.ingest_and_publish(tables, store_with_history(tables), dashboard)
     return dashboard.summary.read()
 
 
-def rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_from_raw(spark: SparkSession, data: Data) -> DataFrame:
     """The serving table rebuilt from landed posts and archive answers alone."""
     store, dashboard = PostStore(spark, new_folder(spark, "store")), new_dashboard(spark)
-    end_to_end.rebuild_from_raw(Tables(spark, data_dir), store, dashboard, BACKFILL_DAYS)
+    end_to_end.rebuild_from_raw(Tables.of(spark, data), store, dashboard, BACKFILL_DAYS)
     return dashboard.summary.read()
 
 
-def incremental_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_summary_merge(spark: SparkSession, data: Data) -> DataFrame:
     """The serving table after merging in only the periods that an archive backfill touched."""
-    tables, dashboard = Tables(spark, data_dir), new_dashboard(spark)
+    tables, dashboard = Tables.of(spark, data), new_dashboard(spark)
     store = store_with_history(tables)
     publish.publish_store(store, dashboard)
     backfill.backfill_from_archive(tables, store, BACKFILL_DAYS)
     return publish.merge_summary(store, dashboard)
 
 
-def rescore_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_store(spark: SparkSession, data: Data) -> DataFrame:
     """Rewrite the store with scores from the current word lists, showing who changes sides."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return maintenance.rescore_store(store_with_history(tables), tables.word_lists)
 
 
-def refresh_stored_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_stored_votes(spark: SparkSession, data: Data) -> DataFrame:
     """Rewrite the store with each post's latest known votes, showing the old ones beside them."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return maintenance.refresh_votes(store_with_history(tables), tables.submissions)
 
 
-def validate_post_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_post_store(spark: SparkSession, data: Data) -> DataFrame:
     """Stored posts that are incomplete, wrongly keyed or filed, or scored on a removal notice."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return quality.validate_store(tables.stored_posts, tables.catalog, new_folder(spark, "findings"))
 
 
-def store_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_gap_ranges(spark: SparkSession, data: Data) -> DataFrame:
     """Each candidate's date ranges without a stored post, which a backfill should cover."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return coverage.store_gaps(tables.stored_posts, tables.catalog)
 
 
-def publish_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_delay_by_day(spark: SparkSession, data: Data) -> DataFrame:
     """How long posts took to reach the dashboard, against its promise of three hours."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return audits.publish_delay(tables.submissions, tables.job_runs)

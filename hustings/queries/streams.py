@@ -9,32 +9,32 @@ from hustings.queries.campaign import BACKFILL_DAYS
 from hustings.queries.store import new_dashboard, store_with_history
 from hustings.scratch import new_folder
 from hustings.sinks.quarantine import Quarantine
-from hustings.sources.tables import Tables
+from hustings.sources.tables import Data, Tables
 from hustings.streaming import jobs, monitors
 from hustings.streaming.replay import Replay, batches_in_order, batches_out_of_order
 
 
-def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest(spark: SparkSession, data: Data) -> DataFrame:
     """The store after a stream of landed posts has been matched, scored and added to it."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     store = store_with_history(tables)
     with _sightings_as_fetched(tables) as replay:
         replay.run(lambda schedule: jobs.start_ingest(replay.tables, store, schedule))
     return store.read()
 
 
-def stream_ingest_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_and_publish(spark: SparkSession, data: Data) -> DataFrame:
     """The serving table after every batch of landed posts has extended the store and refreshed it."""
-    tables, dashboard = Tables(spark, data_dir), new_dashboard(spark)
+    tables, dashboard = Tables.of(spark, data), new_dashboard(spark)
     store = store_with_history(tables)
     with _sightings_as_fetched(tables) as replay:
         replay.run(lambda schedule: jobs.start_ingest(replay.tables, store, schedule, dashboard))
     return dashboard.summary.read()
 
 
-def stream_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_archive_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """The store after backfilling from archive answers as they arrive, with bad ones set aside."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     store = store_with_history(tables)
     quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
     batches = batches_in_order(tables.archive_responses, F.col("response_id"))
@@ -47,40 +47,40 @@ def stream_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
-def stream_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_summary_refresh(spark: SparkSession, data: Data) -> DataFrame:
     """The serving table after scored posts of any age have revised their day, week and month."""
     dashboard = new_dashboard(spark)
-    with _posts_out_of_order(Tables(spark, data_dir)) as replay:
+    with _posts_out_of_order(Tables.of(spark, data)) as replay:
         replay.run(lambda schedule: jobs.start_summary_refresh(replay.tables, dashboard, schedule))
     return dashboard.summary.read()
 
 
-def stream_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_keys(spark: SparkSession, data: Data) -> DataFrame:
     """Each author, second and candidate exactly once, however late or often it comes again."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return _follow(
         _sightings_out_of_order(tables),
         lambda sightings, path: monitors.new_keys(sightings, tables.catalog, path),
     )
 
 
-def stream_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mention_counts(spark: SparkSession, data: Data) -> DataFrame:
     """The posts about each candidate per three hours, without counting repeated sightings."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return _follow(
         _sightings_out_of_order(tables),
         lambda sightings, path: monitors.mention_counts(sightings, tables.catalog, path),
     )
 
 
-def stream_sliding_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_approval(spark: SparkSession, data: Data) -> DataFrame:
     """Each candidate's approval over 24 hours, in steps of three."""
-    return _follow(_posts_out_of_order(Tables(spark, data_dir)), monitors.sliding_approval)
+    return _follow(_posts_out_of_order(Tables.of(spark, data)), monitors.sliding_approval)
 
 
-def stream_vote_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vote_tracker(spark: SparkSession, data: Data) -> DataFrame:
     """Each post's score at its first and last sighting, and the votes gained in between."""
-    return _follow(_sightings_out_of_order(Tables(spark, data_dir)), monitors.vote_tracker)
+    return _follow(_sightings_out_of_order(Tables.of(spark, data)), monitors.vote_tracker)
 
 
 def _sightings_as_fetched(tables: Tables) -> Replay:

@@ -47,10 +47,13 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._partitions = dict(partitions or {})
 
+    def exists(self) -> bool:
+        return self._folder.exists(_SCHEMA_FILE)
+
     def create(self) -> None:
         """Create the table, empty, unless it exists. An existing one must have the same schema."""
         declared = self.schema.simpleString()
-        if not self._folder.exists(_SCHEMA_FILE):
+        if not self.exists():
             self._folder.write_text(_SCHEMA_FILE, declared)
         elif (found := self._folder.read_text(_SCHEMA_FILE)) != declared:
             raise ValueError(f"{self._folder.path} holds {found}, not {declared}")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings import schemas
 from hustings.operators.sentiment import WordLists
+from hustings.sinks.post_store import PostStore
 from hustings.sources import sheets
 
 TABLE_SCHEMAS = {
@@ -34,6 +35,10 @@ class Tables:
         defaults = {name: f"{folder}/{name}.parquet" for name in TABLE_SCHEMAS} if folder else {}
         self._locations = defaults | locations
 
+    @classmethod
+    def of(cls, spark: SparkSession, data: "Data") -> "Tables":
+        return data if isinstance(data, cls) else cls(spark, data)
+
     def location(self, name: str) -> str:
         if name not in self._locations:
             raise ValueError(f"no location was given for the table {name}")
@@ -60,8 +65,9 @@ class Tables:
 
     @property
     def stored_posts(self) -> DataFrame:
-        """Scored posts from earlier runs, one row per author, second and candidate."""
-        return self.read("stored_posts")
+        """Scored posts, one row per author, second and candidate: a table or a post store."""
+        store = PostStore(self.spark, self.location("stored_posts"))
+        return store.read() if store.exists() else self.read("stored_posts")
 
     @property
     def archive_responses(self) -> DataFrame:
@@ -91,3 +97,7 @@ class Tables:
     def job_runs(self) -> DataFrame:
         """The scheduler's log of the three-hourly job."""
         return self.read("job_runs")
+
+
+# What a ready-made query reads: a folder of NAME.parquet tables, or locations given one by one.
+Data = str | Tables
