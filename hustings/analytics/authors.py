@@ -51,7 +51,8 @@ def author_adjusted_polarity(posts: DataFrame, steps: int = 10, shrinkage: int =
     of_author = Window.partitionBy("user_id")
     residual = F.sum(F.expr("polarity - posts * level")).over(of_author)
     bias = residual / (F.sum("posts").over(of_author) + shrinkage)
-    with cached(author_candidate_sums(posts).repartition("user_id")) as cells:
+    by_author = author_candidate_sums(posts).repartition("user_id").sortWithinPartitions("user_id")
+    with cached(by_author) as cells:
         raw = materialize(
             cells.groupBy("candidate").agg(
                 F.expr("sum(posts) AS posts"), F.expr("sum(polarity) / sum(posts) AS raw_polarity")

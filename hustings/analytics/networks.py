@@ -1,10 +1,10 @@
 """Graphs in the posts: candidates named together, and accounts that post the same titles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.keys import is_known_author
-from hustings.operators.components import connected_components
+from hustings.operators.graphs import connected_components, page_rank, page_rank_in_memory
 from hustings.operators.sizing import broadcast_if_small, is_small
 from hustings.scratch import Workspace, materialize
 
@@ -24,37 +24,17 @@ def co_mentions(hits: DataFrame) -> DataFrame:
 def candidate_centrality(hits: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over the graph in which candidates are tied by the posts that mention both."""
     counts = materialize(_mention_counts(hits), "mentions")
-    # Every candidate has a tie of weight 0 to itself, so none drops out of a step.
-    ties = counts.selectExpr(
-        "inline(array_distinct(array(struct(candidate_a AS source, candidate_b AS candidate),"
-        "                            struct(candidate_b AS source, candidate_a AS candidate))))",
-        "if(candidate_a = candidate_b, 0, posts) AS weight",
+    ties = counts.where("candidate_a < candidate_b").selectExpr(
+        "stack(2, candidate_a, candidate_b, candidate_b, candidate_a) AS (source, target)",
+        "posts AS weight",
     )
-    strengths = ties.groupBy("candidate").agg(F.sum("weight").alias("strength"))
-    size, isolated = strengths.selectExpr("count(*)", "count_if(strength = 0)").first()
-    size = max(size, 1)
-    links = materialize(
-        ties.join(strengths.toDF("source", "strength"), "source").selectExpr(
-            "source", "candidate", "coalesce(try_divide(weight, strength), 0) AS share"
-        ),
-        "links",
+    nodes = (
+        counts.selectExpr("*", "explode(array(candidate_a, candidate_b)) AS node")
+        .groupBy("node")
+        .agg(F.expr("sum(if(candidate_a = candidate_b, 0, posts)) AS strength"))
     )
-    if is_small(links):
-        # In one partition all steps run as a single stage instead of two shuffles each.
-        links = links.coalesce(1)
-
-    # Isolated candidates all hold the same value, which is also what everybody gets for nothing.
-    floor = 1 / size
-    ranks = links.groupBy("candidate").agg(F.lit(floor).alias("centrality"))
-    for _ in range(steps):
-        floor = (1 - damping + damping * isolated * floor) / size
-        received = F.sum(F.col("centrality") * F.col("share"))
-        ranks = (
-            links.join(ranks.toDF("source", "centrality").hint("shuffle_hash"), "source")
-            .groupBy("candidate")
-            .agg((received * damping + floor).alias("centrality"))
-        )
-    return strengths.join(ranks, "candidate")
+    rank = page_rank_in_memory if is_small(counts) else page_rank
+    return rank(nodes, ties, steps, damping).toDF("candidate", "strength", "centrality")
 
 
 def coordinated_groups(submissions: DataFrame, shortest_title: int = 40) -> DataFrame:

@@ -1,57 +1,65 @@
 """Camps of authors who write alike about the candidates."""
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hustings.analytics.authors import author_candidate_sums
 from hustings.operators.ranking import number_rows
 from hustings.operators.sizing import broadcast_if_small
-from hustings.scratch import Workspace, cached, materialize
+from hustings.scratch import Workspace, materialize
 
-_AUTHORS_PER_PARTITION = 20_000
 _ATTEMPTS = 4
 _SMALLEST_REAL_CAMP = 0.02
 
 
-def author_camps(posts: DataFrame, camps: int = 4, least_posts: int = 3, seed: int = 0) -> DataFrame:
+def author_camps(
+    posts: DataFrame, camps: int = 4, least_posts: int = 3, seed: int = 0
+) -> DataFrame:
     """Each author with enough opinions, and their ``camp`` by k-means.
 
     An author's profile holds their mean polarity about each candidate, and 0 where they are silent.
     """
-    with Workspace(posts.sparkSession, "camps") as workspace:
-        cells = workspace.save(author_candidate_sums(posts))
-        axes = number_rows(cells.select("candidate").distinct(), ["candidate"], "axis")
-        authors = workspace.save(
-            cells.join(broadcast_if_small(axes), "candidate")
-            .groupBy("user_id")
-            .agg(
-                F.expr("sum(posts) AS posts"),
-                F.expr("map_from_entries(collect_list(struct(axis, polarity / posts))) AS means"),
-            )
-            .where(F.col("posts") >= least_posts)
-        )
-        count = authors.count()
-        if count == 0:
-            return materialize(authors.select("user_id", "posts", F.lit(0).alias("camp")), "camps")
-        profile = F.expr(
-            f"transform(sequence(0L, {axes.count() - 1}), i -> nvl(try_element_at(means, i), 0))"
-        )
-        laid_out = _in_fixed_order(authors, count)
-        with cached(laid_out.withColumn("features", array_to_vector(profile))) as profiles:
-            assigned = _fit(profiles, camps, seed).transform(profiles)
-            return materialize(assigned.select("user_id", "posts", "camp"), "camps")
+    with Workspace(posts.sparkSession, "profiles") as workspace:
+        profiles = _profiles(posts, least_posts, workspace)
+        if count := profiles.count():
+            assigned = _fit(_in_fixed_order(profiles, count), camps, seed).transform(profiles)
+        else:
+            assigned = profiles.withColumn("camp", F.lit(0))
+        return materialize(assigned.select("user_id", "posts", "camp"), "camps")
+
+
+def _profiles(posts: DataFrame, least_posts: int, workspace: Workspace) -> DataFrame:
+    """``user_id``, ``posts`` and the sparse profile vector ``features`` of each author."""
+    cells = workspace.save(author_candidate_sums(posts))
+    axes = number_rows(cells.select("candidate").distinct(), ["candidate"], "axis")
+    entries = "sort_array(collect_list(struct(int(axis) AS axis, polarity / posts AS mean)))"
+    # MLlib stores a sparse vector as this struct, so reading it back as one needs no UDF.
+    stored_vector = f"""struct(0Y AS type, {axes.count()} AS size,
+                               entries.axis AS indices, entries.mean AS values)"""
+    return workspace.save(
+        cells.join(broadcast_if_small(axes), "candidate")
+        .groupBy("user_id")
+        .agg(F.sum("posts").alias("posts"), F.expr(entries).alias("entries"))
+        .where(F.col("posts") >= least_posts)
+        .select("user_id", "posts", F.expr(stored_vector).alias("features")),
+        read_as=StructType.fromDDL("user_id STRING, posts BIGINT").add("features", VectorUDT()),
+    )
 
 
-def _in_fixed_order(authors: DataFrame, count: int) -> DataFrame:
+def _in_fixed_order(profiles: DataFrame, count: int) -> DataFrame:
     """Lay the authors out in a way that depends on nothing but their names.
 
     MLlib seeds its sampling per partition, so a seed alone does not make a fit repeatable: the same
-    rows must also lie in the same places, on a cluster of any size.
+    rows must also lie in the same places, on a cluster of any size. The square root lets both the
+    number and the size of the partitions grow with the data.
     """
-    partitions = count // _AUTHORS_PER_PARTITION + 1
-    return authors.repartition(partitions, "user_id").sortWithinPartitions("user_id")
+    partitions = math.isqrt(count) // 20 + 1
+    return profiles.repartition(partitions, "user_id").sortWithinPartitions("user_id")
 
 
 def _fit(profiles: DataFrame, camps: int, seed: int) -> KMeansModel:

@@ -37,30 +37,28 @@ def learn_issues(posts: DataFrame) -> list[list[str]]:
     vocabulary = _topical_words(posts)
     if len(vocabulary) < _FEWEST_WORDS_PER_ISSUE:
         return []
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "presence", binary=True)
-    vectors = vectorizer.transform(spread(posts).select(words("text").alias("words")))
-    with cached(vectors.select("presence")) as presence:
+    with cached(_with_presence(posts, vocabulary).select("presence")) as presence:
         threshold = max(_LEAST_CORRELATION, _LEAST_Z_SCORE / math.sqrt(presence.count()))
         correlations = Correlation.corr(presence, "presence").first()[0].toArray()
     groups = _group_words(np.nan_to_num(correlations).round(9), threshold)
-    return [[vocabulary[i] for i in group] for group in groups if len(group) >= _FEWEST_WORDS_PER_ISSUE]
+    issues = [[vocabulary[word] for word in group] for group in groups]
+    return [issue for issue in issues if len(issue) >= _FEWEST_WORDS_PER_ISSUE]
 
 
 def assign_issues(posts: DataFrame, issues: list[list[str]]) -> DataFrame:
-    """The posts with ``topic`` in place of ``text``: an issue's number from 1, or 0 for none."""
-    kept = [name for name in posts.columns if name != "text"]
-    members = [(word, number) for number, issue in enumerate(issues, 1) for word in issue]
-    topics = F.broadcast(posts.sparkSession.createDataFrame(members, "word STRING, topic INT"))
-    evidence = (
-        spread(posts, "pk")
-        .select(*kept, F.posexplode_outer(words("text")).alias("position", "word"))
-        .join(topics, "word", "left")
-        .where("topic IS NOT NULL OR coalesce(position, 0) = 0")
-        .groupBy(*kept, "topic")
-        .agg(F.count("topic").alias("uses"))
+    """Add ``topic``: the number of the post's issue from 1, or 0 for none. Nothing is shuffled."""
+    if not issues:
+        return posts.withColumn("topic", F.lit(0))
+    vocabulary = [word for issue in issues for word in issue]
+    topic_of_word = ", ".join(str(number) for number, issue in enumerate(issues, 1) for _ in issue)
+    commonest = """array_min(transform(array_distinct(topics), topic ->
+                       struct(size(array_remove(topics, topic)) AS others, topic))).topic"""
+    return (
+        _with_presence(posts, vocabulary)
+        .withColumn("present", F.unwrap_udt("presence")["indices"])
+        .withColumn("topics", F.expr(f"transform(present, word -> array({topic_of_word})[word])"))
+        .select(*posts.columns, F.expr(f"coalesce({commonest}, 0) AS topic"))
     )
-    best = first_per_key(evidence, ["pk"], [F.desc("uses"), "topic"])
-    return best.select(*kept, F.coalesce("topic", F.lit(0)).alias("topic"))
 
 
 def approval_by_issue(posts: DataFrame, issues: list[list[str]]) -> DataFrame:
@@ -69,7 +67,7 @@ def approval_by_issue(posts: DataFrame, issues: list[list[str]]) -> DataFrame:
     votes = F.when(is_opinion() & (F.col("votes") > 0), F.col("votes")).otherwise(0)
     of_candidate = F.sum("posts").over(Window.partitionBy("candidate"))
     return (
-        assign_issues(posts.where("candidate IS NOT NULL").drop("user_id", "posted_at"), issues)
+        assign_issues(posts.where("candidate IS NOT NULL"), issues)
         .groupBy("candidate", "topic")
         .agg(
             keywords.alias("keywords"),
@@ -82,6 +80,12 @@ def approval_by_issue(posts: DataFrame, issues: list[list[str]]) -> DataFrame:
     )
 
 
+def _with_presence(posts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Add ``presence``, a sparse vector that says which of the words each post holds."""
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "presence", binary=True)
+    return vectorizer.transform(spread(posts).withColumn("words", words("text")))
+
+
 def _topical_words(posts: DataFrame) -> list[str]:
     """The commonest words that clearly repeat within posts, other than the candidates' names."""
     names = (
@@ -90,12 +94,18 @@ def _topical_words(posts: DataFrame) -> list[str]:
         .select(F.explode(words("candidate")).alias("name"))
         .select(F.explode(F.array("name", F.concat("name", F.lit("'s")))).alias("word"))
     )
+    # In a post's sorted words each word is one run, so its uses are counted without a shuffle.
+    run_ends = "filter(sequence(1, size(words)), i -> NOT get(words, i - 1) <=> get(words, i))"
     per_word = (
-        spread(posts, "pk")
-        .select("pk", words("text").alias("words"))
-        .select("pk", F.size("words").alias("length"), F.explode_outer("words").alias("word"))
-        .groupBy("pk", "length", "word")
-        .agg(F.count("word").alias("uses"))
+        spread(posts)
+        .select(F.sort_array(words("text")).alias("words"))
+        .withColumn("ends", F.expr(run_ends))
+        .select("*", F.posexplode_outer("ends").alias("run", "end"))
+        .selectExpr(
+            "get(words, end - 1) AS word",
+            "bigint(end) - coalesce(get(ends, run - 1), 0) AS uses",
+            "size(words) AS length",
+        )
         .groupBy("word")
         .agg(
             F.expr("sum(uses) AS uses"),

@@ -12,26 +12,41 @@ def with_next_outcome(rows: DataFrame, time: str, events: DataFrame, name: str)
 
     ``events`` has the columns ``at`` and ``outcome``. Rows after the last event get null.
 
-    A range join would compare every row with every event. Instead the log is folded into one row
-    per calendar day, which holds the next day's worth of events and the least outcome of all days
-    after that, and rows meet it in an equi-join on the day.
+    A range join would compare every row with every event. Instead each calendar day is cut at its
+    events into stretches with one answer each, and rows meet those of their day in an equi-join.
     """
     known = events.dropna()
-    event_days = known.groupBy(day_of("at").alias("day")).agg(
-        F.collect_set(F.struct("at", "outcome")).alias("_near"), F.min("outcome").alias("least")
+    first_day = known.select(day_of(F.min("at"))).scalar()
+    within = (
+        (F.col("_row_day") == F.col("_day"))
+        & F.coalesce(F.col(time) > F.col("_after"), F.lit(True))
+        & F.coalesce(F.col(time) <= F.col("_until"), F.lit(True))
+    )
+    return (
+        rows.withColumn("_row_day", F.unix_date(F.greatest(day_of(time), first_day)))
+        .join(broadcast_if_small(_stretches(known), like=known), within, "left")
+        .select(*rows.columns, F.col("_outcome").alias(name))
     )
+
+
+def _stretches(events: DataFrame) -> DataFrame:
+    """The ``_outcome`` for times on ``_day`` between ``_after`` and ``_until``; null is unbounded.
+
+    A day without events borrows the stretches of the next day that has some. The only global
+    ordering is of the days, so it is bounded by the calendar and not by the log.
+    """
     latest_first = Window.orderBy(F.desc("day"))
     later_days = latest_first.rowsBetween(Window.unboundedPreceding, -1)
-    calendar = event_days.select(
-        "*",
-        F.min("least").over(later_days).alias("_later"),
-        F.coalesce(F.date_add(F.lead("day").over(latest_first), 1), "day").alias("covers_from"),
-    ).select("_near", "_later", F.explode(F.expr("sequence(unix_date(covers_from), unix_date(day))")))
-
-    first_day = known.select(day_of(F.min("at"))).scalar()
-    near = F.filter("_near", lambda event: event["at"] >= F.col(time))["outcome"]
     return (
-        rows.withColumn("_day", F.unix_date(F.greatest(day_of(time), first_day)))
-        .join(broadcast_if_small(calendar.toDF("_near", "_later", "_day"), like=known), "_day", "left")
-        .select(*rows.columns, F.least(F.array_min(near), "_later").alias(name))
+        events.groupBy(F.unix_date(day_of("at")).alias("day"))
+        .agg(F.sort_array(F.collect_set(F.struct("at", "outcome"))).alias("today"))
+        .withColumn("later", F.min(F.array_min("today.outcome")).over(later_days))
+        .withColumn("since", F.coalesce(F.lead("day").over(latest_first) + 1, "day"))
+        .selectExpr("*", "explode(sequence(0, size(today))) AS passed")
+        .selectExpr(
+            "explode(sequence(since, day)) AS _day",
+            "get(today, passed - 1).at AS _after",
+            "get(today, passed).at AS _until",
+            "least(array_min(slice(today.outcome, passed + 1, size(today))), later) AS _outcome",
+        )
     )

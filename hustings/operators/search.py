@@ -23,7 +23,9 @@ ARCHIVE_DAY_LIMIT = 100
 def search(submissions: DataFrame, query_text: str, days: DayRange | None = None) -> DataFrame:
     """The posts whose first sighting matches a plain-text query, optionally within a date range."""
     terms = word_set(F.lit(query_text))
-    matches = (F.size(terms) > 0) & holds_all(words(_searched_text()), terms)
+    # A substring test rules out most posts at a fraction of the cost of tokenising them.
+    may_match = F.contains(F.lower(_searched_text()), F.array_max(terms))
+    matches = may_match & holds_all(words(_searched_text()), terms)
     if days:
         matches = days.holds("created_utc") & matches
     posted_at = F.timestamp_seconds("created_utc").alias("posted_at")

@@ -25,8 +25,7 @@ from hustings.operators.sizing import broadcast_if_small, spread
 BOOST_BY_DISTANCE = {1: 100, 2: 95, 3: 90}
 NEGATION_FACTOR = -74
 CONTRAST_WORD = "but"
-EXCLAMATION_VALENCE, MOST_EXCLAMATIONS = 292, 4
-QUESTION_VALENCE, MANY_QUESTIONS_VALENCE = 180, 960
+EMPHASIS_BY_COUNT = {"!": (0, 292, 584, 876, 1168), "?": (0, 0, 360, 540, 960)}
 NORMALISATION = 15
 
 # A word's value is in thousandths, times one percent factor for the boosts, one for each of three
@@ -143,7 +142,8 @@ def sum_scores(tokens: DataFrame, keys: Sequence[str], value: Column) -> DataFra
     )
     push = F.signum("valence").cast("long") * F.col("emphasis") * (VALENCE_SCALE // 1000)
     strength = (F.col("valence") + push) / VALENCE_SCALE
-    polarity = F.round(strength / F.sqrt(strength * strength + NORMALISATION), 4)
+    normalised = strength / F.sqrt(strength * strength + NORMALISATION)
+    polarity = polarity_units(normalised) / POLARITY_SCALE
     subjectivity = F.try_divide("subjectivity", F.col("scored_words") * _SUBJECTIVITY_SCALE)
     return sums.select(
         *keys,
@@ -154,15 +154,11 @@ def sum_scores(tokens: DataFrame, keys: Sequence[str], value: Column) -> DataFra
 
 
 def _emphasis() -> Column:
-    """What the text's punctuation adds to its strength, in thousandths."""
-    exclamations = F.least(count_mark("text", "!"), F.lit(MOST_EXCLAMATIONS))
-    questions = count_mark("text", "?")
-    asking = (
-        F.when(questions < 2, 0)
-        .when(questions <= 3, questions * QUESTION_VALENCE)
-        .otherwise(MANY_QUESTIONS_VALENCE)
+    """What the text's punctuation adds to its strength. Beyond four marks, more add nothing."""
+    return sum(
+        F.expr(f"array{steps}")[F.least(count_mark("text", mark), F.lit(len(steps) - 1))]
+        for mark, steps in EMPHASIS_BY_COUNT.items()
     )
-    return exclamations * EXCLAMATION_VALENCE + asking
 
 
 def _thousandths(*columns: str) -> list[Column]:

@@ -10,11 +10,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hustings.files import Folder
 from hustings.session import temporary_settings
 
-_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_CACHE_SETTINGS = {
+    # Otherwise a small batch keeps all shuffle partitions, and is written as that many tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The cache's dictionary and run-length codecs cost time and gain nothing on keys and texts.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,12 +47,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions inside a ``with`` block.
-
-    AQE is allowed to size the cached partitions. Otherwise a small batch would keep all of the
-    session's shuffle partitions, and be written as that many tiny files.
-    """
-    with temporary_settings(rows.sparkSession, _ADAPTIVE_CACHE):
+    """Cache ``rows`` for the actions inside a ``with`` block."""
+    with temporary_settings(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
     try:
         yield rows
@@ -66,11 +68,11 @@ class Workspace(Folder):
     def __exit__(self, *_exception) -> None:
         self._fs.delete(self._hadoop_path(self.path), True)
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
         """Cut the lineage of ``rows``. The result can be read until the workspace closes."""
-        return _write_and_read(rows, self / uuid.uuid4().hex)
+        return _write_and_read(rows, self / uuid.uuid4().hex, read_as)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, path: str, read_as: StructType | None = None) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)

@@ -38,11 +38,12 @@ class PostStore(VersionedTable):
         with cached(posts) as batch:
             months = [row[0] for row in batch.select(key_month("pk")).distinct().collect()]
             if months:
-                self.append(score(batch.join(self._known_keys(batch, months), "pk", "left_anti")))
+                new = batch.join(self._known_keys(batch, months), "pk", "left_anti")
+                self.append(_in_large_files(score(new)))
 
     def compact(self) -> None:
         """Rewrite the many small files that frequent appends leave into few large ones."""
-        self.replace(self._scan().hint("rebalance", "key_month"))
+        self.replace(_in_large_files(self.read()))
 
     def _known_keys(self, batch: DataFrame, months: list[str | None]) -> DataFrame:
         """Stored keys, among them all that the batch holds."""
@@ -53,3 +54,11 @@ class PostStore(VersionedTable):
             # An anti join cannot broadcast its left side; this spares shuffling the stored keys.
             return stored.join(broadcast_if_small(keys), "pk", "left_semi")
         return stored
+
+
+def _in_large_files(posts: DataFrame) -> DataFrame:
+    """Gather each month's rows, which every task would otherwise write a small file for.
+
+    AQE splits a large month over as many tasks as it needs.
+    """
+    return posts.withColumn("month", key_month("pk")).hint("rebalance", "month")
