@@ -7,7 +7,7 @@ from hustings.functions.dates import month_start
 from hustings.functions.exact import POLARITY_SCALE, polarity_units
 from hustings.operators.approval import authored_opinions
 from hustings.operators.sizing import broadcast_if_small
-from hustings.scratch import cached, materialize
+from hustings.scratch import Workspace, cached, materialize
 
 
 def author_balanced_approval(posts: DataFrame) -> DataFrame:
@@ -52,20 +52,18 @@ def author_adjusted_polarity(posts: DataFrame, steps: int = 10, shrinkage: int =
     residual = F.sum(F.expr("polarity - posts * level")).over(of_author)
     bias = residual / (F.sum("posts").over(of_author) + shrinkage)
     by_author = author_candidate_sums(posts).repartition("user_id").sortWithinPartitions("user_id")
-    with cached(by_author) as cells:
-        raw = materialize(
-            cells.groupBy("candidate").agg(
-                F.expr("sum(posts) AS posts"), F.expr("sum(polarity) / sum(posts) AS raw_polarity")
-            ),
-            "raw-polarity",
-        )
-        levels = raw.selectExpr("candidate", "raw_polarity AS level")
+    with Workspace(posts.sparkSession, "levels") as workspace, cached(by_author) as cells:
+        levels = workspace.save(_candidate_levels(cells.withColumn("bias", F.lit(0))))
         for _ in range(steps - 1):
-            levels = (
-                cells.join(broadcast_if_small(levels, like=raw), "candidate")
-                .withColumn("bias", bias)
-                .groupBy("candidate")
-                .agg(F.expr("sum(polarity - posts * bias) / sum(posts) AS level"))
-            )
-        adjusted = raw.join(levels.toDF("candidate", "adjusted_polarity"), "candidate")
-        return materialize(adjusted, "adjusted-polarity")
+            latest = broadcast_if_small(levels.select("candidate", "level"))
+            biased = cells.join(latest, "candidate").withColumn("bias", bias)
+            levels = workspace.save(_candidate_levels(biased))
+        return materialize(levels.withColumnRenamed("level", "adjusted_polarity"), "levels")
+
+
+def _candidate_levels(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("candidate").agg(
+        F.expr("sum(posts) AS posts"),
+        F.expr("sum(polarity) / sum(posts) AS raw_polarity"),
+        F.expr("sum(polarity - posts * bias) / sum(posts) AS level"),
+    )

@@ -1,5 +1,6 @@
 """Listings and small marker files, on any file system that the cluster can reach."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,25 +25,26 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, which may span several levels."""
-        literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in self.path)
-        matches = self._fs.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
+        matches = self._fs.globStatus(self._hadoop_path(self / pattern)) or []
         levels = pattern.count("/") + 1
         return ["/".join(match.getPath().toString().split("/")[-levels:]) for match in matches]
 
-    def read_text(self, name: str) -> str:
+    def read_json(self, name: str) -> dict:
         stream = self._fs.open(self._hadoop_path(self / name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_json(self, name: str, content: dict) -> None:
         """Create a file that appears whole or not at all."""
+        if self.exists(name):
+            raise FileExistsError(self / name)
         draft = self._hadoop_path(self / f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._hadoop_path(self / name)):
-            raise FileExistsError(self / name)
+        if not self._fs.rename(draft, self._hadoop_path(self / name)):
+            raise OSError(f"could not create {self / name}")

@@ -24,12 +24,13 @@ def post_key(user_id: ColumnOrName, posted_at: ColumnOrName, candidate: ColumnOr
 
 
 def key_month(pk: ColumnOrName) -> Column:
-    """The ``yyyy-MM`` written in a post key, or null if the key holds no time.
+    """The ``yyyy-MM`` written in a post key, or ``none`` if the key holds no time.
 
     It depends on nothing but the key, so equal keys get equal months even where a row's other
     columns disagree with its key.
     """
-    return F.regexp_substr(pk, F.lit(r"(?<=_)\d{4}-\d\d(?=-\d\d \d\d:)"))
+    month = F.regexp_extract(pk, r"_(\d{4}-\d\d)-\d\d \d\d:", 1)
+    return F.coalesce(F.nullif(month, F.lit("")), F.lit("none"))
 
 
 def summary_key(

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from hustings.functions.opinion import approves, is_opinion
 from hustings.functions.text import words
-from hustings.operators.ranking import first_per_key
 from hustings.operators.sizing import spread
 from hustings.scratch import cached
 

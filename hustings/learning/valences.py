@@ -68,7 +68,7 @@ def propagate_valences(
         with cached(linked.select("post", "word_id", "listed_valence")) as links:
             values = vocabulary.selectExpr("word_id", "coalesce(listed_valence, 0) AS valence")
             for _ in range(steps):
-                values = _spread_once(links, broadcast_if_small(values, like=vocabulary))
+                values = workspace.save(_spread_once(links, broadcast_if_small(values)))
             unlisted = vocabulary.where("listed_valence IS NULL").join(values, "word_id")
             return materialize(unlisted.select("word", "posts", "valence"), "word-valences")
 

@@ -5,6 +5,7 @@ looked up, boosted and negated like any word. Most rules are therefore just furt
 lists, and the plan is that of the plain scorer. The caller's lists win over the rows given here.
 """
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hustings.operators import sentiment
 from hustings.operators.sentiment import BOOST_BY_DISTANCE, NEGATION_FACTOR, WordLists
+from hustings.operators.sizing import broadcast_if_small
 
 # Idioms and their valences, which differ from those of their words.
 IDIOMS = {
@@ -44,23 +46,42 @@ EMPHATIC_PHRASES, EMPHATIC_FACTOR = ("never so", "never this"), 125
 MOST_PHRASES = 10_000
 
 _WORD_CHARACTER = r"[\p{L}\p{N}']"
-_EMOTICON = r"(?<!\S)(?:>?[:;=]['-]?[()\[\]/\\|*dop]|[()]-?:|</?3|\^_*\^|-_+-)" + f"(?!{_WORD_CHARACTER})"
+_FACE = r">?[:;=]['-]?[()\[\]/\\|*dop]|[()]-?:|</?3|\^_*\^|-_+-"
+_EMOTICON = rf"(?<!\S)(?:{_FACE})(?!{_WORD_CHARACTER})"
 _EMOJI = r"\p{So}"
 
 
 def informal_scores(rows: DataFrame, keys: Sequence[str], word_lists: WordLists) -> DataFrame:
     """Like :func:`hustings.operators.sentiment.text_scores`, under the extended rules."""
-    lists = WordLists(_extended_lexicon(word_lists.lexicon), _extended_modifiers(word_lists.modifiers))
+    lists = WordLists(_with_idioms(word_lists.lexicon), _with_phrases(word_lists.modifiers))
     tokens = sentiment.listed_tokens(rows, keys, _tokens(lists), lists, sized_like=word_lists)
-    emphatic = ", ".join(f"'{phrase}'" for phrase in EMPHATIC_PHRASES)
-    negation = " * ".join(
-        f"""CASE WHEN word_{n} IN ({emphatic}) THEN {EMPHATIC_FACTOR}
-                 WHEN negates_{n} OR endswith(word_{n}, 'n\\'t') THEN {NEGATION_FACTOR}
-                 ELSE 100 END"""
-        for n in BOOST_BY_DISTANCE
+    value = sentiment.boosted_valence() * _negation() * sentiment.contrast()
+    return sentiment.sum_scores(_silence_modifiers(tokens, word_lists), keys, value)
+
+
+def _negation() -> Column:
+    def factor(distance: int) -> Column:
+        word = F.col(f"word_{distance}")
+        negates = F.col(f"negates_{distance}") | word.endswith("n't")
+        return (
+            F.when(word.isin(*EMPHATIC_PHRASES), EMPHATIC_FACTOR)
+            .when(negates, NEGATION_FACTOR)
+            .otherwise(100)
+        )
+
+    return math.prod(map(factor, BOOST_BY_DISTANCE))
+
+
+def _silence_modifiers(tokens: DataFrame, word_lists: WordLists) -> DataFrame:
+    """In 'no good' or 'awfully good' the first word only modifies, and has no scores itself."""
+    modifiers = word_lists.modifiers.selectExpr("word", "true AS can_modify")
+    targets = word_lists.lexicon.selectExpr("word AS next_word", "valence != 0 AS has_target")
+    counts = F.expr("(can_modify AND has_target) IS NOT TRUE")
+    return (
+        tokens.join(broadcast_if_small(modifiers), "word", "left")
+        .join(broadcast_if_small(targets), "next_word", "left")
+        .withColumns({name: F.when(counts, F.col(name)) for name in ("valence", "subjectivity")})
     )
-    value = sentiment.boosted_valence() * F.expr(negation) * sentiment.contrast()
-    return sentiment.sum_scores(tokens, keys, value)
 
 
 def _tokens(word_lists: WordLists) -> Column:
@@ -75,7 +96,7 @@ def _tokens(word_lists: WordLists) -> Column:
     return F.regexp_extract_all(text, F.lit(f"({pattern}) ?"), 1)
 
 
-def _extended_lexicon(lexicon: DataFrame) -> DataFrame:
+def _with_idioms(lexicon: DataFrame) -> DataFrame:
     spark = lexicon.sparkSession
     idioms = _table(spark, list(IDIOMS.items()), "word", "valence")
     meanings = [(emoji, word) for word, group in EMOJI.items() for emoji in group]
@@ -84,13 +105,14 @@ def _extended_lexicon(lexicon: DataFrame) -> DataFrame:
     return _with_defaults(lexicon, emoji.unionByName(idioms, allowMissingColumns=True))
 
 
-def _extended_modifiers(modifiers: DataFrame) -> DataFrame:
+def _with_phrases(modifiers: DataFrame) -> DataFrame:
     defaults = [
         *((phrase, DAMPENER_BOOST, False) for phrase in DAMPENERS),
         *((phrase, 0.0, False) for phrase in IDLE_PHRASES + EMPHATIC_PHRASES),
         ("least", 0.0, True),
     ]
-    return _with_defaults(modifiers, _table(modifiers.sparkSession, defaults, "word", "boost", "negates"))
+    phrases = _table(modifiers.sparkSession, defaults, "word", "boost", "negates")
+    return _with_defaults(modifiers, phrases)
 
 
 def _with_defaults(listed: DataFrame, defaults: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from hustings.functions.dates import DayRange, day_of_epoch
 from hustings.functions.text import holds_all, word_set, words
 from hustings.operators.catalog import usable_queries
 from hustings.operators.posts import OWN_VOTE, earliest_sightings, latest_sightings
-from hustings.operators.ranking import top_k
+from hustings.operators.ranking import first_per_key, top_k
 from hustings.operators.sizing import broadcast_if_small, is_small, spread
 
 # How many posts one live search returns, and how many the archive returns for one day.
@@ -76,8 +76,10 @@ def best_hits_per_day(
 def with_content(hits: DataFrame, submissions: DataFrame) -> DataFrame:
     """Fetch ``title`` and ``selftext`` for a selection of hits that has been computed already."""
     sighting = ["post_id", "fetched_at"]
-    wanted = submissions.join(broadcast_if_small(hits.select(*sighting)), sighting, "left_semi")
-    return hits.join(wanted.select(*sighting, "title", "selftext").distinct(), sighting)
+    if is_small(wanted := hits.select("post_id")):
+        submissions = submissions.join(F.broadcast(wanted), "post_id", "left_semi")
+    without_copies = first_per_key(submissions, sighting, sighting)
+    return hits.join(without_copies.select(*sighting, "title", "selftext"), sighting)
 
 
 def _searched_text() -> Column:

@@ -87,13 +87,14 @@ def listed_tokens(
     """One row per token that the lexicon lists, with all that the rules need to know about it.
 
     That is its ``position``, ``valence`` and ``subjectivity``; ``word_N``, ``boost_N``,
-    ``intensity_N`` and ``negates_N`` of the token N places earlier; and the text's ``contrast_at``
-    and ``emphasis``. The first token stays even if unlisted, so that no text is lost.
+    ``intensity_N`` and ``negates_N`` of the token N places earlier; the ``next_word``; and the
+    text's ``contrast_at`` and ``emphasis``. The first token always stays, so that no text is lost.
 
     For lists that are derived from others, ``sized_like`` gives the ones whose size is known.
     """
     sized_like = sized_like or word_lists
-    earlier = [f"get(tokens, position - {n}) AS word_{n}" for n in BOOST_BY_DISTANCE]
+    neighbours = [f"get(tokens, position - {n}) AS word_{n}" for n in BOOST_BY_DISTANCE]
+    neighbours.append("get(tokens, position + 1) AS next_word")
     lexicon = word_lists.lexicon.select("word", *_thousandths("valence", "subjectivity"))
     modifiers = broadcast_if_small(
         word_lists.modifiers.select("word", *_thousandths("boost", "intensity"), "negates"),
@@ -103,7 +104,7 @@ def listed_tokens(
         rows.select(*keys, tokens.alias("tokens"), _emphasis().alias("emphasis"))
         .withColumn("contrast_at", F.array_position("tokens", CONTRAST_WORD) - 1)
         .select("*", F.posexplode_outer("tokens").alias("position", "word"))
-        .selectExpr(*keys, "emphasis", "contrast_at", "position", "word", *earlier)
+        .selectExpr(*keys, "emphasis", "contrast_at", "position", "word", *neighbours)
         .join(broadcast_if_small(lexicon, like=sized_like.lexicon), "word", "left")
         .where("valence IS NOT NULL OR subjectivity IS NOT NULL OR coalesce(position, 0) = 0")
     )

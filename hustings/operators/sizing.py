@@ -1,4 +1,4 @@
-"""Choices that depend on how large a table is. Nothing is broadcast without passing a check here."""
+"""Choices that depend on how large a table is. Nothing is broadcast without a check from here."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ SMALL_TABLE_SETTING = "spark.hustings.smallTableBytes"
 _DEFAULT_SMALL_TABLE_BYTES = 16 << 20
 _SMALLEST_FILE_SPLIT = 4 << 20
 _SMALLEST_USEFUL_TASK = 128 << 10
+_SMALLEST_USEFUL_FILE, _LARGEST_FILE = 2 << 20, 256 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -46,3 +47,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     if tasks < 2 or size >= cores * _SMALLEST_FILE_SPLIT:
         return rows
     return rows.repartition(tasks, *keys)
+
+
+def writer_count(rows: DataFrame) -> int:
+    """How many tasks should write ``rows``: all cores, unless the files get too small or large."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    return max(size // _LARGEST_FILE + 1, min(cores, size // _SMALLEST_USEFUL_FILE))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from hustings.operators.posts import earliest_sightings, live_posts
 from hustings.operators.search import match_sightings, newest_hits
-from hustings.operators.sentiment import with_scores
+from hustings.operators.sentiment import text_scores
 from hustings.sinks.post_store import PostStore
 from hustings.sources.tables import Tables
 
@@ -31,4 +31,4 @@ def ingest_batch(
 
 def score_and_store(posts: DataFrame, tables: Tables, store: PostStore) -> None:
     """The last step of every job that adds posts: score those that are new, and append them."""
-    store.add_new(posts, lambda new: with_scores(new, "pk", tables.word_lists))
+    store.add_new(posts, lambda new: text_scores(new, ["pk"], tables.word_lists))

@@ -8,7 +8,6 @@ POSTS = (
     "pk STRING, user_id STRING, posted_at TIMESTAMP, text STRING, votes BIGINT, "
     "candidate STRING, polarity DOUBLE, subjectivity DOUBLE"
 )
-POST_KEYS = "pk STRING, user_id STRING, posted_at TIMESTAMP, candidate STRING"
 ARCHIVE_RESPONSES = (
     "response_id BIGINT, candidate STRING, query_text STRING, "
     "after_utc BIGINT, before_utc BIGINT, body STRING"

@@ -1,13 +1,14 @@
 """The post store: every scored post once, under a key that is never given up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings import schemas
 from hustings.functions.keys import key_month
-from hustings.operators.sizing import broadcast_if_small, is_small
+from hustings.operators.sizing import is_small, writer_count
 from hustings.scratch import cached
 from hustings.sinks.versioned import VersionedTable
 
@@ -26,39 +27,56 @@ class PostStore(VersionedTable):
         """Add scored posts with distinct keys, such as an existing history, unless stored."""
         if self.version() is None:
             self.append(posts)
-        else:
-            self.append(posts.join(self.read().select("pk"), "pk", "left_anti"))
+            return
+        # Keys are compared on their own, so that the texts of known posts are never even read.
+        unknown = posts.select("pk").join(self.read().select("pk"), "pk", "left_anti")
+        with cached(unknown) as keys:
+            if keys.count():
+                self.append(posts.join(keys, "pk", "left_semi"))
 
     def add_new(self, posts: DataFrame, score: Callable[[DataFrame], DataFrame]) -> None:
         """Add those of a batch of unscored posts with distinct keys that are not stored yet.
 
-        Scoring is the expensive step, so ``score`` is applied after known keys are dropped.
+        ``score`` maps posts to their ``pk``, ``polarity`` and ``subjectivity``. That is the
+        expensive step, so it gets only the posts that are new.
         """
         self.create()
         with cached(posts) as batch:
-            months = [row[0] for row in batch.select(key_month("pk")).distinct().collect()]
-            if months:
-                new = batch.join(self._known_keys(batch, months), "pk", "left_anti")
-                self.append(_in_large_files(score(new)))
+            if months := _posts_per_month(batch):
+                new = batch.join(self._known_keys(batch, list(months)), "pk", "left_anti")
+                scored = batch.join(score(new), "pk")
+                self.append(_in_even_files(scored, months, writer_count(batch)))
 
     def compact(self) -> None:
         """Rewrite the many small files that frequent appends leave into few large ones."""
-        self.replace(_in_large_files(self.read()))
+        posts = self.read()
+        if months := _posts_per_month(posts):
+            self.replace(_in_even_files(posts, months, writer_count(posts)))
 
-    def _known_keys(self, batch: DataFrame, months: list[str | None]) -> DataFrame:
+    def _known_keys(self, batch: DataFrame, months: list[str]) -> DataFrame:
         """Stored keys, among them all that the batch holds."""
-        month = F.col("key_month")
-        stored = self._scan().where(month.isin(months) | month.isNull()).select("pk")
+        stored = self._scan().where(F.col("key_month").isin(months)).select("pk")
         keys = batch.select("pk")
         if is_small(keys) and not is_small(stored):
             # An anti join cannot broadcast its left side; this spares shuffling the stored keys.
-            return stored.join(broadcast_if_small(keys), "pk", "left_semi")
+            return stored.join(F.broadcast(keys), "pk", "left_semi")
         return stored
 
 
-def _in_large_files(posts: DataFrame) -> DataFrame:
-    """Gather each month's rows, which every task would otherwise write a small file for.
+def _posts_per_month(posts: DataFrame) -> dict[str, int]:
+    return dict(sorted(posts.groupBy(key_month("pk")).count().collect()))
 
-    AQE splits a large month over as many tasks as it needs.
+
+def _in_even_files(posts: DataFrame, months: dict[str, int], tasks: int) -> DataFrame:
+    """Lay the months end to end and give each task an equal stretch of them.
+
+    Partitioning by key would make every task write a small file for every month, and partitioning
+    by month would leave the current month, which is most of a batch, to a single task.
     """
-    return posts.withColumn("month", key_month("pk")).hint("rebalance", "month")
+
+    def of_month(values: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(months)), F.lit(list(values)))[key_month("pk")]
+
+    *starts, total = accumulate(months.values(), initial=0)
+    place = of_month(starts) + F.pmod(F.xxhash64("pk"), of_month(months.values()))
+    return posts.repartitionById(tasks, F.floor(place / total * tasks).cast("int"))

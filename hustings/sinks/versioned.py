@@ -8,6 +8,7 @@ version that it was read from. A table supports one writer at a time.
 """
 
 import re
+import uuid
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from hustings.files import Folder
 from hustings.operators.ranking import first_per_key
 
-_SCHEMA_FILE = "_schema"
+_DEFINITION = "_table.json"
 
 
 class Version(NamedTuple):
@@ -48,22 +49,28 @@ class VersionedTable:
         self._partitions = dict(partitions or {})
 
     def exists(self) -> bool:
-        return self._folder.exists(_SCHEMA_FILE)
+        return self._folder.exists(_DEFINITION)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists. An existing one must have the same schema."""
         declared = self.schema.simpleString()
         if not self.exists():
-            self._folder.write_text(_SCHEMA_FILE, declared)
-        elif (found := self._folder.read_text(_SCHEMA_FILE)) != declared:
+            self._folder.write_json(_DEFINITION, {"id": uuid.uuid4().hex, "schema": declared})
+        elif (found := self._folder.read_json(_DEFINITION)["schema"]) != declared:
             raise ValueError(f"{self._folder.path} holds {found}, not {declared}")
 
+    def identity(self) -> str:
+        """Tells this table from any other, even from one that is created anew in its place."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self._folder.path}")
+        return self._folder.read_json(_DEFINITION)["id"]
+
     def version(self) -> Version | None:
         """The last complete write, if there is one."""
         return max(self._complete_writes(), default=None)
 
     def read(self, version: Version | None = None, after: Version | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the last; with ``after``, only those added since."""
+        """The rows as of ``version`` or of now; with ``after``, only those added since then."""
         return self._scan(version, after).select(*self.schema.names)
 
     def read_latest(self, keys: list[str]) -> DataFrame:
@@ -103,17 +110,15 @@ class VersionedTable:
         """Like :meth:`read`, but with the partition columns and the ``batch`` number."""
         complete = self._complete_writes()
         version = version or max(complete, default=None)
-        folders = [
-            self._folder / write.folder
-            for write in complete
-            if write.snapshot == version.snapshot and write <= version and (not after or write > after)
-        ]
+        visible = [w for w in complete if w.snapshot == version.snapshot and w <= version]
+        folders = [self._folder / w.folder for w in visible if after is None or w > after]
         schema = StructType(list(self.schema)).add("snapshot", "integer").add("batch", "integer")
         for name in self._partitions:
             schema.add(name, "string")
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self._folder.path).parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
+        return reader.parquet(*folders)
 
     def _complete_writes(self) -> list[Version]:
         return self._writes_matching("snapshot=*/batch=*/_SUCCESS")
@@ -129,3 +134,8 @@ def write_report(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the current edition of the report at ``path``, and read it back."""
     report = VersionedTable(rows.sparkSession, path, rows.schema)
     return report.read(report.replace(rows))
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a report, or of any other versioned table, by its saved schema."""
+    return VersionedTable(spark, path, Folder(spark, path).read_json(_DEFINITION)["schema"]).read()

@@ -4,6 +4,7 @@ from hustings.cli import main
 from hustings.queries.store import embedded_database
 from hustings.sinks.dashboard import Dashboard
 from hustings.sinks.post_store import PostStore
+from hustings.sinks.versioned import read_report
 from tests.support import item, post, response, rows_of, sighting, write_tables
 
 DAYS = "--start 2024-06-28 --end 2024-06-30"
@@ -32,7 +33,7 @@ def test_a_store_is_built_published_and_reported_on(spark, run, tmp_path):
 
     expected = [("Ada", 0.5), ("Cy", 1.0)]
     published = Dashboard(spark, f"{tmp_path}/board").summary.read().where("time_frame = 'Monthly'")
-    for table in (published, spark.read.parquet(f"{tmp_path}/monthly")):
+    for table in (published, read_report(spark, f"{tmp_path}/monthly")):
         assert rows_of(table.select("candidate", "votes_opinion_pct")) == expected
 
 

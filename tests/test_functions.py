@@ -71,7 +71,7 @@ def test_the_utc_clock_converts_back(spark):
 
 def test_the_month_of_a_key_comes_from_the_key_alone(spark):
     rows = [("a_2023-01_2024-06-29 10:00:00_A",), ("legacy",)]
-    assert evaluate(spark, keys.key_month("pk"), "pk STRING", rows) == ["2024-06", None]
+    assert evaluate(spark, keys.key_month("pk"), "pk STRING", rows) == ["2024-06", "none"]
 
 
 def test_a_day_range_includes_both_ends(spark):

@@ -12,6 +12,7 @@ from hustings.plans.ingest import ingest
 from hustings.sinks.dashboard import Dashboard
 from hustings.sinks.post_store import PostStore
 from hustings.sinks.quarantine import Quarantine
+from hustings.sinks.versioned import read_report
 from hustings.sources.tables import Tables
 from tests.support import assert_same_rows, item, post, response, rows_of, sighting
 
@@ -138,7 +139,21 @@ def test_an_interrupted_merge_is_completed_and_touches_only_its_periods(
     assert_same_rows(publish.merge_summary(store, dashboard).drop("change"), full_refresh())
 
 
+def test_another_store_is_not_mistaken_for_the_published_one(spark, make_tables, dashboard, tmp_path):
+    for candidate in ("Ada", "Bo"):
+        store = PostStore(spark, f"{tmp_path}/{candidate}")
+        store.load(make_tables(stored_posts=[post(candidate)]).stored_posts)
+        publish.publish_store(store, dashboard)
+    assert rows_of(dashboard.summary.read().select("candidate")) == [("Bo",)] * 3
+
+
+def test_a_mistyped_store_does_not_blank_the_dashboard(store, dashboard):
+    with pytest.raises(FileNotFoundError, match="there is no table"):
+        publish.publish_store(store, dashboard)
+
+
 def test_a_merge_needs_a_publication_to_merge_into(store, dashboard):
+    store.create()
     with pytest.raises(ValueError, match="publish it first"):
         publish.merge_summary(store, dashboard)
 
@@ -162,7 +177,7 @@ def test_the_evaluation_reads_a_spreadsheet_export_and_writes_its_curve(spark, m
     assert tables.labelled_posts.first().text == 'good,\nso "good"'
     metrics = quality.evaluate_scorer(tables, f"{tmp_path}/report")
     assert rows_of(metrics) == [(2, 1.0, 1.0, 1.0, 0.0, 1.0)]
-    points = spark.read.parquet(f"{tmp_path}/report/roc_points").select("fpr", "tpr")
+    points = read_report(spark, f"{tmp_path}/report/roc_points").select("fpr", "tpr")
     assert rows_of(points) == [(0, 0), (0, 1), (1, 1)]
 
 

@@ -13,6 +13,7 @@ from hustings.plans import modelling
 from hustings.queries import models
 from hustings.queries.approval_sql import COMPLETE_OPINIONS, WEEKLY_APPROVAL
 from hustings.queries.scoring_sql import scored
+from hustings.sinks.versioned import read_report
 from hustings.sources.tables import Tables
 from tests.support import assert_same_rows, post, rows_of, run_sql
 
@@ -31,8 +32,8 @@ def test_the_classifier_beats_the_commonest_label_on_held_out_posts(spark, sampl
     accuracy = np.mean([label == predicted for _, label, predicted in found])
     commonest = max(Counter(label for _, label, _ in found).values()) / len(found)
     assert accuracy >= commonest + 0.08
-    assert spark.read.parquet(f"{tmp_path}/accuracy").first().accuracy == pytest.approx(accuracy)
-    assert sum(row.posts for row in spark.read.parquet(f"{tmp_path}/confusion").collect()) == len(found)
+    assert read_report(spark, f"{tmp_path}/accuracy").first().accuracy == pytest.approx(accuracy)
+    assert sum(row.posts for row in read_report(spark, f"{tmp_path}/confusion").collect()) == len(found)
 
 
 def test_held_out_rows_teach_the_classifier_nothing(make_tables, tmp_path):
@@ -56,7 +57,7 @@ def test_every_stored_text_gets_a_label_and_approval_follows(spark, make_tables,
         "unheard": "Negative",
         "None": None,
     }
-    assert spark.read.parquet(f"{tmp_path}/approval").first().approval == 0.75
+    assert read_report(spark, f"{tmp_path}/approval").first().approval == 0.75
 
 
 def test_learned_labels_agree_with_the_stored_scores(spark, sample_dir):

@@ -3,7 +3,7 @@ import pytest
 from hustings.operators.custom_scoring import sign_count_scorer, with_custom_scores
 from hustings.operators.informal_sentiment import informal_scores
 from hustings.operators.sentiment import sentence_polarity, text_scores
-from tests.support import post, rows_of
+from tests.support import MODIFIERS, post, rows_of
 
 LEXICON = [
     ("good", 1.9, 0.6),
@@ -24,7 +24,11 @@ LEXICON = [
 @pytest.fixture
 def score(make_tables):
     def scores_by_text(scorer, texts):
-        tables = make_tables(stored_posts=[post(text=text) for text in texts], lexicon=LEXICON)
+        tables = make_tables(
+            stored_posts=[post(text=text) for text in texts],
+            lexicon=LEXICON,
+            modifiers=[*MODIFIERS, ("no", 0, 1, True)],
+        )
         scored = scorer(tables.stored_posts, ["pk", "text"], tables.word_lists)
         return {row.text: (row.polarity, row.subjectivity) for row in scored.collect()}
 
@@ -76,6 +80,8 @@ def test_the_extended_rules_read_informal_writing(score):
         "at least good": 0.4404,
         "without a doubt good": 0.4404,
         "never so good": 0.5228,
+        "no good": -0.3412,
+        "oh no": -0.296,
     }
     assert {text: pair[0] for text, pair in score(informal_scores, expected).items()} == expected
 
