@@ -60,7 +60,7 @@ def key_collisions(hits: DataFrame) -> DataFrame:
 
 
 def query_yield(hits: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each catalog row with its hits, those only it finds, and those that a rival's query shares."""
+    """Each catalog row with its hits, those only it finds, and those shared with a rival."""
     of_post = F.count("*").over(Window.partitionBy("post_id"))
     of_candidate = F.count("*").over(Window.partitionBy("post_id", "candidate"))
     counts = (
@@ -96,7 +96,9 @@ def publish_delay(
     )
 
 
-def poll_cap_loss(hits: DataFrame, job_runs: DataFrame, limit: int = LIVE_SEARCH_LIMIT) -> DataFrame:
+def poll_cap_loss(
+    hits: DataFrame, job_runs: DataFrame, limit: int = LIVE_SEARCH_LIMIT
+) -> DataFrame:
     """Per query and successful poll, the hits and votes beyond the newest that a search returns.
 
     The loss is taken as all hits minus the kept ones, so a busy poll is never sorted as a whole.

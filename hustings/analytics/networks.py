@@ -10,7 +10,7 @@ from hustings.scratch import Workspace, materialize
 
 
 def co_mentions(hits: DataFrame) -> DataFrame:
-    """The pairs of candidates that share posts, with those posts' number, votes and Jaccard index."""
+    """The pairs of candidates that share posts, with the posts' number, votes and Jaccard index."""
     counts = materialize(_mention_counts(hits), "mentions")
     totals = counts.where("candidate_a = candidate_b").select("candidate_a", "posts")
     return (
@@ -48,8 +48,8 @@ def coordinated_groups(submissions: DataFrame, shortest_title: int = 40) -> Data
     digest = F.unhex(F.sha2("title", 256)).alias("title")
     with Workspace(submissions.sparkSession, "title-graph") as workspace:
         uses = workspace.save(submissions.where(telling).select("author", digest).distinct())
-        shared = uses.groupBy("title").agg(F.min("author").alias("hub"), F.count("*").alias("authors"))
-        hubs = workspace.save(shared.where("authors > 1"))
+        titles = uses.groupBy("title").agg(F.expr("min(author) hub"), F.expr("count(*) authors"))
+        hubs = workspace.save(titles.where("authors > 1"))
         links = workspace.save(uses.join(broadcast_if_small(hubs), "title").select("author", "hub"))
 
         components = connected_components(links.toDF("a", "b"), workspace)

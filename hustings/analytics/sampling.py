@@ -1,4 +1,4 @@
-"""Random draws that repeat: the same rows in any order and any partitioning give the same result."""
+"""Random draws that repeat: the same rows, in any order and partitioning, give the same result."""
 
 import zlib
 
@@ -48,7 +48,7 @@ def approval_intervals(posts: DataFrame, resamples: int = 1200, level: float = 0
             return np.full(2, np.nan)
         generator = np.random.default_rng(zlib.crc32(votes.tobytes()))
         drawn = generator.multinomial(size, counts / size, resamples) * (votes / counts)
-        in_favour, against = drawn[:, approving == 1].sum(axis=1), drawn[:, approving == 0].sum(axis=1)
+        in_favour, against = drawn @ approving, drawn @ (1 - approving)
         return np.quantile(in_favour / (in_favour + against), tails, method="nearest")
 
     @F.pandas_udf("approval_low DOUBLE, approval_high DOUBLE")

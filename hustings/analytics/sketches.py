@@ -57,8 +57,8 @@ def vote_quantiles(posts: DataFrame) -> DataFrame:
 def heavy_authors(posts: DataFrame) -> DataFrame:
     """The authors of at least 2% of the posts about a candidate, with their estimated posts.
 
-    The frequent-items sketch is off by less than 0.1% of the posts. Cutting at 1.9% therefore misses
-    none of these authors, and admits only ones that fall just short.
+    The frequent-items sketch is off by less than 0.1% of the posts. Cutting at 1.9% therefore
+    misses none of these authors, and admits only ones that fall just short.
     """
     frequent = F.expr(f"approx_top_k(user_id, 100, {_TRACKED_AUTHORS})")
     return (
@@ -78,7 +78,8 @@ def audience_overlap(posts: DataFrame) -> DataFrame:
     union of two sketches. Pairs are enumerated by number and fetch their sketches in equi-joins.
     """
     sketch = F.theta_sketch_agg("author_hash", _LOG_SKETCH_SIZE).alias("sketch")
-    numbered = number_rows(_authored(posts).groupBy("candidate").agg(sketch), ["candidate"], "number")
+    sketched = _authored(posts).groupBy("candidate").agg(sketch)
+    numbered = number_rows(sketched, ["candidate"], "number")
     audiences = broadcast_if_small(numbered)
     pairs = (
         numbered.where("number > 0")

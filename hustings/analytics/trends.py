@@ -44,6 +44,7 @@ def smoothed_approval(posts: DataFrame, half_life_days: int = 7) -> DataFrame:
     """
     era_days = half_life_days * _HALF_LIVES_PER_ERA
     by_date = Window.partitionBy("candidate").orderBy("date")
+    earlier_days = by_date.rowsBetween(Window.unboundedPreceding, -1)
     within_era = Window.partitionBy("candidate", "era").orderBy("date")
     growth = F.pow(2.0, F.pmod(F.unix_date("date"), F.lit(era_days)) / half_life_days)
     measures = ["approving_votes", "total_votes"]
@@ -56,9 +57,7 @@ def smoothed_approval(posts: DataFrame, half_life_days: int = 7) -> DataFrame:
         .withColumn("era", F.floor(F.unix_date("date") / era_days))
         .withColumns({name: F.sum(F.col(name) * growth).over(within_era) for name in measures})
         .withColumn("closing", F.when(ends_era, F.struct("era", *measures)))
-        .withColumn(
-            "closed", F.collect_list("closing").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
-        )
+        .withColumn("closed", F.collect_list("closing").over(earlier_days))
     )
     approving, total = (
         F.expr(
@@ -68,12 +67,15 @@ def smoothed_approval(posts: DataFrame, half_life_days: int = 7) -> DataFrame:
         for name in measures
     )
     return running.select(
-        "candidate", "date", (total / growth).alias("faded_votes"), (approving / total).alias("approval")
+        "candidate",
+        "date",
+        (total / growth).alias("faded_votes"),
+        (approving / total).alias("approval"),
     )
 
 
 def weekly_leaderboard(weekly: DataFrame) -> DataFrame:
-    """Rank the rows of weekly approval within each week, with the movement since the week before."""
+    """Rank the rows of weekly approval within each week, with their movement since the last."""
     in_week = Window.partitionBy("start_of_week").orderBy(F.desc("votes_opinion_pct"))
     week_before = (
         Window.partitionBy("candidate").orderBy(F.unix_date("start_of_week")).rangeBetween(-7, -7)
@@ -101,9 +103,8 @@ def mention_spikes(
     """
     dated = posts.dropna(subset=["candidate", "posted_at"])
     first_day = dated.select(day_of(F.min("posted_at"))).scalar()
-    before = (
-        Window.partitionBy("candidate").orderBy(F.unix_date("date")).rangeBetween(-baseline_days, -1)
-    )
+    by_day = Window.partitionBy("candidate").orderBy(F.unix_date("date"))
+    before = by_day.rangeBetween(-baseline_days, -1)
     return (
         dated.groupBy("candidate", day_of("posted_at").alias("date"))
         .agg(

@@ -64,9 +64,7 @@ class SentimentModel:
         """``keys`` and ``pred_label`` for each row. The label is null exactly where ``text`` is."""
         if self._weights.version() is None:
             raise ValueError("the model has not been trained")
-        evidence = [
-            F.struct(F.sum(label).alias("evidence"), F.lit(label).alias("label")) for label in LABELS
-        ]
+        evidence = [F.expr(f"struct(sum({name}) AS weight, '{name}' AS label)") for name in LABELS]
         best = F.when(F.count("feature") > 0, F.greatest(*evidence)["label"])
         return (
             _features(spread(rows, *keys), keys)
@@ -100,10 +98,8 @@ def predicted_approval(classified_posts: DataFrame) -> DataFrame:
 def _features(rows: DataFrame, kept: list[str]) -> DataFrame:
     """One row per distinct ``feature`` of each text. Null text has one row with a null feature."""
     negates = F.transform("words", lambda word: word.isin(*NEGATORS) | word.endswith("n't"))
-    marked = F.expr(
-        """transform(words, (word, i) ->
-            if(get(negates, i - 1) OR get(negates, i - 2) OR get(negates, i - 3), 'not ' || word, word))"""
-    )
+    is_negated = " OR ".join(f"get(negates, i - {distance})" for distance in (1, 2, 3))
+    marked = F.expr(f"transform(words, (word, i) -> if({is_negated}, 'not ' || word, word))")
     features = F.when(F.col("text").isNotNull(), F.array_union(marked, F.array(F.lit(_PRIOR))))
     return (
         rows.withColumn("words", words("text"))

@@ -10,7 +10,7 @@ from hustings.scratch import Workspace, cached, materialize
 
 
 def learn_valences(labelled: DataFrame, lexicon: DataFrame, least_posts: int = 5) -> DataFrame:
-    """Each word's smoothed log ratio of positive to negative posts, beside the lexicon's valence."""
+    """Each word's smoothed log ratio of positive to negative posts, beside its listed valence."""
     sided = labelled.where(F.col("text").isNotNull() & F.col("label").isin(POSITIVE, NEGATIVE))
     counts = [
         F.count_if(F.col("label") == POSITIVE).alias("positive_posts"),

@@ -103,8 +103,8 @@ def daily_opinion(tallies: DataFrame) -> DataFrame:
 def daily_shares(tallies: DataFrame) -> DataFrame:
     """The rows of :func:`daily_opinion` with the day's totals and each side's signed share."""
     sides = _sides(_with_totals(_dated(tallies))).where("posts > 0")
-    shares = _with_shares(sides, share("votes_opinion", "total_votes"), share("weight", "total_weight"))
-    return shares.select("candidate", "date", *_DAILY_MEASURES)
+    signed = share("votes_opinion", "total_votes"), share("weight", "total_weight")
+    return _with_shares(sides, *signed).select("candidate", "date", *_DAILY_MEASURES)
 
 
 def daily_approval(tallies: DataFrame) -> DataFrame:

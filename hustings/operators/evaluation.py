@@ -106,7 +106,9 @@ def confusion_matrix(verdicts: DataFrame) -> DataFrame:
     Labels that are missing or misspelt form a fourth class.
     """
     true_label = F.when(F.col("label").isin(*LABELS), F.col("label")).otherwise(OTHER_LABEL)
-    observed = verdicts.select(true_label.alias("true_label"), "pred_label", F.lit(1).alias("posts"))
+    observed = verdicts.select(
+        true_label.alias("true_label"), "pred_label", F.lit(1).alias("posts")
+    )
     empty_cells = (
         verdicts.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.lit([*LABELS, OTHER_LABEL])).alias("true_label"))

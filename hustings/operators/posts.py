@@ -34,7 +34,8 @@ def with_post_key(hits: DataFrame) -> DataFrame:
 
 def live_posts(hits: DataFrame) -> DataFrame:
     """One unscored post per key: the first one seen, by fetch time and then catalog order."""
-    return _one_per_key(hits.withColumn("text", live_text()), ["fetched_at", "query_ord", "post_id"])
+    first_seen = ["fetched_at", "query_ord", "post_id"]
+    return _one_per_key(hits.withColumn("text", live_text()), first_seen)
 
 
 def history_posts(hits: DataFrame) -> DataFrame:

@@ -60,11 +60,13 @@ def with_scores(rows: DataFrame, key: str, word_lists: WordLists) -> DataFrame:
 
 def sentence_polarity(posts: DataFrame, catalog: DataFrame, word_lists: WordLists) -> DataFrame:
     """The mean polarity of only those sentences of each post that name the post's candidate."""
-    queries = usable_queries(catalog).groupBy("candidate").agg(F.collect_set("terms").alias("queries"))
+    per_candidate = usable_queries(catalog).groupBy("candidate")
+    queries = per_candidate.agg(F.collect_set("terms").alias("queries"))
+    each_sentence = F.posexplode(sentences("text")).alias("number", "text")
     on_target = (
         spread(posts, "pk")
         .join(broadcast_if_small(queries, like=catalog), "candidate")
-        .select("pk", "candidate", "queries", F.posexplode(sentences("text")).alias("number", "text"))
+        .select("pk", "candidate", "queries", each_sentence)
         # Generating the words keeps Catalyst from tokenising anew for each query.
         .withColumn("found", F.explode(F.array(words("text"))))
         .where(F.exists("queries", lambda terms: holds_all("found", terms)))

@@ -20,7 +20,7 @@ class BadResponseError(ValueError):
 
 
 def backfill_from_archive(tables: Tables, store: PostStore, days: DayRange) -> None:
-    """Store the upvoted posts that the archive's responses hold for the days. Bad ones are skipped."""
+    """Store the upvoted posts of the days from the archive's responses, skipping bad ones."""
     score_and_store(archive_posts(archive_items(tables.archive_responses), days), tables, store)
 
 

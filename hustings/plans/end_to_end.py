@@ -20,7 +20,9 @@ def ingest_and_publish(
     publish_store(store, dashboard)
 
 
-def rebuild_from_raw(tables: Tables, store: PostStore, dashboard: Dashboard, days: DayRange) -> None:
+def rebuild_from_raw(
+    tables: Tables, store: PostStore, dashboard: Dashboard, days: DayRange
+) -> None:
     """Set up or recover everything. Live posts go first, so they win over the archive's."""
     store.create()
     ingest(tables, store)

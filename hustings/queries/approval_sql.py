@@ -3,7 +3,8 @@
 
 def rounded(numerator: str, denominator: str) -> str:
     """The ratio to three decimals, with exact halves rounded away from zero."""
-    top, bottom = f"(({numerator}) * 10000)::HUGEINT", f"nullif(({denominator}) * 10000, 0)::HUGEINT"
+    top = f"(({numerator}) * 10000)::HUGEINT"
+    bottom = f"nullif(({denominator}) * 10000, 0)::HUGEINT"
     thousandths = f"(2000 * abs({top}) + abs({bottom})) // (2 * abs({bottom}))"
     return f"(sign({top}) * sign({bottom}) * ({thousandths})) / 1000"
 
@@ -59,7 +60,8 @@ def all_time_frames(posts: str) -> str:
     stored = "SELECT * FROM store"
     periods = (
         f"""SELECT candidate, date, total_votes AS votes, votes_opinion_pct, '{name}' AS time_frame
-            FROM (SELECT * RENAME (period AS date) FROM ({period_approval(stored, start, "period")}))"""
+            FROM (SELECT * RENAME (period AS date)
+                  FROM ({period_approval(stored, start, "period")}))"""
         for name, start in {"Weekly": WEEK_START, "Monthly": MONTH_START}.items()
     )
     return f"""
@@ -93,7 +95,8 @@ ALL_TIME_FRAMES = all_time_frames(STORED_POSTS)
 ROLLING_APPROVAL = f"""
     WITH opinions AS ({COMPLETE_OPINIONS}),
     calendar AS (
-        SELECT candidate, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+        SELECT candidate,
+               unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
         FROM opinions GROUP BY candidate)
     SELECT *, approving_votes / nullif(total_votes, 0) AS approval
     FROM (SELECT c.candidate, c.date, count(pk) AS posts,

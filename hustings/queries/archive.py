@@ -33,7 +33,7 @@ def backfill_coverage(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def combine_live_and_archive(spark: SparkSession, data: Data) -> DataFrame:
-    """Live and archive posts in one shape without exact repeats, counted by where they came from."""
+    """Live and archive posts in one shape without exact repeats, counted by their source."""
     items = parse_archive_responses(spark, data)
     return coverage.combined_sources(Tables.of(spark, data).submissions, items)
 

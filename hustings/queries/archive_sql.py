@@ -11,7 +11,8 @@ JUDGED_RESPONSES = """
 
 PARSE_ARCHIVE_RESPONSES = f"""
     SELECT response_id, item_no::INT AS item_no, candidate, (item ->> 'post_id')::BIGINT AS post_id,
-           item ->> 'author' AS author, floor((item ->> 'created_utc')::DOUBLE)::BIGINT AS created_utc,
+           item ->> 'author' AS author,
+           floor((item ->> 'created_utc')::DOUBLE)::BIGINT AS created_utc,
            (item ->> 'score')::BIGINT AS score, item ->> 'title' AS title,
            item ->> 'selftext' AS selftext
     FROM (SELECT response_id, candidate, unnest(items) AS item, unnest(range(len(items))) AS item_no

@@ -16,7 +16,7 @@ def train_sentiment_classifier(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def model_based_approval(spark: SparkSession, data: Data) -> DataFrame:
-    """Classify every stored post with a learned model, and save the monthly approval that follows."""
+    """Classify every stored post with a learned model, and save the resulting monthly approval."""
     tables = Tables.of(spark, data)
     return modelling.classify_store(tables, tables.stored_posts, new_folder(spark, "classified"))
 

@@ -6,7 +6,8 @@ LEARN_WORD_VALENCES = f"""
     WITH sided AS (
         SELECT * FROM labelled_posts WHERE text IS NOT NULL AND label IN ('Positive', 'Negative')),
     counts AS (
-        SELECT word, count(*) FILTER (label = 'Positive') AS p, count(*) FILTER (label = 'Negative') AS n
+        SELECT word, count(*) FILTER (label = 'Positive') AS p,
+               count(*) FILTER (label = 'Negative') AS n
         FROM (SELECT DISTINCT row_ord, label, unnest({words("text")}) AS word FROM sided)
         GROUP BY word HAVING count(*) >= 5)
     SELECT *, coalesce(sign(learned_valence) * sign(lexicon_valence) = -1, false) AS conflict

@@ -20,11 +20,13 @@ def scored(rows: str, key: str) -> str:
             FROM tokens LEFT JOIN lexicon USING (word) LEFT JOIN modifiers USING (word)),
         valued AS (
             SELECT id,
-                   (valence + sign(valence) * (lag(boost, 1, 0) OVER w + 0.95 * lag(boost, 2, 0) OVER w
-                                               + 0.9 * lag(boost, 3, 0) OVER w))
+                   (valence + sign(valence) * (lag(boost, 1, 0) OVER w
+                       + 0.95 * lag(boost, 2, 0) OVER w + 0.9 * lag(boost, 3, 0) OVER w))
                    * lag(flip, 1, 1) OVER w * lag(flip, 2, 1) OVER w * lag(flip, 3, 1) OVER w
-                   * CASE WHEN place < turn THEN 0.5 WHEN place > turn THEN 1.5 ELSE 1.0 END AS feeling,
-                   if(personal IS NULL, NULL, least(1, personal * lag(intensity, 1, 1) OVER w)) AS worth
+                   * CASE WHEN place < turn THEN 0.5 WHEN place > turn THEN 1.5 ELSE 1.0 END
+                       AS feeling,
+                   if(personal IS NULL, NULL, least(1, personal * lag(intensity, 1, 1) OVER w))
+                       AS worth
             FROM looked_up WINDOW w AS (PARTITION BY id ORDER BY place)),
         sums AS (
             SELECT id, sum(feeling) AS feeling, sum(worth) AS worth, count(worth) AS worths
@@ -33,7 +35,8 @@ def scored(rows: str, key: str) -> str:
             SELECT *, length(text) - length(replace(text, '!', '')) AS bangs,
                    length(text) - length(replace(text, '?', '')) AS asks,
                    (feeling + sign(feeling) * (0.292 * least(bangs, 4) + CASE
-                        WHEN asks > 3 THEN 0.96 WHEN asks > 1 THEN 0.18 * asks ELSE 0 END))::DOUBLE AS s
+                        WHEN asks > 3 THEN 0.96 WHEN asks > 1 THEN 0.18 * asks
+                        ELSE 0 END))::DOUBLE AS s
             FROM texts LEFT JOIN sums ON id = {key})
         SELECT * EXCLUDE (id, feeling, worth, worths, bangs, asks, s),
                coalesce(round(s / sqrt(s * s + 15), 4), 0) + 0 AS polarity,
@@ -50,9 +53,11 @@ SCORE_SUBJECTIVITY = f"SELECT post_id, scored_words, subjectivity FROM ({SCORED_
 
 SCORE_WITH_CUSTOM_SCORER = r"""
     WITH pieces AS (
-        SELECT pk, unnest(regexp_extract_all(lower(text), '[^ \t\r\n]+')) AS word FROM stored_posts),
+        SELECT pk, unnest(regexp_extract_all(lower(text), '[^ \t\r\n]+')) AS word
+        FROM stored_posts),
     counts AS (
-        SELECT pk, count(*) AS t, count(*) FILTER (valence > 0) AS p, count(*) FILTER (valence < 0) AS n
+        SELECT pk, count(*) AS t, count(*) FILTER (valence > 0) AS p,
+               count(*) FILTER (valence < 0) AS n
         FROM pieces LEFT JOIN lexicon USING (word) GROUP BY pk)
     SELECT pk, if(text IS NULL, NULL, coalesce((p - n) / nullif(p + n, 0), 0)) AS polarity,
            if(text IS NULL, NULL, coalesce((p + n) / t, 0)) AS subjectivity

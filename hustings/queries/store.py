@@ -60,7 +60,7 @@ def archive_backfill(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def history_backfill(spark: SparkSession, data: Data) -> DataFrame:
-    """The store after filling the backfill range with each query's best landed posts of each day."""
+    """The store after filling the backfill range with each query's best landed posts per day."""
     tables = Tables.of(spark, data)
     store = store_with_history(tables)
     day_windows = backfill.backfill_from_history(tables, store, BACKFILL_DAYS)
@@ -135,7 +135,8 @@ def refresh_stored_votes(spark: SparkSession, data: Data) -> DataFrame:
 def validate_post_store(spark: SparkSession, data: Data) -> DataFrame:
     """Stored posts that are incomplete, wrongly keyed or filed, or scored on a removal notice."""
     tables = Tables.of(spark, data)
-    return quality.validate_store(tables.stored_posts, tables.catalog, new_folder(spark, "findings"))
+    report_path = new_folder(spark, "findings")
+    return quality.validate_store(tables.stored_posts, tables.catalog, report_path)
 
 
 def store_gap_ranges(spark: SparkSession, data: Data) -> DataFrame:

@@ -57,8 +57,9 @@ def summary(store: str) -> str:
     }
     filled = ", ".join(f"coalesce({name}, 0)::{kind} AS {name}" for name, kind in measures.items())
     return f"""
-        SELECT concat_ws('_', candidate, date, coalesce(opinion, 'None'), time_frame) AS pk, candidate,
-               date::TIMESTAMP AS date, coalesce(opinion, 'None') AS opinion, {filled}, time_frame
+        SELECT concat_ws('_', candidate, date, coalesce(opinion, 'None'), time_frame) AS pk,
+               candidate, date::TIMESTAMP AS date, coalesce(opinion, 'None') AS opinion,
+               {filled}, time_frame
         FROM ({all_time_frames(store)})"""
 
 
@@ -139,7 +140,8 @@ STORE_GAP_RANGES = f"""
 PUBLISH_DELAY_BY_DAY = f"""
     WITH publications AS (
         SELECT fetched_at,
-               (SELECT min(finished_at) FROM job_runs WHERE started_at >= fetched_at) AS published_at
+               (SELECT min(finished_at) FROM job_runs WHERE started_at >= fetched_at)
+                   AS published_at
         FROM (SELECT DISTINCT fetched_at FROM submissions)),
     delays AS (
         SELECT *, epoch_us(published_at) // 1000000 - created_utc AS delay

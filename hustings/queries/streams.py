@@ -24,7 +24,7 @@ def stream_ingest(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def stream_ingest_and_publish(spark: SparkSession, data: Data) -> DataFrame:
-    """The serving table after every batch of landed posts has extended the store and refreshed it."""
+    """The serving table after each batch of landed posts has been stored and published."""
     tables, dashboard = Tables.of(spark, data), new_dashboard(spark)
     store = store_with_history(tables)
     with _sightings_as_fetched(tables) as replay:

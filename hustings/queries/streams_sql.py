@@ -22,8 +22,8 @@ SLIDING_APPROVAL = f"""
     SELECT candidate, latest_start - to_hours(3 * steps_back) AS window_start, count(*) AS posts,
            sum(if(polarity > 0, votes, 0))::BIGINT AS approving_votes,
            sum(votes)::BIGINT AS total_votes, approving_votes / nullif(total_votes, 0) AS approval
-    FROM (SELECT *, time_bucket(INTERVAL 3 HOUR, make_timestamp(epoch_us(posted_at))) AS latest_start,
-                 unnest(range(8)) AS steps_back
+    FROM (SELECT *, unnest(range(8)) AS steps_back,
+                 time_bucket(INTERVAL 3 HOUR, make_timestamp(epoch_us(posted_at))) AS latest_start
           FROM ({COMPLETE_OPINIONS}))
     GROUP BY candidate, window_start"""
 

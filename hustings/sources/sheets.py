@@ -13,6 +13,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Left to itself the reader takes NUL for a second escape character, and drops it next to a quote.
+_READER = {"multiLine": True, "charToEscapeQuoteEscaping": '"'}
 
 
 def read_sheet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -21,7 +23,7 @@ def read_sheet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     Further columns are ignored, and empty cells are null. Cells may span lines, which makes a file
     unsplittable, so a large sheet should be a folder of files.
     """
-    sheet = spark.read.options(multiLine=True, **_DIALECT).schema(schema).csv(path)
+    sheet = spark.read.options(**_DIALECT, **_READER).schema(schema).csv(path)
     return sheet.replace("", None)
 
 

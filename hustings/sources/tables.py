@@ -17,14 +17,16 @@ TABLE_SCHEMAS = {
     "modifiers": schemas.MODIFIERS,
     "job_runs": schemas.JOB_RUNS,
 }
+# For JSON: a broken line stops the job instead of becoming a row of nulls, and times are UTC.
+_READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
 
 
 class Tables:
     """The input locations of a job.
 
     A table is ``NAME.parquet`` in ``folder`` unless a keyword argument of its name says otherwise.
-    A location that ends in ``.csv`` is read as a sheet. Every access reads the location afresh, so
-    a long-running job picks up edits to the catalog and the word lists.
+    A location that ends in ``.csv`` is a sheet, and one that ends in ``.json`` holds JSON lines.
+    Every access reads afresh, so a long-running job picks up edits to catalog and word lists.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **locations: str):
@@ -49,14 +51,17 @@ class Tables:
         return Tables(self.spark, **self._locations | {name: location})
 
     def read(self, name: str) -> DataFrame:
-        location = self.location(name)
-        if location.rstrip("/").endswith(".csv"):
-            return sheets.read_sheet(self.spark, location, TABLE_SCHEMAS[name])
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(location)
+        location, schema = self.location(name), TABLE_SCHEMAS[name]
+        if _format_of(location) == "csv":
+            return sheets.read_sheet(self.spark, location, schema)
+        return self.spark.read.load(location, _format_of(location), schema, **_READ_OPTIONS)
 
     def stream(self, name: str) -> DataFrame:
-        """The Parquet files that land in the table's folder, as a stream."""
-        return self.spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(self.location(name))
+        """The Parquet or JSON files that land in the table's folder, as a stream."""
+        location, schema = self.location(name), TABLE_SCHEMAS[name]
+        if _format_of(location) == "csv":
+            raise ValueError(f"a sheet cannot be read as a stream: {location}")
+        return self.spark.readStream.load(location, _format_of(location), schema, **_READ_OPTIONS)
 
     @property
     def submissions(self) -> DataFrame:
@@ -99,5 +104,10 @@ class Tables:
         return self.read("job_runs")
 
 
+def _format_of(location: str) -> str:
+    suffix = location.rstrip("/").rpartition(".")[2]
+    return suffix if suffix in ("csv", "json") else "parquet"
+
+
 # What a ready-made query reads: a folder of NAME.parquet tables, or locations given one by one.
 Data = str | Tables

@@ -47,7 +47,9 @@ def start_archive_backfill(
     return for_each_batch(tables.stream("archive_responses"), handle, schedule)
 
 
-def start_summary_refresh(tables: Tables, dashboard: Dashboard, schedule: Schedule) -> StreamingQuery:
+def start_summary_refresh(
+    tables: Tables, dashboard: Dashboard, schedule: Schedule
+) -> StreamingQuery:
     """Publish the summary of all scored posts that have landed, after every batch of them.
 
     The state is the tallies, one row per candidate and day, so no post is read twice.

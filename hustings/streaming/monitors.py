@@ -32,7 +32,7 @@ class Feed:
 
 @dataclass(frozen=True)
 class Monitor:
-    """A streaming aggregate whose changed rows are upserted by ``keys`` into a table at ``path``."""
+    """A streaming aggregate whose changed rows are upserted by ``keys`` into the table ``path``."""
 
     rows: DataFrame
     keys: list[str]

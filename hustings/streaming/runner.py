@@ -23,7 +23,7 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 
 @dataclass(frozen=True)
 class Schedule:
-    """A stream resumes from ``checkpoint``. It runs until caught up, or at the interval ``every``."""
+    """A stream resumes from ``checkpoint`` and runs until caught up, or ``every`` so often."""
 
     checkpoint: str
     every: str | None = None

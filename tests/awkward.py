@@ -69,9 +69,10 @@ MODIFIERS = [
 WORDS = [
     *(word for word, *_ in LEXICON + MODIFIERS),
     *"Ada ADA Bo bob Lovel O'Dee o’dee Cé 2024 tax Tax taxes plan slang 選挙 half½ a_b 🙂".split(),
-    *["cé", "[removed]", "[del[removed]eted]", "NULL", '"', "\\", "'"],
+    *["ce\u0301", "[removed]", "[del[removed]eted]", "NULL", '"', "\\", "'"],
 ]
-GAPS = [" "] * 8 + [", ", ". ", "! ", "!!", "? ", "??", "\n", "\r\n", "\r", "\t", " ", "-", "  "]
+GAPS = [" "] * 8 + [", ", ". ", "! ", "!!", "? ", "??"]
+GAPS += ["\n", "\r\n", "\r", "\t", "\u00a0", "-", "  "]
 BODIES = [None, "", "x", "🙂", " ", "[removed]", "[deleted]", "[removed] "]
 # Deliberately broken or useless answers of the archive service.
 BAD_BODIES = [
@@ -140,8 +141,10 @@ def _submissions(chance: random.Random) -> list[tuple]:
             rows += [row] * chance.choice([1, 1, 1, 2])
             author = chance.choice([author, author, None])
     flood, fetched = epoch("2024-07-04 12:00"), utc("2024-07-04 15:00")
-    rows += [(1000 + n, "bot", flood + n % 2, n % 9 - 2, "Ada good", "", fetched) for n in range(330)]
-    rows.append((2000, "bob", flood, 9, "Ada", _text(chance, 2) + "fine " * 6000 + "vile Bo", fetched))
+    for n in range(330):
+        rows.append((1000 + n, "bot", flood + n % 2, n % 9 - 2, "Ada good", "", fetched))
+    very_long = _text(chance, 2) + "fine " * 6000 + "vile Bo"
+    rows.append((2000, "bob", flood, 9, "Ada", very_long, fetched))
     rows.append((2001, "bob", -1, 2, "Bo good before the epoch", None, fetched))
     chance.shuffle(rows)
     return rows
@@ -159,7 +162,8 @@ def _stored_posts(chance: random.Random, submissions: list[tuple]) -> list[tuple
         if chance.random() < 0.05:
             pk = f"legacy/{len(rows)}"
         votes = chance.choice([-40, -2, -1, 0, 1, 1, 2, 2, 7, 999, 1001])
-        polarity = chance.choice([0.0, 0.5, -0.5, 0.0025, -0.0001, 1.0, round(chance.uniform(-1, 1), 4)])
+        anywhere = round(chance.uniform(-1, 1), 4)
+        polarity = chance.choice([0.0, 0.5, -0.5, 0.0025, -0.0001, 1.0, anywhere])
         subjectivity = chance.choice([0.0, 0.1, 0.3, 0.49999, 0.5, 1.0])
         values = (user_id, posted_at, _text(chance), votes, candidate, polarity, subjectivity)
         rows[pk] = (pk, *_sometimes_null(chance, *values))
@@ -179,7 +183,8 @@ def _archive_responses(chance: random.Random, submissions: list[tuple]) -> list[
     for _ in range(90):
         data = [archived(row) for row in chance.sample(submissions, chance.randrange(9))]
         layout = {"indent": chance.choice([None, 1]), "ensure_ascii": chance.random() < 0.5}
-        bodies.append(json.dumps({"error": None, "data": data}, **layout) + chance.choice(["", "\n"]))
+        body = json.dumps({"error": None, "data": data}, **layout)
+        bodies.append(body + chance.choice(["", "\n"]))
     chance.shuffle(bodies)
     days = [epoch(day) for day in ("2024-05-31", "2024-06-01", "2024-09-29", "2024-09-30")]
     return [
@@ -191,14 +196,13 @@ def _archive_responses(chance: random.Random, submissions: list[tuple]) -> list[
 def _labelled_posts(chance: random.Random) -> list[tuple]:
     labels = ["Positive", "Negative", "Neutral"] * 4 + ["positive", "Neutral ", "", None]
     texts = [None, "", " ", '""', "\\", "#", "good" * 9000, *(_text(chance) for _ in range(400))]
-    return [(2 * number, text, chance.choice(labels)) for number, text in enumerate(texts + texts[:9])]
+    texts += texts[:9]
+    return [(2 * number, text, chance.choice(labels)) for number, text in enumerate(texts)]
 
 
 def _job_runs(chance: random.Random) -> list[tuple]:
     starts = [utc(time) for time in TIMES[2:-2]] * 2
     starts += [utc("2024-06-01") + timedelta(hours=chance.randrange(4500)) for _ in range(150)]
     durations = [None, timedelta(seconds=0.5), timedelta(hours=2), timedelta(days=4)]
-    return [
-        (number, start, None if duration is None else start + duration)
-        for number, (start, duration) in enumerate(zip(starts, chance.choices(durations, k=len(starts))))
-    ]
+    runs = zip(starts, chance.choices(durations, k=len(starts)))
+    return [(number, start, took and start + took) for number, (start, took) in enumerate(runs)]

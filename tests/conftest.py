@@ -39,7 +39,8 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), entity_queries=[], lexicon=[], modifiers=[])
+    folder = tmp_path_factory.mktemp("empty")
+    return write_tables(folder, entity_queries=[], lexicon=[], modifiers=[])
 
 
 @pytest.fixture

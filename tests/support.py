@@ -1,4 +1,4 @@
-"""Builders for small input tables, and comparisons of results. All rows are made up for the tests."""
+"""Builders for small input tables, all made up for the tests, and comparisons of results."""
 
 import json
 import math
@@ -46,14 +46,22 @@ def sighting(post_id, title, body="", author="ann", at="2024-06-29 10:00", score
     return (post_id, author, epoch(at), score, title, body, utc(fetched or at))
 
 
-def post(candidate="Ada", at="2024-06-29 10:00", votes=1, polarity=0.5, subjectivity=0.1, **more):
-    row = {"pk": f"key{next(_serial)}", "user_id": "ann", "text": "text"} | more
-    posted_at = utc(at) if at else None
-    return (row["pk"], row["user_id"], posted_at, row["text"], votes, candidate, polarity, subjectivity)
+def post(
+    candidate="Ada",
+    at="2024-06-29 10:00",
+    votes=1,
+    polarity=0.5,
+    subjectivity=0.1,
+    pk=None,
+    user_id="ann",
+    text="text",
+):
+    pk = f"key{next(_serial)}" if pk is None else pk
+    return (pk, user_id, at and utc(at), text, votes, candidate, polarity, subjectivity)
 
 
 def item(title, body="", author="ann", at="2024-06-29 10:00", score=3):
-    return {"author": author, "created_utc": epoch(at), "score": score, "title": title, "selftext": body}
+    return dict(author=author, created_utc=epoch(at), score=score, title=title, selftext=body)
 
 
 def response(response_id, body, candidate="Ada", day="2024-06-29"):
@@ -108,7 +116,7 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def _order(row: tuple) -> list:
-    return [(value is None, round(value, 7) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 7) if isinstance(cell, float) else cell) for cell in row]
 
 
 def _same(got, wanted) -> bool:

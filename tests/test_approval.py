@@ -106,7 +106,8 @@ def test_smoothing_spans_centuries_without_overflow(make_tables):
         total = sum(weight for weight, _ in weights)
         approving = sum(weight for weight, polarity in weights if polarity > 0)
         expected.append(("Ada", today, total, approving / total))
-    assert_same_rows(trends.smoothed_approval(make_tables(stored_posts=rows).stored_posts), expected)
+    posts = make_tables(stored_posts=rows).stored_posts
+    assert_same_rows(trends.smoothed_approval(posts), expected)
 
 
 def test_scorer_metrics_match_the_figures_worked_out_by_hand(spark):
@@ -129,4 +130,5 @@ def test_scorer_metrics_match_the_figures_worked_out_by_hand(spark):
     )
     metrics = evaluation.scorer_metrics(evaluation.with_verdicts(evaluation.drop_footer(sheet)))
     assert_same_rows(metrics, [(7, 5 / 7, 0.71, 3 / 4, 1 / 3, 17 / 24)])
-    assert_same_rows(evaluation.verdict_roc_points(metrics), [(0, 0, 0), (1, 1 / 3, 3 / 4), (2, 1, 1)])
+    points = evaluation.verdict_roc_points(metrics)
+    assert_same_rows(points, [(0, 0, 0), (1, 1 / 3, 3 / 4), (2, 1, 1)])

@@ -50,8 +50,9 @@ def test_a_store_is_maintained_and_published_to_a_database(spark, run, tmp_path,
 
 def test_the_stream_catches_up_with_its_landing_folder(spark, run, tmp_path):
     spark.read.parquet(f"{tmp_path}/submissions.parquet").write.parquet(f"{tmp_path}/landing")
-    run("stream --table submissions @/landing --store @/store --dashboard @/board --checkpoint @/at")
-    assert rows_of(PostStore(spark, f"{tmp_path}/store").read().select("text")) == [("Ada is good",)]
+    run("stream --table submissions @/landing --store @/store --dashboard @/b --checkpoint @/c")
+    stored = PostStore(spark, f"{tmp_path}/store").read()
+    assert rows_of(stored.select("text")) == [("Ada is good",)]
 
 
 def test_a_start_after_the_end_stops_a_backfill(run):

@@ -17,7 +17,7 @@ def evaluate(spark, column, schema, rows):
 
 
 @few_examples
-@given(st.lists(st.text("aZ9' \t\n.!_-éÉñЫ選½’ ́🙂\U0001d400"), min_size=30))
+@given(st.lists(st.text("aZ9' \t\n.!_-éÉñЫ選½’\u00a0\u0301🙂\U0001d400"), min_size=30))
 def test_words_are_runs_of_letters_numbers_and_apostrophes(spark, texts):
     found = evaluate(spark, text.words("t"), "t STRING", [(t,) for t in [*texts, None]])
     assert found == [*map(words_of, texts), []]

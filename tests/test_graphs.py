@@ -66,7 +66,8 @@ def test_author_groups_follow_long_chains_and_large_campaigns(make_tables, eithe
     chance = random.Random(3)
     uses = [(f"chain{n + step:03}", title(n)) for n in range(150) for step in (0, 1)]
     uses += [(f"crowd{n}", title("for all")) for n in range(300)] * 2
-    uses += [(f"user{chance.randrange(90)}", title(1000 + chance.randrange(70))) for _ in range(110)]
+    for _ in range(110):
+        uses.append((f"user{chance.randrange(90)}", title(1000 + chance.randrange(70))))
     uses += [(author, title("odd")) for author in ("", "Ａ", "\U0001d400", None, "[deleted]")]
     uses += [("alone", title("own")), ("[deleted]", title("own")), ("other", title("OWN"))]
     uses += [(author, "🙂" * 39) for author in ("short1", "short2")]
@@ -77,7 +78,8 @@ def test_author_groups_follow_long_chains_and_large_campaigns(make_tables, eithe
 
 def test_centrality_equals_twenty_plain_steps(spark, awkward_dir):
     mentions = [row[:2] for row in rows_of(run_sql(MENTIONS, awkward_dir))]
-    assert_same_rows(search.candidate_centrality(spark, awkward_dir), centrality_by_looping(mentions))
+    found = search.candidate_centrality(spark, awkward_dir)
+    assert_same_rows(found, centrality_by_looping(mentions))
 
 
 def test_isolated_candidates_hand_their_centrality_to_all(make_tables, either_plan):
@@ -93,7 +95,8 @@ def test_isolated_candidates_hand_their_centrality_to_all(make_tables, either_pl
 
 
 def test_adjusted_polarity_equals_ten_plain_steps(spark, awkward_dir, either_plan):
-    sql = f"SELECT user_id, candidate, polarity FROM ({COMPLETE_OPINIONS}) WHERE user_id <> '[deleted]'"
+    sql = f"""SELECT user_id, candidate, polarity FROM ({COMPLETE_OPINIONS})
+              WHERE user_id <> '[deleted]'"""
     of_candidate, of_author = defaultdict(list), defaultdict(list)
     for author, candidate, polarity in rows_of(run_sql(sql, awkward_dir)):
         of_candidate[candidate].append((author, polarity))
@@ -101,13 +104,18 @@ def test_adjusted_polarity_equals_ten_plain_steps(spark, awkward_dir, either_pla
     bias = dict.fromkeys(of_author, 0.0)
     for _ in range(10):
         level = {c: fmean(p - bias[a] for a, p in rows) for c, rows in of_candidate.items()}
-        bias = {a: sum(p - level[c] for c, p in rows) / (len(rows) + 5) for a, rows in of_author.items()}
-    expected = [(c, len(rows), fmean(p for _, p in rows), level[c]) for c, rows in of_candidate.items()]
+        for author, rows in of_author.items():
+            bias[author] = sum(p - level[c] for c, p in rows) / (len(rows) + 5)
+    expected = [
+        (candidate, len(rows), fmean(p for _, p in rows), level[candidate])
+        for candidate, rows in of_candidate.items()
+    ]
     assert_same_rows(insights.author_adjusted_polarity(spark, awkward_dir), expected)
 
 
 def test_word_valences_equal_five_plain_steps(spark, awkward_dir, either_plan):
-    texts = [set(words_of(text)) for (text,) in rows_of(run_sql("SELECT text FROM stored_posts", awkward_dir))]
+    stored = rows_of(run_sql("SELECT text FROM stored_posts", awkward_dir))
+    texts = [set(words_of(text)) for (text,) in stored]
     listed = dict(rows_of(run_sql("SELECT word, valence::DOUBLE FROM lexicon", awkward_dir)))
     posts = Counter(word for text in texts for word in text)
     value = {word: listed.get(word) or 0.0 for word, count in posts.items() if count >= 5}

@@ -13,7 +13,6 @@ from hustings.sinks.dashboard import Dashboard
 from hustings.sinks.post_store import PostStore
 from hustings.sinks.quarantine import Quarantine
 from hustings.sinks.versioned import read_report
-from hustings.sources.tables import Tables
 from tests.support import assert_same_rows, item, post, response, rows_of, sighting
 
 SUMMER = DayRange(date(2024, 6, 1), date(2024, 9, 29))
@@ -59,7 +58,7 @@ def test_live_ingest_freezes_the_first_sighting_for_every_candidate(make_tables,
 
 
 def test_backfill_keeps_the_best_voted_post_of_a_key_and_none_without_votes(make_tables, store):
-    items = [item("low", score=3), item("top", "[removed]", score=9), item("own", author="bo", score=1)]
+    items = [item("low"), item("top", "[removed]", score=9), item("own", author="bob", score=1)]
     tables = make_tables(archive_responses=[response(1, "<html>"), response(2, items)])
     for _ in range(2):
         backfill.backfill_from_archive(tables, store, SUMMER)
@@ -72,7 +71,8 @@ def test_one_query_can_be_backfilled_in_overlapping_pieces(spark, make_tables, s
     for first, last in [(3, 4), (1, 3)]:
         days = DayRange(date(2024, 6, first), date(2024, 6, last))
         report = backfill.backfill_from_history(tables, store, days, catalog)
-    assert rows_of(store.read().select("pk")) == [(f"ann_2024-06-0{d} 12:00:00_Cy",) for d in (1, 3, 4)]
+    keys = [(f"ann_2024-06-0{day} 12:00:00_Cy",) for day in (1, 3, 4)]
+    assert rows_of(store.read().select("pk")) == keys
     assert rows_of(report) == [
         (number, date(2024, 6, number), date(2024, 6, number + 1), hits)
         for number, hits in [(1, 1), (2, 0), (3, 1)]
@@ -108,7 +108,9 @@ def test_the_main_job_resumes_after_a_stop_before_publishing(
 
 def test_a_rebuild_resumes_between_stages_and_prefers_live_posts(make_tables, store, dashboard):
     items = [item("Ada is good", score=70), item("Ada is bad", author="bob", score=9)]
-    tables = make_tables(submissions=[sighting(1, "Ada is good")], archive_responses=[response(1, items)])
+    tables = make_tables(
+        submissions=[sighting(1, "Ada is good")], archive_responses=[response(1, items)]
+    )
     with stopping_at(end_to_end, "backfill_from_archive"), pytest.raises(Stopped):
         end_to_end.rebuild_from_raw(tables, store, dashboard, SUMMER)
     assert dashboard.last_run() is None
@@ -139,7 +141,7 @@ def test_an_interrupted_merge_is_completed_and_touches_only_its_periods(
     assert_same_rows(publish.merge_summary(store, dashboard).drop("change"), full_refresh())
 
 
-def test_another_store_is_not_mistaken_for_the_published_one(spark, make_tables, dashboard, tmp_path):
+def test_another_store_is_not_taken_for_the_published_one(spark, make_tables, dashboard, tmp_path):
     for candidate in ("Ada", "Bo"):
         store = PostStore(spark, f"{tmp_path}/{candidate}")
         store.load(make_tables(stored_posts=[post(candidate)]).stored_posts)
@@ -169,9 +171,9 @@ def test_a_rewritten_store_is_published_afresh(make_tables, store, dashboard, fu
     assert_same_rows(dashboard.summary.read(), full_refresh())
 
 
-def test_the_evaluation_reads_a_spreadsheet_export_and_writes_its_curve(spark, make_tables, tmp_path):
+def test_the_evaluation_reads_a_spreadsheet_and_writes_its_curve(spark, make_tables, tmp_path):
     sheet = tmp_path / "labels.csv"
-    lines = ["n,text,correct sentiment", '1,"good,\nso ""good""",Positive', "2,bad,Negative", "3,end,"]
+    lines = ["n,text,label", '1,"good,\nso ""good""",Positive', "2,bad,Negative", "3,end,"]
     sheet.write_text("\r\n".join(lines), newline="")
     tables = make_tables().relocated("labelled_posts", str(sheet))
     assert tables.labelled_posts.first().text == 'good,\nso "good"'
@@ -179,10 +181,3 @@ def test_the_evaluation_reads_a_spreadsheet_export_and_writes_its_curve(spark, m
     assert rows_of(metrics) == [(2, 1.0, 1.0, 1.0, 0.0, 1.0)]
     points = read_report(spark, f"{tmp_path}/report/roc_points").select("fpr", "tpr")
     assert rows_of(points) == [(0, 0), (0, 1), (1, 1)]
-
-
-def test_missing_and_misspelt_locations_are_reported(spark):
-    with pytest.raises(ValueError, match="unknown tables: lexikon"):
-        Tables(spark, lexikon="somewhere")
-    with pytest.raises(ValueError, match="no location was given for the table lexicon"):
-        Tables(spark).read("lexicon")

@@ -17,7 +17,12 @@ from hustings.sinks.versioned import read_report
 from hustings.sources.tables import Tables
 from tests.support import assert_same_rows, post, rows_of, run_sql
 
-LESSONS = [("so good", "Positive"), ("so bad", "Negative"), ("not good", "Negative"), ("a table", "Neutral")]
+LESSONS = [
+    ("so good", "Positive"),
+    ("so bad", "Negative"),
+    ("not good", "Negative"),
+    ("a table", "Neutral"),
+]
 ISSUES = [
     ["tax", "budget", "wages"],
     ["clinic", "nurses", "ward"],
@@ -33,13 +38,15 @@ def test_the_classifier_beats_the_commonest_label_on_held_out_posts(spark, sampl
     commonest = max(Counter(label for _, label, _ in found).values()) / len(found)
     assert accuracy >= commonest + 0.08
     assert read_report(spark, f"{tmp_path}/accuracy").first().accuracy == pytest.approx(accuracy)
-    assert sum(row.posts for row in read_report(spark, f"{tmp_path}/confusion").collect()) == len(found)
+    confusion = read_report(spark, f"{tmp_path}/confusion")
+    assert sum(row.posts for row in confusion.collect()) == len(found)
 
 
 def test_held_out_rows_teach_the_classifier_nothing(make_tables, tmp_path):
     training = [(5 * n + 1, *LESSONS[n % 4]) for n in range(8)]
     misleading = [(5 * n, "so good", "Negative") for n in range(50)]
-    found = modelling.train_and_test(make_tables(labelled_posts=training + misleading), str(tmp_path))
+    tables = make_tables(labelled_posts=training + misleading)
+    found = modelling.train_and_test(tables, str(tmp_path))
     assert [row.pred_label for row in found.collect()] == ["Positive"] * 50
 
 
@@ -64,7 +71,8 @@ def test_learned_labels_agree_with_the_stored_scores(spark, sample_dir):
     labels = dict(rows_of(models.model_based_approval(spark, sample_dir)))
     sql = "SELECT pk, polarity FROM stored_posts WHERE text IS NOT NULL AND polarity <> 0"
     stored = rows_of(run_sql(sql, sample_dir))
-    agreements = [(labels[pk] == "Positive") == (p > 0) for pk, p in stored if labels[pk] != "Neutral"]
+    sided = [(labels[pk], polarity) for pk, polarity in stored if labels[pk] != "Neutral"]
+    agreements = [(label == "Positive") == (polarity > 0) for label, polarity in sided]
     assert len(agreements) >= len(stored) / 2 and np.mean(agreements) >= 0.6
 
 
@@ -87,13 +95,15 @@ def test_the_calibration_curve_is_the_minimum_of_its_loss(spark, awkward_dir):
 @pytest.mark.parametrize("posts", [1.0, 1e11])
 @pytest.mark.parametrize("score", [0.9, 0.0001])
 def test_the_logistic_fit_converges_on_perfectly_separated_labels(posts, score):
-    intercept, slope = fit_logistic(np.array([-score, score]), np.array([0, posts]), np.full(2, posts))
+    scores, positives = np.array([-score, score]), np.array([0, posts])
+    intercept, slope = fit_logistic(scores, positives, np.full(2, posts))
     assert intercept == pytest.approx(0, abs=1e-5)
     assert slope == pytest.approx(2 * posts * score / (1 + np.exp(slope * score)), rel=1e-5)
 
 
 def test_without_labels_every_score_is_a_coin_toss(spark, empty_dir):
-    assert rows_of(models.calibrate_polarity(spark, empty_dir)) == [(n, 0.5, 0) for n in range(-10, 11)]
+    found = rows_of(models.calibrate_polarity(spark, empty_dir))
+    assert found == [(tenths, 0.5, 0) for tenths in range(-10, 11)]
 
 
 def test_the_forecast_is_a_ridge_fit_to_the_early_weeks(spark, awkward_dir):
@@ -133,7 +143,8 @@ def test_camps_are_tight_and_repeatable(spark, sample_dir):
     centres = np.array([profiles[camps == camp].mean(axis=0) for camp in range(4)])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == camps) >= 0.95
-    assert ((profiles - centres[camps]) ** 2).sum() <= 0.92 * profiles.var(axis=0).sum() * len(camps)
+    spread = ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    assert ((profiles - centres[camps]) ** 2).sum() <= 0.92 * spread
 
 
 def test_fewer_authors_than_camps_are_still_placed(make_tables):
@@ -146,7 +157,8 @@ def test_planted_issues_are_recovered_with_their_approval(make_tables):
     filler = "the a of to and in says today vote people".split()
 
     def about(issue, name):
-        return " ".join([name, f"{name}'s", name, *chance.choices(filler, k=9), *chance.choices(issue, k=4)])
+        body = [*chance.choices(filler, k=9), *chance.choices(issue, k=4)]
+        return " ".join([name, f"{name}'s", name, *body])
 
     rows = [
         post(name, text=about(issue, name), votes=2, polarity=0.5 if "tax" in issue else -0.5)

@@ -87,7 +87,7 @@ def test_the_extended_rules_read_informal_writing(score):
 
 
 def test_praise_of_a_rival_does_not_count(make_tables):
-    tables = make_tables(stored_posts=[post("Ada", pk="a", text="Ada is bad. Bo is good!\nAda came")])
+    tables = make_tables(stored_posts=[post(pk="a", text="Ada is bad. Bo is good!\nAda came")])
     found = sentence_polarity(tables.stored_posts, tables.catalog, tables.word_lists)
     assert rows_of(found) == [("a", "Ada", 2, -0.5423 / 2)]
 

@@ -48,8 +48,8 @@ def test_a_write_that_fails_changes_nothing(spark, table, write):
 
 def test_files_of_a_write_that_was_never_committed_are_ignored(spark, table, tmp_path):
     table.append(spark.range(2))
-    unmarked = spark.range(2, 4).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{tmp_path}/table/snapshot=1/batch=1")
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    spark.range(2, 4).write.options(**unmarked).parquet(f"{tmp_path}/table/snapshot=1/batch=1")
     assert ids(table.read()) == [0, 1]
     table.append(spark.range(2, 4))
     assert ids(table.read()) == [0, 1, 2, 3]

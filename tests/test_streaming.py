@@ -26,7 +26,8 @@ class Landing:
         self.tables, self._name, self._folder = tables.relocated(name, str(folder)), name, folder
 
     def receive(self, *rows):
-        pq.write_table(arrow_table(self._name, list(rows)), self._folder / f"{uuid.uuid4()}.parquet")
+        table = arrow_table(self._name, list(rows))
+        pq.write_table(table, self._folder / f"{uuid.uuid4()}.parquet")
 
 
 @pytest.fixture
@@ -93,14 +94,15 @@ def test_a_replayed_batch_of_responses_is_stored_and_quarantined_once(
     def start():
         return jobs.start_archive_backfill(landing.tables, store, quarantine, days, schedule)
 
-    landing.receive(response(1, None), response(2, [item("first")]), response(3, [item("best", score=9)]))
+    first, best = item("first"), item("best", score=9)
+    landing.receive(response(1, None), response(2, [first]), response(3, [best]))
     stop_right_after(store, "append", start)
     start().awaitTermination()
     assert rows_of(store.read().select("text")) == [("first",)]
     assert rows_of(quarantine.read().select("response_id", "reason")) == [(1, "no_body")]
 
 
-def test_a_monitor_keeps_its_state_through_a_replay_and_a_compaction(landing_of, schedule, tmp_path):
+def test_a_monitor_keeps_its_state_through_replay_and_compaction(landing_of, schedule, tmp_path):
     landing = landing_of("submissions")
     tracker = monitors.vote_tracker(landing.tables.stream("submissions"), f"{tmp_path}/votes")
     last = sighting(1, "x", score=40, fetched="2024-08-01")
