@@ -110,6 +110,6 @@ def poll_cap_loss(
     polled = with_next_outcome(timed, "posted_at", polls, "polled_at").dropna(subset="polled_at")
     group = ["query_ord", "polled_at", "candidate"]
     everything = polled.selectExpr(*group, "1 AS hits", "1 AS lost", "score AS lost_votes")
-    kept = newest_hits(polled, limit, "polled_at").selectExpr(*group, "0", "-1", "-score")
+    kept = newest_hits(polled, limit, per=group).selectExpr(*group, "0", "-1", "-score")
     sums = [F.sum(name).alias(name) for name in ("hits", "lost", "lost_votes")]
     return everything.union(kept).groupBy(*group).agg(*sums)

@@ -18,7 +18,9 @@ class Folder:
         return f"{self.path}/{name}"
 
     def exists(self, name: str) -> bool:
-        return self._fs.exists(self._hadoop_path(self / name))
+        # HDFS raises an error for a name below a file, where other file systems just say no.
+        is_folder = self._fs.isDirectory(self._hadoop_path(self.path))
+        return is_folder and self._fs.exists(self._hadoop_path(self / name))
 
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._hadoop_path(self / name))

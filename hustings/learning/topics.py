@@ -32,13 +32,19 @@ _KEYWORDS = 6
 
 
 def learn_issues(posts: DataFrame) -> list[list[str]]:
-    """The words of each issue. Issues, and words within them, go from common to rare."""
-    vocabulary = _topical_words(posts)
-    if len(vocabulary) < _FEWEST_WORDS_PER_ISSUE:
-        return []
-    with cached(_with_presence(posts, vocabulary).select("presence")) as presence:
-        threshold = max(_LEAST_CORRELATION, _LEAST_Z_SCORE / math.sqrt(presence.count()))
-        correlations = Correlation.corr(presence, "presence").first()[0].toArray()
+    """The words of each issue. Issues, and words within them, go from common to rare.
+
+    Each distinct text counts once, so that a slogan posted a million times does not make an issue.
+    """
+    distinct = posts.select("text").distinct()
+    with cached(distinct.select(words("text").alias("words"))) as texts:
+        vocabulary = _topical_words(texts, posts.select("candidate").distinct())
+        count = texts.count()
+        if len(vocabulary) < _FEWEST_WORDS_PER_ISSUE or count < 2:
+            return []
+        with cached(_with_presence(texts, vocabulary).select("presence")) as presence:
+            correlations = Correlation.corr(presence, "presence").first()[0].toArray()
+    threshold = max(_LEAST_CORRELATION, _LEAST_Z_SCORE / math.sqrt(count))
     groups = _group_words(np.nan_to_num(correlations).round(9), threshold)
     issues = [[vocabulary[word] for word in group] for group in groups]
     return [issue for issue in issues if len(issue) >= _FEWEST_WORDS_PER_ISSUE]
@@ -53,7 +59,7 @@ def assign_issues(posts: DataFrame, issues: list[list[str]]) -> DataFrame:
     commonest = """array_min(transform(array_distinct(topics), topic ->
                        struct(size(array_remove(topics, topic)) AS others, topic))).topic"""
     return (
-        _with_presence(posts, vocabulary)
+        _with_presence(spread(posts).withColumn("words", words("text")), vocabulary)
         .withColumn("present", F.unwrap_udt("presence")["indices"])
         .withColumn("topics", F.expr(f"transform(present, word -> array({topic_of_word})[word])"))
         .select(*posts.columns, F.expr(f"coalesce({commonest}, 0) AS topic"))
@@ -79,25 +85,21 @@ def approval_by_issue(posts: DataFrame, issues: list[list[str]]) -> DataFrame:
     )
 
 
-def _with_presence(posts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Add ``presence``, a sparse vector that says which of the words each post holds."""
+def _with_presence(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Add ``presence``, a sparse vector that says which of the vocabulary is among ``words``."""
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "presence", binary=True)
-    return vectorizer.transform(spread(posts).withColumn("words", words("text")))
+    return vectorizer.transform(texts)
 
 
-def _topical_words(posts: DataFrame) -> list[str]:
+def _topical_words(texts: DataFrame, candidates: DataFrame) -> list[str]:
     """The commonest words that clearly repeat within posts, other than the candidates' names."""
-    names = (
-        posts.select("candidate")
-        .distinct()
-        .select(F.explode(words("candidate")).alias("name"))
-        .select(F.explode(F.array("name", F.concat("name", F.lit("'s")))).alias("word"))
+    names = candidates.select(F.explode(words("candidate")).alias("name")).select(
+        F.explode(F.array("name", F.concat("name", F.lit("'s")))).alias("word")
     )
     # In a post's sorted words each word is one run, so its uses are counted without a shuffle.
     run_ends = "filter(sequence(1, size(words)), i -> NOT get(words, i - 1) <=> get(words, i))"
     per_word = (
-        spread(posts)
-        .select(F.sort_array(words("text")).alias("words"))
+        texts.select(F.sort_array("words").alias("words"))
         .withColumn("ends", F.expr(run_ends))
         .select("*", F.posexplode_outer("ends").alias("run", "end"))
         .selectExpr(
@@ -116,7 +118,7 @@ def _topical_words(posts: DataFrame) -> list[str]:
         # How much likelier than usual a word is in posts that hold it already, less a margin for
         # the few posts that the estimate may rest on.
         usual = F.col("uses") / counts.select(F.sum("uses")).scalar()
-        burstiness = F.expr("echoes / uses * (1 - 1.5 / sqrt(repeats))") / usual
+        burstiness = F.expr("echoes / uses * (1 - 1 / sqrt(repeats))") / usual
         topical = counts.where(F.when(F.col("repeats") > 0, burstiness) > _LEAST_BURSTINESS)
         commonest = topical.join(names, "word", "left_anti").orderBy(F.desc("uses"), "word")
         return [row.word for row in commonest.take(VOCABULARY_SIZE)]

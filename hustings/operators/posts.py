@@ -13,6 +13,12 @@ from hustings.operators.ranking import first_per_key
 
 # A post starts with its author's own vote; backfills keep only posts that got further.
 OWN_VOTE = 1
+# Submissions that agree in these columns are copies of each other.
+SIGHTING = ["post_id", "fetched_at"]
+
+
+def distinct_sightings(submissions: DataFrame) -> DataFrame:
+    return submissions.dropDuplicates(SIGHTING)
 
 
 def earliest_sightings(submissions: DataFrame) -> DataFrame:

@@ -5,20 +5,30 @@ holds, so that whatever is shuffled afterwards is narrow. Those words are then j
 word per query, and only the pairs that meet there are checked for the query's other words.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.dates import DayRange, day_of_epoch
 from hustings.functions.text import holds_all, word_set, words
 from hustings.operators.catalog import usable_queries
-from hustings.operators.posts import OWN_VOTE, earliest_sightings, latest_sightings
-from hustings.operators.ranking import first_per_key, top_k
+from hustings.operators.posts import (
+    OWN_VOTE,
+    SIGHTING,
+    distinct_sightings,
+    earliest_sightings,
+    latest_sightings,
+)
+from hustings.operators.ranking import top_k
 from hustings.operators.sizing import broadcast_if_small, is_small, spread
 
 # How many posts one live search returns, and how many the archive returns for one day.
 LIVE_SEARCH_LIMIT = 250
 ARCHIVE_DAY_LIMIT = 100
 
+_MOST_INLINED_WORDS = 5_000
+
 
 def search(submissions: DataFrame, query_text: str, days: DayRange | None = None) -> DataFrame:
     """The posts whose first sighting matches a plain-text query, optionally within a date range."""
@@ -26,11 +36,12 @@ def search(submissions: DataFrame, query_text: str, days: DayRange | None = None
     # A substring test rules out most posts at a fraction of the cost of tokenising them.
     may_match = F.contains(F.lower(_searched_text()), F.array_max(terms))
     matches = may_match & holds_all(words(_searched_text()), terms)
-    if days:
-        matches = days.holds("created_utc") & matches
     posted_at = F.timestamp_seconds("created_utc").alias("posted_at")
     hit = F.when(matches, F.struct("author", posted_at, "score", "title"))
-    sightings = spread(submissions).select("post_id", "fetched_at", hit.alias("hit"))
+    searched = submissions.where(days.holds("created_utc")) if days else submissions
+    sightings = spread(searched).select(*SIGHTING, hit.alias("hit"))
+    if days:
+        sightings = _with_sightings_outside(sightings, submissions, days)
     return earliest_sightings(sightings).where("hit IS NOT NULL").select("post_id", "hit.*")
 
 
@@ -50,10 +61,11 @@ def match_posts(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def newest_hits(hits: DataFrame, limit: int = LIVE_SEARCH_LIMIT, *within: str) -> DataFrame:
+def newest_hits(
+    hits: DataFrame, limit: int = LIVE_SEARCH_LIMIT, per: Sequence[str] = ("query_ord",)
+) -> DataFrame:
     """The newest hits of each query, as one live search returns them, with their ``hit_rank``."""
-    newest_first = [F.desc("created_utc"), "post_id"]
-    return top_k(hits, ["query_ord", *within], newest_first, limit, "hit_rank")
+    return top_k(hits, per, [F.desc("created_utc"), "post_id"], limit, "hit_rank")
 
 
 def best_hits_per_day(
@@ -63,11 +75,9 @@ def best_hits_per_day(
 
     Posts are judged by their last sighting, and those that nobody else voted up are left out.
     """
-    in_range = days.holds("created_utc")
-    inside = _with_catalog_words(submissions.where(in_range), catalog).drop("title", "selftext")
-    # A sighting dated outside the range can still supersede one inside. Its text is never read.
-    outside = submissions.where(~in_range).select("post_id", "fetched_at")
-    posts = latest_sightings(inside.unionByName(outside, allowMissingColumns=True))
+    inside = _with_catalog_words(submissions.where(days.holds("created_utc")), catalog)
+    sightings = _with_sightings_outside(inside.drop("title", "selftext"), submissions, days)
+    posts = latest_sightings(sightings)
     hits = _join_queries(posts.where(F.col("score") > OWN_VOTE), catalog)
     dated = hits.withColumn("date", day_of_epoch("created_utc"))
     return top_k(dated, ["query_ord", "date"], [F.desc("score"), "post_id"], limit, "hit_rank")
@@ -75,36 +85,44 @@ def best_hits_per_day(
 
 def with_content(hits: DataFrame, submissions: DataFrame) -> DataFrame:
     """Fetch ``title`` and ``selftext`` for a selection of hits that has been computed already."""
-    sighting = ["post_id", "fetched_at"]
     if is_small(wanted := hits.select("post_id")):
         submissions = submissions.join(F.broadcast(wanted), "post_id", "left_semi")
-    without_copies = first_per_key(submissions, sighting, sighting)
-    return hits.join(without_copies.select(*sighting, "title", "selftext"), sighting)
+    content = distinct_sightings(submissions).select(*SIGHTING, "title", "selftext")
+    return hits.join(content, SIGHTING)
 
 
 def _searched_text() -> Column:
     return F.concat_ws(" ", "title", "selftext")
 
 
+def _with_sightings_outside(inside: DataFrame, submissions: DataFrame, days: DayRange) -> DataFrame:
+    """Add the bare ids of sightings dated outside the range, as they can supersede ones inside."""
+    outside = submissions.where(~days.holds("created_utc")).select(*SIGHTING)
+    return inside.unionByName(outside, allowMissingColumns=True)
+
+
 def _with_catalog_words(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``found``: distinct words of the post, among them all that occur in any query."""
+    """Add ``found``: distinct words of the post, among them all that occur in any query.
+
+    A short vocabulary is inlined as a hash set, and a longer one is joined. A stream cannot be
+    joined back to itself, so there each post keeps all of its words instead.
+    """
     vocabulary = usable_queries(catalog).select(F.explode("terms").alias("word"))
     post_words = words(_searched_text())
-    if is_small(catalog):
-        listed = sorted({row.word for row in vocabulary.collect()})
+    if len(inlined := vocabulary.take(_MOST_INLINED_WORDS + 1)) <= _MOST_INLINED_WORDS:
+        listed = sorted({row.word for row in inlined})
         found = F.array_distinct(F.filter(post_words, lambda word: word.isin(listed)))
         return spread(submissions).withColumn("found", found)
     if submissions.isStreaming:
         return submissions.withColumn("found", F.array_distinct(post_words))
-    sighting = ["post_id", "fetched_at"]
-    distinct = submissions.distinct()
+    distinct = distinct_sightings(submissions)
     found = (
-        distinct.select(*sighting, F.explode(F.array_distinct(post_words)).alias("word"))
-        .join(vocabulary, "word", "left_semi")
-        .groupBy(*sighting)
+        distinct.select(*SIGHTING, F.explode(F.array_distinct(post_words)).alias("word"))
+        .join(broadcast_if_small(vocabulary, like=catalog), "word", "left_semi")
+        .groupBy(*SIGHTING)
         .agg(F.collect_set("word").alias("found"))
     )
-    return distinct.join(found, sighting, "left")
+    return distinct.join(found, SIGHTING, "left")
 
 
 def _join_queries(posts: DataFrame, catalog: DataFrame) -> DataFrame:

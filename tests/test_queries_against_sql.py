@@ -20,7 +20,8 @@ from hustings.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.awkward import awkward_tables
+from tests.support import assert_same_rows, run_sql, write_tables
 
 STATEMENTS = {
     store.create_post_store: store_sql.CREATE_POST_STORE,
@@ -133,6 +134,14 @@ def test_when_nothing_may_be_broadcast(spark, awkward_dir, nothing_is_small, que
     check(spark, query, awkward_dir)
 
 
+@each(store.live_ingest, search.top_hits_per_query_day, streams.stream_mention_counts)
+def test_with_a_very_long_catalog(spark, tmp_path, query):
+    tables = awkward_tables()
+    filler = [(100 + number, f"Extra {number}", f"ada extra{number}") for number in range(6_000)]
+    write_tables(tmp_path, **tables | {"entity_queries": tables["entity_queries"] + filler})
+    assert check(spark, query, str(tmp_path)) > 0
+
+
 @each(
     store.rebuild_from_raw,
     store.incremental_summary_merge,
