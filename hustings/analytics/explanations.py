@@ -8,8 +8,9 @@ from hustings.functions.exact import POLARITY_SCALE, polarity_units
 from hustings.functions.opinion import SUBJECTIVITY_CUTOFF, approves, opinion
 from hustings.functions.text import words
 from hustings.operators.approval import upvoted_opinions
+from hustings.operators.lookup import look_up
 from hustings.operators.ranking import top_k
-from hustings.operators.sizing import broadcast_if_small, spread
+from hustings.operators.sizing import spread
 
 
 def weightiest_posts(posts: DataFrame, per_side: int = 3) -> DataFrame:
@@ -44,12 +45,14 @@ def top_sentiment_words(posts: DataFrame, lexicon: DataFrame, per_side: int = 10
     )
     # In sorted words a repeat follows its first use, so posts are counted without a distinct.
     is_first_use = F.expr("NOT word <=> get(words, position - 1)")
-    counts = (
+    uses = (
         spread(posts.where("candidate IS NOT NULL"))
         .select("candidate", F.sort_array(words("text")).alias("words"))
         .select("*", F.posexplode_outer("words").alias("position", "word"))
         .select("candidate", "word", is_first_use.alias("is_first_use"))
-        .join(broadcast_if_small(sides), "word")
+    )
+    counts = (
+        look_up(uses, sides, "word", "inner")
         .groupBy("candidate", "side", "word")
         .agg(F.count_if("is_first_use").alias("posts"), F.count("*").alias("uses"))
     )

@@ -10,9 +10,9 @@ from hustings.functions.columns import ColumnOrName, as_column
 # What the forum leaves in place of a body that was taken down, in the order they are stripped.
 REMOVAL_NOTICES = ("[removed]", "[deleted]")
 
-# A stretch of words and spaces. Cutting out stretches and splitting them at spaces is nearly
-# twice as fast as matching word by word, and characters that are listed one by one are found
-# with a table lookup where a Unicode class needs a chain of tests.
+# A stretch of words and spaces. Cutting out stretches and splitting them at spaces takes a third
+# less time than matching word by word, and characters that are listed one by one are found with a
+# table lookup where a Unicode class needs a chain of tests.
 _WORDS_AND_SPACES = rf"(?:[{ascii_lowercase}{digits}' ]++|[\p{{L}}\p{{N}}])++"
 _SENTENCE_BREAK = r"\n|(?<=[.!?]) "
 

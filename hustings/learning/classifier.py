@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from hustings.functions.dates import day_of, month_start
 from hustings.functions.opinion import LABELS, NEGATIVE, POSITIVE
 from hustings.functions.text import words
-from hustings.operators.sizing import broadcast_if_small, spread
+from hustings.operators.lookup import look_up
+from hustings.operators.sizing import spread
 from hustings.scratch import cached
 from hustings.sinks.versioned import VersionedTable
 
@@ -67,8 +68,7 @@ class SentimentModel:
         evidence = [F.expr(f"struct(sum({name}) AS weight, '{name}' AS label)") for name in LABELS]
         best = F.when(F.count("feature") > 0, F.greatest(*evidence)["label"])
         return (
-            _features(spread(rows, *keys), keys)
-            .join(broadcast_if_small(self._weights.read()), "feature", "left")
+            look_up(_features(spread(rows, *keys), keys), self._weights.read(), "feature", "left")
             .groupBy(*keys)
             .agg(best.alias("pred_label"))
         )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.opinion import NEGATIVE, POSITIVE
 from hustings.functions.text import words
+from hustings.operators.lookup import look_up
 from hustings.operators.sizing import broadcast_if_small, spread
 from hustings.scratch import Workspace, cached, materialize
 
@@ -64,7 +65,7 @@ def propagate_valences(
             .join(broadcast_if_small(listed), "word", "left")
             .withColumn("word_id", F.monotonically_increasing_id())
         )
-        linked = uses.join(broadcast_if_small(vocabulary), "word")
+        linked = look_up(uses, vocabulary, "word", "inner")
         with cached(linked.select("post", "word_id", "listed_valence")) as links:
             values = vocabulary.selectExpr("word_id", "coalesce(listed_valence, 0) AS valence")
             for _ in range(steps):

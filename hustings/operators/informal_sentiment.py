@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.operators import sentiment
+from hustings.operators.lookup import look_up
 from hustings.operators.sentiment import BOOST_BY_DISTANCE, NEGATION_FACTOR, WordLists
-from hustings.operators.sizing import broadcast_if_small
 
 # Idioms and their valences, which differ from those of their words.
 IDIOMS = {
@@ -77,11 +77,9 @@ def _silence_modifiers(tokens: DataFrame, word_lists: WordLists) -> DataFrame:
     modifiers = word_lists.modifiers.selectExpr("word", "true AS can_modify")
     targets = word_lists.lexicon.selectExpr("word AS next_word", "valence != 0 AS has_target")
     counts = F.expr("(can_modify AND has_target) IS NOT TRUE")
-    return (
-        tokens.join(broadcast_if_small(modifiers), "word", "left")
-        .join(broadcast_if_small(targets), "next_word", "left")
-        .withColumns({name: F.when(counts, F.col(name)) for name in ("valence", "subjectivity")})
-    )
+    tokens = look_up(look_up(tokens, modifiers, "word", "left"), targets, "next_word", "left")
+    scores = ("valence", "subjectivity")
+    return tokens.withColumns({name: F.when(counts, F.col(name)) for name in scores})
 
 
 def _tokens(word_lists: WordLists) -> Column:

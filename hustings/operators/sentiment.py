@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hustings.functions.exact import POLARITY_SCALE, polarity_units
 from hustings.functions.text import count_mark, holds_all, sentences, words
 from hustings.operators.catalog import usable_queries
+from hustings.operators.lookup import look_up
 from hustings.operators.sizing import broadcast_if_small, spread
 
 # The published constants of the polarity rules. Factors are in percent, valences in thousandths.
@@ -98,21 +99,19 @@ def listed_tokens(
     neighbours = [f"get(tokens, position - {n}) AS word_{n}" for n in BOOST_BY_DISTANCE]
     neighbours.append("get(tokens, position + 1) AS next_word")
     lexicon = word_lists.lexicon.select("word", *_thousandths("valence", "subjectivity"))
-    modifiers = broadcast_if_small(
-        word_lists.modifiers.select("word", *_thousandths("boost", "intensity"), "negates"),
-        like=sized_like.modifiers,
-    )
-    listed = (
+    modifiers = word_lists.modifiers.select("word", *_thousandths("boost", "intensity"), "negates")
+    every_token = (
         rows.select(*keys, tokens.alias("tokens"), _emphasis().alias("emphasis"))
         .withColumn("contrast_at", F.array_position("tokens", CONTRAST_WORD) - 1)
         .select("*", F.posexplode_outer("tokens").alias("position", "word"))
         .selectExpr(*keys, "emphasis", "contrast_at", "position", "word", *neighbours)
-        .join(broadcast_if_small(lexicon, like=sized_like.lexicon), "word", "left")
-        .where("valence IS NOT NULL OR subjectivity IS NOT NULL OR coalesce(position, 0) = 0")
+    )
+    listed = look_up(every_token, lexicon, "word", "left", like=sized_like.lexicon).where(
+        "valence IS NOT NULL OR subjectivity IS NOT NULL OR coalesce(position, 0) = 0"
     )
     for n in BOOST_BY_DISTANCE:
         at_distance = modifiers.toDF(*(f"{name}_{n}" for name in modifiers.columns))
-        listed = listed.join(at_distance, f"word_{n}", "left")
+        listed = look_up(listed, at_distance, f"word_{n}", "left", like=sized_like.modifiers)
     return listed
 
 
