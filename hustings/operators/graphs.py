@@ -101,7 +101,7 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
 def _finish(edges: DataFrame) -> DataFrame:
     """Union-find over a small graph. The least node names each component, in any row order."""
 
-    def join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent = {}
 
         def root(node):
@@ -111,10 +111,10 @@ def _finish(edges: DataFrame) -> DataFrame:
             return node
 
         for batch in batches:
-            for a, b in zip(batch.a, batch.b):
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
                 lesser, greater = sorted((root(a), root(b)))
                 parent[greater] = lesser
         if parent:
-            yield pd.DataFrame({"a": list(parent), "b": list(map(root, parent))})
+            yield pa.record_batch([list(parent), list(map(root, parent))], schema=batch.schema)
 
-    return edges.coalesce(1).mapInPandas(join_up, edges.schema).toDF("node", "component")
+    return edges.coalesce(1).mapInArrow(join_up, edges.schema).toDF("node", "component")

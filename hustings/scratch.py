@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,8 @@ _CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The cache's dictionary and run-length codecs cost time and gain nothing on keys and texts.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A column batch is built in memory that cannot spill, and its rows may all be long texts.
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
 }
 
 
@@ -47,9 +50,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions inside a ``with`` block."""
+    """Cache ``rows`` for the actions inside a ``with`` block, on disk to leave the heap free."""
     with temporary_settings(rows.sparkSession, _CACHE_SETTINGS):
-        rows.persist()
+        rows.persist(StorageLevel.DISK_ONLY)
     try:
         yield rows
     finally:
