@@ -228,7 +228,10 @@ def _report(call: _Call) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    args.run(_Call(SparkSession.getActiveSession() or build_session(), args))
+    try:
+        args.run(_Call(SparkSession.getActiveSession() or build_session(), args))
+    except (ValueError, FileNotFoundError) as refusal:
+        raise SystemExit(f"hustings: {refusal}") from refusal
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -15,4 +15,6 @@ class Quarantine(VersionedTable):
     def add(self, responses: DataFrame) -> None:
         """Keep those of the responses that have a failure ``reason`` and are not kept yet."""
         bad = responses.where("reason IS NOT NULL")
-        self.append(bad.join(self.read().select("response_id"), "response_id", "left_anti"))
+        if self.version():
+            bad = bad.join(self.read().select("response_id"), "response_id", "left_anti")
+        self.append(bad)

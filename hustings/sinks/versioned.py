@@ -61,8 +61,7 @@ class VersionedTable:
 
     def identity(self) -> str:
         """Tells this table from any other, even from one that is created anew in its place."""
-        if not self.exists():
-            raise FileNotFoundError(f"there is no table at {self._folder.path}")
+        self._require()
         return self._folder.read_json(_DEFINITION)["id"]
 
     def version(self) -> Version | None:
@@ -95,6 +94,11 @@ class VersionedTable:
         snapshots = {write.snapshot for write in self._started_writes()} if current else set()
         return [self._folder / f"snapshot={n}" for n in sorted(snapshots) if n < current.snapshot]
 
+    def _require(self) -> None:
+        """A mistyped path must not pass for an empty table, which could then be published."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self._folder.path}")
+
     def _write(self, rows: DataFrame, version: Version) -> Version:
         self.create()
         typed = rows.selectExpr(
@@ -108,6 +112,7 @@ class VersionedTable:
 
     def _scan(self, version: Version | None = None, after: Version | None = None) -> DataFrame:
         """Like :meth:`read`, but with the partition columns and the ``batch`` number."""
+        self._require()
         complete = self._complete_writes()
         version = version or max(complete, default=None)
         visible = [w for w in complete if w.snapshot == version.snapshot and w <= version]

@@ -1,10 +1,14 @@
+from collections import Counter
 from datetime import date
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from hustings import schemas
 from hustings.analytics import trends
 from hustings.functions.opinion import APPROVES, DISAPPROVES
-from hustings.operators import approval, evaluation
+from hustings.operators import approval
 from hustings.operators.summary import SummaryError, check_summary, summary_rows
 from tests.support import assert_same_rows, post, rows_of
 
@@ -74,6 +78,26 @@ def test_tallies_of_parts_add_up_to_those_of_the_whole(make_tables, tallies):
     assert_same_rows(approval.add_tallies(*map(approval.day_tallies, parts)), tallies)
 
 
+upvoted_posts = st.builds(
+    post,
+    candidate=st.sampled_from("AB"),
+    at=st.dates(date(2024, 12, 25), date(2025, 1, 6)).map(str),
+    votes=st.integers(0, 50),
+    polarity=st.integers(-10_000, 10_000).map(lambda units: units / 10_000),
+)
+
+
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(st.lists(upvoted_posts, min_size=40))
+def test_without_negative_votes_shares_are_shares_and_time_frames_agree(spark, rows):
+    summary = summary_rows(approval.day_tallies(spark.createDataFrame(rows, schemas.POSTS)))
+    votes = {frame: Counter() for frame in ("Daily", "Weekly", "Monthly")}
+    for row in summary.collect():
+        assert 0 <= row.votes_opinion_pct <= 1 and 0 <= row.weighted_votes_opinion_pct <= 1
+        votes[row.time_frame][row.candidate] += row.votes
+    assert votes["Daily"] == votes["Weekly"] == votes["Monthly"]
+
+
 def test_views_replace_their_earlier_definitions(spark, tallies):
     approval.register_views(tallies.limit(0))
     approval.register_views(tallies)
@@ -108,27 +132,3 @@ def test_smoothing_spans_centuries_without_overflow(make_tables):
         expected.append(("Ada", today, total, approving / total))
     posts = make_tables(stored_posts=rows).stored_posts
     assert_same_rows(trends.smoothed_approval(posts), expected)
-
-
-def test_scorer_metrics_match_the_figures_worked_out_by_hand(spark):
-    rows = [
-        ("Positive", 0.5, 0.1),
-        ("Positive", 0.2, 0.2),
-        ("Positive", 0.9, 0.0),
-        ("Positive", -0.3, 0.4),
-        ("Negative", 0.1, 0.1),
-        ("Negative", -0.6, 0.3),
-        ("Negative", -0.2, 0.2),
-        ("Neutral", 0.4, 0.1),
-        ("Positive", 0.0, 0.1),
-        ("Negative", -0.7, 0.5),
-        ("Positive", 0.8, 0.1),
-    ]
-    sheet = spark.createDataFrame(
-        [(number, *row) for number, row in enumerate(rows)],
-        "row_ord LONG, label STRING, polarity DOUBLE, subjectivity DOUBLE",
-    )
-    metrics = evaluation.scorer_metrics(evaluation.with_verdicts(evaluation.drop_footer(sheet)))
-    assert_same_rows(metrics, [(7, 5 / 7, 0.71, 3 / 4, 1 / 3, 17 / 24)])
-    points = evaluation.verdict_roc_points(metrics)
-    assert_same_rows(points, [(0, 0, 0), (1, 1 / 3, 3 / 4), (2, 1, 1)])

@@ -56,5 +56,11 @@ def test_the_stream_catches_up_with_its_landing_folder(spark, run, tmp_path):
 
 
 def test_a_start_after_the_end_stops_a_backfill(run):
-    with pytest.raises(ValueError, match="after the end"):
+    with pytest.raises(SystemExit, match="after the end"):
         run("backfill-archive --store @/store --start 2024-06-02 --end 2024-06-01")
+
+
+def test_maintenance_of_a_mistyped_store_creates_nothing(run, tmp_path):
+    with pytest.raises(SystemExit, match="there is no table"):
+        run("rescore --store @/typo")
+    assert not (tmp_path / "typo").exists()

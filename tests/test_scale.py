@@ -5,11 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from hustings.operators.posts import live_posts
 from hustings.operators.ranking import number_rows, top_k
+from hustings.operators.search import match_sightings
+from hustings.operators.sentiment import text_scores
 from hustings.queries import approval, archive, insights, scoring, search
+from hustings.queries.store_sql import LIVE_INGEST
 from hustings.session import temporary_settings
 from hustings.sinks.post_store import PostStore
-from tests.support import rows_of
+from hustings.sources.tables import Tables
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -99,3 +104,24 @@ def test_a_hot_month_is_written_by_all_tasks_and_a_rare_one_by_few(spark, tmp_pa
     rows_per_file = [count for _, count in files.groupBy("file").count().collect()]
     assert sum(rows_per_file) == 20_000
     assert len(rows_per_file) == 3 + 4 and max(rows_per_file) < 5_500
+
+
+def lose_shuffle_files_and_caches(spark):
+    """What the loss of the only executor does to a job."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
+def test_ingest_survives_losing_its_executor_midway(spark, awkward_dir, tmp_path):
+    tables, store = Tables(spark, awkward_dir), PostStore(spark, str(tmp_path))
+
+    def score_after_the_loss(new):
+        lose_shuffle_files_and_caches(spark)
+        return text_scores(new, ["pk"], tables.word_lists)
+
+    store.load(tables.stored_posts)
+    hits = match_sightings(tables.submissions, tables.catalog)
+    store.add_new(live_posts(hits), score_after_the_loss)
+    assert_same_rows(store.read(), run_sql(LIVE_INGEST, awkward_dir))

@@ -27,6 +27,7 @@ def ids(rows):
 
 
 def test_earlier_versions_stay_readable(spark, table):
+    table.create()
     assert ids(table.read()) == []
     first = table.append(spark.range(2))
     second = table.append(spark.range(2, 4))
