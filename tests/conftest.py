@@ -16,10 +16,6 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            # Tiny inputs never run long enough to repay the optimising compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.shuffle.partitions": "4",
