@@ -1,4 +1,4 @@
-"""Audits of the store, the catalog and the schedule: where the pipeline loses or bends data."""
+"""Audits of the store, the catalog and the schedule: where the jobs lose or bend data."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

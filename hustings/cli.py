@@ -146,6 +146,15 @@ def _merge(call: _Call) -> None:
     publish.merge_summary(call.store, call.dashboard).groupBy("change").count().show()
 
 
+@_command("status", *_DASHBOARD)
+def _status(call: _Call) -> None:
+    """Print when the last successful run finished, or fail if there has been none."""
+    run = call.dashboard.last_run()
+    if run is None:
+        raise FileNotFoundError(f"no run has finished at {call.args.dashboard}")
+    print(run.finished_at.isoformat())
+
+
 @_command("backfill-archive", "--store", *_DAYS)
 def _backfill_archive(call: _Call) -> None:
     """Fill a date range of the store from archive responses."""

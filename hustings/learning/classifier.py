@@ -7,7 +7,7 @@ that predictions join, so neither the vocabulary nor the training set has a limi
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.dates import day_of, month_start
@@ -81,7 +81,7 @@ def accuracy(predictions: DataFrame) -> DataFrame:
 def predicted_approval(classified_posts: DataFrame) -> DataFrame:
     """Per candidate and month, the votes predicted positive over those predicted either way."""
 
-    def votes_of(*labels: str):
+    def votes_of(*labels: str) -> Column:
         return F.sum(F.when(F.col("pred_label").isin(*labels), F.col("votes")).otherwise(0))
 
     return (

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.operators.sizing import is_small
+from hustings.operators.sizing import broadcast_if_small, is_small
 from hustings.scratch import Workspace, materialize
 
 
@@ -27,11 +27,11 @@ def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
     while not merges or not (is_small(edges) or edges.isEmpty()):
         merge = workspace.save(_least_neighbours(edges, seed=len(merges)))
         merges.append(merge)
-        edges = workspace.save(_contract(edges, merge))
+        edges = workspace.save(_contract(edges, broadcast_if_small(merge)))
 
     components = _finish(edges)
     for merge in reversed(merges):
-        later = components.toDF("component", "final")
+        later = broadcast_if_small(workspace.save(components.toDF("component", "final")))
         components = merge.join(later, "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )

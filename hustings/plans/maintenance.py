@@ -39,8 +39,11 @@ def refresh_votes(store: PostStore, submissions: DataFrame) -> DataFrame:
         "score",
         "fetched_at AS seen_at",
     )
-    scores = broadcast_if_small(materialize(latest, "latest-scores"))
-    matched = store.read().join(scores, ["user_id", "posted_at"], "left")
+    scores = broadcast_if_small(materialize(latest, "latest-scores").withColumn("salt", F.lit(0)))
+    # Posts that lack author and time would all share one join key. They match nothing anyway.
+    can_match = is_known_author("user_id") & F.col("posted_at").isNotNull()
+    salted = store.read().withColumn("salt", F.when(can_match, 0).otherwise(F.hash("pk")))
+    matched = salted.join(scores, ["user_id", "posted_at", "salt"], "left")
     after = store.read(store.replace(matched.withColumn("votes", F.coalesce("score", "votes"))))
     return (
         matched.select("pk", F.col("votes").alias("old_votes"), "seen_at")

@@ -33,7 +33,7 @@ def export_labelling_sample(posts: DataFrame, path: str, seed: int = 0) -> DataF
     """Draw posts to be labelled by hand and return them.
 
     ``path`` is a new folder. It gets the ``sample`` and a ``sheet.csv`` with an empty label column,
-    in which each post's key serves as the note.
+    in which each post's key serves as the note. The evaluation expects a footer row below it.
     """
     sample = write_report(labelling_sample(posts, seed=seed), f"{path}/sample")
     sheet = sample.select(

@@ -2,9 +2,9 @@
 
 Appending to a Parquet folder can expose part of a write, and overwriting one deletes the old rows
 before the new ones exist. Here every write is an ordinary Spark write to a folder of its own,
-``snapshot=S/batch=B``, and counts only once Spark has put ``_SUCCESS`` there. Appending starts a
+``snapshot=S/batch=B``, and counts only once a marker file has been put there. Appending starts a
 new batch and replacing starts a new snapshot. Nothing is deleted, so a DataFrame keeps showing the
-version that it was read from. A table supports one writer at a time.
+version that it was read from.
 """
 
 import re
@@ -20,6 +20,11 @@ from hustings.files import Folder
 from hustings.operators.ranking import first_per_key
 
 _DEFINITION = "_table.json"
+_MARKER = "_complete.json"
+
+
+class OvertakenError(RuntimeError):
+    """Another job wrote to the table while this one was writing. Running it again is safe."""
 
 
 class Version(NamedTuple):
@@ -81,12 +86,12 @@ class VersionedTable:
         if current is None:
             return self.replace(rows)
         last = max(write for write in self._started_writes() if write.snapshot == current.snapshot)
-        return self._write(rows, Version(current.snapshot, last.batch + 1))
+        return self._write(rows, Version(current.snapshot, last.batch + 1), current)
 
     def replace(self, rows: DataFrame) -> Version:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         last = max((write.snapshot for write in self._started_writes()), default=0)
-        return self._write(rows, Version(last + 1, 0))
+        return self._write(rows, Version(last + 1, 0), self.version())
 
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced snapshots, which may be removed once no job reads them any more."""
@@ -99,15 +104,17 @@ class VersionedTable:
         if not self.exists():
             raise FileNotFoundError(f"there is no table at {self._folder.path}")
 
-    def _write(self, rows: DataFrame, version: Version) -> Version:
+    def _write(self, rows: DataFrame, version: Version, previous: Version | None) -> Version:
         self.create()
         typed = rows.selectExpr(
             *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
         )
         writer = typed.withColumns(self._partitions).write.partitionBy(*self._partitions)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            self._folder / version.folder
-        )
+        writer.parquet(self._folder / version.folder)
+        # A slow run that the next one has overtaken would store its keys a second time.
+        if self.version() != previous:
+            raise OvertakenError(f"{self._folder.path} changed while it was being written to")
+        self._folder.write_json(f"{version.folder}/{_MARKER}", {"previous": previous})
         return version
 
     def _scan(self, version: Version | None = None, after: Version | None = None) -> DataFrame:
@@ -126,7 +133,7 @@ class VersionedTable:
         return reader.parquet(*folders)
 
     def _complete_writes(self) -> list[Version]:
-        return self._writes_matching("snapshot=*/batch=*/_SUCCESS")
+        return self._writes_matching(f"snapshot=*/batch=*/{_MARKER}")
 
     def _started_writes(self) -> list[Version]:
         return self._writes_matching("snapshot=*/batch=*")

@@ -32,17 +32,19 @@ class Schedule:
 def start(
     spark: SparkSession, writer: DataStreamWriter, schedule: Schedule, large_state: bool = False
 ) -> StreamingQuery:
-    """Start a stream. Settings that the session has made itself are respected.
+    """Start a stream. State store settings that the session has made itself are respected.
 
-    AQE cannot coalesce the partitions of a state store, so unless the session sets their number
-    there is one per core.
+    AQE cannot merge the partitions of a state store, so on a single machine there is at most one
+    per core. A cluster may grow, and keeps the session's number.
     """
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
-    defaults = {_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
-    if large_state:
-        defaults |= _DISK_STATE
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    with temporary_settings(spark, unset):
+    defaults = _DISK_STATE if large_state else {}
+    settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        partitions = min(int(spark.conf.get(_PARTITIONS)), context.defaultParallelism)
+        settings[_PARTITIONS] = str(partitions)
+    with temporary_settings(spark, settings):
         return writer.option("checkpointLocation", schedule.checkpoint).trigger(**trigger).start()
 
 

@@ -43,7 +43,9 @@ def test_a_store_is_maintained_and_published_to_a_database(spark, run, tmp_path,
         run(f"{command} --store @/store")
     run("validate --store @/store --output @/findings")
     run(f"publish --store @/store --dashboard @/board --jdbc-url {database.url}")
+    run("status --dashboard @/board")
     printed = capsys.readouterr().out
+    assert Dashboard(spark, f"{tmp_path}/board").last_run().finished_at.isoformat() in printed
     assert f"{tmp_path}/store/snapshot=3" in printed and "key_mismatch" in printed
     assert database.read().count() == 3
 
@@ -55,6 +57,18 @@ def test_the_stream_catches_up_with_its_landing_folder(spark, run, tmp_path):
     assert rows_of(stored.select("text")) == [("Ada is good",)]
 
 
+def test_everything_is_rebuilt_and_the_archive_is_followed(spark, run, tmp_path):
+    spark.read.parquet(f"{tmp_path}/archive_responses.parquet").write.parquet(f"{tmp_path}/landing")
+    run(f"rebuild --store @/store --dashboard @/board {DAYS}")
+    landing = "--table archive_responses @/landing --checkpoint @/progress"
+    run(f"stream-archive {landing} --store @/store --quarantine @/bad {DAYS}")
+    run("quarantine --quarantine @/bad --output @/open")
+    run("search GOOD --output @/found")
+    counts = [read_report(spark, f"{tmp_path}/{name}").count() for name in ("bad", "open", "found")]
+    assert counts == [1, 1, 2]
+    assert PostStore(spark, f"{tmp_path}/store").read().count() == 2
+
+
 def test_a_start_after_the_end_stops_a_backfill(run):
     with pytest.raises(SystemExit, match="after the end"):
         run("backfill-archive --store @/store --start 2024-06-02 --end 2024-06-01")

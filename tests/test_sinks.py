@@ -1,9 +1,11 @@
 from contextlib import closing
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hustings.operators.summary import SummaryError
@@ -13,7 +15,7 @@ from hustings.scratch import Workspace, new_folder
 from hustings.sinks.dashboard import Dashboard
 from hustings.sinks.database import DatabaseTable
 from hustings.sinks.post_store import PostStore
-from hustings.sinks.versioned import VersionedTable
+from hustings.sinks.versioned import OvertakenError, VersionedTable
 from tests.support import assert_same_rows, post, rows_of
 
 
@@ -49,13 +51,26 @@ def test_a_write_that_fails_changes_nothing(spark, table, write):
 
 def test_files_of_a_write_that_was_never_committed_are_ignored(spark, table, tmp_path):
     table.append(spark.range(2))
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    spark.range(2, 4).write.options(**unmarked).parquet(f"{tmp_path}/table/snapshot=1/batch=1")
+    spark.range(2, 4).write.parquet(f"{tmp_path}/table/snapshot=1/batch=1")
     assert ids(table.read()) == [0, 1]
     table.append(spark.range(2, 4))
     assert ids(table.read()) == [0, 1, 2, 3]
 
 
+def test_a_write_that_another_has_overtaken_is_refused(spark, table):
+    table.append(spark.range(1))
+    write = DataFrameWriter.parquet
+
+    def write_slowly(writer, path):
+        write(writer, path)
+        with mock.patch.object(DataFrameWriter, "parquet", write):
+            table.append(spark.range(1, 2))
+
+    with mock.patch.object(DataFrameWriter, "parquet", write_slowly), pytest.raises(OvertakenError):
+        table.append(spark.range(1, 2))
+    assert ids(table.read()) == [0, 1]
+
+
 def test_a_table_of_another_schema_is_refused(spark, table, tmp_path):
     table.create()
     with pytest.raises(ValueError, match="holds struct<id:bigint>"):
