@@ -38,8 +38,9 @@ def refresh_votes(store: PostStore, submissions: DataFrame) -> DataFrame:
         "timestamp_seconds(created_utc) AS posted_at",
         "score",
         "fetched_at AS seen_at",
+        "0 AS salt",
     )
-    scores = broadcast_if_small(materialize(latest, "latest-scores").withColumn("salt", F.lit(0)))
+    scores = broadcast_if_small(materialize(latest, "latest-scores"))
     # Posts that lack author and time would all share one join key. They match nothing anyway.
     can_match = is_known_author("user_id") & F.col("posted_at").isNotNull()
     salted = store.read().withColumn("salt", F.when(can_match, 0).otherwise(F.hash("pk")))

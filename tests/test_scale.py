@@ -10,6 +10,7 @@ from hustings.operators.ranking import number_rows, top_k
 from hustings.operators.search import match_sightings
 from hustings.operators.sentiment import text_scores
 from hustings.queries import approval, archive, insights, scoring, search
+from hustings.queries.store import refresh_stored_votes
 from hustings.queries.store_sql import LIVE_INGEST
 from hustings.session import temporary_settings
 from hustings.sinks.post_store import PostStore
@@ -76,6 +77,11 @@ def test_hot_groups_are_cut_before_the_shuffle(plan_of, query, k):
     assert f"row_number(), {k}, Partial" in plan_of(query)
 
 
+def test_posts_that_cannot_get_new_votes_are_salted_apart(plan_of, nothing_is_small):
+    plan = plan_of(refresh_stored_votes)
+    assert re.search(r"hashpartitioning\(user_id#\d+, posted_at#\d+, salt#", plan)
+
+
 def test_a_large_top_k_is_exact(spark):
     rows = spark.range(30_000).selectExpr("least(id % 9, 1) AS key", "id")
     found = rows_of(top_k(rows, ["key"], [F.desc("id")], 1500, "place").where("key = 0"))
