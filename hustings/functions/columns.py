@@ -1,6 +1,6 @@
-"""Lets the functions of this package take a column name wherever they take a column."""
+"""Helpers for naming columns and for taking a name wherever a column will do."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -8,3 +8,12 @@ ColumnOrName = Column | str
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def spare_name(wish: str, *tables: DataFrame) -> str:
+    """A name like ``wish`` for a working column, which none of ``tables`` uses in any case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{wish}"
+    while name.lower() in taken:
+        name += "_"
+    return name
