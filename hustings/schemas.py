@@ -12,14 +12,18 @@ ARCHIVE_RESPONSES = (
     "response_id BIGINT, candidate STRING, query_text STRING, "
     "after_utc BIGINT, before_utc BIGINT, body STRING"
 )
+# A double would round a time just below a whole second up to it, and so change the post's key.
 ARCHIVE_ITEM = (
-    "post_id BIGINT, author STRING, created_utc DOUBLE, score BIGINT, title STRING, selftext STRING"
+    "post_id BIGINT, author STRING, created_utc DECIMAL(38,19), score BIGINT, "
+    "title STRING, selftext STRING"
 )
 QUARANTINE = f"{ARCHIVE_RESPONSES}, reason STRING"
 LABELLED_POSTS = "row_ord BIGINT, text STRING, label STRING"
 CATALOG = "query_ord BIGINT, candidate STRING, query_text STRING"
 LEXICON = "word STRING, valence DECIMAL(5,3), subjectivity DECIMAL(4,3)"
 MODIFIERS = "word STRING, boost DECIMAL(4,3), intensity DECIMAL(4,3), negates BOOLEAN"
+IDIOMS = "phrase STRING, valence DECIMAL(5,3)"
+EMOJI = "emoji STRING, description STRING"
 JOB_RUNS = "run_id BIGINT, started_at TIMESTAMP, finished_at TIMESTAMP"
 DAY_TALLIES = (
     "candidate STRING, date DATE, "

@@ -1,5 +1,7 @@
 """The raw JSON answers of the archive search service, good and bad."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+# A field name that no body can know.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def response_items() -> Column:
@@ -25,7 +29,7 @@ def archive_items(responses: DataFrame) -> DataFrame:
         spread(responses)
         .select("response_id", "candidate", numbered)
         .select("response_id", "item_no", "candidate", "item.*")
-        .withColumn("created_utc", F.floor("created_utc"))
+        .withColumn("created_utc", F.floor("created_utc").try_cast("long"))
     )
 
 
@@ -44,17 +48,18 @@ def _whole_object(fields: str) -> Column:
     """The body as a struct of ``fields``, or null unless it is one complete JSON object.
 
     ``from_json`` stops after the first value and overlooks whatever follows, such as an error page
-    appended to an answer. Inside an envelope it has to read the body to its end.
+    appended to an answer. Inside an envelope it has to read the body to its end. A body that
+    closes the envelope itself cannot open it again, so the seal after it is then out of place.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values": ['), "body", F.lit('], "closed": true}')),
-        f"values ARRAY<STRUCT<{fields}>>, closed BOOLEAN, error STRING",
+        F.concat(F.lit(f'{{"{_SEAL}": ['), "body", F.lit(f', {{"{_SEAL}": true}}]}}')),
+        f"{_SEAL} ARRAY<STRUCT<{fields}, {_SEAL} BOOLEAN>>, error STRING",
         _STRICT_JSON,
     )
 
     def only_value(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(whole, parsed["values"][0])
+        values = parsed[_SEAL]
+        return F.when(parsed["error"].isNull() & F.get(values, 1)[_SEAL], F.get(values, 0))
 
     # As the argument of a lambda the envelope is parsed once, not once for each use.
     return F.transform(F.array(envelope), only_value)[0]

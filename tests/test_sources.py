@@ -54,6 +54,10 @@ def test_each_kind_of_bad_body_gets_its_reason(make_tables):
         '{"data": [{"score": 2}': "malformed",
         '{"data": []} trailing': "malformed",
         '{"data": [], "wait": NaN}': "malformed",
+        '{"data":[{"score":5,"title":"x"}]}], "more": [1': "malformed",
+        '{"data": []}]}': "malformed",
+        '{"data": []}, {"data": []}': "malformed",
+        "null": "malformed",
         '{"data": 3}': "no_data",
         '{"error": "busy"}': "no_data",
         '{"data": []}': None,
@@ -61,6 +65,13 @@ def test_each_kind_of_bad_body_gets_its_reason(make_tables):
     responses = [response(number, body) for number, body in enumerate(reasons)]
     judged = with_failure_reason(make_tables(archive_responses=responses).archive_responses)
     assert dict(rows_of(judged.select("body", "reason"))) == reasons
+    assert archive_items(judged).isEmpty()
+
+
+def test_a_time_just_below_a_whole_second_is_rounded_down(make_tables):
+    body = '{"data": [{"created_utc": 1719655199.99999999}, {"created_utc": 1.7196552e9}]}'
+    items = archive_items(make_tables(archive_responses=[response(1, body)]).archive_responses)
+    assert rows_of(items.select("created_utc")) == [(1719655199,), (1719655200,)]
 
 
 def test_missing_and_misspelt_locations_are_reported(spark):
