@@ -17,6 +17,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         # HDFS raises an error for a name below a file, where other file systems just say no.
         is_folder = self._fs.isDirectory(self._hadoop_path(self.path))
@@ -25,6 +30,10 @@ class Folder:
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._hadoop_path(self / name))
 
+    def remove(self, name: str) -> None:
+        """Remove a file or a whole folder. Only ever for what the same run has made."""
+        self._fs.delete(self._hadoop_path(self / name), True)
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, which may span several levels."""
         matches = self._fs.globStatus(self._hadoop_path(self / pattern)) or []

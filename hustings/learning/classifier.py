@@ -21,7 +21,7 @@ from hustings.sinks.versioned import VersionedTable
 NEGATORS = ("cannot", "hardly", "never", "no", "nor", "not", "without")
 HOLD_OUT_EVERY = 5
 
-# Every text has this feature, which no word can equal. Its weights are the class priors.
+# In training every text has this feature, which no word can equal. Its weights are the priors.
 _PRIOR = "<prior>"
 # Weights are log probabilities in millionths. Sums of integers do not depend on their order, so
 # equal texts always get equal labels.
@@ -48,9 +48,9 @@ class SentimentModel:
     def train(self, labelled: DataFrame) -> None:
         """Fit the model to rows with ``text`` and ``label``, and save it."""
         per_label = [F.count_if(F.col("label") == label).alias(label) for label in LABELS]
-        features = _features(spread(labelled), ["label"])
+        features = _features(spread(labelled.where("text IS NOT NULL")), ["label"], _PRIOR)
         is_word = F.col("feature") != _PRIOR
-        with cached(features.groupBy("feature").agg(*per_label)) as counts:
+        with cached(features.groupBy("feature").agg(*per_label), merge_partitions=True) as counts:
             smoothed = (F.sum(F.col(label) + 1).alias(label) for label in LABELS)
             totals = counts.where(is_word).agg(*smoothed).first()
             weights = {
@@ -65,12 +65,17 @@ class SentimentModel:
         """``keys`` and ``pred_label`` for each row. The label is null exactly where ``text`` is."""
         if self._weights.version() is None:
             raise ValueError("the model has not been trained")
-        evidence = [F.expr(f"struct(sum({name}) AS weight, '{name}' AS label)") for name in LABELS]
-        best = F.when(F.count("feature") > 0, F.greatest(*evidence)["label"])
+        weights = self._weights.read()
+        priors = weights.where(F.col("feature") == _PRIOR).first() or dict.fromkeys(LABELS, 0)
+        evidence = [
+            F.expr(f"struct(coalesce(sum({name}), 0) + {priors[name]}, '{name}' AS label)")
+            for name in LABELS
+        ]
+        texts = spread(rows, *keys).withColumn("has_text", F.isnotnull("text"))
         return (
-            look_up(_features(spread(rows, *keys), keys), self._weights.read(), "feature", "left")
+            look_up(_features(texts, [*keys, "has_text"]), weights, "feature", "left")
             .groupBy(*keys)
-            .agg(best.alias("pred_label"))
+            .agg(F.when(F.bool_or("has_text"), F.greatest(*evidence)["label"]).alias("pred_label"))
         )
 
 
@@ -95,12 +100,12 @@ def predicted_approval(classified_posts: DataFrame) -> DataFrame:
     )
 
 
-def _features(rows: DataFrame, kept: list[str]) -> DataFrame:
-    """One row per distinct ``feature`` of each text. Null text has one row with a null feature."""
+def _features(rows: DataFrame, kept: list[str], *constant: str) -> DataFrame:
+    """One row per distinct ``feature`` of each text. A text without any has a row with a null."""
     negates = F.transform("words", lambda word: word.isin(*NEGATORS) | word.endswith("n't"))
     is_negated = " OR ".join(f"get(negates, i - {distance})" for distance in (1, 2, 3))
     marked = F.expr(f"transform(words, (word, i) -> if({is_negated}, 'not ' || word, word))")
-    features = F.when(F.col("text").isNotNull(), F.array_union(marked, F.array(F.lit(_PRIOR))))
+    features = F.array_union(marked, F.array(*map(F.lit, constant)))
     return (
         rows.withColumn("words", words("text"))
         .withColumn("negates", negates)

@@ -1,5 +1,7 @@
 """Valences for words, learned from hand labels or from the company that the words keep."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,13 +41,21 @@ def learn_valences(labelled: DataFrame, lexicon: DataFrame, least_posts: int = 5
 
 
 def propagate_valences(
-    posts: DataFrame, lexicon: DataFrame, steps: int = 5, least_posts: int = 5
+    posts: DataFrame,
+    lexicon: DataFrame,
+    steps: int = 5,
+    least_posts: int = 5,
+    broadcast_words: int = 500_000,
 ) -> DataFrame:
     """Suggested valences for unlisted words, spread from listed ones through shared posts.
 
     In each step every post takes the mean of its words, and then every unlisted word takes the mean
     of its posts. Words meet only through posts, never in pairs. The links between the two are
-    reduced to integers and stay partitioned by post, so a step shuffles only sums per word.
+    reduced to integers and stay partitioned by post, so a step shuffles only sums.
+
+    A word is frequent if it has more than one in ``broadcast_words`` of the links, so fewer than
+    that many are, and their values are broadcast. The links of the other words are kept a second
+    time, partitioned by word, where none of them can overload a partition.
     """
     listed = lexicon.selectExpr("word", "double(valence) AS listed_valence")
     with Workspace(posts.sparkSession, "word-graph") as workspace:
@@ -56,28 +66,43 @@ def propagate_valences(
                 F.array_distinct(words("text")).alias("words"),
             )
         )
-        uses = texts.repartition("post").select("post", F.explode("words").alias("word"))
+        uses = texts.select("post", F.explode("words").alias("word"))
         vocabulary = workspace.save(
-            texts.select(F.explode("words").alias("word"))
-            .groupBy("word")
+            uses.groupBy("word")
             .agg(F.count("*").alias("posts"))
             .where(F.col("posts") >= least_posts)
             .join(broadcast_if_small(listed), "word", "left")
             .withColumn("word_id", F.monotonically_increasing_id())
         )
-        linked = look_up(uses, vocabulary, "word", "inner")
-        with cached(linked.select("post", "word_id", "listed_valence")) as links:
-            values = vocabulary.selectExpr("word_id", "coalesce(listed_valence, 0) AS valence")
+        total, fewest = vocabulary.agg(F.sum("posts"), F.min("posts")).fillna(1).first()
+        graded = vocabulary.withColumn("frequent", F.col("posts") > total / broadcast_words)
+        linked = look_up(uses, graded, "word", "inner").drop("word", "posts")
+        with ExitStack() as caches:
+            links, rare_links = caches.enter_context(cached(linked.repartition("post"))), None
+            if fewest <= total / broadcast_words:
+                rare = links.where("NOT frequent").select("post", "word_id")
+                rare_links = caches.enter_context(cached(rare.repartition("word_id")))
+            values = graded.selectExpr("word_id", "frequent", "coalesce(listed_valence, 0) valence")
             for _ in range(steps):
-                values = workspace.save(_spread_once(links, broadcast_if_small(values)))
+                values = workspace.save(_spread_once(links, rare_links, values))
             unlisted = vocabulary.where("listed_valence IS NULL").join(values, "word_id")
             return materialize(unlisted.select("word", "posts", "valence"), "word-valences")
 
 
-def _spread_once(links: DataFrame, values: DataFrame) -> DataFrame:
-    tones = links.join(values, "word_id").groupBy("post").agg(F.avg("valence").alias("tone"))
+def _spread_once(links: DataFrame, rare_links: DataFrame | None, values: DataFrame) -> DataFrame:
+    def by_post(valued: DataFrame) -> DataFrame:
+        return valued.groupBy("post").sum("valence", "uses").toDF("post", "valence", "uses")
+
+    def values_where(condition: str) -> DataFrame:
+        return values.where(condition).selectExpr("word_id", "valence", "1 AS uses")
+
+    sums = by_post(links.join(F.broadcast(values_where("frequent")), "word_id"))
+    if rare_links is not None:
+        rare = rare_links.join(values_where("NOT frequent").hint("shuffle_hash"), "word_id")
+        sums = by_post(sums.union(by_post(rare)))
+    tones = sums.selectExpr("post", "valence / uses AS tone")
     return (
         links.join(tones.hint("shuffle_hash"), "post")
-        .groupBy("word_id")
+        .groupBy("word_id", "frequent")
         .agg(F.coalesce(F.max("listed_valence"), F.avg("tone")).alias("valence"))
     )

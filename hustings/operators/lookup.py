@@ -1,21 +1,55 @@
-"""Looking up every word of a corpus in a word list."""
+"""Looking up every word of a corpus in a word list, and sifting rows by the keys of others."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.operators.sizing import broadcast_if_small
+from hustings.functions.columns import ColumnOrName
+from hustings.operators.sizing import is_small
+from hustings.operators.skew import pieces_by_count
+
+# 268 million bits, enough for some 30 million keys. More keys only let more rows through.
+_SIEVE_WORDS = 1 << 22
+_SIEVE_BITS_PER_KEY = 4
 
 
 def look_up(
     tokens: DataFrame, entries: DataFrame, word: str, how: str, like: DataFrame | None = None
 ) -> DataFrame:
-    """``tokens.join(entries, word, how)``, broadcast if ``entries`` or else ``like`` is small.
+    """An inner or left ``tokens.join(entries, word)`` that common words cannot overload.
+
+    The list is broadcast if ``entries``, or else ``like``, is small. Otherwise the words are
+    counted first. The tokens of a common word, listed or not, are dealt into even pieces, and each
+    piece gets a copy of the entry.
 
     The join key is the word's hash, because Spark probes a table of integers three times as fast as
     one of strings. The words themselves are still compared, but as a range, which Catalyst does not
     make a part of the key.
     """
-    listed = broadcast_if_small(entries.withColumnRenamed(word, "_entry"), like)
-    entry = F.col("_entry")
+    listed, entry = entries.withColumnRenamed(word, "_entry"), F.col("_entry")
     same = (F.xxhash64(word) == F.xxhash64(entry)) & F.col(word).between(entry, entry)
-    return tokens.join(listed, same, how).drop("_entry")
+    if is_small(entries if like is None else like):
+        return tokens.join(F.broadcast(listed), same, how).drop("_entry")
+
+    pieces_of = pieces_by_count(tokens, word)
+    dealt = tokens.withColumn("_piece", F.pmod(F.hash(*tokens.columns), pieces_of(word)))
+    copies = listed.withColumn("_copy", F.explode(F.sequence(F.lit(0), pieces_of("_entry") - 1)))
+    joined = dealt.join(copies, same & (F.col("_piece") == F.col("_copy")), how)
+    return joined.drop("_entry", "_piece", "_copy")
+
+
+def sift(rows: DataFrame, wanted: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """All ``rows`` whose keys occur in ``wanted``, and few others, without shuffling ``rows``.
+
+    The wanted keys are reduced to a Bloom filter, held as a table of its non-zero 64-bit words.
+    That is small for few keys and never exceeds a fixed size, so it is always safe to broadcast.
+    Rows with equal keys pass or fail together.
+    """
+    draw = F.xxhash64(*keys)
+    word = F.pmod(draw, F.lit(_SIEVE_WORDS))
+    bits, one = F.lit(0), F.lit(1).cast("long")
+    for number in range(_SIEVE_BITS_PER_KEY):
+        place = (F.shiftrightunsigned(draw, 58 - 6 * number) % 64).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", one, place))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.columns import ColumnOrName
-from hustings.scratch import materialize
+from hustings.scratch import Workspace, materialize
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _SALTS = 256
@@ -38,16 +38,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return top_k(rows, keys, order, 1, "_place").drop("_place")
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], index: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[ColumnOrName], index: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Number all rows from 0 in one global order, without passing them through one task.
 
     The rows are sorted by range and numbered within each range, and each range is then shifted by
     the sizes of those before it. Range bounds come from sampling, so the sorted rows are written
-    down first: a recomputation after a lost executor cannot move them.
+    down first, in ``workspace`` if given: a recomputation after a lost executor cannot move them.
     """
-    ordered = materialize(
-        rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "ordered"
-    )
+    with_ids = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    ordered = workspace.save(with_ids) if workspace else materialize(with_ids, "ordered")
     part = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(part).count().collect())
     offsets = [0]

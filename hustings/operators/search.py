@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hustings.functions.dates import DayRange, day_of_epoch
 from hustings.functions.text import holds_all, word_set, words
 from hustings.operators.catalog import usable_queries
+from hustings.operators.lookup import sift
 from hustings.operators.posts import (
     OWN_VOTE,
     SIGHTING,
@@ -20,8 +21,9 @@ from hustings.operators.posts import (
     earliest_sightings,
     latest_sightings,
 )
-from hustings.operators.ranking import top_k
+from hustings.operators.ranking import first_per_key, top_k
 from hustings.operators.sizing import broadcast_if_small, is_small, spread
+from hustings.scratch import materialize
 
 # How many posts one live search returns, and how many the archive returns for one day.
 LIVE_SEARCH_LIMIT = 250
@@ -31,18 +33,24 @@ _MOST_INLINED_WORDS = 5_000
 
 
 def search(submissions: DataFrame, query_text: str, days: DayRange | None = None) -> DataFrame:
-    """The posts whose first sighting matches a plain-text query, optionally within a date range."""
+    """The posts whose first sighting matches a plain-text query, optionally within a date range.
+
+    Only the matching sightings are shuffled, and the bare ids of their posts' other sightings.
+    """
     terms = word_set(F.lit(query_text))
     # A substring test rules out most posts at a fraction of the cost of tokenising them.
     may_match = F.contains(F.lower(_searched_text()), F.array_max(terms))
     matches = may_match & holds_all(words(_searched_text()), terms)
     posted_at = F.timestamp_seconds("created_utc").alias("posted_at")
-    hit = F.when(matches, F.struct("author", posted_at, "score", "title"))
+    hit = F.struct("author", posted_at, "score", "title").alias("hit")
     searched = submissions.where(days.holds("created_utc")) if days else submissions
-    sightings = spread(searched).select(*SIGHTING, hit.alias("hit"))
-    if days:
-        sightings = _with_sightings_outside(sightings, submissions, days)
-    return earliest_sightings(sightings).where("hit IS NOT NULL").select("post_id", "hit.*")
+    # As a generator, the test stays above the repartitioning that a plain filter would sink below.
+    if_matching = F.explode(F.when(matches, F.array(hit))).alias("hit")
+    hits = materialize(spread(searched).select(*SIGHTING, if_matching), "hits")
+    rivals = sift(submissions.select(*SIGHTING), hits, "post_id")
+    sightings = hits.unionByName(rivals, allowMissingColumns=True)
+    first = first_per_key(sightings, ["post_id"], ["fetched_at", F.isnull("hit")])
+    return first.where("hit IS NOT NULL").select("post_id", "hit.*")
 
 
 def match_sightings(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -96,9 +104,14 @@ def _searched_text() -> Column:
 
 
 def _with_sightings_outside(inside: DataFrame, submissions: DataFrame, days: DayRange) -> DataFrame:
-    """Add the bare ids of sightings dated outside the range, as they can supersede ones inside."""
-    outside = submissions.where(~days.holds("created_utc")).select(*SIGHTING)
-    return inside.unionByName(outside, allowMissingColumns=True)
+    """Add the bare ids of sightings that are dated outside the range but may supersede ones inside.
+
+    They are sifted by the posts in the range, so the rest of the history is never shuffled.
+    """
+    in_range = days.holds("created_utc")
+    outside = submissions.where(~in_range).select(*SIGHTING)
+    rivals = sift(outside, submissions.where(in_range), "post_id")
+    return inside.unionByName(rivals, allowMissingColumns=True)
 
 
 def _with_catalog_words(submissions: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
-"""A join that stays parallel when a few keys hold most of the rows."""
+"""Joins that stay parallel when a few keys hold most of the rows."""
+
+import math
+from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.columns import spare_name
 from hustings.operators.sizing import is_small
+from hustings.scratch import cached
 
 _PIECES_PER_PARTITION = 4
 _SMALLEST_PIECE = 64
@@ -27,9 +32,7 @@ def salted_join(
     """
     if is_small(entries):
         return rows.join(F.broadcast(entries), key, how)
-    total = entries.agg(F.sum(weight)).first()[0] or 0
-    piece = max(total / even_pieces(rows.sparkSession), _SMALLEST_PIECE)
-    pieces = F.greatest(F.ceil(F.col(weight) / piece), F.lit(1))
+    pieces = F.greatest(F.ceil(F.col(weight) / _rows_per_piece(entries, weight)), F.lit(1))
     salt = spare_name("salt", rows, entries)
     hot = entries.where(pieces > 1).select(key, pieces.alias(salt))
     dealt = rows.join(F.broadcast(hot), key, "left").withColumn(
@@ -37,3 +40,29 @@ def salted_join(
     )
     copies = entries.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copies, [key, salt], how).drop(salt)
+
+
+def pieces_by_count(rows: DataFrame, key: str) -> Callable[[str], Column]:
+    """Count the keys, and give for any column of such keys the even pieces that their rows make.
+
+    Only the hashes of hot keys are collected, and there are fewer than :func:`even_pieces`.
+    """
+    hashes_by_pieces = defaultdict(list)
+    with cached(rows.groupBy(F.xxhash64(key)).count(), merge_partitions=True) as counts:
+        piece = _rows_per_piece(counts, "count")
+        for hashed, count in counts.where(F.col("count") > piece).collect():
+            hashes_by_pieces[1 << math.ceil(math.log2(count / piece))].append(f"{hashed}L")
+
+    def pieces_of(column: str) -> Column:
+        cases = " ".join(
+            f"WHEN xxhash64(`{column}`) IN ({', '.join(hashes)}) THEN {pieces}"
+            for pieces, hashes in hashes_by_pieces.items()
+        )
+        return F.expr(f"CASE {cases} ELSE 1 END") if cases else F.lit(1)
+
+    return pieces_of
+
+
+def _rows_per_piece(counts: DataFrame, weight: str) -> float:
+    total = counts.agg(F.sum(weight)).first()[0] or 0
+    return max(total / even_pieces(counts.sparkSession), _SMALLEST_PIECE)

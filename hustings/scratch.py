@@ -17,13 +17,12 @@ from hustings.files import Folder
 from hustings.session import temporary_settings
 
 _CACHE_SETTINGS = {
-    # Otherwise a small batch keeps all shuffle partitions, and is written as that many tiny files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The cache's dictionary and run-length codecs cost time and gain nothing on keys and texts.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A column batch is built in memory that cannot spill, and its rows may all be long texts.
     "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
 }
+_MAY_MERGE_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,7 +31,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hustings-"))
     return context.getCheckpointDir()
@@ -49,9 +48,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions inside a ``with`` block, on disk to leave the heap free."""
-    with temporary_settings(rows.sparkSession, _CACHE_SETTINGS):
+def cached(rows: DataFrame, merge_partitions: bool = False) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the actions inside a ``with`` block, on disk to leave the heap free.
+
+    They keep their partitioning, so a join on its key does not shuffle them again. Rows that are
+    only written next should ``merge_partitions`` instead, or few rows would make many tiny files.
+    """
+    settings = _CACHE_SETTINGS | {_MAY_MERGE_PARTITIONS: str(merge_partitions).lower()}
+    with temporary_settings(rows.sparkSession, settings):
         rows.persist(StorageLevel.DISK_ONLY)
     try:
         yield rows
@@ -69,7 +73,7 @@ class Workspace(Folder):
         return self
 
     def __exit__(self, *_exception) -> None:
-        self._fs.delete(self._hadoop_path(self.path), True)
+        self.remove("")
 
     def save(self, rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
         """Cut the lineage of ``rows``. The result can be read until the workspace closes."""

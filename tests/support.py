@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Iterator
 from datetime import datetime, timezone
 from decimal import Decimal
 from itertools import count
@@ -115,6 +116,26 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def shuffles(rows: DataFrame) -> list[tuple[list[str], int]]:
+    """Compute the rows, and give the columns and the row count of each shuffle that it took."""
+
+    def each(sequence) -> list:
+        return [sequence.apply(at) for at in range(sequence.size())]
+
+    def below(node) -> Iterator[tuple[list[str], int]]:
+        name = node.nodeName()
+        if name == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            yield [column.name() for column in each(node.output())], written
+        if name == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        for child in [node.plan()] if name.endswith("QueryStage") else each(node.children()):
+            yield from below(child)
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
 def _order(row: tuple) -> list:
     return [(cell is None, round(cell, 7) if isinstance(cell, float) else cell) for cell in row]
 
