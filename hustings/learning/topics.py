@@ -1,104 +1,113 @@
 """The issues that posts discuss, learned without labels, and approval broken down by them.
 
 Posts are too short for a mixed-membership model such as LDA to separate issues reliably, so issues
-are found as groups of words instead, in three passes over all posts:
+are found as groups of words instead:
 
 1. Words that name a subject come back within a post more often than chance, and filler words do
    not (Church and Gale, "Poisson Mixtures", 1995). That selects a vocabulary without a stop list.
-2. Words whose presence in posts is correlated are grouped. The number of groups follows from the
-   data.
+2. Every word starts as a group of its own. In each step, every group joins that commoner group
+   whose words are on average most correlated with its own, if they clearly are (after Bateni et
+   al., "Affinity Clustering", 2017). As no group joins a rarer one, a stray word cannot tie two
+   issues together. The number of groups follows from the data.
 3. Each post goes to the issue of which it holds the most words.
+
+The model is a table of words, made by joins and sums, so neither words nor issues have a limit.
 """
 
 import math
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.opinion import approves, is_opinion
 from hustings.functions.text import words
-from hustings.operators.sizing import spread
-from hustings.scratch import cached
+from hustings.operators.graphs import connected_components
+from hustings.operators.lookup import look_up
+from hustings.operators.ranking import first_per_key, number_rows, top_k
+from hustings.operators.sizing import broadcast_if_small, spread
+from hustings.scratch import Workspace, materialize
 
-# The size of the model. The correlation matrix that Spark hands back has its square of entries.
-VOCABULARY_SIZE = 1_000
 _LEAST_BURSTINESS = 2.5
-_LEAST_CORRELATION, _LEAST_Z_SCORE = 0.04, 3.5
+_LEAST_CORRELATION, _LEAST_Z_SCORE = 0.02, 3.5
+# Two topical words occur together if at most so many steps lie between them among the post's
+# topical words. A post then has pairs in proportion to its length, however long it is.
+_NEAR = 12
 _FEWEST_WORDS_PER_ISSUE = 2
 _KEYWORDS = 6
 
 
-def learn_issues(posts: DataFrame) -> list[list[str]]:
-    """The words of each issue. Issues, and words within them, go from common to rare.
+def learn_issues(posts: DataFrame) -> DataFrame:
+    """Each topical ``word``, its ``uses`` and its ``topic``, numbered from 1 for the commonest.
 
     Each distinct text counts once, so that a slogan posted a million times does not make an issue.
     """
-    distinct = posts.select("text").distinct()
-    with cached(distinct.select(words("text").alias("words"))) as texts:
-        vocabulary = _topical_words(texts, posts.select("candidate").distinct())
-        count = texts.count()
-        if len(vocabulary) < _FEWEST_WORDS_PER_ISSUE or count < 2:
-            return []
-        with cached(_with_presence(texts, vocabulary).select("presence")) as presence:
-            correlations = Correlation.corr(presence, "presence").first()[0].toArray()
-    threshold = max(_LEAST_CORRELATION, _LEAST_Z_SCORE / math.sqrt(count))
-    groups = _group_words(np.nan_to_num(correlations).round(9), threshold)
-    issues = [[vocabulary[word] for word in group] for group in groups]
-    return [issue for issue in issues if len(issue) >= _FEWEST_WORDS_PER_ISSUE]
-
-
-def assign_issues(posts: DataFrame, issues: list[list[str]]) -> DataFrame:
-    """Add ``topic``: the number of the post's issue from 1, or 0 for none. Nothing is shuffled."""
-    if not issues:
-        return posts.withColumn("topic", F.lit(0))
-    vocabulary = [word for issue in issues for word in issue]
-    topic_of_word = ", ".join(str(number) for number, issue in enumerate(issues, 1) for _ in issue)
+    with Workspace(posts.sparkSession, "issues") as workspace:
+        distinct = posts.select("text").distinct()
+        texts = workspace.save(distinct.select(F.md5("text"), words("text")).toDF("post", "words"))
+        candidates = posts.select("candidate").distinct()
+        vocabulary = workspace.save(_topical_words(texts, candidates, workspace))
+        members = _group_words(texts, vocabulary, workspace).join(vocabulary, "word")
+        issues = (
+            members.groupBy("issue")
+            .agg(F.sum("uses"), F.min("word"), F.count("*"))
+            .toDF("issue", "all_uses", "first", "words")
+            .where(F.col("words") >= _FEWEST_WORDS_PER_ISSUE)
+        )
+        numbered = number_rows(issues, [F.desc("all_uses"), "first"], "place", workspace)
+        topics = broadcast_if_small(numbered.selectExpr("issue", "int(place + 1) AS topic"))
+        return materialize(members.join(topics, "issue").select("word", "uses", "topic"), "issues")
+
+
+def assign_issues(posts: DataFrame, keys: list[str], issues: DataFrame) -> DataFrame:
+    """``keys``, which must identify a post, and its ``topic``, or 0 if it has no topical word."""
+    each_word = F.explode_outer(F.array_distinct(words("text"))).alias("word")
     commonest = """array_min(transform(array_distinct(topics), topic ->
                        struct(size(array_remove(topics, topic)) AS others, topic))).topic"""
     return (
-        _with_presence(spread(posts).withColumn("words", words("text")), vocabulary)
-        .withColumn("present", F.unwrap_udt("presence")["indices"])
-        .withColumn("topics", F.expr(f"transform(present, word -> array({topic_of_word})[word])"))
-        .select(*posts.columns, F.expr(f"coalesce({commonest}, 0) AS topic"))
+        look_up(spread(posts, *keys).select(*keys, each_word), issues, "word", "left")
+        .groupBy(*keys)
+        .agg(F.collect_list("topic").alias("topics"))
+        .selectExpr(*keys, f"coalesce({commonest}, 0) AS topic")
     )
 
 
-def approval_by_issue(posts: DataFrame, issues: list[list[str]]) -> DataFrame:
+def approval_by_issue(posts: DataFrame, issues: DataFrame) -> DataFrame:
     """Per candidate and issue: its keywords, its share of the posts, and the approval in them."""
-    keywords = F.lit(["", *(" ".join(issue[:_KEYWORDS]) for issue in issues)])[F.col("topic")]
+    leading = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    keywords = (
+        top_k(issues, ["topic"], [F.desc("uses"), "word"], _KEYWORDS, "place")
+        .groupBy("topic")
+        .agg(F.array_join(leading, " ").alias("keywords"))
+    )
     votes = F.when(is_opinion() & (F.col("votes") > 0), F.col("votes")).otherwise(0)
+    weighed = posts.where("candidate IS NOT NULL").withColumns(
+        {"approving": F.when(approves(), votes).otherwise(0), "counted": votes}
+    )
     of_candidate = F.sum("posts").over(Window.partitionBy("candidate"))
     return (
-        assign_issues(posts.where("candidate IS NOT NULL"), issues)
+        assign_issues(weighed, ["pk", "candidate", "approving", "counted"], issues)
         .groupBy("candidate", "topic")
         .agg(
-            keywords.alias("keywords"),
             F.count("*").alias("posts"),
-            F.sum(F.when(approves(), votes).otherwise(0)).alias("approving_votes"),
-            F.sum(votes).alias("total_votes"),
+            F.sum("approving").alias("approving_votes"),
+            F.sum("counted").alias("total_votes"),
         )
+        .join(broadcast_if_small(keywords, like=issues), "topic", "left")
+        .fillna({"keywords": ""})
+        .select("candidate", "topic", "keywords", "posts", "approving_votes", "total_votes")
         .withColumn("post_share", F.col("posts") / of_candidate)
         .withColumn("approval", F.try_divide("approving_votes", "total_votes"))
     )
 
 
-def _with_presence(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Add ``presence``, a sparse vector that says which of the vocabulary is among ``words``."""
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "presence", binary=True)
-    return vectorizer.transform(texts)
-
-
-def _topical_words(texts: DataFrame, candidates: DataFrame) -> list[str]:
-    """The commonest words that clearly repeat within posts, other than the candidates' names."""
+def _topical_words(texts: DataFrame, candidates: DataFrame, workspace: Workspace) -> DataFrame:
+    """The words that clearly repeat within posts, other than the candidates' names."""
     names = candidates.select(F.explode(words("candidate")).alias("name")).select(
         F.explode(F.array("name", F.concat("name", F.lit("'s")))).alias("word")
     )
     # In a post's sorted words each word is one run, so its uses are counted without a shuffle.
     run_ends = "filter(sequence(1, size(words)), i -> NOT get(words, i - 1) <=> get(words, i))"
-    per_word = (
+    counts = workspace.save(
         texts.select(F.sort_array("words").alias("words"))
         .withColumn("ends", F.expr(run_ends))
         .select("*", F.posexplode_outer("ends").alias("run", "end"))
@@ -114,23 +123,83 @@ def _topical_words(texts: DataFrame, candidates: DataFrame) -> list[str]:
             F.expr("sum(try_divide(uses * (uses - 1), length - 1)) AS echoes"),
         )
     )
-    with cached(per_word) as counts:
-        # How much likelier than usual a word is in posts that hold it already, less a margin for
-        # the few posts that the estimate may rest on.
-        usual = F.col("uses") / counts.select(F.sum("uses")).scalar()
-        burstiness = F.expr("echoes / uses * (1 - 1 / sqrt(repeats))") / usual
-        topical = counts.where(F.when(F.col("repeats") > 0, burstiness) > _LEAST_BURSTINESS)
-        commonest = topical.join(names, "word", "left_anti").orderBy(F.desc("uses"), "word")
-        return [row.word for row in commonest.take(VOCABULARY_SIZE)]
-
-
-def _group_words(correlations: np.ndarray, threshold: float) -> list[list[int]]:
-    """Let each word in turn join the group it correlates with best, or else start a new one."""
-    groups: list[list[int]] = []
-    for word, row in enumerate(correlations):
-        affinities = [row[group].sum() / math.sqrt(len(group)) for group in groups]
-        if affinities and max(affinities) > threshold:
-            groups[int(np.argmax(affinities))].append(word)
-        else:
-            groups.append([word])
-    return groups
+    # How much likelier than usual a word is in posts that hold it already, less a margin for the
+    # few posts that the estimate may rest on.
+    usual = F.col("uses") / counts.select(F.sum("uses")).scalar()
+    burstiness = F.expr("echoes / uses * (1 - 1 / sqrt(repeats))") / usual
+    topical = counts.where(F.when(F.col("repeats") > 0, burstiness) > _LEAST_BURSTINESS)
+    return topical.join(names, "word", "left_anti").select("word", "uses")
+
+
+def _group_words(texts: DataFrame, vocabulary: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each ``word`` with its ``issue``, which is named after one of its words.
+
+    The correlation of two words is their ``tie`` less the product of their ``odds``. Both add up
+    when groups merge, so pairs that never occur together count without being listed.
+    """
+    total = texts.count()
+    groups, ties = _words_and_ties(texts, vocabulary, total, workspace)
+    members = groups.selectExpr("issue AS word", "issue")
+    while not (merges := workspace.save(_best_partners(groups, ties, total))).isEmpty():
+        united = workspace.save(connected_components(merges, workspace))
+        members = workspace.save(_renamed(members, "issue", united))
+        sums = F.sum("words").alias("words"), F.sum("odds").alias("odds")
+        groups = workspace.save(_renamed(groups, "issue", united).groupBy("issue").agg(*sums))
+        ties = workspace.save(_summed_by_pair(_renamed(_renamed(ties, "a", united), "b", united)))
+    return members
+
+
+def _words_and_ties(
+    texts: DataFrame, vocabulary: DataFrame, total: int, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    each_word = texts.select("post", F.posexplode(F.array_distinct("words")).alias("place", "word"))
+    present = workspace.save(
+        look_up(each_word, vocabulary, "word", "inner")
+        .groupBy("post")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))
+        .select("words")
+    )
+    groups = workspace.save(
+        present.select(F.explode("words").alias("issue"))
+        .groupBy("issue")
+        .agg((F.count("*") / F.lit(max(total, 1))).alias("share"))
+        .where("share < 1")
+        .selectExpr("*", "1L AS words", "sqrt(share / (1 - share)) AS odds")
+    )
+    near = present.selectExpr("words", "posexplode(words) AS (place, a)").selectExpr(
+        "a", f"explode(slice(words, place + 2, {_NEAR})) AS b", "1 AS tie"
+    )
+    deviations = "sqrt(share_a * (1 - share_a) * share_b * (1 - share_b))"
+    ties = _with_both_groups(_summed_by_pair(near), groups).selectExpr(
+        "a", "b", f"tie / {max(total, 1)} / {deviations} AS tie"
+    )
+    return groups, workspace.save(ties)
+
+
+def _best_partners(groups: DataFrame, ties: DataFrame, total: int) -> DataFrame:
+    least_sum = _LEAST_Z_SCORE / math.sqrt(max(total, 1))
+    rarer_first = "if(round(odds_a, 9) <= round(odds_b, 9), array(a, b), array(b, a)) AS ends"
+    clear = (
+        _with_both_groups(ties, groups)
+        .selectExpr(rarer_first, "tie - odds_a * odds_b AS summed", "words_a * words_b AS pairs")
+        .where(f"summed / pairs > {_LEAST_CORRELATION} AND summed / sqrt(pairs) > {least_sum}")
+        .selectExpr("ends[0] AS a", "ends[1] AS b", "round(summed / pairs, 9) AS correlation")
+    )
+    return first_per_key(clear, ["a"], [F.desc("correlation"), "b"]).select("a", "b")
+
+
+def _with_both_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    for end in "ab":
+        named = groups.toDF(end, *(f"{name}_{end}" for name in groups.columns[1:]))
+        pairs = look_up(pairs, named, end, "inner")
+    return pairs
+
+
+def _summed_by_pair(ties: DataFrame) -> DataFrame:
+    ordered = ties.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "tie")
+    return ordered.groupBy("a", "b").agg(F.sum("tie").alias("tie"))
+
+
+def _renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    joined = look_up(rows, components.toDF(column, "united"), column, "left")
+    return joined.withColumn(column, F.coalesce("united", column)).drop("united")

@@ -32,11 +32,15 @@ ISSUES = [
 ]
 
 
-def test_the_classifier_beats_the_commonest_label_on_held_out_posts(spark, sample_dir, tmp_path):
-    found = rows_of(modelling.train_and_test(Tables(spark, sample_dir), str(tmp_path)))
+@pytest.mark.parametrize(("folder", "margin"), [("sample_dir", 0.08), ("larger_sample_dir", 0.2)])
+def test_the_classifier_beats_the_commonest_label_on_held_out_posts(
+    spark, request, tmp_path, folder, margin
+):
+    tables = Tables(spark, request.getfixturevalue(folder))
+    found = rows_of(modelling.train_and_test(tables, str(tmp_path)))
     accuracy = np.mean([label == predicted for _, label, predicted in found])
     commonest = max(Counter(label for _, label, _ in found).values()) / len(found)
-    assert accuracy >= commonest + 0.08
+    assert accuracy >= commonest + margin
     assert read_report(spark, f"{tmp_path}/accuracy").first().accuracy == pytest.approx(accuracy)
     confusion = read_report(spark, f"{tmp_path}/confusion")
     assert sum(row.posts for row in confusion.collect()) == len(found)
@@ -67,13 +71,15 @@ def test_every_stored_text_gets_a_label_and_approval_follows(spark, make_tables,
     assert read_report(spark, f"{tmp_path}/approval").first().approval == 0.75
 
 
-def test_learned_labels_agree_with_the_stored_scores(spark, sample_dir):
+@pytest.mark.parametrize(("folder", "share"), [("sample_dir", 0.6), ("larger_sample_dir", 0.68)])
+def test_learned_labels_agree_with_the_stored_scores(spark, request, folder, share):
+    sample_dir = request.getfixturevalue(folder)
     labels = dict(rows_of(models.model_based_approval(spark, sample_dir)))
     sql = "SELECT pk, polarity FROM stored_posts WHERE text IS NOT NULL AND polarity <> 0"
     stored = rows_of(run_sql(sql, sample_dir))
     sided = [(labels[pk], polarity) for pk, polarity in stored if labels[pk] != "Neutral"]
     agreements = [(label == "Positive") == (polarity > 0) for label, polarity in sided]
-    assert len(agreements) >= len(stored) / 2 and np.mean(agreements) >= 0.6
+    assert len(agreements) >= len(stored) / 2 and np.mean(agreements) >= share
 
 
 def test_an_untrained_model_refuses_to_predict(spark, make_tables, tmp_path):
@@ -152,6 +158,32 @@ def test_fewer_authors_than_camps_are_still_placed(make_tables):
     assert rows_of(author_camps(make_tables(stored_posts=rows).stored_posts)) == [("ann", 3, 0)]
 
 
+def words_by_issue(issues):
+    grouped = issues.groupBy("topic").agg({"word": "collect_list"})
+    return sorted(sorted(words) for _, words in grouped.collect())
+
+
+def test_seventy_issues_of_twenty_words_are_all_recovered(make_tables):
+    chance = random.Random(4)
+    filler = "the a of to and in says today vote people".split()
+    planted = [[f"issue{number}word{place}" for place in range(20)] for number in range(70)]
+    texts = [
+        " ".join([*chance.choices(filler, k=9), *chance.choices(issue, k=8)])
+        for number, issue in enumerate(planted)
+        for _ in range(200 + 2 * number)
+    ]
+    posts = make_tables(stored_posts=[post(text=text) for text in texts]).stored_posts
+    learned = topics.learn_issues(posts)
+    assert words_by_issue(learned) == sorted(map(sorted, planted))
+    found = rows_of(topics.approval_by_issue(posts, learned).select("topic", "posts"))
+    assert found == [(topic, 340 - 2 * topic) for topic in range(1, 71)]
+
+
+def test_the_larger_sample_discusses_ten_issues(spark, larger_sample_dir):
+    found = models.discussion_topics(spark, larger_sample_dir)
+    assert rows_of(found.select("topic").distinct()) == [(topic,) for topic in range(11)]
+
+
 def test_planted_issues_are_recovered_with_their_approval(make_tables):
     chance = random.Random(2)
     filler = "the a of to and in says today vote people".split()
@@ -167,7 +199,7 @@ def test_planted_issues_are_recovered_with_their_approval(make_tables):
     ]
     posts = make_tables(stored_posts=[*rows, post(text=None), post(text="the vote")]).stored_posts
     learned = topics.learn_issues(posts)
-    assert sorted(map(sorted, learned)) == sorted(map(sorted, ISSUES))
+    assert words_by_issue(learned) == sorted(map(sorted, ISSUES))
     found = topics.approval_by_issue(posts, learned).where("candidate = 'Ada'").collect()
     assert sorted((row.posts, "tax" in row.keywords, row.approval) for row in found) == [
         (2, False, 1.0),
