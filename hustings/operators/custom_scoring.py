@@ -1,13 +1,17 @@
 """Scoring with code that the caller supplies, such as a third-party sentiment model."""
 
+import json
 import re
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.operators.sizing import SMALL_TABLE_SETTING, is_small
+from hustings.files import Folder
+from hustings.operators.sizing import is_small
+from hustings.scratch import new_folder
 
 Scorer = Callable[[str], tuple[float, float]]
 
@@ -31,19 +35,31 @@ def with_custom_scores(rows: DataFrame, scorer: Scorer) -> DataFrame:
 def sign_count_scorer(lexicon: DataFrame) -> Scorer:
     """A simple scorer that weighs a text's positive pieces against its negative ones.
 
-    Pieces are cut at white space and keep their punctuation, so emoticons count. Like any scorer
-    it carries its own dictionary to the workers, so the lexicon must be small.
+    Pieces are cut at white space and keep their punctuation, so emoticons count. A small lexicon
+    travels with the scorer. A larger one is written to shared storage, from which the workers load
+    it when they score their first text.
     """
-    if not is_small(lexicon):
-        raise ValueError(
-            f"the lexicon exceeds {SMALL_TABLE_SETTING}; use the word-list scorer, which joins it"
-        )
-    signs = dict(lexicon.where("valence != 0").select("word", F.signum("valence")).collect())
+    signed = lexicon.where("valence != 0").select("word", F.signum("valence").alias("sign"))
+    signs, unread = (dict(signed.collect()), []) if is_small(lexicon) else ({}, _shipped(signed))
     piece_pattern = re.compile(r"[^ \t\r\n]+")
 
     def score(text: str) -> tuple[float, float]:
+        while unread:
+            with open(SparkFiles.get(unread.pop()), "rb") as lines:
+                signs.update((entry["word"], entry["sign"]) for entry in map(json.loads, lines))
         pieces = piece_pattern.findall(text)
         found = [signs[piece] for piece in pieces if piece in signs]
         return (sum(found) / len(found), len(found) / len(pieces)) if found else (0.0, 0.0)
 
     return score
+
+
+def _shipped(rows: DataFrame) -> list[str]:
+    """Write JSON lines that every executor fetches, and give the names under which it has them."""
+    spark = rows.sparkSession
+    folder = Folder(spark, new_folder(spark, "dictionary"))
+    rows.write.json(folder.path, compression="none")
+    names = folder.glob("part-*.json")
+    for name in names:
+        spark.sparkContext.addFile(f"{folder.uri}/{name}")
+    return names

@@ -1,19 +1,22 @@
 """The word-list scorer, extended to idioms, emoticons, emoji and the finer points of negation.
 
-The plain scorer sees only words. Here a phrase, an emoticon or an emoji is a token as well, and is
-looked up, boosted and negated like any word. Most rules are therefore just further rows of the word
-lists, and the plan is that of the plain scorer. The caller's lists win over the rows given here.
+The plain scorer sees only words. Here a phrase, whatever white space is in it, and an emoticon are
+tokens as well, and are looked up, boosted and negated like any word. An emoji that the lexicon does
+not list is read as the words of its description. Most rules are therefore just further rows of the
+word lists. The caller's lists win over the rows given here.
 """
 
 import math
-import re
+import unicodedata
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.operators import sentiment
 from hustings.operators.lookup import look_up
+from hustings.operators.phrases import replace_phrases
 from hustings.operators.sentiment import BOOST_BY_DISTANCE, NEGATION_FACTOR, WordLists
 
 # Idioms and their valences, which differ from those of their words.
@@ -28,7 +31,9 @@ IDIOMS = {
     "to die for": 3.0,
     "yeah right": -2.0,
 }
-# Emoji by the lexicon entry whose scores they take.
+# The symbols of these blocks are described by their Unicode names, such as "fire".
+EMOJI_BLOCKS = (range(0x2600, 0x27C0), range(0x1F300, 0x1F3FB), range(0x1F400, 0x1FB00))
+# Emoji whose names say what they show, by what they mean.
 EMOJI = {
     ":)": "☺😀😁😂😃😄😊🙂🥳",
     ":(": "☹😔😞😟😢😭🙁💔",
@@ -43,18 +48,37 @@ DAMPENERS, DAMPENER_BOOST = ("just enough", "kind of", "sort of"), -0.293
 IDLE_PHRASES = ("at least", "no doubt", "very least", "without a doubt", "without doubt")
 # These hold one and strengthen what follows, by this factor in percent.
 EMPHATIC_PHRASES, EMPHATIC_FACTOR = ("never so", "never this"), 125
-MOST_PHRASES = 10_000
 
 _WORD_CHARACTER = r"[\p{L}\p{N}']"
 _FACE = r">?[:;=]['-]?[()\[\]/\\|*dop]|[()]-?:|</?3|\^_*\^|-_+-"
 _EMOTICON = rf"(?<!\S)(?:{_FACE})(?!{_WORD_CHARACTER})"
-_EMOJI = r"\p{So}"
-
-
-def informal_scores(rows: DataFrame, keys: Sequence[str], word_lists: WordLists) -> DataFrame:
-    """Like :func:`hustings.operators.sentiment.text_scores`, under the extended rules."""
-    lists = WordLists(_with_idioms(word_lists.lexicon), _with_phrases(word_lists.modifiers))
-    tokens = sentiment.listed_tokens(rows, keys, _tokens(lists), lists, sized_like=word_lists)
+_WORD_OR_EMOJI = rf"{_WORD_CHARACTER}|\p{{So}}"
+
+
+def informal_scores(
+    rows: DataFrame,
+    keys: Sequence[str],
+    word_lists: WordLists,
+    idioms: DataFrame | None = None,
+    emoji: DataFrame | None = None,
+) -> DataFrame:
+    """Like :func:`hustings.operators.sentiment.text_scores`, under the extended rules.
+
+    ``idioms`` has ``phrase`` and ``valence``, and ``emoji`` has ``emoji`` and ``description``.
+    The first of ``keys`` must identify a row by itself.
+    """
+    spark = rows.sparkSession
+    lexicon = _with_defaults(word_lists.lexicon, _idioms(spark, idioms))
+    lists = WordLists(lexicon, _with_phrases(word_lists.modifiers))
+    # Derived lists have no reliable size estimate, but are no larger than all given ones together.
+    given = word_lists.lexicon.select("word").union(word_lists.modifiers.select("word"))
+    for extra, column in ((idioms, "phrase"), (emoji, "description")):
+        given = given if extra is None else given.union(extra.select(column))
+
+    split = rows.withColumn("tokens", _tokens(F.lower("text")))
+    joined = replace_phrases(split, keys[:1], _replacements(lists, _emoji(spark, emoji)), given)
+    spoken = F.filter("tokens", lambda token: (F.length(token) > 1) | token.rlike(_WORD_OR_EMOJI))
+    tokens = sentiment.listed_tokens(joined, keys, spoken, lists, WordLists(given, given))
     value = sentiment.boosted_valence() * _negation() * sentiment.contrast()
     return sentiment.sum_scores(_silence_modifiers(tokens, word_lists), keys, value)
 
@@ -82,25 +106,37 @@ def _silence_modifiers(tokens: DataFrame, word_lists: WordLists) -> DataFrame:
     return tokens.withColumns({name: F.when(counts, F.col(name)) for name in scores})
 
 
-def _tokens(word_lists: WordLists) -> Column:
-    """The listed phrases, other words, emoticons and emoji of ``text``, in order."""
-    entries = word_lists.lexicon.select("word").union(word_lists.modifiers.select("word"))
-    phrases = [row.word for row in entries.where("trim(word) LIKE '% %'").take(MOST_PHRASES + 1)]
-    if len(phrases) > MOST_PHRASES:
-        raise ValueError(f"the word lists hold more than {MOST_PHRASES} phrases")
-    longest_first = "|".join(map(re.escape, sorted(phrases, key=lambda p: (-len(p), p))))
-    pattern = f"(?:{longest_first})(?!{_WORD_CHARACTER})|{_WORD_CHARACTER}+|{_EMOTICON}|{_EMOJI}"
-    text = F.replace(F.lower("text"), F.lit("’"), F.lit("'"))
-    return F.regexp_extract_all(text, F.lit(f"({pattern}) ?"), 1)
+def _tokens(text: Column) -> Column:
+    """Words, emoticons and single other characters. The last keep phrases apart, or are emoji."""
+    pattern = rf"{_WORD_CHARACTER}++|{_EMOTICON}|[^\s\p{{Z}}\uFE0F]"
+    return F.regexp_extract_all(F.replace(text, F.lit("’"), F.lit("'")), F.lit(pattern), 0)
+
+
+def _replacements(word_lists: WordLists, emoji: DataFrame) -> DataFrame:
+    """Listed entries of several tokens become one, and unlisted emoji become their description."""
+    listed = word_lists.lexicon.select("word").union(word_lists.modifiers.select("word"))
+    run = _tokens(F.col("word")).alias("run")
+    joined = listed.select(run, F.array("word").alias("replacement")).where("size(run) > 1")
+    described = emoji.join(listed, "word", "left_anti").select(run, _tokens(F.lower("description")))
+    return joined.union(described)
+
+
+def _idioms(spark: SparkSession, given: DataFrame | None) -> DataFrame:
+    defaults = _table(spark, list(IDIOMS.items()), "word", "valence")
+    if given is None:
+        return defaults
+    by_phrase = given.dropna().groupBy(F.lower("phrase").alias("word"))
+    return _with_defaults(by_phrase.agg(F.avg("valence").alias("valence")), defaults)
 
 
-def _with_idioms(lexicon: DataFrame) -> DataFrame:
-    spark = lexicon.sparkSession
-    idioms = _table(spark, list(IDIOMS.items()), "word", "valence")
-    meanings = [(emoji, word) for word, group in EMOJI.items() for emoji in group]
-    emoji = _table(spark, meanings, "emoji", "word").join(lexicon, "word")
-    emoji = emoji.selectExpr("emoji AS word", "valence", "subjectivity")
-    return _with_defaults(lexicon, emoji.unionByName(idioms, allowMissingColumns=True))
+def _emoji(spark: SparkSession, given: DataFrame | None) -> DataFrame:
+    symbols = (chr(code) for block in EMOJI_BLOCKS for code in block)
+    names = {symbol: unicodedata.name(symbol) for symbol in symbols if unicodedata.name(symbol, "")}
+    meanings = {symbol: meaning for meaning, group in EMOJI.items() for symbol in group}
+    defaults = _table(spark, list((names | meanings).items()), "word", "description")
+    if given is None:
+        return defaults
+    return _with_defaults(given.selectExpr("emoji AS word", "description").dropna(), defaults)
 
 
 def _with_phrases(modifiers: DataFrame) -> DataFrame:
@@ -118,4 +154,4 @@ def _with_defaults(listed: DataFrame, defaults: DataFrame) -> DataFrame:
 
 
 def _table(spark: SparkSession, rows: list[tuple], *columns: str) -> DataFrame:
-    return spark.sql(f"SELECT * FROM VALUES {', '.join(map(repr, rows))}").toDF(*columns)
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=list(columns)))

@@ -1,12 +1,13 @@
 """Sentiment scores of posts, and how they compare with hand labels."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hustings.functions.text import live_text
 from hustings.operators import evaluation
 from hustings.operators.custom_scoring import Scorer, sign_count_scorer, with_custom_scores
 from hustings.operators.informal_sentiment import informal_scores
-from hustings.operators.posts import earliest_sightings
+from hustings.operators.posts import SIGHTING, earliest_sightings
 from hustings.operators.sentiment import sentence_polarity, text_scores
 from hustings.operators.sizing import spread
 from hustings.plans import quality
@@ -26,9 +27,15 @@ def score_subjectivity(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def score_with_full_rule_set(spark: SparkSession, data: Data) -> DataFrame:
-    """Both scores of every landed post, with idioms, emoticons and emoji taken into account."""
+    """Both scores of every landed post, with idioms, emoticons and emoji taken into account.
+
+    The tables ``idioms`` and ``emoji`` extend the built-in ones, if they are there.
+    """
     tables = Tables.of(spark, data)
-    return informal_scores(_post_texts(tables), ["post_id"], tables.word_lists).drop("scored_words")
+    posts = earliest_sightings(spread(tables.submissions, "post_id"))
+    texts = posts.select("post_id", live_text().alias("text"))
+    extras = tables.optional("idioms"), tables.optional("emoji")
+    return informal_scores(texts, ["post_id"], tables.word_lists, *extras).drop("scored_words")
 
 
 def score_with_custom_scorer(
@@ -82,10 +89,12 @@ def subjectivity_cutoff_sweep(spark: SparkSession, data: Data) -> DataFrame:
     return evaluation.cutoff_sweep(predicted_labels(spark, data))
 
 
-def _post_texts(tables: Tables) -> DataFrame:
-    posts = earliest_sightings(spread(tables.submissions, "post_id"))
-    return posts.select("post_id", live_text().alias("text"))
-
-
 def _post_scores(tables: Tables) -> DataFrame:
-    return text_scores(_post_texts(tables), ["post_id"], tables.word_lists)
+    """Every sighting is scored where it is read, so choosing the first one shuffles no text.
+
+    A row's place in its file split tells exact copies apart, whose words would otherwise add up.
+    """
+    sightings = spread(tables.submissions, "post_id").withColumns(
+        {"text": live_text(), "place": F.monotonically_increasing_id()}
+    )
+    return earliest_sightings(text_scores(sightings, [*SIGHTING, "place"], tables.word_lists))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings import schemas
+from hustings.files import Folder
 from hustings.operators.sentiment import WordLists
 from hustings.sinks.post_store import PostStore
 from hustings.sources import sheets
@@ -17,6 +18,9 @@ TABLE_SCHEMAS = {
     "modifiers": schemas.MODIFIERS,
     "job_runs": schemas.JOB_RUNS,
 }
+# Word lists that only the extended scorer uses, and only if they are there.
+OPTIONAL_SCHEMAS = {"idioms": schemas.IDIOMS, "emoji": schemas.EMOJI}
+ALL_SCHEMAS = TABLE_SCHEMAS | OPTIONAL_SCHEMAS
 # For JSON: a broken line stops the job instead of becoming a row of nulls, and times are UTC.
 _READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
 
@@ -30,12 +34,12 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **locations: str):
-        unknown = sorted(locations.keys() - TABLE_SCHEMAS.keys())
+        unknown = sorted(locations.keys() - ALL_SCHEMAS.keys())
         if unknown:
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
         self.spark = spark
         defaults = {name: f"{folder}/{name}.parquet" for name in TABLE_SCHEMAS} if folder else {}
-        self._locations = defaults | locations
+        self._folder, self._locations = folder, defaults | locations
 
     @classmethod
     def of(cls, spark: SparkSession, data: "Data") -> "Tables":
@@ -48,20 +52,32 @@ class Tables:
 
     def relocated(self, name: str, location: str) -> "Tables":
         """The same inputs, with one table read from elsewhere."""
-        return Tables(self.spark, **self._locations | {name: location})
+        return Tables(self.spark, self._folder, **self._locations | {name: location})
 
     def read(self, name: str) -> DataFrame:
-        location, schema = self.location(name), TABLE_SCHEMAS[name]
+        location, schema = self.location(name), ALL_SCHEMAS[name]
         if _format_of(location) == "csv":
             return sheets.read_sheet(self.spark, location, schema)
         return self.spark.read.load(location, _format_of(location), schema, **_READ_OPTIONS)
 
-    def stream(self, name: str) -> DataFrame:
-        """The Parquet or JSON files that land in the table's folder, as a stream."""
+    def optional(self, name: str) -> DataFrame | None:
+        """A table that was given a location or lies in the folder, or else None."""
+        if name in self._locations:
+            return self.read(name)
+        if self._folder and Folder(self.spark, self._folder).exists(f"{name}.parquet"):
+            return self.relocated(name, f"{self._folder}/{name}.parquet").read(name)
+        return None
+
+    def stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
+        """The Parquet or JSON files that land in the table's folder, as a stream.
+
+        A batch takes the oldest files up to ``batch_bytes``, or all, and leaves the rest for later.
+        """
         location, schema = self.location(name), TABLE_SCHEMAS[name]
         if _format_of(location) == "csv":
             raise ValueError(f"a sheet cannot be read as a stream: {location}")
-        return self.spark.readStream.load(location, _format_of(location), schema, **_READ_OPTIONS)
+        options = _READ_OPTIONS | ({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {})
+        return self.spark.readStream.load(location, _format_of(location), schema, **options)
 
     @property
     def submissions(self) -> DataFrame:

@@ -1,21 +1,28 @@
 """The properties of the plans that let them run on very large and very skewed inputs."""
 
 import re
+from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from hustings.functions.dates import DayRange
+from hustings.learning import valences
+from hustings.operators.lookup import look_up
 from hustings.operators.posts import live_posts
 from hustings.operators.ranking import number_rows, top_k
-from hustings.operators.search import match_sightings
+from hustings.operators.search import best_hits_per_day, match_sightings
+from hustings.operators.search import search as search_posts
 from hustings.operators.sentiment import text_scores
-from hustings.queries import approval, archive, insights, scoring, search
+from hustings.operators.skew import salted_join
+from hustings.queries import approval, archive, insights, models, scoring, search
 from hustings.queries.store import refresh_stored_votes
 from hustings.queries.store_sql import LIVE_INGEST
 from hustings.session import temporary_settings
 from hustings.sinks.post_store import PostStore
 from hustings.sources.tables import Tables
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, shuffles, sighting
 
 
 @pytest.fixture
@@ -131,3 +138,87 @@ def test_ingest_survives_losing_its_executor_midway(spark, awkward_dir, tmp_path
     hits = match_sightings(tables.submissions, tables.catalog)
     store.add_new(live_posts(hits), score_after_the_loss)
     assert_same_rows(store.read(), run_sql(LIVE_INGEST, awkward_dir))
+
+
+def test_ingest_shuffles_texts_only_to_their_keys_and_to_their_files(
+    spark, sample_dir, nothing_is_small, tmp_path
+):
+    tables, store = Tables(spark, sample_dir), PostStore(spark, str(tmp_path))
+    store.load(tables.stored_posts)
+    posts = live_posts(match_sightings(tables.submissions, tables.catalog))
+    # A sample that is one small file is also spread over the cores first, which a large one is not.
+    found = [shuffle for shuffle in shuffles(posts) if "pk" in shuffle[0]]
+    with mock.patch.object(store, "append", lambda rows: found.extend(shuffles(rows))):
+        store.add_new(posts, lambda new: text_scores(new, ["pk"], tables.word_lists))
+    assert sum("text" in columns for columns, _ in found) == 2
+
+
+@pytest.mark.parametrize("broadcast_words", [50, 500_000])
+def test_a_step_of_propagation_shuffles_sums_and_never_links(
+    spark, sample_dir, nothing_is_small, broadcast_words
+):
+    tables, spread_once, found = Tables(spark, sample_dir), valences._spread_once, []
+
+    def watched(*arguments):
+        found.extend(columns for columns, _ in shuffles(spread_once(*arguments)))
+        return spread_once(*arguments)
+
+    with mock.patch.object(valences, "_spread_once", watched):
+        result = valences.propagate_valences(
+            tables.stored_posts, tables.lexicon, steps=1, broadcast_words=broadcast_words
+        )
+    assert found and not any({"post", "word_id"} <= set(columns) for columns in found)
+    usual = Tables(spark.newSession(), sample_dir)
+    assert_same_rows(result, valences.propagate_valences(usual.stored_posts, usual.lexicon, 1))
+
+
+@pytest.mark.parametrize(
+    "find",
+    [
+        lambda tables, days: search_posts(tables.submissions, "ada", days),
+        lambda tables, days: best_hits_per_day(tables.submissions, tables.catalog, days),
+    ],
+)
+def test_one_day_shuffles_no_more_when_history_is_added(make_tables, find):
+    day = DayRange(date(2024, 6, 29), date(2024, 6, 29))
+    inside = [sighting(number, "Ada") for number in range(20)]
+    history = [sighting(number, "Ada", at="2024-03-01") for number in range(100, 5_000)]
+    alone, with_history = (
+        sum(rows for _, rows in shuffles(find(make_tables(submissions=landed), day)))
+        for landed in (inside, inside + history)
+    )
+    assert 0 < with_history <= alone
+
+
+@pytest.mark.parametrize("hot_word", ["'word0'", "'unlisted'", "NULL"])
+def test_a_word_in_every_post_overloads_no_partition(spark, nothing_is_small, hot_word):
+    word = f"if(id % 3 = 0, {hot_word}, concat('word', id % 5000)) AS word"
+    tokens = spark.range(30_000).selectExpr("id", word)
+    counts = tokens.groupBy("word").count()
+    entries = counts.where("word LIKE 'word%'")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with temporary_settings(spark, settings):
+        joins = [look_up(tokens, entries, "word", "left")]
+        if hot_word == "'word0'":
+            joins.append(salted_join(tokens, entries, "word", "left", "count", F.col("id")))
+        for joined in joins:
+            loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("count"))
+            assert max(rows for _, rows, _ in loads.collect()) < 2 * 30_000 / 16
+            expected = tokens.join(entries, "word", "left")
+            assert_same_rows(joined.select(expected.columns), expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.model_based_approval,
+        models.train_sentiment_classifier,
+        scoring.score_with_custom_scorer,
+        scoring.score_with_full_rule_set,
+    ],
+)
+def test_word_lists_too_large_to_broadcast_give_the_same_rows(
+    spark, awkward_dir, nothing_is_small, query
+):
+    usual = rows_of(query(spark.newSession(), awkward_dir))
+    assert usual and rows_of(query(spark, awkward_dir)) == usual

@@ -1,14 +1,20 @@
+from decimal import Decimal
+from pathlib import Path
+
 import pytest
 
+from hustings import schemas
 from hustings.operators.custom_scoring import sign_count_scorer, with_custom_scores
 from hustings.operators.informal_sentiment import informal_scores
 from hustings.operators.sentiment import sentence_polarity, text_scores
-from tests.support import MODIFIERS, post, rows_of
+from hustings.queries.scoring import score_with_full_rule_set
+from tests.support import MODIFIERS, post, rows_of, sighting
 
 LEXICON = [
     ("good", 1.9, 0.6),
     ("bad", -2.5, 0.4),
     ("death", -2.9, 0.1),
+    ("fire", -1.4, 0.2),
     ("doubt", -1.5, 0.7),
     ("no", -1.2, None),
     ("tenth", 0.1, 0.1),
@@ -75,6 +81,10 @@ def test_the_extended_rules_read_informal_writing(score):
         "not 😞": 0.2924,
         "👍": 0.6124,
         "kind of good": 0.3832,
+        "kind  of\tgood": 0.3832,
+        "kiss of\ndeath": -0.3612,
+        "kiss of, death": -0.5994,
+        "🔥": -0.34,
         "shouldn’t be good": -0.3412,
         "least good": -0.3412,
         "at least good": 0.4404,
@@ -101,6 +111,25 @@ def test_any_scorer_can_be_supplied_and_sees_lower_case_text(make_tables):
     ]
 
 
-def test_a_scorer_does_not_carry_a_large_lexicon(make_tables, nothing_is_small):
-    with pytest.raises(ValueError, match="lexicon exceeds"):
-        sign_count_scorer(make_tables().lexicon)
+def test_workers_load_a_large_lexicon_from_shared_storage(make_tables, nothing_is_small):
+    tables = make_tables(stored_posts=[post(text="good good bad x")])
+    scored = with_custom_scores(tables.stored_posts, sign_count_scorer(tables.lexicon))
+    assert rows_of(scored.select("polarity", "subjectivity")) == [(1 / 3, 3 / 4)]
+
+
+def test_the_callers_idioms_and_emoji_are_scored_however_many(spark, make_tables):
+    expected = {
+        "the\n19999th  hour": 0.4588,
+        "the 20000th hour": 0.0,
+        "kiss of death": 0.25,
+        "very 🦄": 0.4927,
+        "🐻‍❄️": -0.5423,
+    }
+    tables = make_tables(submissions=[sighting(*pair) for pair in enumerate(expected)])
+    folder = Path(tables.location("lexicon")).parent
+    idioms = [(f"The {number}th hour", Decimal(2)) for number in range(20_000)]
+    idioms.append(("kiss of death", Decimal(1)))
+    spark.createDataFrame(idioms, schemas.IDIOMS).write.parquet(f"{folder}/idioms.parquet")
+    (folder / "emoji.csv").write_text("emoji,description\n🦄,Good omen\n🐻‍❄️,bad weather\n", "utf-8")
+    scored = score_with_full_rule_set(spark, tables.relocated("emoji", f"{folder}/emoji.csv"))
+    assert [polarity for _, polarity, _ in rows_of(scored)] == list(expected.values())
