@@ -4,11 +4,14 @@ The post store is the state of these streams. It ignores keys that it holds, so
 replayed after a stop adds nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hustings.functions.dates import DayRange
+from hustings.functions.keys import author_or_deleted
 from hustings.operators.approval import day_tallies
+from hustings.operators.lookup import sift
 from hustings.operators.posts import archive_posts
 from hustings.operators.summary import summary_rows
 from hustings.plans.ingest import ingest_batch, score_and_store
@@ -26,12 +29,14 @@ def start_ingest(
 ) -> StreamingQuery:
     """Keep the store current as submissions land, and with ``dashboard`` the summary as well."""
 
-    def handle(submissions: DataFrame) -> None:
-        ingest_batch(submissions, tables, store)
+    def handle(batch: DataFrame) -> None:
+        submissions = _with_waiting_rivals(batch, tables) if schedule.batch_bytes else batch
+        ingest_batch(submissions.drop("landed"), tables, store)
         if dashboard:
             publish_store(store, dashboard)
 
-    return for_each_batch(tables.stream("submissions"), handle, schedule)
+    stream = tables.stream("submissions", schedule.batch_bytes).withColumn("landed", _landed())
+    return for_each_batch(stream, handle, schedule)
 
 
 def start_archive_backfill(
@@ -44,7 +49,8 @@ def start_archive_backfill(
         posts = archive_posts(archive_items(responses), days, by_arrival=True)
         score_and_store(posts, tables, store)
 
-    return for_each_batch(tables.stream("archive_responses"), handle, schedule)
+    responses = tables.stream("archive_responses", schedule.batch_bytes)
+    return for_each_batch(responses, handle, schedule)
 
 
 def start_summary_refresh(
@@ -55,8 +61,27 @@ def start_summary_refresh(
     The state is the tallies, one row per candidate and day, so no post is read twice.
     """
     return for_each_batch(
-        day_tallies(tables.stream("stored_posts")),
+        day_tallies(tables.stream("stored_posts", schedule.batch_bytes)),
         lambda tallies: dashboard.publish(summary_rows(tallies)),
         schedule,
         output_mode="complete",
     )
+
+
+def _with_waiting_rivals(batch: DataFrame, tables: Tables) -> DataFrame:
+    """The batch, and the sightings in deferred files that could win one of its keys.
+
+    A bound on bytes may cut between the files of one fetch. The store keeps what comes first, so
+    such rivals must be judged together. Seeing them again in their own batch adds nothing.
+    """
+    fetched = F.unix_micros("fetched_at")
+    first_landed, last_fetched = batch.agg(F.min("landed"), F.max(fetched)).first()
+    if first_landed is None:
+        return batch
+    waiting = tables.submissions.where(_landed() >= first_landed)
+    in_time = waiting.where(F.col("fetched_at") <= F.timestamp_micros(F.lit(last_fetched)))
+    return sift(in_time, batch, author_or_deleted("author"), "created_utc")
+
+
+def _landed() -> Column:
+    return F.unix_millis("_metadata.file_modification_time")

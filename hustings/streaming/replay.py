@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hustings.scratch import Workspace
+from hustings.session import temporary_settings
 from hustings.sources.tables import Tables
 from hustings.streaming.runner import Schedule
 
 REPLAY_BATCHES = 3
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def batches_in_order(
@@ -52,7 +54,15 @@ class Replay(Workspace):
         return self.tables.stream(self._name)
 
     def run(self, start: Callable[[Schedule], StreamingQuery]) -> None:
-        """Land the batches one by one. After each, the job resumes, catches up and stops again."""
+        """Land the batches one by one. After each, the job resumes, catches up and stops again.
+
+        AQE cannot merge the partitions of a stream's state. A replay's state does not outlive the
+        cores that it starts on, so it needs no more partitions than those.
+        """
+        spark = self.tables.spark
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
         for batch in self._batches:
             batch.write.mode("append").parquet(self / "landing")
-            start(Schedule(self / "checkpoint")).awaitTermination()
+            with temporary_settings(spark, {_PARTITIONS: str(partitions)}):
+                query = start(Schedule(self / "checkpoint"))
+            query.awaitTermination()

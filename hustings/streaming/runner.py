@@ -18,32 +18,27 @@ _DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """A stream resumes from ``checkpoint`` and runs until caught up, or ``every`` so often."""
+    """A stream resumes from ``checkpoint`` and runs until caught up, or ``every`` so often.
+
+    With ``batch_bytes``, a job takes a backlog in batches of about that many bytes of files.
+    """
 
     checkpoint: str
     every: str | None = None
+    batch_bytes: int | None = None
 
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, schedule: Schedule, large_state: bool = False
 ) -> StreamingQuery:
-    """Start a stream. State store settings that the session has made itself are respected.
-
-    AQE cannot merge the partitions of a state store, so on a single machine there is at most one
-    per core. A cluster may grow, and keeps the session's number.
-    """
+    """Start a stream. State store settings that the session has made itself are respected."""
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     defaults = _DISK_STATE if large_state else {}
     settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
-    context = spark.sparkContext
-    if context.master.startswith("local"):
-        partitions = min(int(spark.conf.get(_PARTITIONS)), context.defaultParallelism)
-        settings[_PARTITIONS] = str(partitions)
     with temporary_settings(spark, settings):
         return writer.option("checkpointLocation", schedule.checkpoint).trigger(**trigger).start()
 

@@ -9,13 +9,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hustings.functions.dates import DayRange
+from hustings.queries.store_sql import LIVE_INGEST
 from hustings.sinks.dashboard import Dashboard
 from hustings.sinks.post_store import PostStore
 from hustings.sinks.quarantine import Quarantine
 from hustings.sinks.versioned import VersionedTable
+from hustings.sources.tables import Tables
 from hustings.streaming import jobs, monitors
 from hustings.streaming.runner import Schedule
-from tests.support import arrow_table, item, post, response, rows_of, sighting
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    item,
+    post,
+    response,
+    rows_of,
+    run_sql,
+    sighting,
+)
 
 
 class Landing:
@@ -129,3 +140,16 @@ def test_a_stream_on_an_interval_keeps_running_and_leaves_the_session_alone(
     finally:
         query.stop()
     assert rows_of(feed.read().select("pk")) == [("ann_2024-06-29 10:00:00_Ada",)]
+
+
+def test_a_backlog_runs_as_bounded_batches_and_gives_the_same_store(spark, awkward_dir, tmp_path):
+    # Every fetch is scattered over all three files, and each batch has room for one file.
+    landing, given = f"{tmp_path}/landing", Tables(spark, awkward_dir)
+    given.submissions.repartition(3).write.parquet(landing)
+    store = PostStore(spark, f"{tmp_path}/store")
+    store.load(given.stored_posts)
+    bounded = Schedule(f"{tmp_path}/checkpoint", batch_bytes=1)
+    query = jobs.start_ingest(given.relocated("submissions", landing), store, bounded)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 2
+    assert_same_rows(store.read(), run_sql(LIVE_INGEST, awkward_dir))
