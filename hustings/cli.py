@@ -18,10 +18,11 @@ from hustings.queries import search as searches
 from hustings.session import build_session
 from hustings.sinks.dashboard import Dashboard
 from hustings.sinks.database import DatabaseTable
-from hustings.sinks.post_store import PostStore
-from hustings.sinks.quarantine import Quarantine
+from hustings.sinks.post_store import FILE_BYTES, PostStore
+from hustings.sinks.quarantine import Duplicates, Quarantine
 from hustings.sinks.versioned import write_report
-from hustings.sources.tables import TABLE_SCHEMAS, Tables
+from hustings.sinks.views import define_views
+from hustings.sources.tables import ALL_SCHEMAS, Tables
 from hustings.streaming import jobs
 from hustings.streaming.runner import EVERY_THREE_HOURS, Schedule
 
@@ -40,10 +41,25 @@ _OPTIONS = {
     "--dashboard": {"required": True, "help": "folder of the serving table and success markers"},
     "--jdbc-url": {"help": "publish to this database instead of the dashboard folder"},
     "--jdbc-table": {"default": "approval_summary", "help": "name of the database table"},
-    "--quarantine": {"required": True, "help": "folder for archive responses that cannot be used"},
+    "--name": {"help": "name in the table catalog under which to offer the serving table"},
+    "--keep": {"type": int, "default": 0, "help": "how many replaced publications to keep"},
+    "--database": {"help": "database of the table catalog for the views, if not the current one"},
+    "--quarantine": {"required": True, "help": "folder for the rows that are set aside"},
     "--output": {"required": True, "help": "folder of the report"},
     "--start": {"required": True, "type": date.fromisoformat, "help": "first UTC day"},
     "--end": {"required": True, "type": date.fromisoformat, "help": "last UTC day"},
+    "--between": {
+        "nargs": 2,
+        "type": date.fromisoformat,
+        "metavar": ("START", "END"),
+        "help": "only posts written from the first to the last of these UTC days",
+    },
+    "--file-bytes": {"type": int, "default": FILE_BYTES, "help": "size of a compacted file"},
+    "--batch-bytes": {
+        "type": int,
+        "default": 16 << 30,
+        "help": "take a backlog in batches of this size, or at once if 0",
+    },
     "--newest": {"type": int, "help": "keep only this many posts per query, like a live search"},
     "--only": {"nargs": 2, "metavar": ("QUERY", "CANDIDATE"), "help": "use this, not the catalog"},
     "--strict": {"action": "store_true", "help": "fail if any response cannot be used"},
@@ -56,9 +72,9 @@ _OPTIONS = {
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"},
     "query": {"help": "words that a post must all hold"},
 }
-_DASHBOARD = ("--dashboard", "--jdbc-url", "--jdbc-table")
+_DASHBOARD = ("--dashboard", "--jdbc-url", "--jdbc-table", "--name", "--keep")
 _DAYS = ("--start", "--end")
-_SCHEDULE = ("--checkpoint", "--every")
+_SCHEDULE = ("--checkpoint", "--every", "--batch-bytes")
 _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {}
 
 
@@ -87,19 +103,22 @@ class _Call:
 
     @property
     def schedule(self) -> Schedule:
-        return Schedule(self.args.checkpoint, self.args.every)
+        return Schedule(self.args.checkpoint, self.args.every, self.args.batch_bytes)
 
     @property
     def dashboard(self) -> Dashboard:
+        args = self.args
+        return Dashboard(self.spark, args.dashboard, self._database_table(), args.name, args.keep)
+
+    def _database_table(self) -> DatabaseTable | None:
         if not self.args.jdbc_url:
-            return Dashboard(self.spark, self.args.dashboard)
+            return None
         properties = {
             key.removeprefix(_JDBC_PREFIX): value
             for key, value in self.spark.conf.getAll.items()
             if key.startswith(_JDBC_PREFIX)
         }
-        database = DatabaseTable(self.spark, self.args.jdbc_url, self.args.jdbc_table, properties)
-        return Dashboard(self.spark, self.args.dashboard, database)
+        return DatabaseTable(self.spark, self.args.jdbc_url, self.args.jdbc_table, properties)
 
 
 def _command(name: str, *options: str) -> Callable:
@@ -110,16 +129,20 @@ def _command(name: str, *options: str) -> Callable:
     return register
 
 
-@_command("run", "--store", *_DASHBOARD, "--newest")
+@_command("run", "--store", *_DASHBOARD, "--newest", "--database")
 def _run(call: _Call) -> None:
-    """The main job: store the new posts, publish approval and mark success."""
-    end_to_end.ingest_and_publish(call.tables, call.store, call.dashboard, call.args.newest)
+    """The main job: store the new posts, define the views, publish approval and mark success."""
+    end_to_end.ingest_and_publish(
+        call.tables, call.store, call.dashboard, call.args.newest, call.args.database
+    )
 
 
-@_command("rebuild", "--store", *_DASHBOARD, *_DAYS)
+@_command("rebuild", "--store", *_DASHBOARD, *_DAYS, "--database")
 def _rebuild(call: _Call) -> None:
     """Build store and dashboard from landed posts and archive responses."""
-    end_to_end.rebuild_from_raw(call.tables, call.store, call.dashboard, call.days)
+    end_to_end.rebuild_from_raw(
+        call.tables, call.store, call.dashboard, call.days, call.args.database
+    )
 
 
 @_command("load-history", "--store")
@@ -140,6 +163,25 @@ def _publish(call: _Call) -> None:
     publish.publish_store(call.store, call.dashboard, afresh=True)
 
 
+@_command("republish", "--store", *_DASHBOARD)
+def _republish(call: _Call) -> None:
+    """Bring the stored votes up to date and publish the serving table again."""
+    publish.republish(call.store, call.tables.submissions, call.dashboard)
+
+
+@_command("views", "--store", "--database")
+def _views(call: _Call) -> None:
+    """Define the six approval views over the store, as lasting views of the table catalog."""
+    define_views(call.store, call.args.database)
+
+
+@_command("obsolete", "--store", *_DASHBOARD)
+def _obsolete(call: _Call) -> None:
+    """List the replaced folders of store and dashboard, which may be deleted."""
+    for folder in call.store.obsolete_folders(call.args.keep) + call.dashboard.obsolete_folders():
+        print(folder)
+
+
 @_command("merge", "--store", *_DASHBOARD)
 def _merge(call: _Call) -> None:
     """Merge into the serving table only the periods that new posts have touched."""
@@ -189,11 +231,21 @@ def _refresh_votes(call: _Call) -> None:
     maintenance.refresh_votes(call.store, call.tables.submissions)
 
 
-@_command("compact", "--store")
+@_command("repair", "--store", "--quarantine")
+def _repair(call: _Call) -> None:
+    """Mend missing fields, misspelt candidates and wrong keys, and set duplicates aside."""
+    duplicates = Duplicates(call.spark, call.args.quarantine)
+    mended = maintenance.repair_store(call.store, call.tables.catalog, duplicates)
+    mended.selectExpr("count(*) AS posts", "count_if(pk != old_pk) AS new_keys").show()
+
+
+@_command("compact", "--store", "--file-bytes")
 def _compact(call: _Call) -> None:
     """Rewrite the store into few large files and list the folders that are no longer needed."""
-    call.store.compact()
-    print(*call.store.obsolete_folders(), sep="\n")
+    done = maintenance.compact_store(call.store, call.args.file_bytes)
+    print(f"before: {done.rows_before} rows in {done.files_before} files")
+    print(f"after: {done.rows_after} rows in {done.files_after} files")
+    print(*done.obsolete, sep="\n")
 
 
 @_command("validate", "--store", "--output")
@@ -223,10 +275,11 @@ def _stream_archive(call: _Call) -> None:
     ).awaitTermination()
 
 
-@_command("search", "query", "--output")
+@_command("search", "query", "--between", "--output")
 def _search(call: _Call) -> None:
     """Find the landed posts that hold every word of a query."""
-    write_report(search(call.tables.submissions, call.args.query), call.args.output).show()
+    days = call.args.between and DayRange(*call.args.between)
+    write_report(search(call.tables.submissions, call.args.query, days), call.args.output).show()
 
 
 @_command("report", "name", "--output")
@@ -256,7 +309,7 @@ def _parser() -> argparse.ArgumentParser:
             action="append",
             default=[],
             metavar=("NAME", "PATH"),
-            help=f"where one input table is; NAME is one of {', '.join(TABLE_SCHEMAS)}",
+            help=f"where one input table is; NAME is one of {', '.join(ALL_SCHEMAS)}",
         )
         for option in options:
             command.add_argument(option, **_OPTIONS[option])

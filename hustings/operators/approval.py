@@ -14,7 +14,7 @@ from hustings.functions.exact import POLARITY_SCALE, polarity_units, rounded_wei
 from hustings.functions.keys import is_known_author
 from hustings.functions.opinion import APPROVES, DISAPPROVES, approves, is_opinion, opinion
 
-_TALLY_MEASURES = [
+TALLY_MEASURES = [
     f"{side}_{measure}"
     for side in ("approving", "disapproving")
     for measure in ("posts", "votes", "weight")
@@ -70,7 +70,7 @@ def vote_sums() -> list[Column]:
     ]
 
 
-def day_tallies(posts: DataFrame) -> DataFrame:
+def day_tallies(posts: DataFrame, *also_by: str) -> DataFrame:
     """Posts, votes and weight of each side per candidate and day. ``posts`` may be a stream.
 
     Weight is votes times polarity units. A side without any known votes has null sums.
@@ -84,7 +84,7 @@ def day_tallies(posts: DataFrame) -> DataFrame:
             F.sum(F.when(taken, weight)).alias(f"{side}_weight"),
         ]
     opinions = posts.where(is_opinion())
-    return opinions.groupBy("candidate", day_of("posted_at").alias("date")).agg(*measures)
+    return opinions.groupBy("candidate", day_of("posted_at").alias("date"), *also_by).agg(*measures)
 
 
 def add_tallies(tallies: DataFrame, more: DataFrame) -> DataFrame:
@@ -116,6 +116,12 @@ def daily_approval(tallies: DataFrame) -> DataFrame:
     return sides.select("candidate", "date", *_DAILY_MEASURES)
 
 
+def with_day_approval(tallies: DataFrame) -> DataFrame:
+    """Add the ``total_votes`` and ``votes_opinion_pct`` that :func:`daily_approval` shows."""
+    shown = F.expr("approving_votes > 0 OR disapproving_votes > 0")
+    return _with_totals(tallies).withColumn("votes_opinion_pct", F.when(shown, _best_share()))
+
+
 def weekly_approval(tallies: DataFrame) -> DataFrame:
     """Approval and total votes per candidate and week, from Sunday to Saturday."""
     return _period_approval(tallies, WEEKLY, "start_of_week")
@@ -166,7 +172,7 @@ def _dated(tallies: DataFrame) -> DataFrame:
 
 
 def _summed_measures() -> list[Column]:
-    return [F.expr(f"sum({name}) AS {name}") for name in _TALLY_MEASURES]
+    return [F.expr(f"sum({name}) AS {name}") for name in TALLY_MEASURES]
 
 
 def _sides(tallies: DataFrame) -> DataFrame:
@@ -204,13 +210,17 @@ def _with_shares(sides: DataFrame, of_votes: Column, of_weight: Column) -> DataF
 
 def _approval_by_side(tallies: DataFrame) -> DataFrame:
     """Both sides of each tally, with the greater of their signed shares, or 0 if that is less."""
+    best_weight = F.expr("greatest(approving_weight, disapproving_weight, 0)")
+    sides = _sides(_with_totals(tallies))
+    return _with_shares(sides, _best_share(), share(best_weight, "total_weight"))
+
+
+def _best_share() -> Column:
     best_votes = F.expr(
         """if(total_votes > 0, greatest(approving_votes, -disapproving_votes, 0),
                                least(approving_votes, -disapproving_votes, 0))"""
     )
-    best_weight = F.expr("greatest(approving_weight, disapproving_weight, 0)")
-    sides = _sides(_with_totals(tallies))
-    return _with_shares(sides, share(best_votes, "total_votes"), share(best_weight, "total_weight"))
+    return share(best_votes, "total_votes")
 
 
 def _period_tallies(tallies: DataFrame, time_frames: tuple[str, ...]) -> DataFrame:

@@ -38,10 +38,10 @@ def with_post_key(hits: DataFrame) -> DataFrame:
     return hits.withColumns({"pk": pk, "user_id": user_id, "posted_at": posted_at})
 
 
-def live_posts(hits: DataFrame) -> DataFrame:
+def live_posts(hits: DataFrame, *also_kept: str) -> DataFrame:
     """One unscored post per key: the first one seen, by fetch time and then catalog order."""
     first_seen = ["fetched_at", "query_ord", "post_id"]
-    return _one_per_key(hits.withColumn("text", live_text()), first_seen)
+    return _one_per_key(hits.withColumn("text", live_text()), first_seen, *also_kept)
 
 
 def history_posts(hits: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def archive_posts(items: DataFrame, days: DayRange, by_arrival: bool = False) ->
     )
 
 
-def _one_per_key(hits: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def _one_per_key(hits: DataFrame, order: Sequence[ColumnOrName], *kept: str) -> DataFrame:
     return first_per_key(with_post_key(hits), ["pk"], order).select(
-        "pk", "user_id", "posted_at", "text", F.col("score").alias("votes"), "candidate"
+        "pk", "user_id", "posted_at", "text", F.col("score").alias("votes"), "candidate", *kept
     )

@@ -49,8 +49,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
-def writer_count(rows: DataFrame) -> int:
-    """How many tasks should write ``rows``: all cores, unless the files get too small or large."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
+def writer_count(spark: SparkSession, size: int) -> int:
+    """How many tasks should write so many bytes: all cores, unless files get too small or large."""
+    cores = spark.sparkContext.defaultParallelism
     return max(size // _LARGEST_FILE + 1, min(cores, size // _SMALLEST_USEFUL_FILE))

@@ -8,7 +8,7 @@ from hustings.functions.dates import DayRange
 from hustings.operators.posts import archive_posts, history_posts
 from hustings.operators.search import ARCHIVE_DAY_LIMIT, best_hits_per_day, with_content
 from hustings.plans.ingest import score_and_store
-from hustings.scratch import materialize
+from hustings.scratch import Workspace, materialize
 from hustings.sinks.post_store import PostStore
 from hustings.sinks.quarantine import Quarantine
 from hustings.sources.archive import archive_items, with_failure_reason
@@ -37,10 +37,11 @@ def backfill_from_history(
     numbered day windows and what was found in each.
     """
     catalog = tables.catalog if catalog is None else catalog
-    hits = materialize(best_hits_per_day(tables.submissions, catalog, days, per_day), "hits")
-    in_range = tables.submissions.where(days.holds("created_utc"))
-    score_and_store(history_posts(with_content(hits, in_range)), tables, store)
-    return day_windows_report(hits, days)
+    with Workspace(tables.spark, "backfill") as workspace:
+        hits = workspace.save(best_hits_per_day(tables.submissions, catalog, days, per_day))
+        in_range = tables.submissions.where(days.holds("created_utc"))
+        score_and_store(history_posts(with_content(hits, in_range)), tables, store)
+        return materialize(day_windows_report(hits, days), "day-windows")
 
 
 def quarantine_responses(tables: Tables, quarantine: Quarantine, strict: bool = False) -> DataFrame:
@@ -50,8 +51,9 @@ def quarantine_responses(tables: Tables, quarantine: Quarantine, strict: bool =
     """
     body_if_bad = F.when(F.col("reason").isNotNull(), F.col("body"))
     judged = with_failure_reason(tables.archive_responses).withColumn("body", body_if_bad)
-    verdicts = materialize(judged, "verdicts")
-    quarantine.add(verdicts)
-    if strict and (bad := verdicts.where("reason IS NOT NULL").drop("body").first()):
-        raise BadResponseError(f"response {bad.response_id} cannot be used: {bad.reason}")
-    return failed_requests(verdicts)
+    with Workspace(tables.spark, "verdicts") as workspace:
+        verdicts = workspace.save(judged)
+        quarantine.add(verdicts)
+        if strict and (bad := verdicts.where("reason IS NOT NULL").drop("body").first()):
+            raise BadResponseError(f"response {bad.response_id} cannot be used: {bad.reason}")
+        return materialize(failed_requests(verdicts), "failed-requests")

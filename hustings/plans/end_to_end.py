@@ -9,22 +9,33 @@ from hustings.plans.ingest import ingest
 from hustings.plans.publish import publish_store
 from hustings.sinks.dashboard import Dashboard
 from hustings.sinks.post_store import PostStore
+from hustings.sinks.views import define_views
 from hustings.sources.tables import Tables
 
 
 def ingest_and_publish(
-    tables: Tables, store: PostStore, dashboard: Dashboard, newest: int | None = None
+    tables: Tables,
+    store: PostStore,
+    dashboard: Dashboard,
+    newest: int | None = None,
+    database: str | None = None,
 ) -> None:
-    """The three-hourly job: store the new posts, then publish approval and mark success."""
+    """The three-hourly job: store the new posts, define the views, publish and mark success."""
     ingest(tables, store, newest)
+    define_views(store, database)
     publish_store(store, dashboard)
 
 
 def rebuild_from_raw(
-    tables: Tables, store: PostStore, dashboard: Dashboard, days: DayRange
+    tables: Tables,
+    store: PostStore,
+    dashboard: Dashboard,
+    days: DayRange,
+    database: str | None = None,
 ) -> None:
     """Set up or recover everything. Live posts go first, so they win over the archive's."""
     store.create()
     ingest(tables, store)
     backfill_from_archive(tables, store, days)
+    define_views(store, database)
     publish_store(store, dashboard)

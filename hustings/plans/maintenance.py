@@ -1,21 +1,35 @@
 """Jobs that rewrite the post store. Each writes a new snapshot, so a stop loses no post."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.keys import is_known_author
 from hustings.functions.opinion import approves, is_opinion
 from hustings.operators.ranking import first_per_key
+from hustings.operators.repair import key_holders, mended_posts
 from hustings.operators.sentiment import WordLists, with_scores
 from hustings.operators.sizing import broadcast_if_small
-from hustings.scratch import materialize
+from hustings.scratch import Workspace, materialize
 from hustings.sinks.post_store import PostStore
+from hustings.sinks.quarantine import Duplicates
+
+
+class Compaction(NamedTuple):
+    """What compacting did. ``obsolete`` lists the replaced folders that are still there."""
+
+    rows_before: int
+    rows_after: int
+    files_before: int
+    files_after: int
+    obsolete: list[str]
 
 
 def rescore_store(store: PostStore, word_lists: WordLists) -> DataFrame:
     """Score every stored text again. Returns each post's old and new scores and sides."""
     before = store.read()
-    after = store.read(store.replace(with_scores(before, "pk", word_lists)))
+    after = store.read(store.rewrite(with_scores(before, "pk", word_lists)))
     scores = ["pk", "polarity", "subjectivity", _side().alias("side")]
     old = before.select(*scores).toDF("pk", "old_polarity", "old_subjectivity", "old_side")
     return old.join(after.select(*scores), "pk").select(
@@ -27,25 +41,25 @@ def refresh_votes(store: PostStore, submissions: DataFrame) -> DataFrame:
     """Replace the votes frozen at first sight with each post's latest known score.
 
     The store has no post id, so posts are recognised by author and time, and those without an
-    author stay as they are. Returns each post's old and new votes and when they were seen.
+    author stay as they are. Returns each post's old and new votes and when they were seen, which
+    is worked out only if it is read.
     """
-    latest = first_per_key(
-        submissions.where(is_known_author("author")),
-        ["author", "created_utc"],
-        [F.desc("fetched_at"), "post_id"],
-    ).selectExpr(
+    sightings = submissions.drop("title", "selftext").where(is_known_author("author"))
+    latest = first_per_key(sightings, ["author", "created_utc"], [F.desc("fetched_at"), "post_id"])
+    scores = latest.selectExpr(
         "author AS user_id",
         "timestamp_seconds(created_utc) AS posted_at",
         "score",
         "fetched_at AS seen_at",
-        "0 AS salt",
+        # A plain literal would be folded into a filter, and so drop out of the join key.
+        "explode(array(0)) AS salt",
     )
-    scores = broadcast_if_small(materialize(latest, "latest-scores"))
     # Posts that lack author and time would all share one join key. They match nothing anyway.
     can_match = is_known_author("user_id") & F.col("posted_at").isNotNull()
     salted = store.read().withColumn("salt", F.when(can_match, 0).otherwise(F.hash("pk")))
-    matched = salted.join(scores, ["user_id", "posted_at", "salt"], "left")
-    after = store.read(store.replace(matched.withColumn("votes", F.coalesce("score", "votes"))))
+    keys = ["user_id", "posted_at", "salt"]
+    matched = salted.join(broadcast_if_small(scores, like=sightings), keys, "left")
+    after = store.read(store.rewrite(matched.withColumn("votes", F.coalesce("score", "votes"))))
     return (
         matched.select("pk", F.col("votes").alias("old_votes"), "seen_at")
         .join(after, "pk")
@@ -53,6 +67,39 @@ def refresh_votes(store: PostStore, submissions: DataFrame) -> DataFrame:
     )
 
 
+def repair_store(store: PostStore, catalog: DataFrame, duplicates: Duplicates) -> DataFrame:
+    """Mend fields, candidates and keys. Returns the mended store with each post's ``old_pk``.
+
+    Of posts that turn out to share a key one stays. The others are put in ``duplicates``, as they
+    were, before the store is rewritten. Only keys are shuffled to decide that.
+    """
+    posts = store.read()
+    mended = mended_posts(posts, catalog)
+    with Workspace(store.spark, "repair") as workspace:
+        keys = workspace.save(mended.select("pk", "old_pk"))
+        holders = workspace.save(key_holders(keys))
+        leaving = broadcast_if_small(workspace.save(keys.join(holders, "old_pk", "left_anti")))
+        duplicates.add(posts.join(leaving.selectExpr("old_pk AS pk", "pk AS kept_pk"), "pk"))
+        after = store.read(store.rewrite(mended.join(leaving, "old_pk", "left_anti")))
+        moved = materialize(holders.where("pk != old_pk"), "moved-keys")
+    with_old_key = after.join(broadcast_if_small(moved), "pk", "left")
+    return with_old_key.withColumn("old_pk", F.coalesce("old_pk", "pk"))
+
+
+def compact_store(store: PostStore, file_bytes: int) -> Compaction:
+    """Rewrite the store into files of about ``file_bytes``, without changing a row.
+
+    Once the new files are complete, those of the replaced ones that this run wrote are removed.
+    """
+    before = store.read()
+    rows_before, files_before = before.count(), len(before.inputFiles())
+    store.compact(file_bytes)
+    after = store.read()
+    rows_after, files_after = after.count(), len(after.inputFiles())
+    store.remove_own_obsolete()
+    return Compaction(rows_before, rows_after, files_before, files_after, store.obsolete_folders())
+
+
 def _side() -> Column:
     taken = F.when(approves(), "approves").otherwise("disapproves")
     return F.when(is_opinion(), taken).otherwise("ignored")

@@ -1,20 +1,29 @@
 """The batch jobs, each run on a new store and dashboard, and audits of the store."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.analytics import audits, coverage
+from hustings.analytics.revisions import revision_history
 from hustings.operators.search import LIVE_SEARCH_LIMIT
 from hustings.plans import backfill, end_to_end, maintenance, publish, quality
 from hustings.plans.ingest import ingest
 from hustings.queries.campaign import BACKFILL_DAYS
 from hustings.scratch import new_folder
+from hustings.sinks.catalog import literal
 from hustings.sinks.dashboard import Dashboard
 from hustings.sinks.database import DatabaseTable
-from hustings.sinks.post_store import PostStore
+from hustings.sinks.post_store import FILE_BYTES, PostStore
+from hustings.sinks.quarantine import Duplicates
 from hustings.sinks.versioned import write_report
+from hustings.sinks.views import define_views
 from hustings.sources.tables import Data, Tables
+from hustings.streaming.replay import batches_out_of_order
+
+# As many as a day of three-hourly runs makes.
+_APPENDS = 8
 
 
 def store_with_history(tables: Tables) -> PostStore:
@@ -63,8 +72,7 @@ def history_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """The store after filling the backfill range with each query's best landed posts per day."""
     tables = Tables.of(spark, data)
     store = store_with_history(tables)
-    day_windows = backfill.backfill_from_history(tables, store, BACKFILL_DAYS)
-    write_report(day_windows, new_folder(spark, "day-windows"))
+    backfill.backfill_from_history(tables, store, BACKFILL_DAYS)
     return store.read()
 
 
@@ -132,6 +140,47 @@ def refresh_stored_votes(spark: SparkSession, data: Data) -> DataFrame:
     return maintenance.refresh_votes(store_with_history(tables), tables.submissions)
 
 
+def persistent_approval_views(spark: SparkSession, data: Data) -> DataFrame:
+    """All time frames as a new session sees them by name, after a backfill extended the store."""
+    tables, database = Tables.of(spark, data), _new_database(spark)
+    store = store_with_history(tables)
+    define_views(store, database)
+    backfill.backfill_from_archive(tables, store, BACKFILL_DAYS)
+    return spark.newSession().sql(f"SELECT * FROM {database}.all_time_frames")
+
+
+def republish_serving_table(spark: SparkSession, data: Data) -> DataFrame:
+    """The serving table as a new session sees it by name, published again with the latest votes."""
+    tables, name = Tables.of(spark, data), f"{_new_database(spark)}.approval_summary"
+    store = store_with_history(tables)
+    dashboard = Dashboard(spark, new_folder(spark, "dashboard"), name=name, keep=0)
+    publish.publish_store(store, dashboard)
+    publish.republish(store, tables.submissions, dashboard)
+    return spark.newSession().sql(f"SELECT * FROM {name}")
+
+
+def compact_post_store(spark: SparkSession, data: Data, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """The store after the small files of many appends have been rewritten into few large ones."""
+    store = PostStore(spark, new_folder(spark, "store"))
+    for posts in batches_out_of_order(Tables.of(spark, data).stored_posts, ["pk"], _APPENDS):
+        store.append(posts)
+    logging.getLogger(__name__).info("%s", maintenance.compact_store(store, file_bytes))
+    return store.read()
+
+
+def repair_post_store(spark: SparkSession, data: Data) -> DataFrame:
+    """The store with fields, candidates and keys mended and duplicates set aside, with old keys."""
+    tables, duplicates = Tables.of(spark, data), Duplicates(spark, new_folder(spark, "duplicates"))
+    return maintenance.repair_store(store_with_history(tables), tables.catalog, duplicates)
+
+
+def approval_revision_history(spark: SparkSession, data: Data) -> DataFrame:
+    """Every version of each candidate's daily approval as posts kept landing, and when it held."""
+    tables = Tables.of(spark, data)
+    history = revision_history(tables.submissions, tables.catalog, tables.word_lists)
+    return write_report(history, new_folder(spark, "revisions"))
+
+
 def validate_post_store(spark: SparkSession, data: Data) -> DataFrame:
     """Stored posts that are incomplete, wrongly keyed or filed, or scored on a removal notice."""
     tables = Tables.of(spark, data)
@@ -149,3 +198,9 @@ def publish_delay_by_day(spark: SparkSession, data: Data) -> DataFrame:
     """How long posts took to reach the dashboard, against its promise of three hours."""
     tables = Tables.of(spark, data)
     return audits.publish_delay(tables.submissions, tables.job_runs)
+
+
+def _new_database(spark: SparkSession) -> str:
+    name = f"hustings_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION {literal(new_folder(spark, 'database'))}")
+    return name

@@ -6,6 +6,7 @@ from hustings.queries.approval_sql import (
     STORED_POSTS,
     WEEK_START,
     all_time_frames,
+    daily_approval,
     post_opinions,
 )
 from hustings.queries.archive_sql import PARSE_ARCHIVE_RESPONSES
@@ -110,6 +111,69 @@ REFRESH_STORED_VOTES = """
                                    ORDER BY fetched_at DESC, post_id) = 1
     ) ON author = user_id AND created_utc * 1000000 = epoch_us(posted_at)"""
 
+PERSISTENT_APPROVAL_VIEWS = all_time_frames(ARCHIVE_BACKFILL)
+
+REPUBLISH_SERVING_TABLE = summary(
+    f"""SELECT stored_posts.* REPLACE (latest.votes AS votes)
+        FROM stored_posts JOIN ({REFRESH_STORED_VOTES}) latest USING (pk)"""
+)
+
+REPAIR_POST_STORE = r"""
+    WITH places AS (
+        SELECT pk, place,
+               regexp_extract(pk[place:], '^_\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?_') AS stamp
+        FROM (SELECT pk, unnest(range(1, length(pk))) AS place FROM stored_posts)),
+    parts AS (
+        SELECT pk, left(pk, place - 1) AS author, pk[place + length(stamp):] AS about,
+               try_cast(stamp[2:20] AS TIMESTAMP) AS clock
+        FROM places WHERE strftime(clock, '%Y-%m-%d %H:%M:%S') = stamp[2:20]
+        QUALIFY row_number() OVER (PARTITION BY pk ORDER BY place) = 1),
+    restored AS (
+        SELECT s.* REPLACE (coalesce(user_id, author) AS user_id,
+                            coalesce(posted_at, to_timestamp(epoch(clock))) AS posted_at,
+                            coalesce(candidate, about) AS candidate)
+        FROM stored_posts s LEFT JOIN parts USING (pk)),
+    respelt AS (
+        SELECT * REPLACE (coalesce((
+                   SELECT first(q.candidate ORDER BY q.candidate <> r.candidate, query_ord)
+                   FROM entity_queries q
+                   WHERE lower(trim(q.candidate, ' ')) = lower(trim(r.candidate, ' '))
+                     AND user_id IS NOT NULL AND posted_at IS NOT NULL), candidate) AS candidate)
+        FROM restored r),
+    rekeyed AS (
+        SELECT * REPLACE (coalesce(
+                   user_id || strftime(make_timestamp(epoch_us(posted_at)), '_%Y-%m-%d %H:%M:%S_')
+                           || candidate, pk) AS pk),
+               pk AS old_pk
+        FROM respelt)
+    SELECT * FROM rekeyed
+    QUALIFY row_number() OVER (PARTITION BY pk ORDER BY pk <> old_pk, old_pk) = 1"""
+
+_ARRIVALS = f"""
+    SELECT {POST_KEY} AS pk, min(fetched_at) AS arrived_at
+    FROM ({hits_of("SELECT * FROM submissions")}) GROUP BY ALL"""
+# Each version is given to the daily approval as if it were a candidate of its own.
+_POSTS_BY_VERSION = """
+    SELECT (candidate, valid_from) AS candidate, posted_at, votes, polarity, subjectivity
+    FROM known_then"""
+
+APPROVAL_REVISION_HISTORY = f"""
+    WITH opinions AS (
+        SELECT * FROM ({post_opinions(with_live_posts(f"{STORED_POSTS} WHERE false"))})
+        JOIN ({_ARRIVALS}) USING (pk)),
+    known_then AS (
+        SELECT * FROM (SELECT DISTINCT candidate, date, arrived_at AS valid_from FROM opinions)
+        JOIN opinions USING (candidate, date) WHERE arrived_at <= valid_from),
+    shares AS (
+        SELECT DISTINCT candidate AS edition, date AS day, votes_opinion_pct
+        FROM ({daily_approval(_POSTS_BY_VERSION)}))
+    SELECT candidate, date, row_number() OVER in_turn::INT AS version, valid_from,
+           lead(valid_from) OVER in_turn AS valid_to, posts, total_votes, votes_opinion_pct
+    FROM (SELECT candidate, date, valid_from, count(*) AS posts, sum(votes)::BIGINT AS total_votes
+          FROM known_then GROUP BY ALL)
+    LEFT JOIN shares ON edition = (candidate, valid_from) AND day = date
+    WINDOW in_turn AS (PARTITION BY candidate, date ORDER BY valid_from)"""
+
 VALIDATE_POST_STORE = """
     SELECT pk, 'missing_field' AS problem, candidate FROM stored_posts
     WHERE pk NOT IN (SELECT pk FROM stored_posts WHERE COLUMNS(*) IS NOT NULL)

@@ -1,5 +1,6 @@
 """The post store: every scored post once, under a key that is never given up."""
 
+import math
 from collections.abc import Callable, Iterable
 from itertools import accumulate
 
@@ -8,16 +9,21 @@ from pyspark.sql import functions as F
 
 from hustings import schemas
 from hustings.functions.keys import key_month
-from hustings.operators.sizing import is_small, writer_count
+from hustings.operators.sizing import estimated_bytes, is_small, writer_count
 from hustings.scratch import cached
-from hustings.sinks.versioned import VersionedTable
+from hustings.sinks.versioned import Version, VersionedTable
+
+FILE_BYTES = 256 << 20
+# About what a post takes besides its key and text.
+_OTHER_BYTES = 64
 
 
 class PostStore(VersionedTable):
     """One row per ``pk``. The row that is stored first stays.
 
     The store is partitioned by the month written in the key, so looking for known keys reads one
-    column of only those months that a batch touches.
+    column of only those months that a batch touches. Every job writes it in the same layout, with
+    about one file for each task and one more for each month.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -26,32 +32,40 @@ class PostStore(VersionedTable):
     def load(self, posts: DataFrame) -> None:
         """Add scored posts with distinct keys, such as an existing history, unless stored."""
         if self.version() is None:
-            self.append(posts)
+            self.append(_in_even_files(posts, _bytes_per_month(posts)))
             return
         # Keys are compared on their own, so that the texts of known posts are never even read.
         unknown = posts.select("pk").join(self.read().select("pk"), "pk", "left_anti")
         with cached(unknown) as keys:
             if keys.count():
-                self.append(posts.join(keys, "pk", "left_semi"))
+                new = posts.join(keys, "pk", "left_semi")
+                self.append(_in_even_files(new, _bytes_per_month(new)))
 
     def add_new(self, posts: DataFrame, score: Callable[[DataFrame], DataFrame]) -> None:
         """Add those of a batch of unscored posts with distinct keys that are not stored yet.
 
         ``score`` maps posts to their ``pk``, ``polarity`` and ``subjectivity``. That is the
-        expensive step, so it gets only the posts that are new.
+        expensive step, so it gets only the posts that are new. A batch that comes partitioned by
+        key stays so, and its texts are shuffled only once more, into their files.
         """
         self.create()
         with cached(posts) as batch:
-            if months := _posts_per_month(batch):
+            if months := _bytes_per_month(batch):
                 new = batch.join(self._known_keys(batch, list(months)), "pk", "left_anti")
-                scored = batch.join(score(new), "pk")
-                self.append(_in_even_files(scored, months, writer_count(batch)))
+                self.append(_in_even_files(batch.join(score(new), "pk"), months))
+
+    def rewrite(self, posts: DataFrame) -> Version:
+        """Make ``posts``, a revised edition of the stored ones, the whole store."""
+        return self.replace(_in_even_files(posts, _bytes_per_month(self.read())))
 
-    def compact(self) -> None:
-        """Rewrite the many small files that frequent appends leave into few large ones."""
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite the small files that appends leave into ones of about ``file_bytes`` on disk."""
+        if file_bytes < 1:
+            raise ValueError("the size of a file must be positive")
         posts = self.read()
-        if months := _posts_per_month(posts):
-            self.replace(_in_even_files(posts, months, writer_count(posts)))
+        if months := _bytes_per_month(posts):
+            tasks = math.ceil(estimated_bytes(self._scan()) / file_bytes)
+            self.replace(_in_even_files(posts, months, tasks))
 
     def _known_keys(self, batch: DataFrame, months: list[str]) -> DataFrame:
         """Stored keys, among them all that the batch holds."""
@@ -63,20 +77,27 @@ class PostStore(VersionedTable):
         return stored
 
 
-def _posts_per_month(posts: DataFrame) -> dict[str, int]:
-    return dict(sorted(posts.groupBy(key_month("pk")).count().collect()))
+def _bytes_per_month(posts: DataFrame) -> dict[str, int]:
+    size = F.octet_length("pk") + F.coalesce(F.octet_length("text"), F.lit(0)) + _OTHER_BYTES
+    return dict(sorted(posts.groupBy(key_month("pk")).agg(F.sum(size)).collect()))
 
 
-def _in_even_files(posts: DataFrame, months: dict[str, int], tasks: int) -> DataFrame:
-    """Lay the months end to end and give each task an equal stretch of them.
+def _in_even_files(posts: DataFrame, months: dict[str, int], tasks: int | None = None) -> DataFrame:
+    """Lay the months end to end by their sizes and give each task an equal stretch of them.
 
     Partitioning by key would make every task write a small file for every month, and partitioning
-    by month would leave the current month, which is most of a batch, to a single task.
+    by month would leave the current month, which is most of a batch, to a single task. Posts of a
+    month that is not listed are dealt to all tasks.
     """
+    if not months:
+        return posts
 
     def of_month(values: Iterable[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(months)), F.lit(list(values)))[key_month("pk")]
+        entries = ", ".join(f"'{month}', {value}L" for month, value in zip(months, values))
+        return F.expr(f"map({entries})")[key_month("pk")]
 
     *starts, total = accumulate(months.values(), initial=0)
-    place = of_month(starts) + F.pmod(F.xxhash64("pk"), of_month(months.values()))
+    tasks, draw = tasks or writer_count(posts.sparkSession, total), F.xxhash64("pk")
+    in_month = of_month(starts) + F.pmod(draw, of_month(months.values()))
+    place = F.coalesce(in_month, F.pmod(draw, F.lit(total)))
     return posts.repartitionById(tasks, F.floor(place / total * tasks).cast("int"))

@@ -1,4 +1,4 @@
-"""Archive responses that could not be used, kept with their raw body for inspection."""
+"""Rows that were set aside, kept as they were for inspection."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +7,7 @@ from hustings.sinks.versioned import VersionedTable
 
 
 class Quarantine(VersionedTable):
-    """One row per bad response, however often it is reported."""
+    """One row per bad archive response, however often it is reported."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.QUARANTINE)
@@ -18,3 +18,15 @@ class Quarantine(VersionedTable):
         if self.version():
             bad = bad.join(self.read().select("response_id"), "response_id", "left_anti")
         self.append(bad)
+
+
+class Duplicates(VersionedTable):
+    """The posts that a repair took out of the store, each with the key of the one that stayed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, f"{schemas.POSTS}, kept_pk STRING")
+
+    def add(self, posts: DataFrame) -> None:
+        """Keep the posts, unless a repair that was stopped has kept them already."""
+        posts = posts.select(*self.schema.names)
+        self.append(posts.subtract(self.read()) if self.version() else posts)

@@ -2,14 +2,15 @@
 
 Appending to a Parquet folder can expose part of a write, and overwriting one deletes the old rows
 before the new ones exist. Here every write is an ordinary Spark write to a folder of its own,
-``snapshot=S/batch=B``, and counts only once a marker file has been put there. Appending starts a
-new batch and replacing starts a new snapshot. Nothing is deleted, so a DataFrame keeps showing the
-version that it was read from.
+``snapshot=S/batch=B``, and counts only once a marker for it has been put in ``_commits``. Appending
+starts a new batch and replacing starts a new snapshot. A write deletes nothing, so a DataFrame
+keeps showing the version that it was read from.
 """
 
 import re
 import uuid
 from collections.abc import Mapping
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +20,8 @@ from pyspark.sql.types import StructType
 from hustings.files import Folder
 from hustings.operators.ranking import first_per_key
 
+COMMITS = "_commits"
 _DEFINITION = "_table.json"
-_MARKER = "_complete.json"
 
 
 class OvertakenError(RuntimeError):
@@ -37,6 +38,10 @@ class Version(NamedTuple):
     def folder(self) -> str:
         return f"snapshot={self.snapshot}/batch={self.batch}"
 
+    @property
+    def marker(self) -> str:
+        return f"{COMMITS}/{self.snapshot}-{self.batch}.json"
+
 
 class VersionedTable:
     """A table with a fixed schema. ``partitions`` derives text columns to split each write by."""
@@ -52,6 +57,19 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._folder = Folder(spark, path)
         self._partitions = dict(partitions or {})
+        self._own_writes: set[Version] = set()
+
+    @property
+    def uri(self) -> str:
+        return self._folder.uri
+
+    @property
+    def file_schema(self) -> StructType:
+        """The table's columns, followed by those that its folders are named by."""
+        schema = StructType(list(self.schema)).add("snapshot", "integer").add("batch", "integer")
+        for name in self._partitions:
+            schema.add(name, "string")
+        return schema
 
     def exists(self) -> bool:
         return self._folder.exists(_DEFINITION)
@@ -60,6 +78,7 @@ class VersionedTable:
         """Create the table, empty, unless it exists. An existing one must have the same schema."""
         declared = self.schema.simpleString()
         if not self.exists():
+            self._folder.make(COMMITS)
             self._folder.write_json(_DEFINITION, {"id": uuid.uuid4().hex, "schema": declared})
         elif (found := self._folder.read_json(_DEFINITION)["schema"]) != declared:
             raise ValueError(f"{self._folder.path} holds {found}, not {declared}")
@@ -93,19 +112,39 @@ class VersionedTable:
         last = max((write.snapshot for write in self._started_writes()), default=0)
         return self._write(rows, Version(last + 1, 0), self.version())
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders of replaced snapshots, which may be removed once no job reads them any more."""
-        current = self.version()
-        snapshots = {write.snapshot for write in self._started_writes()} if current else set()
-        return [self._folder / f"snapshot={n}" for n in sorted(snapshots) if n < current.snapshot]
+    def obsolete_folders(self, keep: int = 0) -> list[str]:
+        """Folders of replaced snapshots but the last ``keep``, to remove once nobody reads them."""
+        return [self._folder / f"snapshot={number}" for number in self._obsolete_writes(keep)]
+
+    def remove_own_obsolete(self, keep: int = 0) -> None:
+        """Remove those :meth:`obsolete_folders` that were written wholly through this object.
+
+        What another run has written is never removed, only listed.
+        """
+        for snapshot, writes in self._obsolete_writes(keep).items():
+            if self._own_writes.issuperset(writes):
+                for write in writes:
+                    self._folder.remove(write.marker)
+                self._folder.remove(f"snapshot={snapshot}")
+
+    def _obsolete_writes(self, keep: int) -> dict[int, list[Version]]:
+        if keep < 0:
+            raise ValueError("the number of snapshots to keep cannot be negative")
+        complete = sorted({write.snapshot for write in self._complete_writes()})
+        oldest_kept = min(complete[-keep - 1 :], default=0)
+        older = sorted(write for write in self._started_writes() if write.snapshot < oldest_kept)
+        return {number: list(writes) for number, writes in groupby(older, lambda w: w.snapshot)}
 
     def _require(self) -> None:
         """A mistyped path must not pass for an empty table, which could then be published."""
         if not self.exists():
             raise FileNotFoundError(f"there is no table at {self._folder.path}")
+        if not self._folder.exists(COMMITS) and self._started_writes():
+            raise FileNotFoundError(f"the table at {self._folder.path} has no {COMMITS} folder")
 
     def _write(self, rows: DataFrame, version: Version, previous: Version | None) -> Version:
         self.create()
+        self._require()
         typed = rows.selectExpr(
             *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
         )
@@ -114,7 +153,10 @@ class VersionedTable:
         # A slow run that the next one has overtaken would store its keys a second time.
         if self.version() != previous:
             raise OvertakenError(f"{self._folder.path} changed while it was being written to")
-        self._folder.write_json(f"{version.folder}/{_MARKER}", {"previous": previous})
+        self._folder.write_json(version.marker, version._asdict())
+        self._own_writes.add(version)
+        # Views of this table would otherwise go on showing this session the files it saw before.
+        self.spark._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
         return version
 
     def _scan(self, version: Version | None = None, after: Version | None = None) -> DataFrame:
@@ -124,16 +166,13 @@ class VersionedTable:
         version = version or max(complete, default=None)
         visible = [w for w in complete if w.snapshot == version.snapshot and w <= version]
         folders = [self._folder / w.folder for w in visible if after is None or w > after]
-        schema = StructType(list(self.schema)).add("snapshot", "integer").add("batch", "integer")
-        for name in self._partitions:
-            schema.add(name, "string")
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
+            return self.spark.createDataFrame([], self.file_schema).limit(0)
+        reader = self.spark.read.schema(self.file_schema).option("basePath", self._folder.path)
         return reader.parquet(*folders)
 
     def _complete_writes(self) -> list[Version]:
-        return self._writes_matching(f"snapshot=*/batch=*/{_MARKER}")
+        return self._writes_matching(f"{COMMITS}/[0-9]*.json")
 
     def _started_writes(self) -> list[Version]:
         return self._writes_matching("snapshot=*/batch=*")

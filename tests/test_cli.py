@@ -69,6 +69,24 @@ def test_everything_is_rebuilt_and_the_archive_is_followed(spark, run, tmp_path)
     assert PostStore(spark, f"{tmp_path}/store").read().count() == 2
 
 
+def test_a_search_can_be_limited_to_dates(spark, run, tmp_path):
+    for last_day, hits in [("2024-06-28", 0), ("2024-06-29", 2)]:
+        run(f"search good --between 2024-06-01 {last_day} --output @/found")
+        assert read_report(spark, f"{tmp_path}/found").count() == hits
+
+
+def test_a_store_is_repaired_and_offered_by_name(spark, run, tmp_path, capsys):
+    run("load-history --store @/store")
+    run("views --store @/store --database forum")
+    run("repair --store @/store --quarantine @/duplicates")
+    run("republish --store @/store --dashboard @/board --name forum.summary")
+    run("obsolete --store @/store --dashboard @/board")
+    assert capsys.readouterr().out.endswith(f"{tmp_path}/store/snapshot=1\n")
+    reader = spark.newSession()
+    assert reader.table("forum.post_store").first().pk == "old_2024-06-29 10:00:00_Ada"
+    assert reader.table("forum.summary").count() == reader.table("forum.all_time_frames").count()
+
+
 def test_a_start_after_the_end_stops_a_backfill(run):
     with pytest.raises(SystemExit, match="after the end"):
         run("backfill-archive --store @/store --start 2024-06-02 --end 2024-06-01")

@@ -1,6 +1,7 @@
 """The laws of the batch jobs: reruns add nothing, and a stopped run is completed by the next."""
 
 from datetime import date
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -9,10 +10,12 @@ from hustings.functions.dates import DayRange
 from hustings.operators.catalog import single_query
 from hustings.plans import backfill, end_to_end, maintenance, publish, quality
 from hustings.plans.ingest import ingest
+from hustings.session import temporary_settings
 from hustings.sinks.dashboard import Dashboard
 from hustings.sinks.post_store import PostStore
-from hustings.sinks.quarantine import Quarantine
+from hustings.sinks.quarantine import Duplicates, Quarantine
 from hustings.sinks.versioned import read_report
+from hustings.sources.tables import Tables
 from tests.support import assert_same_rows, item, post, response, rows_of, sighting
 
 SUMMER = DayRange(date(2024, 6, 1), date(2024, 9, 29))
@@ -181,3 +184,74 @@ def test_the_evaluation_reads_a_spreadsheet_and_writes_its_curve(spark, make_tab
     assert rows_of(metrics) == [(2, 1.0, 1.0, 1.0, 0.0, 1.0)]
     points = read_report(spark, f"{tmp_path}/report/roc_points").select("fpr", "tpr")
     assert rows_of(points) == [(0, 0), (0, 1), (1, 1)]
+
+
+def test_a_rewrite_makes_about_one_file_per_task_and_month(spark, sample_dir, store):
+    tables = Tables(spark, sample_dir)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with temporary_settings(spark, settings):
+        for write in (
+            lambda: store.load(tables.stored_posts.repartition(32)),
+            lambda: maintenance.rescore_store(store, tables.word_lists),
+            lambda: maintenance.refresh_votes(store, tables.submissions),
+        ):
+            write()
+            files = store.read().inputFiles()
+            assert len(files) <= 4 + len({Path(file).parent for file in files})
+
+
+def test_compaction_follows_the_file_size_and_removes_only_its_runs_own_files(
+    spark, sample_dir, store, tmp_path
+):
+    posts = Tables(spark, sample_dir).stored_posts
+    for part in range(3):
+        store.append(posts.where(f"pmod(hash(pk), 3) = {part}"))
+    own = maintenance.compact_store(store, file_bytes=1 << 30)
+    assert own.files_before > 2 * own.files_after and own.obsolete == []
+    assert own.rows_before == own.rows_after == posts.count()
+
+    later = maintenance.compact_store(PostStore(spark, f"{tmp_path}/store"), file_bytes=20_000)
+    assert later.files_after > 2 * own.files_after
+    assert later.obsolete == [f"{tmp_path}/store/snapshot=2"]
+    assert_same_rows(store.read(), posts)
+
+
+def test_a_stopped_repair_is_finished_and_a_second_one_changes_nothing(
+    spark, make_tables, store, tmp_path
+):
+    right, stamp = "ann_2024-06-29 10:00:00_Ada", "_2024-06-29 10:00:00"
+    tables = make_tables(
+        stored_posts=[
+            post(pk=right, votes=1),
+            post(" ADA", pk="a", votes=2),
+            post(None, None, user_id=None, pk=f"b_2023-02-29 10:00:00{stamp}.25_bo ", votes=3),
+            post("ada", None, pk="unreadable", votes=4),
+        ]
+    )
+    duplicates = Duplicates(spark, f"{tmp_path}/duplicates")
+    store.load(tables.stored_posts)
+    with stopping_at(store, "rewrite"), pytest.raises(Stopped):
+        maintenance.repair_store(store, tables.catalog, duplicates)
+    assert store.read().count() == 4
+    for _ in range(2):
+        mended = maintenance.repair_store(store, tables.catalog, duplicates)
+        assert rows_of(mended.select("votes", "pk", "candidate")) == [
+            (1, right, "Ada"),
+            (3, f"b_2023-02-29 10:00:00{stamp}_Bo", "Bo"),
+            (4, "unreadable", "ada"),
+        ]
+    assert rows_of(duplicates.read().select("pk", "candidate", "kept_pk")) == [("a", " ADA", right)]
+
+
+def test_jobs_leave_only_their_results_behind(spark, make_tables, store, dashboard, tmp_path):
+    tables = make_tables(submissions=[sighting(1, "Ada")], archive_responses=[response(1, None)])
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    results = [backfill.backfill_from_history(tables, store, SUMMER)]
+    maintenance.refresh_votes(store, tables.submissions)
+    publish.publish_store(store, dashboard)
+    results.append(publish.merge_summary(store, dashboard))
+    results.append(backfill.quarantine_responses(tables, Quarantine(spark, f"{tmp_path}/bad")))
+    returned = {Path(file).parent.name for result in results for file in result.inputFiles()}
+    assert {folder.name for folder in set(scratch.iterdir()) - before} == returned
+    assert len(returned) == len(results)

@@ -36,6 +36,11 @@ STATEMENTS = {
     store.incremental_summary_merge: store_sql.INCREMENTAL_SUMMARY_MERGE,
     store.rescore_store: store_sql.RESCORE_STORE,
     store.refresh_stored_votes: store_sql.REFRESH_STORED_VOTES,
+    store.persistent_approval_views: store_sql.PERSISTENT_APPROVAL_VIEWS,
+    store.republish_serving_table: store_sql.REPUBLISH_SERVING_TABLE,
+    store.compact_post_store: store_sql.CREATE_POST_STORE,
+    store.repair_post_store: store_sql.REPAIR_POST_STORE,
+    store.approval_revision_history: store_sql.APPROVAL_REVISION_HISTORY,
     store.validate_post_store: store_sql.VALIDATE_POST_STORE,
     store.store_gap_ranges: store_sql.STORE_GAP_RANGES,
     store.publish_delay_by_day: store_sql.PUBLISH_DELAY_BY_DAY,

@@ -139,3 +139,11 @@ def test_scratch_lies_in_the_sessions_checkpoint_folder_and_only_its_own_is_remo
         assert ids(workspace.save(spark.range(2))) == [0, 1]
         assert Path(workspace.path).parent == root
     assert neighbour.exists() and not Path(workspace.path).exists()
+
+
+def test_mysql_gets_its_own_types_and_keys_that_differ_by_case(spark):
+    statement = DatabaseTable(spark, "jdbc:mysql://host.invalid/db", "t").definition("t", "`")
+    key = "`pk` VARCHAR(255) CHARACTER SET utf8mb4 COLLATE utf8mb4_bin NOT NULL"
+    assert statement.startswith(f"CREATE TABLE t ({key}, ")
+    assert "`date` DATETIME NOT NULL" in statement and "_pct` FLOAT NOT NULL" in statement
+    assert statement.endswith(", PRIMARY KEY (`pk`))")
