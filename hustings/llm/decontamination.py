@@ -15,6 +15,7 @@ candidate is then verified on the words themselves.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from xxhash import xxh3_64_intdigest
 
 from hustings.functions.columns import spare_name
 from hustings.llm.batches import SLICE_BYTES, annotate, bounds_of, members_of, slices
-from hustings.llm.documents import whole_text
+from hustings.llm.documents import DOCUMENT_KEY, keyed_texts, whole_text, with_note
 from hustings.llm.words import Words, WordSplitter, shingles
 from hustings.scratch import Workspace, materialize
 
@@ -66,7 +67,8 @@ def mark_contamination(
     and matches are sorted by id. The package's rules for odd rows apply.
 
     Documents are scanned once and never shuffled. A benchmark whose index would exceed about
-    ``index_bytes`` is searched in parts of that size, with one pass over the documents for each.
+    ``index_bytes`` is searched in parts of that size, with one scan for each, and what they find is
+    joined to the documents.
     """
     items = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     entry_bytes = F.octet_length("text") + rule.hash_functions * (12 + _SIEVE_SLOTS_PER_KEY)
@@ -77,16 +79,17 @@ def mark_contamination(
         index = _ItemIndex(own.toArrow(), rule)
         return annotate(rows, index, "matches array<struct<item_id: long, containment: double>>")
 
-    marked = search(docs, 0)
     if parts == 1:
-        return marked
-    earlier = spare_name("matches", docs)
+        return search(docs, 0)
+    each_match = [*DOCUMENT_KEY, F.explode("matches").alias("match")]
     with Workspace(docs.sparkSession, "contamination") as workspace:
-        for part in range(1, parts):
-            marked = search(workspace.save(marked).withColumn(earlier, F.col("matches")), part)
-            both = F.sort_array(F.concat(earlier, "matches"))
-            marked = marked.withColumn("matches", both).drop(earlier)
-        return materialize(marked, "contamination")
+        passes = (search(keyed_texts(docs), part).select(each_match) for part in range(parts))
+        found = reduce(lambda earlier, more: earlier.union(more), map(workspace.save, passes))
+        notes = found.groupBy(DOCUMENT_KEY).agg(F.sort_array(F.collect_set("match")).alias("note"))
+        notes = materialize(notes, "contamination")
+    matches = spare_name("matches", docs)
+    noted = with_note(docs, notes, matches)
+    return noted.withColumn("matches", F.coalesce(matches, F.array())).drop(matches)
 
 
 def decontaminate(
@@ -128,14 +131,14 @@ class _ItemIndex:
         wanted_words = self._split([self._texts[item].as_py() for item in wanted])
         of_item = {item: self._shingle_set(wanted_words, at) for at, item in enumerate(wanted)}
 
-        matches = [[] for _ in range(len(texts))]
+        matches = [[]] * len(texts)
         for text, items in candidates.items():
-            held = self._shingle_set(words, text)
+            held, verified = self._shingle_set(words, text), set()
             for item in items:
                 containment = len(of_item[item] & held) / len(of_item[item])
                 if containment >= self._rule.threshold:
-                    matches[text].append((self._ids[item].as_py(), containment))
-            matches[text].sort(key=lambda match: (match[0] is not None, match))
+                    verified.add((self._ids[item].as_py(), containment))
+            matches[text] = sorted(verified, key=lambda match: (match[0] is not None, match))
         return [pa.array(matches, pa.list_(_MATCH))]
 
     def _signatures(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
