@@ -81,7 +81,8 @@ def test_a_store_is_repaired_and_offered_by_name(spark, run, tmp_path, capsys):
     run("repair --store @/store --quarantine @/duplicates")
     run("republish --store @/store --dashboard @/board --name forum.summary")
     run("obsolete --store @/store --dashboard @/board")
-    assert capsys.readouterr().out.endswith(f"{tmp_path}/store/snapshot=1\n")
+    replaced = [f"{tmp_path}/store/snapshot={number}" for number in (1, 2)]
+    assert capsys.readouterr().out.splitlines()[-2:] == replaced
     reader = spark.newSession()
     assert reader.table("forum.post_store").first().pk == "old_2024-06-29 10:00:00_Ada"
     assert reader.table("forum.summary").count() == reader.table("forum.all_time_frames").count()
