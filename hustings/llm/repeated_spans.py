@@ -18,9 +18,9 @@ from hustings.llm.documents import DOCUMENT_KEY, keyed_texts, whole_text, with_n
 from hustings.llm.spans import merged, replaced
 from hustings.scratch import materialize
 
-# A full stop, exclamation or question mark before white space, with any closing quotes between; a
-# line feed; or the ideographic marks, which need no space. White space after it belongs to it.
-_SENTENCE_END = re.compile(r"""[.!?\n。！？](?:(?<=[.!?])["'”’»)\]]*+\s|(?<![.!?]))\s*""")
+# A full stop, exclamation or question mark before white space, with closing quotes or markup
+# between; a line feed; or an ideographic mark, which needs no space. It takes the space after it.
+_SENTENCE_END = re.compile(r"[.!?\n。！？](?:(?<=[.!?])[^\w\s,;:]{0,8}+\s|(?<![.!?]))\s*")
 _SPAN_COLUMNS = "doc_id long, text_hash long, start int, end int, high long, low int, seen boolean"
 # 96 bits keep a trillion spans apart.
 _SPAN_HASH = np.dtype({"names": ["high", "low"], "formats": ["<i8", "<i4"], "itemsize": 16})
@@ -95,7 +95,7 @@ def _cuts(texts: DataFrame, shape: SpanShape) -> DataFrame:
         .withColumn("place", place)
         .where("seen OR place > 1")
         .groupBy(DOCUMENT_KEY)
-        .agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
         .select(*DOCUMENT_KEY, merged(F.sort_array("repeats")).alias("note"))
     )
 

@@ -74,3 +74,10 @@ def test_the_query_empties_later_copies_and_accounts_for_every_character(spark,
         assert row.text == "" or original not in seen or len(original) < 250
         seen.add(original)
     assert 0.7 < sum(row.removed_chars == 0 for row in found) / len(texts) < 1
+
+
+def test_quotes_and_markup_may_close_a_sentence(spark):
+    shared = 'He said "go." **Really!** Yes, e.g., at 1.5 sharp? '
+    texts = [f"One.\n{shared}Two", f"Three.) {shared}Four"]
+    found = remove_repeated_spans(documents(spark, texts), THREE_SENTENCES)
+    assert by_id(found, "text") == [texts[0], "Three.) Four"]
