@@ -47,9 +47,15 @@ def with_note(docs: DataFrame, notes: DataFrame, name: str) -> DataFrame:
 def bounded_sample(rows: DataFrame, size: int, by: list[str], total: int) -> DataFrame:
     """At most ``size`` of ``total`` rows: those whose columns ``by`` have the least hashes.
 
-    The choice does not depend on partitioning. Rows that stand no real chance are filtered out
-    first, so that the work of the final sort does not grow with the number of tasks.
+    The choice does not depend on partitioning.
     """
     draw = F.xxhash64(*by)
-    chance = (1.2 * size + 100) / max(total, 1)
-    return rows.where(draw / 2.0**64 + 0.5 <= chance).orderBy(draw, *by).limit(size)
+    return rows.where(may_be_drawn(draw, size, total)).orderBy(draw, *by).limit(size)
+
+
+def may_be_drawn(draw: Column, size: int, total: Column | int) -> Column:
+    """Whether a 64-bit hash has any real chance to be among the least ``size`` of ``total``.
+
+    Filtering by it keeps the sort that draws a sample from growing with the number of tasks.
+    """
+    return (draw / 2.0**64 + 0.5) * total <= 1.2 * size + 100

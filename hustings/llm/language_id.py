@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hustings.llm.batches import SLICE_BYTES, annotate, bounds_of, lists_of, members_of
 from hustings.llm.crf import NO_FEATURE, ChainModel, Observed
-from hustings.llm.documents import text_hash
+from hustings.llm.documents import may_be_drawn, text_hash
 from hustings.llm.words import SPACE, Words, WordSplitter, code_points
 from hustings.operators.ranking import top_k
 from hustings.scratch import Workspace
@@ -127,9 +127,14 @@ def fit_languages(
             quota = max(total // len(languages), 1)
             return top_k(rows, ["lang"], order, quota, "place").drop("place")
 
-        chosen = F.broadcast(share_of(draws, max_texts, "draw"))
+        def drawn(rows: DataFrame, total: int, draw: str) -> DataFrame:
+            counted = rows.join(F.broadcast(rows.groupBy("lang").count()), "lang")
+            likely = may_be_drawn(F.col(draw), total // len(languages), F.col("count"))
+            return share_of(counted.where(likely).drop("count"), total, draw)
+
+        chosen = F.broadcast(drawn(draws, max_texts, "draw"))
         sample = workspace.save(_in_runs(labelled.join(chosen, ["lang", "draw"]).distinct()))
-        runs = share_of(sample, max_words // _RUN_WORDS, "run", "draw").toArrow()
+        runs = drawn(sample, max_words // _RUN_WORDS, "run").toArrow()
         uses = sample.select("lang", F.explode(F.array_distinct("words")).alias("word"))
         common = uses.groupBy("lang", "word").count().where("count > 2")
         listed = share_of(common, lexicon_words, F.desc("count"), "word").collect()
