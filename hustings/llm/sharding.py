@@ -10,6 +10,7 @@ import json
 import math
 from bisect import bisect_right
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -45,31 +46,31 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.005) -> Dat
 
     A size is the text's UTF-8 bytes plus 1 for a separator, so 1 for a null or empty text. Every
     splitter is within ``tolerance`` of a shard's size from its ideal place. Equal texts are parted
-    only where that demands it. A single row, or rows equal in both id and text, cannot be parted:
-    the splitter then goes to their nearer end, which may leave a shard empty. Null ids count as
-    equal. The package's rules for odd rows apply.
+    only where that demands it. A splitter that falls within a single large row goes to its nearer
+    end, which may leave a shard empty. The package's rules for odd rows apply.
 
     Slots are numbered within bins whose row counts are known, so no task handles a whole shard.
+    Rows equal in both id and text share a bin, and are parted by their numbers in it.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     spark = docs.sparkSession
-    size = (F.coalesce(F.octet_length("text"), F.lit(0))).cast("long") + 1
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     with Workspace(spark, "shard-keys") as workspace:
         keys = workspace.save(docs.select(_key().alias("key"), size.alias("size")))
         bins, splits = _refine(keys, shards, tolerance)
 
-    key, prefix, shard, first = (
-        spare_name(name, docs) for name in ("key", "prefix", "shard", "first_slot")
-    )
-    places = _placed(spark, bins, shards).toDF(prefix, shard, first)
-    place_in_bin = F.row_number().over(Window.partitionBy(prefix).orderBy(key, "doc_id", "text"))
+    key, prefix, parts, place = (spare_name(n, docs) for n in ("key", "prefix", "parts", "place"))
+    number = F.row_number().over(Window.partitionBy(prefix).orderBy(key, "doc_id", "text"))
+    part = F.element_at(F.filter(parts, lambda part: part["first"] <= F.col(place)), -1)
+    slot = part["slot"] + F.col(place) - part["first"]
     return (
         docs.withColumn(key, F.explode(F.array(_key())))
         .withColumn(prefix, _finer_prefix(key, splits))
-        .join(F.broadcast(places), prefix, "left")
-        .withColumns({"size": size, "shard": F.col(shard), "slot": F.col(first) + place_in_bin - 1})
-        .drop(key, prefix, shard, first)
+        .withColumn(place, number - 1)
+        .join(F.broadcast(_parts_by_bin(spark, bins, shards).toDF(prefix, parts)), prefix, "left")
+        .withColumns({"size": size, "shard": part["shard"], "slot": slot})
+        .drop(key, prefix, parts, place)
     )
 
 
@@ -149,14 +150,29 @@ def _finer_prefix(key: str, splits: dict[int, int]) -> Column:
     return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def _placed(spark: SparkSession, bins: list[_Bin], shards: int) -> DataFrame:
-    """Each bin's prefix, the shard that holds its middle, and its first slot there."""
+def _parts_by_bin(spark: SparkSession, bins: list[_Bin], shards: int) -> DataFrame:
+    """Each bin's prefix and parts: from row ``first`` on, it fills a ``shard`` from a ``slot``."""
     total, below = sum(each.size for each in bins), 0
-    places, filled = [], defaultdict(int)
+    table, filled = [], defaultdict(int)
     for each in bins:
-        shard = (2 * below + each.size) * shards // (2 * total)
-        places.append({"prefix": each.prefix, "shard": shard, "slot": filled[shard]})
-        filled[shard] += each.rows
+        table.append({"prefix": each.prefix, "parts": []})
+        for shard, first, stop in _shards_of(each, below, total, shards):
+            table[-1]["parts"].append({"first": first, "shard": shard, "slot": filled[shard]})
+            filled[shard] += stop - first
         below += each.size
-    schema = "array<struct<prefix: long, shard: int, slot: long>>"
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(places)), schema)))
+    schema = "array<struct<prefix long, parts array<struct<first long, shard int, slot long>>>>"
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(table)), schema)))
+
+
+def _shards_of(each: _Bin, below: int, total: int, shards: int) -> Iterator[tuple[int, int, int]]:
+    """The shard that holds a bin's middle, with its range of rows. Equal rows go one by one."""
+
+    def shard_of(row: int) -> int:
+        halves = 2 * row + 1 if each.low == each.high else each.rows
+        return (2 * below * each.rows + halves * each.size) * shards // (2 * total * each.rows)
+
+    first = 0
+    while first < each.rows:
+        stop = bisect_right(range(each.rows), shard_of(first), key=shard_of)
+        yield shard_of(first), first, stop
+        first = stop

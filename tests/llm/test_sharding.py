@@ -47,9 +47,14 @@ def test_without_tolerance_every_splitter_is_within_half_a_row(spark):
     assert sizes == pytest.approx([sum(sizes) / 7] * 7, abs=largest)
 
 
-def test_rows_that_cannot_be_parted_share_a_shard(spark):
+def test_rows_equal_in_every_column_are_parted_evenly(spark):
     docs = spark.createDataFrame([(None, "same")] * 100, "doc_id long, text string")
-    assert sizes_of_gapless_shards(assign_shards(docs, 4).collect()) == [500]
+    assert sizes_of_gapless_shards(assign_shards(docs, 4).collect()) == [125] * 4
+
+
+def test_a_row_larger_than_a_shard_leaves_shards_empty(spark):
+    rows = assign_shards(documents(spark, ["x" * 999]), 4).collect()
+    assert sizes_of_gapless_shards(rows) == [1_000]
 
 
 def test_written_shards_hold_every_row_whatever_the_input_partitioning(spark, tmp_path):
