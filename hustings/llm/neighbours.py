@@ -65,25 +65,27 @@ def nearest_neighbours(
     A row takes no part if its id is null, or if its vector is null, zero, has a null or non-finite
     component, or has another length than most candidates. Of a repeated id the least vector counts.
     """
+    if k < 1:
+        raise ValueError("at least one neighbour must be asked for")
     spark = candidates.sparkSession
     with Workspace(spark, "neighbours") as workspace:
         vectors = workspace.save(usable_vectors(candidates))
-        by_length = vectors.groupBy(F.size("vector").alias("dimensions")).count()
-        commonest = by_length.orderBy(F.desc("count"), "dimensions").first()
-        if commonest is None:
+        fits, rows = _commonest_length(vectors)
+        if rows == 0:
             return _ranked(spark.createDataFrame([], _FOUND), k)
-        fits = F.size("vector") == commonest["dimensions"]
-        index = _Index(vectors.where(fits), commonest["count"], k, tuning, workspace)
+        index = _Index(vectors.where(fits), rows, k, tuning, workspace)
         return materialize(index.search(usable_vectors(queries).where(fits)), "neighbours")
 
 
 def measure_recall(candidates: DataFrame, queries: DataFrame, found: DataFrame, k: int) -> float:
     """The share of the true ``k`` nearest that ``found`` has, for up to 500 of the queries."""
-    usable = usable_vectors(queries)
+    vectors = usable_vectors(candidates)
+    fits, _ = _commonest_length(vectors)
+    usable = usable_vectors(queries).where(fits)
     trials = bounded_sample(usable, 500, ["vec_id"], usable.count()).toArrow()
     if trials.num_rows == 0:
         return 1.0
-    truth = _brute_force(usable_vectors(candidates), trials, k).select("query_id", "vec_id")
+    truth = _brute_force(vectors.where(fits), trials, k).select("query_id", "vec_id")
     hits = truth.join(found, ["query_id", "vec_id"], "left")
     recall = hits.agg(F.avg(F.isnotnull("rank").cast("double"))).first()[0]
     return 1.0 if recall is None else recall
@@ -186,6 +188,13 @@ class _Index:
         return np.array([counts.get(number, 0) for number in range(len(self._centroids))])
 
 
+def _commonest_length(vectors: DataFrame) -> tuple[Column, int]:
+    """A filter for the vectors with the commonest number of components, and how many pass it."""
+    by_length = vectors.groupBy(F.size("vector").alias("dimensions")).count()
+    dimensions, rows = by_length.orderBy(F.desc("count"), "dimensions").first() or (0, 0)
+    return F.size("vector") == dimensions, rows
+
+
 def _brute_force(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
     """The true nearest of a few queries, against all rows in blocks."""
     ids, matrix = queries["vec_id"].to_numpy(), _matrix(queries["vector"])
