@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding for merge-type (BPE) vocabularies with byte fallback."""
 
 import os
+from array import array
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 from operator import add
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from hustings.llm.batches import annotate, lists_of
+from hustings.llm.batches import annotate, bounds_of, lists_of
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -21,7 +22,7 @@ _SPACE_MARK = "▁"
 _REPLACEMENT = "�"
 # Python's "surrogateescape" turns each byte that is not UTF-8 into one of these code points.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), _REPLACEMENT)
-_MEMO_BYTES, _BYTES_PER_ENTRY, _BYTES_PER_CHARACTER = 96 << 20, 150, 5
+_MEMO_BYTES, _BYTES_PER_ENTRY, _BYTES_PER_CHARACTER = 128 << 20, 130, 3
 
 
 def encode(
@@ -104,7 +105,7 @@ class Vocabulary:
         """Read a model on the submitting machine, by default from the folder ``TOKENIZER_DIR``."""
         return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
 
-    def merge(self, word: str) -> tuple[int, ...]:
+    def merge(self, word: str) -> list[int]:
         """The ids of a normalised string.
 
         Its characters are the first symbols. An agenda holds each pair of adjacent symbols that
@@ -135,7 +136,7 @@ class Vocabulary:
                 ids += map(self._byte_ids.get, symbol.encode())
             else:
                 ids.append(number)
-        return tuple(ids)
+        return ids
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The normalised texts cut wherever no piece can span, and each text's bounds among them.
@@ -156,8 +157,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array, add_begin: bool, add_end: bool) -> pa.ListArray:
         words, bounds = self.pre_tokens(texts)
         coded = words.dictionary_encode()
-        merged = pa.array(self.merged.of(coded.dictionary), pa.large_list(pa.int32()))
-        by_word = merged.take(coded.indices)
+        by_word = self.merged.of(coded.dictionary).take(coded.indices)
         ids, bounds = by_word.values.to_numpy(), by_word.offsets.to_numpy()[bounds]
         one_more_each = np.arange(len(bounds))
         if add_begin:
@@ -185,33 +185,39 @@ class Vocabulary:
         self, texts: pa.Array, ids: pa.ListArray, decoded: pa.Array, add_begin: bool, add_end: bool
     ) -> None:
         """Raise an error unless the library gives the same ids and decoded texts for a batch."""
-        for text, own_ids, own_text in zip(texts.to_pylist(), ids, decoded.to_pylist()):
-            expected = self._library.encode(text, add_bos=add_begin, add_eos=add_end)
-            if own_ids.values.to_numpy().tolist() != expected:
-                raise ValueError("ids differ from the library's: is this a plain BPE model?")
-            if own_text != self._library.decode(expected):
-                raise ValueError("a decoded text differs from the library's")
+        expected = self._library.encode_as_numpy(
+            texts.to_pylist(), add_bos=add_begin, add_eos=add_end, num_threads=1
+        )
+        same_lengths = ids.value_lengths().to_pylist() == list(map(len, expected))
+        if not (same_lengths and np.array_equal(ids.flatten(), np.concatenate(expected))):
+            raise ValueError("ids differ from the library's: is this a plain BPE model?")
+        if decoded.to_pylist() != list(map(self._library.decode, expected)):
+            raise ValueError("a decoded text differs from the library's")
 
     def _flags(self, numbers) -> np.ndarray:
         return np.isin(np.arange(self._library.vocab_size()), list(numbers))
 
 
 class _Memo(dict):
-    """Remembers a function's results for words, and starts afresh when its memory is used up."""
+    """Remembers the packed ids of UTF-8 words, and starts afresh when its memory is used up."""
 
-    def __init__(self, compute: Callable[[str], tuple]):
-        self._compute, self._bytes = compute, 0
+    def __init__(self, merge: Callable[[str], list[int]]):
+        self._merge, self._bytes = merge, 0
 
-    def __missing__(self, word: str) -> tuple:
+    def __missing__(self, word: bytes) -> bytes:
         if self._bytes > _MEMO_BYTES:
             self.clear()
             self._bytes = 0
         self._bytes += _BYTES_PER_ENTRY + _BYTES_PER_CHARACTER * len(word)
-        result = self[word] = self._compute(word)
-        return result
-
-    def of(self, words: pa.Array) -> list[tuple]:
-        return list(map(self.__getitem__, words.to_numpy(zero_copy_only=False)))
+        packed = self[word] = array("i", self._merge(word.decode())).tobytes()
+        return packed
+
+    def of(self, words: pa.Array) -> pa.LargeListArray:
+        spelled = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        packed = list(map(self.__getitem__, spelled))
+        ids = np.frombuffer(b"".join(packed), np.intc)
+        bounds = bounds_of(np.fromiter(map(len, packed), np.int64)) // ids.itemsize
+        return pa.LargeListArray.from_arrays(bounds, ids)
 
 
 def _byte_pairs(data: np.ndarray) -> np.ndarray:

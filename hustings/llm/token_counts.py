@@ -24,7 +24,7 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
         coded = words.dictionary_encode()
         is_whole = pc.is_in(coded.dictionary, proven).to_numpy(zero_copy_only=False)
         tokens = np.ones(len(is_whole), np.int64)
-        tokens[~is_whole] = list(map(len, vocabulary.merged.of(coded.dictionary.filter(~is_whole))))
+        tokens[~is_whole] = vocabulary.merged.of(coded.dictionary.filter(~is_whole)).value_lengths()
         index = coded.indices.to_numpy()
         return [pa.array(np.diff(bounds_of(each[index])[bounds])) for each in (tokens, is_whole)]
 
@@ -37,4 +37,4 @@ def whole_tokens(vocabulary: Vocabulary) -> list[str]:
     Being in the vocabulary is not enough: a better pair inside a piece may merge first and leave
     symbols that no further merge joins.
     """
-    return [piece for piece, own in vocabulary.ids.items() if vocabulary.merge(piece) == (own,)]
+    return [piece for piece, own in vocabulary.ids.items() if vocabulary.merge(piece) == [own]]
