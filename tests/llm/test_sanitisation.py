@@ -12,7 +12,7 @@ from hustings.llm.personal_data import Kind
 from hustings.llm.sanitisation import Policy, disclosing_terms, sanitise
 from hustings.scratch import Workspace
 from tests.llm.corpora import by_id, documents, read_column, write_corpus
-from tests.support import rows_of
+from tests.support import rows_of, shuffles
 
 
 def digits(value):
@@ -102,6 +102,13 @@ def test_disclosing_terms_are_removed_or_generalised_where_there_are_mentions(vi
     assert found[16] == "Ask Zelda at [EMAIL]"
 
 
+def test_only_texts_with_mentions_are_shuffled_when_nothing_is_small(village, nothing_is_small):
+    sanitised = sanitise(village)
+    assert [rows for columns, rows in shuffles(sanitised) if "text" in columns] == [11]
+    found = by_id(sanitised, "text")
+    assert (len(found), found[0]) == (200, "Ask the [WORD] [REMOVED] at [EMAIL]")
+
+
 def test_a_taxonomy_generalises_everywhere_without_any_broadcast(spark, village, nothing_is_small):
     entries = [("Oboist", "musician"), ("oboist", "Quenby"), ("baker", "worker"), (None, None)]
     taxonomy = spark.createDataFrame(entries, "term string, broader string")
