@@ -5,6 +5,8 @@ tables. All but the last return the columns they were given, extra ones included
 passes through every stage as an empty table, and texts of any length are processed whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from hustings.llm.sanitisation import sanitise
 from hustings.llm.simhash import drop_near_duplicates
 from hustings.operators.sizing import spread
 from hustings.scratch import Workspace, materialize
+from hustings.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,9 +74,27 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each one reading the Parquet table of the one before."""
+    with Workspace(spark, "corpus") as workspace:
+        return materialize(_through_all_stages(spark, sf_dir, workspace), "token-ids")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    spark = SparkSession.getActiveSession() or build_session()
+    with Workspace(spark, "corpus") as workspace:
+        _through_all_stages(spark, args.data, workspace).write.parquet(args.output)
+
+
+def _through_all_stages(spark: SparkSession, sf_dir: str, workspace: Workspace) -> DataFrame:
     *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    with Workspace(spark, "corpus") as workspace:
-        for _, stage in filters:
-            docs = workspace.save(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir), "token-ids")
+    for _, stage in filters:
+        docs = workspace.save(stage(spark, docs, sf_dir))
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main()
