@@ -61,5 +61,8 @@ def test_masking_corrects_the_length_of_only_the_texts_it_changes(spark, odd_doc
     assert rows_of(changed.select("text", "n_chars")) == [("🙂 \x00 123 [EMAIL]", 15)]
 
 
-def test_an_empty_corpus_passes_all_stages(spark, folder):
-    assert corpus_pipeline.run(spark, folder).collect() == []
+def test_the_command_takes_an_empty_corpus_through_all_stages(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, f"{tmp_path}/ids"])
+    corpus_pipeline.main()
+    written = spark.read.parquet(f"{tmp_path}/ids")
+    assert (written.columns, written.collect()) == (["doc_id", "ids", "n_tokens"], [])
