@@ -10,11 +10,12 @@ from hustings.operators.lookup import look_up
 _LEFTMOST_LONGEST = """
     aggregate(sort_array(found), slice(found, 1, 0), (chosen, next) ->
         if(next.start < try_element_at(chosen, -1).stop, chosen, concat(chosen, array(next))))"""
+# Inside a lambda, each slice would copy all tokens, so those between phrases are picked one by one.
 _REWRITTEN = """
     concat(
         flatten(transform(chosen, (phrase, i) -> concat(
-            slice(tokens, coalesce(get(chosen, i - 1).stop, 0) + 1,
-                  phrase.start - coalesce(get(chosen, i - 1).stop, 0)),
+            array_compact(transform(sequence(coalesce(get(chosen, i - 1).stop, 0), phrase.start),
+                                    place -> if(place < phrase.start, tokens[place], NULL))),
             phrase.replacement))),
         slice(tokens, element_at(chosen, -1).stop + 1, size(tokens)))"""
 
