@@ -11,7 +11,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLOCK = 512
+_BLOCK = 128
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -20,17 +20,27 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """For an array of integers: 0, then what ``combine`` has made of the values so far."""
+    """For an array of natural numbers: 0, then the sum or maximum that ``combine`` makes so far."""
 
     def append(results: Column, value: Column) -> Column:
         return F.concat(results, F.array(combine(F.element_at(results, -1), value)))
 
-    def append_block(results: Column, first: Column) -> Column:
-        block = F.aggregate(F.slice(values, first + 1, _BLOCK), _last(results), append)
-        return F.concat(results, F.slice(block, 2, _BLOCK))
+    def scan(few: Column) -> Column:
+        return F.aggregate(few, F.array(F.lit(0)), append)
+
+    def scan_block(first: Column) -> Column:
+        places = F.sequence(first, F.least(first + _BLOCK - 1, F.size(values)))
+        return scan(F.array_compact(F.transform(places, lambda at: F.get(values, at))))
+
+    def carry_over(blocks: Column) -> Column:
+        def carried(block: Column, before: Column) -> Column:
+            return F.transform(F.slice(block, 2, _BLOCK), lambda value: combine(before, value))
+
+        befores = scan(F.transform(blocks, lambda block: F.element_at(block, -1)))
+        return F.flatten(F.zip_with(blocks, F.slice(befores, 1, F.size(blocks)), carried))
 
     firsts = F.sequence(F.lit(0), F.size(values), F.lit(_BLOCK))
-    return F.aggregate(firsts, F.array(F.lit(0)), append_block)
+    return F.concat(F.array(F.lit(0)), let(F.transform(firsts, scan_block), carry_over))
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -118,7 +128,3 @@ def _excerpt(blocks: Column, start: Column, end: Column) -> Column:
     touched = F.sequence((start / _BLOCK).cast("int"), (end / _BLOCK).cast("int"))
     joined = F.array_join(F.transform(touched, lambda at: F.get(blocks, at)), "")
     return F.substring(joined, start % _BLOCK + 1, end - start)
-
-
-def _last(values: Column) -> Column:
-    return F.array(F.element_at(values, -1))
