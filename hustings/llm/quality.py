@@ -82,12 +82,13 @@ def fit_rules(
         if not rules:
             return RuleEnsemble(math.log((good + 1) / (count - good + 1)), {})
         holding = ", ".join(f"double({_sql(rule, 'statistics')})" for rule in rules)
-        features = array_to_vector(F.expr(f"array({holding})"))
+        # Saved, or every step of the fit would carry the code of all rules to its task.
+        design = workspace.save(examples.selectExpr("label", f"array({holding}) AS holding"))
         # Unscaled, a rule that covers few examples needs more evidence to earn a weight.
         lasso = LogisticRegression(
             regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60, tol=1e-5
         )
-        model = lasso.fit(examples.select("label", features.alias("features")))
+        model = lasso.fit(design.select("label", array_to_vector("holding").alias("features")))
     weights = zip(rules, model.coefficients.toArray().tolist())
     return RuleEnsemble(model.intercept, {rule: weight for rule, weight in weights if weight})
 
