@@ -52,6 +52,8 @@ EMPHATIC_PHRASES, EMPHATIC_FACTOR = ("never so", "never this"), 125
 _WORD_CHARACTER = r"[\p{L}\p{N}']"
 _FACE = r">?[:;=]['-]?[()\[\]/\\|*dop]|[()]-?:|</?3|\^_*\^|-_+-"
 _EMOTICON = rf"(?<!\S)(?:{_FACE})(?!{_WORD_CHARACTER})"
+# Asks for an emoji to be drawn in colour, and does not change which one it is.
+_COLOUR_SELECTOR = "\ufe0f"
 _WORD_OR_EMOJI = rf"{_WORD_CHARACTER}|\p{{So}}"
 
 
@@ -70,7 +72,7 @@ def informal_scores(
     spark = rows.sparkSession
     lexicon = _with_defaults(word_lists.lexicon, _idioms(spark, idioms))
     lists = WordLists(lexicon, _with_phrases(word_lists.modifiers))
-    # Derived lists have no reliable size estimate, but are no larger than all given ones together.
+    # Derived lists have no reliable size estimate, but are about as large as the given ones.
     given = word_lists.lexicon.select("word").union(word_lists.modifiers.select("word"))
     for extra, column in ((idioms, "phrase"), (emoji, "description")):
         given = given if extra is None else given.union(extra.select(column))
@@ -78,7 +80,8 @@ def informal_scores(
     split = rows.withColumn("tokens", _tokens(F.lower("text")))
     joined = replace_phrases(split, keys[:1], _replacements(lists, _emoji(spark, emoji)), given)
     spoken = F.filter("tokens", lambda token: (F.length(token) > 1) | token.rlike(_WORD_OR_EMOJI))
-    tokens = sentiment.listed_tokens(joined, keys, spoken, lists, WordLists(given, given))
+    sized_like = WordLists(given, word_lists.modifiers)
+    tokens = sentiment.listed_tokens(joined, keys, spoken, lists, sized_like)
     value = sentiment.boosted_valence() * _negation() * sentiment.contrast()
     return sentiment.sum_scores(_silence_modifiers(tokens, word_lists), keys, value)
 
@@ -108,7 +111,7 @@ def _silence_modifiers(tokens: DataFrame, word_lists: WordLists) -> DataFrame:
 
 def _tokens(text: Column) -> Column:
     """Words, emoticons and single other characters. The last keep phrases apart, or are emoji."""
-    pattern = rf"{_WORD_CHARACTER}++|{_EMOTICON}|[^\s\p{{Z}}\uFE0F]"
+    pattern = rf"{_WORD_CHARACTER}++|{_EMOTICON}|[^\s\p{{Z}}{_COLOUR_SELECTOR}]"
     return F.regexp_extract_all(F.replace(text, F.lit("’"), F.lit("'")), F.lit(pattern), 0)
 
 
@@ -136,7 +139,8 @@ def _emoji(spark: SparkSession, given: DataFrame | None) -> DataFrame:
     defaults = _table(spark, list((names | meanings).items()), "word", "description")
     if given is None:
         return defaults
-    return _with_defaults(given.selectExpr("emoji AS word", "description").dropna(), defaults)
+    plain = F.replace("emoji", F.lit(_COLOUR_SELECTOR)).alias("word")
+    return _with_defaults(given.select(plain, "description").dropna(), defaults)
 
 
 def _with_phrases(modifiers: DataFrame) -> DataFrame:

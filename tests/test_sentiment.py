@@ -123,6 +123,7 @@ def test_the_callers_idioms_and_emoji_are_scored_however_many(spark, make_tables
         "the 20000th hour": 0.0,
         "kiss of death": 0.25,
         "very 🦄": 0.4927,
+        "❤": -0.5423,
         "🐻‍❄️": -0.5423,
     }
     tables = make_tables(submissions=[sighting(*pair) for pair in enumerate(expected)])
@@ -130,6 +131,7 @@ def test_the_callers_idioms_and_emoji_are_scored_however_many(spark, make_tables
     idioms = [(f"The {number}th hour", Decimal(2)) for number in range(20_000)]
     idioms.append(("kiss of death", Decimal(1)))
     spark.createDataFrame(idioms, schemas.IDIOMS).write.parquet(f"{folder}/idioms.parquet")
-    (folder / "emoji.csv").write_text("emoji,description\n🦄,Good omen\n🐻‍❄️,bad weather\n", "utf-8")
+    sheet = ["emoji,description", "🦄,Good omen", "🐻‍❄️,bad weather", "❤\ufe0f,so bad"]
+    (folder / "emoji.csv").write_text("\n".join(sheet), "utf-8")
     scored = score_with_full_rule_set(spark, tables.relocated("emoji", f"{folder}/emoji.csv"))
     assert [polarity for _, polarity, _ in rows_of(scored)] == list(expected.values())
