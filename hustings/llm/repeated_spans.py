@@ -1,64 +1,32 @@
 """Removing passages that have occurred before, found as repeated runs of sentences."""
 
-import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from hustings.functions.columns import spare_name
-from hustings.llm.batches import slices
+from hustings.llm.batches import SLICE_BYTES, slices
 from hustings.llm.documents import DOCUMENT_KEY, keyed_texts, whole_text, with_note
+from hustings.llm.sentence_spans import SpanShape, spans_of
 from hustings.llm.spans import merged, replaced
 from hustings.scratch import materialize
 
-# A full stop, exclamation or question mark before white space, with closing quotes or markup
-# between; a line feed; or an ideographic mark, which needs no space. It takes the space after it.
-_SENTENCE_END = re.compile(r"[.!?\n。！？](?:(?<=[.!?])[^\w\s,;:]{0,8}+\s|(?<![.!?]))\s*")
 _SPAN_COLUMNS = "doc_id long, text_hash long, start int, end int, high long, low int, seen boolean"
 # 96 bits keep a trillion spans apart.
 _SPAN_HASH = np.dtype({"names": ["high", "low"], "formats": ["<i8", "<i4"], "itemsize": 16})
 _COMBINED_BYTES = 8 << 20
 
 
-@dataclass(frozen=True)
-class SpanShape:
-    """How long a run of sentences must be for its repetition to be no accident.
-
-    A span has ``sentences`` sentences. It has more if they come to less than ``min_chars``, and
-    fewer if they reach ``ample_chars`` sooner.
-    """
-
-    sentences: int = 3
-    min_chars: int = 120
-    ample_chars: int = 180
-
-    def __post_init__(self):
-        if self.sentences < 1 or self.ample_chars < max(self.min_chars, 1):
-            raise ValueError(f"out of range: {self}")
-
-    def runs(self, lengths: list[int]) -> list[tuple[int, int]]:
-        """The span that starts and the span that ends at each sentence, as ranges in order."""
-        count, least, ample = self.sentences, self.min_chars, self.ample_chars
-        edges = [0, *accumulate(lengths)]
-        runs = set()
-        for at, edge in enumerate(edges):
-            stop = max(at + count, bisect_left(edges, edge + least))
-            runs.add((at, min(stop, bisect_left(edges, edge + ample))))
-            first = min(at - count, bisect_right(edges, edge - least) - 1)
-            runs.add((max(first, bisect_right(edges, edge - ample) - 1), at))
-        return sorted(run for run in runs if run[0] >= 0 and run[1] < len(edges))
-
-
-def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, shape: SpanShape = SpanShape(passage_words=50)
+) -> DataFrame:
     """Cut from ``text`` each sentence that lies in a span which has occurred before.
 
+    By default, no verbatim repeat of over 50 words stays whole, wherever its sentences end.
+
     Adds ``removed``, the ``start`` and ``end`` of each cut in code points of the original text.
     Spans are equal if they differ at most in white space. "Before" means earlier in the same text,
     or in a document with a smaller id. Null ids come last, and among equal ids a hash of the text
@@ -101,37 +69,37 @@ def _cuts(texts: DataFrame, shape: SpanShape) -> DataFrame:
 
 
 def _hashed_spans(batch: pa.RecordBatch, shape: SpanShape) -> pa.RecordBatch:
-    batch = batch.sort_by([(column, "ascending") for column in DOCUMENT_KEY])
-    rows, starts, ends, digests = [], [], [], []
-    previous = None
-    for row, (*key, text) in enumerate(zip(*batch.to_pydict().values())):
-        if key == previous:
-            continue
-        previous = key
-        edges = _sentence_edges(text)
-        sentences = [" ".join(text[start:end].split()) for start, end in pairwise(edges)]
-        for first, stop in shape.runs(list(map(len, sentences))):
-            rows.append(row)
-            starts.append(edges[first])
-            ends.append(edges[stop])
-            digests.append(xxh3_128_digest(" ".join(sentences[first:stop]).encode()))
-
-    first_at = {}
-    seen = [first_at.setdefault(digest, at) < at for at, digest in enumerate(digests)]
-    hashes = np.frombuffer(b"".join(digests), _SPAN_HASH)
-    keys = batch.select(DOCUMENT_KEY).take(pa.array(rows, pa.int32()))
-    spans = {
-        "start": pa.array(starts, pa.int32()),
-        "end": pa.array(ends, pa.int32()),
-        "high": pa.array(hashes["high"]),
-        "low": pa.array(hashes["low"]),
-        "seen": pa.array(seen, pa.bool_()),
+    """The spans of a batch. Those that it has ``seen`` before are merged where they overlap."""
+    batch = _distinct_by_seniority(batch)
+    texts = batch["text"]
+    parts = slices(texts, SLICE_BYTES)
+    spans = pa.concat_batches([spans_of(texts[at].to_pylist(), shape, at.start) for at in parts])
+    rows, starts, ends = (np.array(spans[column]) for column in ("row", "start", "end"))
+    # Digests are numbered in the order in which they first occur.
+    numbers = spans["digest"].dictionary_encode().indices.to_numpy()
+    seen = np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0
+
+    repeats = np.flatnonzero(seen)
+    origins = rows[repeats] << 32
+    reach = np.maximum.accumulate(np.append(-1, origins + ends[repeats]))
+    openers = np.flatnonzero(origins + starts[repeats] > reach[:-1])
+    ends[repeats[openers]] = np.maximum.reduceat(ends[repeats], openers)
+    kept = ~seen
+    kept[repeats[openers]] = True
+
+    hashes = np.frombuffer(spans["digest"].buffers()[1], _SPAN_HASH, len(spans))
+    keys = batch.select(DOCUMENT_KEY).take(rows)
+    found = {
+        "start": starts.astype(np.int32),
+        "end": ends.astype(np.int32),
+        "high": hashes["high"],
+        "low": hashes["low"],
+        "seen": seen,
     }
-    return pa.record_batch(dict(zip(DOCUMENT_KEY, keys.columns)) | spans)
+    return pa.record_batch(dict(zip(DOCUMENT_KEY, keys.columns)) | found).filter(kept)
 
 
-def _sentence_edges(text: str) -> list[int]:
-    """Where each sentence starts, and where the last one ends."""
-    first = len(text) - len(text.lstrip())
-    edges = [first, *(mark.end() for mark in _SENTENCE_END.finditer(text, first))]
-    return edges if edges[-1] == len(text) else [*edges, len(text)]
+def _distinct_by_seniority(batch: pa.RecordBatch) -> pa.RecordBatch:
+    keys = zip(*batch.select(DOCUMENT_KEY).to_pydict().values())
+    one_of_each = list({key: row for row, key in enumerate(keys)}.values())
+    return batch.take(one_of_each).sort_by([(column, "ascending") for column in DOCUMENT_KEY])

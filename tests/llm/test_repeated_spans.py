@@ -3,7 +3,7 @@ import re
 
 from hustings.llm import queries
 from hustings.llm.repeated_spans import SpanShape, remove_repeated_spans
-from tests.llm.corpora import by_id, documents, prose, read_column
+from tests.llm.corpora import by_id, documents, prose, read_column, words
 
 THREE_SENTENCES = SpanShape(sentences=3, min_chars=0, ample_chars=10**9)
 
@@ -81,3 +81,48 @@ def test_quotes_and_markup_may_close_a_sentence(spark):
     texts = [f"One.\n{shared}Two", f"Three.) {shared}Four"]
     found = remove_repeated_spans(documents(spark, texts), THREE_SENTENCES)
     assert by_id(found, "text") == [texts[0], "Three.) Four"]
+
+
+def rambling(chance, count):
+    """Words of which so few end a sentence that a passage often holds no whole run."""
+    rate = chance.choice([0, 0.02, 0.05, 0.1])
+    marks = [". ", "!\n", "\n\n", "。", '?" ']
+    return [
+        word + chance.choice(marks if chance.random() < rate else [" ", " ", "\u00a0", " \t"])
+        for word in words(chance, count, "ру")
+    ]
+
+
+def test_a_passage_of_51_words_is_cut_wherever_its_sentences_end(spark):
+    chance = random.Random(9)
+    passages = ["".join(rambling(chance, 51)) for _ in range(300)]
+    parts = [
+        ("".join(rambling(chance, chance.randint(0, 60))) + f"🙂{n} ", passage, f"{n} goes on.")
+        for n, passage in enumerate(passages * 2)
+    ]
+    found = remove_repeated_spans(documents(spark, list(map("".join, parts))).repartition(4))
+    removed = by_id(found, "removed")
+    assert not any(removed[:300]) and all(removed[300:])
+    for (before, passage, _), cuts in zip(parts[300:], removed[300:]):
+        assert len(before) <= cuts[0].start and cuts[-1].end <= len(before + passage)
+
+
+def test_a_sentence_that_only_begins_like_an_earlier_one_stays_whole(spark):
+    chance = random.Random(10)
+    shared = [" ".join(words(chance, 70)) + "." for _ in range(40)]
+    own = [f"It is the {n}th time." for n in range(80)]
+    texts = list(map(" ".join, zip(shared * 2, own)))
+    assert by_id(remove_repeated_spans(documents(spark, texts)), "text") == texts[:40] + own[40:]
+
+
+def test_one_word_repeated_without_end_makes_one_cut(spark):
+    (found,) = remove_repeated_spans(documents(spark, ["ka " * 300_000])).collect()
+    first_span, remainder = 34, 300_000 % 34
+    assert len(found.removed) == 1 and found.text == "ka " * (first_span + remainder)
+
+
+def test_texts_that_repeat_nothing_stay_whole(spark):
+    chance = random.Random(11)
+    sentences = (" ".join(words(chance, chance.randint(30, 38))) + "." for _ in range(3_000))
+    texts = list(map(" ".join, zip(*[sentences] * 10)))
+    assert by_id(remove_repeated_spans(documents(spark, texts)), "text") == texts
