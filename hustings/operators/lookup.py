@@ -1,15 +1,17 @@
 """Looking up every word of a corpus in a word list, and sifting rows by the keys of others."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.functions.columns import ColumnOrName
+from hustings.functions.columns import ColumnOrName, spare_name
 from hustings.operators.sizing import is_small
 from hustings.operators.skew import pieces_by_count
 
 # 268 million bits, enough for some 30 million keys. More keys only let more rows through.
 _SIEVE_WORDS = 1 << 22
 _SIEVE_BITS_PER_KEY = 4
+# With so many keys, about half of all other rows get through as well.
+SIEVE_SATURATION = 30 * _SIEVE_WORDS
 
 
 def look_up(
@@ -44,12 +46,27 @@ def sift(rows: DataFrame, wanted: DataFrame, *keys: ColumnOrName) -> DataFrame:
     That is small for few keys and never exceeds a fixed size, so it is always safe to broadcast.
     Rows with equal keys pass or fail together.
     """
+    return rows.join(*_sieve(rows, wanted, keys), "left_semi")
+
+
+def sift_apart(
+    rows: DataFrame, wanted: DataFrame, *keys: ColumnOrName
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that :func:`sift` gives, and all others: their keys are surely not in ``wanted``."""
+    sieve = _sieve(rows, wanted, keys)
+    return rows.join(*sieve, "left_semi"), rows.join(*sieve, "left_anti")
+
+
+def _sieve(
+    rows: DataFrame, wanted: DataFrame, keys: tuple[ColumnOrName, ...]
+) -> tuple[DataFrame, Column]:
+    """The Bloom filter, and the condition on which it joins the rows that pass."""
     draw = F.xxhash64(*keys)
     word = F.pmod(draw, F.lit(_SIEVE_WORDS))
     bits, one = F.lit(0), F.lit(1).cast("long")
     for number in range(_SIEVE_BITS_PER_KEY):
         place = (F.shiftrightunsigned(draw, 58 - 6 * number) % 64).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", one, place))
-    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    slot, held = spare_name("word", rows), spare_name("bits", rows)
+    sieve = wanted.groupBy(word.alias(slot)).agg(F.bit_or(bits).alias(held))
+    return F.broadcast(sieve), (word == F.col(slot)) & (F.col(held).bitwiseAND(bits) == bits)
