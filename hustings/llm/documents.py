@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.columns import spare_name
-from hustings.operators.sizing import broadcast_if_small
+from hustings.operators.lookup import SIEVE_SATURATION, sift_apart
+from hustings.operators.sizing import broadcast_if_small, is_small
 
 # Ids may be null or repeat, so it takes both of these to say which document is meant.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
@@ -37,11 +38,24 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def with_note(docs: DataFrame, notes: DataFrame, name: str) -> DataFrame:
-    """Add as ``name`` the ``note`` that a saved table has under a document's key, or else null."""
+    """Add as ``name`` the ``note`` that a saved table has under a document's key, or else null.
+
+    Few notes are broadcast. With more, a Bloom filter lets the documents that have none go round
+    the shuffle, for the price of a second scan, unless the notes are so many that they fill it.
+    """
     key = [spare_name(column, docs) for column in DOCUMENT_KEY]
-    listed = broadcast_if_small(notes.select(*DOCUMENT_KEY, "note").toDF(*key, name))
+    listed = notes.select(*DOCUMENT_KEY, "note").toDF(*key, name)
     same = F.col("doc_id").eqNullSafe(F.col(key[0])) & (text_hash() == F.col(key[1]))
-    return docs.join(listed, same, "left").drop(*key)
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(listed), same, "left").drop(*key)
+
+    if is_small(listed) or notes.count() > SIEVE_SATURATION:
+        return joined(docs)
+    draw = spare_name("draw", docs)
+    drawn = docs.withColumn(draw, F.xxhash64(F.col("doc_id").cast("long"), text_hash()))
+    likely, rest = sift_apart(drawn, notes.select(F.xxhash64(*DOCUMENT_KEY).alias(draw)), draw)
+    return joined(likely).union(rest.withColumn(name, F.lit(None))).drop(draw)
 
 
 def bounded_sample(rows: DataFrame, size: int, by: list[str], total: int) -> DataFrame:
