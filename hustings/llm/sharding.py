@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hustings.functions.columns import spare_name
 from hustings.llm.documents import text_hash
 from hustings.operators.skew import even_pieces
-from hustings.scratch import Workspace
+from hustings.scratch import Workspace, materialize
 
 _TEXT_BITS, _ID_BITS = 40, 22
 # The bit above those is always set, so a prefix of a key also tells its own length.
@@ -50,23 +50,32 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.005) -> Dat
     end, which may leave a shard empty. The package's rules for odd rows apply.
 
     Slots are numbered within bins whose row counts are known, so no task handles a whole shard.
-    Rows equal in both id and text share a bin, and are parted by their numbers in it.
+    Rows equal in both id and text share a bin, and are parted by their numbers in it. If they are
+    too many for one task, they first get keys of their own, in no particular order.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     spark = docs.sparkSession
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    with Workspace(spark, "shard-keys") as workspace:
-        keys = workspace.save(docs.select(_key().alias("key"), size.alias("size")))
-        bins, splits = _refine(keys, shards, tolerance)
-
     key, prefix, parts, place = (spare_name(n, docs) for n in ("key", "prefix", "parts", "place"))
+    pieces = min(even_pieces(spark), _MOST_PIECES)
+
+    def histogram(rows: DataFrame) -> tuple[list[_Bin], dict[int, int]]:
+        with Workspace(spark, "shard-keys") as workspace:
+            keys = workspace.save(rows.select(key, size).toDF("key", "size"))
+            return _refine(keys, shards, tolerance, pieces)
+
+    keyed = docs.withColumn(key, F.explode(F.array(_key(F.col("doc_id")))))
+    bins, splits = histogram(keyed)
+    if indivisible := [each.low for each in _overloaded(bins, pieces)]:
+        keyed = _told_apart(keyed, key, indivisible)
+        bins, splits = histogram(keyed)
+
     number = F.row_number().over(Window.partitionBy(prefix).orderBy(key, "doc_id", "text"))
     part = F.element_at(F.filter(parts, lambda part: part["first"] <= F.col(place)), -1)
     slot = part["slot"] + F.col(place) - part["first"]
     return (
-        docs.withColumn(key, F.explode(F.array(_key())))
-        .withColumn(prefix, _finer_prefix(key, splits))
+        keyed.withColumn(prefix, _finer_prefix(key, splits))
         .withColumn(place, number - 1)
         .join(F.broadcast(_parts_by_bin(spark, bins, shards).toDF(prefix, parts)), prefix, "left")
         .withColumns({"size": size, "shard": part["shard"], "slot": slot})
@@ -80,14 +89,22 @@ def write_shards(docs: DataFrame, path: str, shards: int, tolerance: float = 0.0
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _key() -> Column:
+def _key(row_id: Column) -> Column:
     text_part = F.shiftleft(F.shiftrightunsigned(text_hash(), 64 - _TEXT_BITS), _ID_BITS)
-    return text_part + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _ID_BITS) + (1 << _KEY_BITS)
+    return text_part + F.shiftrightunsigned(F.xxhash64(row_id), 64 - _ID_BITS) + (1 << _KEY_BITS)
+
+
+def _told_apart(keyed: DataFrame, key: str, shared_keys: list[int]) -> DataFrame:
+    """Key these rows by position instead of id. They are saved, so every pass sees the same."""
+    is_shared = F.col(key).isin(shared_keys)
+    apart = keyed.where(is_shared).withColumn(key, _key(F.monotonically_increasing_id()))
+    return keyed.where(~is_shared).union(materialize(apart, "repeated-rows"))
 
 
-def _refine(keys: DataFrame, shards: int, tolerance: float) -> tuple[list[_Bin], dict[int, int]]:
+def _refine(
+    keys: DataFrame, shards: int, tolerance: float, pieces: int
+) -> tuple[list[_Bin], dict[int, int]]:
     """The final histogram, and for each prefix that was split the shift that gave its parts."""
-    pieces = min(even_pieces(keys.sparkSession), _MOST_PIECES)
     bins, splits = [], {}
     probes = {1: _KEY_BITS - max(_PROBE_BITS, (4 * pieces).bit_length())}
     while probes:

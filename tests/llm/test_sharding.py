@@ -1,7 +1,7 @@
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -36,6 +36,18 @@ def test_a_third_of_copies_is_parted_evenly_and_overloads_no_task(spark):
     assert max(sum(row.task == task for row in rows) for task in range(24)) < len(rows) / 10
 
 
+def test_a_third_of_rows_equal_in_id_and_text_overloads_no_task(spark):
+    given = [*enumerate(varied_texts(8_000)), *[(None, "copy " * 80)] * 4_000]
+    docs = spark.createDataFrame(given, "doc_id long, text string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"}
+    with temporary_settings(spark, settings):
+        rows = assign_shards(docs, 8).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(given)
+    sizes = sizes_of_gapless_shards(rows)
+    assert sizes == pytest.approx([sum(sizes) / 8] * 8, rel=0.01)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 10
+
+
 def test_small_groups_of_equal_texts_stay_together(spark):
     rows = assign_shards(documents(spark, varied_texts(3_000) * 3), 5, tolerance=0.01).collect()
     assert len({(row.text, row.shard) for row in rows}) == 3_000
