@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.operators.sizing import broadcast_if_small, is_small
+from hustings.operators.sizing import is_small
+from hustings.operators.skew import salted_join
 from hustings.scratch import Workspace, materialize
 
 
@@ -20,21 +21,18 @@ def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
     This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020). In each step every node
     merges into the neighbour with the least hash. The graph shrinks by a constant factor whatever
     its shape, so even a long chain takes logarithmically many steps. A hub is only ever the key of
-    a partial aggregation or of a join between saved tables, which AQE splits. The last steps would
-    be all overhead, so once the remainder has passed the size check a single task finishes it.
+    a partial aggregation or of a join that is salted by its degree. The last steps would be all
+    overhead, so once the remainder has passed the size check a single task finishes it.
     """
     merges = []
     while not merges or not (is_small(edges) or edges.isEmpty()):
         merge = workspace.save(_least_neighbours(edges, seed=len(merges)))
         merges.append(merge)
-        edges = workspace.save(_contract(edges, broadcast_if_small(merge)))
+        edges = workspace.save(_contract(edges, merge))
 
     components = _finish(edges)
     for merge in reversed(merges):
-        later = broadcast_if_small(workspace.save(components.toDF("component", "final")))
-        components = merge.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        components = _expand(components, merge, workspace)
     return components
 
 
@@ -84,20 +82,32 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("lesser"))
         .groupBy("node")
-        .agg(F.min("lesser")["node"].alias("component"))
+        .agg(F.min("lesser")["node"].alias("component"), F.count("*").alias("degree"))
     )
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    for end, other in ("ab", "ba"):
+        renamed = merge.toDF(end, f"new_{end}", "degree")
+        edges = salted_join(edges, renamed, end, "inner", "degree", F.col(other)).drop("degree")
     return (
-        edges.join(merge.toDF("a", "new_a"), "a")
-        .join(merge.toDF("b", "new_b"), "b")
-        .where("new_a != new_b")
+        edges.where("new_a != new_b")
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
 
 
+def _expand(components: DataFrame, merge: DataFrame, workspace: Workspace) -> DataFrame:
+    """Undo one contraction: each node takes the component of the node that it was merged into."""
+    later = workspace.save(components.toDF("component", "final"))
+    if is_small(later):
+        joined = merge.join(F.broadcast(later), "component", "left")
+    else:
+        sized = workspace.save(merge.groupBy("component").count().join(later, "component", "left"))
+        joined = salted_join(merge, sized, "component", "inner", "count", F.col("node"))
+    return joined.select("node", F.coalesce("final", "component").alias("component"))
+
+
 def _finish(edges: DataFrame) -> DataFrame:
     """Union-find over a small graph. The least node names each component, in any row order."""
 

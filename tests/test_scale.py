@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.dates import DayRange
 from hustings.learning import valences
+from hustings.operators import graphs
 from hustings.operators.lookup import look_up
 from hustings.operators.posts import live_posts
 from hustings.operators.ranking import number_rows, top_k
@@ -19,6 +20,7 @@ from hustings.operators.skew import salted_join
 from hustings.queries import approval, archive, insights, models, scoring, search
 from hustings.queries.store import refresh_stored_votes
 from hustings.queries.store_sql import LIVE_INGEST
+from hustings.scratch import Workspace
 from hustings.session import temporary_settings
 from hustings.sinks.post_store import PostStore
 from hustings.sources.tables import Tables
@@ -208,6 +210,24 @@ def test_a_word_in_every_post_overloads_no_partition(spark, nothing_is_small, ho
             assert_same_rows(joined.select(expected.columns), expected)
 
 
+def test_a_hub_with_a_third_of_all_edges_overloads_no_partition(spark, nothing_is_small):
+    edges = spark.range(1, 12_001).selectExpr("if(id % 3 = 0, 0, -id) AS a", "id AS b")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    loads = []
+
+    def watched_join(*arguments):
+        joined = salted_join(*arguments)
+        loads.extend(rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect())
+        return joined
+
+    with temporary_settings(spark, settings), Workspace(spark, "hub") as workspace:
+        with mock.patch.object(graphs, "salted_join", watched_join):
+            components = graphs.connected_components(edges, workspace)
+        sizes = components.groupBy("component").agg(F.count("*").alias("nodes"))
+        assert rows_of(sizes.groupBy("nodes").count()) == [(2, 8_000), (4_001, 1)]
+    assert max(loads) < 3_000
+
+
 @pytest.mark.parametrize(
     "query",
     [
