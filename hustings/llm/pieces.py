@@ -98,7 +98,7 @@ class Vocabulary:
         adds_space = library.normalize("a").startswith(_SPACE_MARK)
         spaced = (number for piece, number in self.ids.items() if adds_space and piece[0] == " ")
         self._opens_with_added_space = self._flags(spaced)
-        self.merged = _Memo(self.merge)
+        self.merged = MergeMemo(self.merge)
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -198,7 +198,7 @@ class Vocabulary:
         return np.isin(np.arange(self._library.vocab_size()), list(numbers))
 
 
-class _Memo(dict):
+class MergeMemo(dict):
     """Remembers the packed ids of UTF-8 words, and starts afresh when its memory is used up."""
 
     def __init__(self, merge: Callable[[str], list[int]]):

@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from hustings.llm.batches import annotate, bounds_of
+from hustings.llm.json_vocabulary import JsonVocabulary
 from hustings.llm.pieces import Vocabulary
 
 
@@ -13,10 +14,15 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add ``n_tokens``, without begin or end ids, and ``n_whole``, those counted by the shortcut.
 
     A pre-token that is one of :func:`whole_tokens` counts as one, and only the others are merged.
-    Strings such as ``<s>`` are ordinary text, and a null or empty text has no tokens. Rows are
-    independent and nothing is shuffled; the package's rules for odd rows apply.
+    The model is a SentencePiece file, or a ``.json`` file of the tokenizers library. Each treats
+    special strings in a text as its library does: the first as ordinary text, and the second as
+    one token, in which case that library counts the text. Nothing is truncated or padded.
+
+    A null or empty text has no tokens. Rows are independent and nothing is shuffled; the package's
+    rules for odd rows apply.
     """
-    vocabulary = Vocabulary.load(model_path)
+    kind = JsonVocabulary if str(model_path).endswith(".json") else Vocabulary
+    vocabulary = kind.load(model_path)
     proven = pa.array(whole_tokens(vocabulary), pa.large_string())
 
     def count(texts: pa.Array) -> list[pa.Array]:
@@ -31,7 +37,7 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     return annotate(docs, count, "n_tokens long, n_whole long")
 
 
-def whole_tokens(vocabulary: Vocabulary) -> list[str]:
+def whole_tokens(vocabulary: Vocabulary | JsonVocabulary) -> list[str]:
     """The pieces that are proven, by merging each one, to encode alone as a single token.
 
     Being in the vocabulary is not enough: a better pair inside a piece may merge first and leave
