@@ -11,6 +11,7 @@ survive every block are scored exactly, on the original vectors.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -31,6 +32,15 @@ class Segment:
     vectors: np.ndarray
     blocks: list[np.ndarray]
 
+    @cached_property
+    def longest(self) -> float:
+        return lengths(self.vectors).max()
+
+    @cached_property
+    def squares(self) -> np.ndarray:
+        """The squared lengths of the vectors as the blocks hold them."""
+        return ((lengths(self.vectors) / self.longest) ** 2).astype(np.float32)
+
 
 def lengths(vectors: np.ndarray) -> np.ndarray:
     """Euclidean lengths, without overflow or underflow in the squares."""
@@ -65,33 +75,44 @@ class Scan:
     deviations: float
 
     def __call__(
-        self, segment: Segment, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray
+        self,
+        segments: list[Segment],
+        ids: np.ndarray,
+        queries: np.ndarray,
+        floors: np.ndarray,
+        probed: np.ndarray,
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Query ids, candidate ids and scores: each query's best that reach its floor."""
+        """Query ids, candidate ids and scores: each query's best that reach its floor.
+
+        ``probed`` says for each query and segment whether they meet. What a query finds in one
+        segment raises its bar for the next.
+        """
+        alike = np.lexsort((ids, probed.argmax(axis=1)))
         for first in range(0, len(ids), _QUERIES_AT_ONCE):
-            part = slice(first, first + _QUERIES_AT_ONCE)
-            yield self._best(segment, ids[part], queries[part], floors[part].copy())
-
-    def _best(self, segment: Segment, ids: np.ndarray, queries: np.ndarray, bars: np.ndarray):
-        query_blocks = column_blocks(directions(queries), self.rotation)
-        sizes = lengths(segment.vectors)
-        squares = ((sizes / sizes.max()) ** 2).astype(np.float32)
-        units = lengths(queries) * sizes.max()
+            part = alike[first : first + _QUERIES_AT_ONCE]
+            yield self._best(segments, ids[part], queries[part], floors[part], probed[part])
+
+    def _best(self, segments: list[Segment], ids, queries, bars: np.ndarray, probed: np.ndarray):
+        query_blocks, sizes = column_blocks(directions(queries), self.rotation), lengths(queries)
         shares = critical_shares(len(self.rotation), self.deviations)
 
         best = (np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0))
-        for tile in _tiles(len(segment.ids)):
-            scaled_bars = np.clip(bars / units, -2, 2).astype(np.float32)
-            radii = (1 + _ROUNDING_SLACK - 2 * scaled_bars)[:, None] + squares[tile]
-            blocks = [block[tile] for block in segment.blocks]
-            query, row = survivors(query_blocks, blocks, radii, shares)
-            found = segment.ids[tile][row]
-            scores = _inner_products(queries, segment.vectors[tile], query, row)
-            wanted = (scores >= bars[query]) & (found != ids[query])
-            new = (query[wanted], found[wanted], scores[wanted])
-            *best, place = best_of_each(*map(np.concatenate, zip(best, new)), self.k)
-            last = place == self.k - 1
-            bars[best[0][last]] = best[2][last]
+        for at in np.flatnonzero(probed.any(axis=0)):
+            segment, askers = segments[at], np.flatnonzero(probed[:, at])
+            asking = [block[askers] for block in query_blocks]
+            units = sizes[askers] * segment.longest
+            for tile in _tiles(len(segment.ids), all_barred=np.isfinite(bars[askers]).all()):
+                scaled_bars = np.clip(bars[askers] / units, -2, 2).astype(np.float32)
+                radii = (1 + _ROUNDING_SLACK - 2 * scaled_bars)[:, None] + segment.squares[tile]
+                blocks = [block[tile] for block in segment.blocks]
+                asker, row = survivors(asking, blocks, radii, shares)
+                query, found = askers[asker], segment.ids[tile][row]
+                scores = _inner_products(queries, segment.vectors[tile], query, row)
+                wanted = (scores >= bars[query]) & (found != ids[query])
+                new = (query[wanted], found[wanted], scores[wanted])
+                *best, place = best_of_each(*map(np.concatenate, zip(best, new)), self.k)
+                last = place == self.k - 1
+                bars[best[0][last]] = best[2][last]
         return ids[best[0]], best[1], best[2]
 
 
@@ -125,9 +146,9 @@ def best_of_each(query: np.ndarray, found: np.ndarray, scores: np.ndarray, k: in
     return query[kept], found[kept], scores[kept], place[place < k]
 
 
-def _tiles(rows: int) -> Iterator[slice]:
-    """Small tiles first, which soon give the queries a score to beat."""
-    first, size = 0, _FIRST_TILE
+def _tiles(rows: int, all_barred: bool) -> Iterator[slice]:
+    """Small tiles come first while a query still needs a score to beat."""
+    first, size = 0, _LARGEST_TILE if all_barred else _FIRST_TILE
     while first < rows:
         yield slice(first, first + size)
         first, size = first + size, min(2 * size, _LARGEST_TILE)

@@ -1,9 +1,12 @@
 """Approximate nearest neighbours by inner product, for any number of vectors and of queries.
 
 Vectors are grouped into lists around centroids, and a query probes the lists of its nearest
-centroids with the adaptive scan of :mod:`dimension_scan`. Lists are cut into segments and their
-queries into batches. One segment meets one batch in a shuffle, so neither side is broadcast and a
-crowded or popular list only makes more tasks.
+centroids with the adaptive scan of :mod:`dimension_scan`. Lists are stored in segments, on shelves
+of bounded size. An aisle is one shelf of several short lists, or the several shelves of a long one.
+
+A query travels once to each shelf that it needs, however many lists it probes there. One shelf
+meets one batch of its queries in a shuffle, so neither side is broadcast and a crowded or popular
+list only makes more tasks.
 """
 
 import math
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.llm.batches import lists_of
+from hustings.llm.batches import lists_of, members_of
 from hustings.llm.dimension_scan import (
     Scan,
     Segment,
@@ -31,9 +34,13 @@ from hustings.scratch import Workspace, materialize
 _FOUND = "query_id long, vec_id long, score double"
 _FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _SEGMENTS = "list int, segment int, ids binary, vectors binary, blocks array<binary>"
-_MEETING = ["list", "segment", "batch"]
+_MEETING = ["aisle", "shelf", "batch"]
 _CLUSTERING_STEPS, _SAMPLE_ROWS_PER_LIST = 8, 16
 _ROWS_AT_ONCE = 2048
+# A component is scanned as a rotated float and scored as the original double.
+_BYTES_PER_COMPONENT = 12
+# A small index gets smaller shelves, so that several tasks scan it.
+_FEWEST_SHELVES = 8
 
 
 @dataclass(frozen=True)
@@ -48,9 +55,11 @@ class Tuning:
     coverage: float = 0.98
     # How many standard deviations too long a partial distance must be to abandon a candidate.
     deviations: float = 3.0
-    # About so many vectors meet so many queries in one step.
+    # About so many vectors make a segment, and at most about so many queries a batch.
     segment_rows: int = 2048
-    batch_queries: int = 4096
+    batch_queries: int = 32_768
+    # The vectors of a shelf take about so much memory at most, and so do those of a batch.
+    shelf_bytes: int = 32 << 20
 
 
 def nearest_neighbours(
@@ -92,10 +101,10 @@ def measure_recall(candidates: DataFrame, queries: DataFrame, found: DataFrame,
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """One ``vector`` of doubles for each ``vec_id`` that can take part in a search."""
-    vectors = rows.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
-    )
+    """One ``vector`` for each ``vec_id`` that can take part. Floats stay so, to move fewer bytes."""
+    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
+    if dict(vectors.dtypes)["vector"] != "array<float>":
+        vectors = vectors.withColumn("vector", F.col("vector").cast("array<double>"))
     # Spark sorts NaN above infinity.
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = F.isnotnull("vec_id") & finite & F.exists("vector", lambda value: value != 0)
@@ -115,9 +124,13 @@ class _Index:
         self._rotation = np.linalg.qr(noise).Q
 
         listed = workspace.save(vectors.withColumn("list", _nearest_lists(self._centroids, 1)[0]))
-        sizes = self._rows_by_list(listed)
+        sizes = _rows_by("list", listed, len(self._centroids))
         self._segment_counts = -(-sizes // tuning.segment_rows)
         self._segments = workspace.save(self._packed(listed))
+        fitting = max(tuning.shelf_bytes // (_BYTES_PER_COMPONENT * points.shape[1]), 1)
+        shelf_rows = max(min(fitting, rows // _FEWEST_SHELVES), tuning.segment_rows)
+        self._aisles, self._shelf_counts = arrange_in_aisles(sizes, shelf_rows)
+        self._batch_queries = min(fitting, tuning.batch_queries)
         # Even the smallest lists must offer a query k candidates besides itself.
         enough = np.searchsorted(np.cumsum(np.sort(sizes)), k + 1) + 1
         needed = self._probes_needed(listed, sample[: tuning.trial_queries])
@@ -136,22 +149,32 @@ class _Index:
         return _ranked(rest.unionByName(first.drop("rank")), self._k)
 
     def _scan(self, queries: DataFrame, lists: Column, routed: DataFrame) -> DataFrame:
-        each_list = F.explode(lists).alias("list")
-        visits = self._rows_by_list(routed.select(each_list))
-        batches = _of_list(-(-visits // self._tuning.batch_queries))
+        aisle_of = _table(self._aisles)
+        each_aisle = F.explode(F.array_distinct(F.transform(lists, lambda at: aisle_of[at])))
+        visits = _rows_by("aisle", routed.withColumn("aisle", each_aisle), len(self._shelf_counts))
+        batches = _table(-(-visits // self._batch_queries))[F.col("aisle")]
+        shelves = _table(self._shelf_counts)[F.col("aisle")]
+        in_aisle = F.filter(lists, lambda at: aisle_of[at] == F.col("aisle")).alias("lists")
         probes = (
-            queries.select("query_id", "vector", "floor", each_list)
+            queries.withColumn("aisle", each_aisle)
+            .select("query_id", "vector", "floor", "aisle", in_aisle)
             .withColumn("batch", F.pmod(F.hash("query_id"), batches))
-            .withColumn("segment", _each_below(_of_list(self._segment_counts)))
+            .withColumn("shelf", _each_below(shelves))
+        )
+        segments = (
+            self._segments.withColumn("aisle", aisle_of[F.col("list")])
+            .withColumn("shelf", F.pmod("segment", shelves))
+            .withColumn("batch", _each_below(batches))
         )
-        segments = self._segments.withColumn("batch", _each_below(batches))
         scan = Scan(self._rotation, self._k, self._tuning.deviations)
 
-        def meet(segment: pa.Table, batch: pa.Table) -> pa.Table:
-            if segment.num_rows == 0 or batch.num_rows == 0:
+        def meet(shelf: pa.Table, batch: pa.Table) -> pa.Table:
+            if shelf.num_rows == 0 or batch.num_rows == 0:
                 return _FOUND_SCHEMA.empty_table()
+            shelf = shelf.sort_by([("list", "ascending"), ("segment", "ascending")])
             ids, floors = batch["query_id"].to_numpy(), batch["floor"].fill_null(-math.inf)
-            found = scan(_unpacked(segment), ids, _matrix(batch["vector"]), floors.to_numpy())
+            probed = _probed(batch["lists"].combine_chunks(), shelf["list"].to_numpy())
+            found = scan(_unpacked(shelf), ids, _matrix(batch["vector"]), floors.to_numpy(), probed)
             return pa.concat_tables(pa.table(list(part), schema=_FOUND_SCHEMA) for part in found)
 
         meetings = segments.groupBy(_MEETING).cogroup(probes.groupBy(_MEETING))
@@ -166,12 +189,12 @@ class _Index:
             blocks = column_blocks(vectors / lengths(vectors).max(), rotation)
             packed = {
                 "ids": [rows["vec_id"].to_numpy().tobytes()],
-                "vectors": [vectors.tobytes()],
+                "vectors": [_components(rows["vector"]).tobytes()],
                 "blocks": [[block.tobytes() for block in blocks]],
             }
             return pa.table({"list": rows["list"][:1], "segment": rows["segment"][:1]} | packed)
 
-        segment = F.pmod(F.hash("vec_id"), _of_list(self._segment_counts))
+        segment = F.pmod(F.hash("vec_id"), _table(self._segment_counts)[F.col("list")])
         grouped = listed.withColumn("segment", segment).groupBy("list", "segment")
         return grouped.applyInArrow(pack, _SEGMENTS)
 
@@ -183,9 +206,21 @@ class _Index:
         needed = [turns[query][home] for query, home in homes] or [1]
         return np.quantile(needed, self._tuning.coverage, method="higher")
 
-    def _rows_by_list(self, rows: DataFrame) -> np.ndarray:
-        counts = dict(rows.groupBy("list").count().collect())
-        return np.array([counts.get(number, 0) for number in range(len(self._centroids))])
+
+def arrange_in_aisles(sizes: np.ndarray, shelf_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The aisle of each list, and the shelves of each aisle. Lists share one while they fit."""
+    aisles, loads = [], [0]
+    for size in sizes.tolist():
+        if loads[-1] and size and loads[-1] + size > shelf_rows:
+            loads.append(0)
+        loads[-1] += size
+        aisles.append(len(loads) - 1)
+    return np.array(aisles), -(-np.array(loads) // shelf_rows)
+
+
+def _rows_by(number: str, rows: DataFrame, below: int) -> np.ndarray:
+    counts = dict(rows.groupBy(number).count().collect())
+    return np.array([counts.get(value, 0) for value in range(below)])
 
 
 def _commonest_length(vectors: DataFrame) -> tuple[Column, int]:
@@ -246,21 +281,39 @@ def _nearest_lists(centroids: np.ndarray, count: int) -> Column:
     return nearest("vector")
 
 
-def _of_list(values: np.ndarray) -> Column:
-    return F.expr(f"array({', '.join(map(str, values))})[list]")
+def _table(values: np.ndarray) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})")
 
 
 def _each_below(count: Column) -> Column:
     return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _components(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return whole.flatten().to_numpy().reshape(len(whole), -1)
+    return whole.flatten().to_numpy()
 
 
-def _unpacked(segment: pa.Table) -> Segment:
-    [row] = segment.to_pylist()
-    ids = np.frombuffer(row["ids"], np.int64)
-    blocks = [np.frombuffer(block, np.float32).reshape(len(ids), -1) for block in row["blocks"]]
-    return Segment(ids, np.frombuffer(row["vectors"]).reshape(len(ids), -1), blocks)
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return _components(vectors).astype(np.float64, copy=False).reshape(len(vectors), -1)
+
+
+def _probed(lists: pa.ListArray, list_of_segment: np.ndarray) -> np.ndarray:
+    """For each query and segment, whether the segment belongs to one of the query's lists."""
+    query, _ = members_of(lists.value_lengths().to_numpy())
+    named = np.concatenate([_components(lists), list_of_segment])
+    distinct, column = np.unique(named, return_inverse=True)
+    wanted = np.zeros((len(lists), len(distinct)), bool)
+    wanted[query, column[: len(query)]] = True
+    return wanted[:, column[len(query) :]]
+
+
+def _unpacked(shelf: pa.Table) -> list[Segment]:
+    segments = []
+    for row in shelf.to_pylist():
+        ids = np.frombuffer(row["ids"], np.int64)
+        blocks = [np.frombuffer(block, np.float32).reshape(len(ids), -1) for block in row["blocks"]]
+        width = len(row["vectors"]) // sum(block.size for block in blocks)
+        vectors = np.frombuffer(row["vectors"], f"f{width}").astype(np.float64, copy=False)
+        segments.append(Segment(ids, vectors.reshape(len(ids), -1), blocks))
+    return segments

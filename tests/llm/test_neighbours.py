@@ -5,7 +5,7 @@ import pytest
 
 from hustings.llm import queries
 from hustings.llm.dimension_scan import column_blocks, critical_shares, directions, survivors
-from hustings.llm.neighbours import Tuning, measure_recall, nearest_neighbours
+from hustings.llm.neighbours import Tuning, arrange_in_aisles, measure_recall, nearest_neighbours
 from tests.llm.corpora import read_column
 from tests.support import rows_of
 
@@ -48,6 +48,22 @@ def test_clusters_unequal_lengths_and_a_third_of_copies_in_small_segments(spark)
     assert [row[2] for row in rows_of(found)[:10]] == list(range(3, 33, 3))
 
 
+def test_short_lists_share_a_shelf_and_a_long_one_gets_several():
+    aisles, shelves = arrange_in_aisles(np.array([0, 40, 60, 10, 350, 0, 30, 30]), shelf_rows=100)
+    assert (aisles.tolist(), shelves.tolist()) == ([0, 0, 0, 1, 2, 2, 3, 3], [1, 1, 4, 1])
+
+
+@pytest.mark.parametrize("shelf_bytes", [10_000, 32 << 20])
+def test_shelves_of_any_size_lose_no_neighbour_of_float_vectors(spark, shelf_bytes):
+    vectors = np.random.default_rng(3).normal(size=(2_400, 20)).astype(np.float32).astype(float)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    floats = table.selectExpr("vec_id", "CAST(embedding AS array<float>)")
+    exact = dict(trial_queries=2_400, coverage=1.0, deviations=100.0)
+    tuning = Tuning(**exact, segment_rows=50, shelf_bytes=shelf_bytes)
+    found = nearest_neighbours(floats, table.where("vec_id % 20 = 0"), 5, tuning)
+    assert recall_and_check(rows_of(found), vectors, range(0, 2_400, 20), 5) == 1
+
+
 def test_the_first_block_abandons_most_far_candidates_and_hardly_any_near_one():
     chance = np.random.default_rng(2)
     rotation = np.linalg.qr(chance.normal(size=(128, 128))).Q
