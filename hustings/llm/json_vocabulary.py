@@ -35,7 +35,7 @@ class JsonVocabulary:
         added = library.get_added_tokens_decoder().values()
         self._added_raw = [each.content for each in added if not each.normalized]
         self._added_normal = [self._normalised(each.content) for each in added if each.normalized]
-        self.merged = MergeMemo(self.merge)
+        self._memo = MergeMemo(self.merge)
 
     @classmethod
     def load(cls, path: str) -> "JsonVocabulary":
@@ -47,6 +47,9 @@ class JsonVocabulary:
             return [_FINISHED_ID]
         return [token.id for token in self._library.model.tokenize(word)]
 
+    def merge_all(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        return self._memo.of(words)
+
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of all texts, and each text's bounds among them."""
         by_text = list(map(self._split, texts.to_pylist()))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from hustings.llm.agendas import Agendas
 from hustings.llm.batches import annotate, bounds_of, lists_of
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -22,7 +23,8 @@ _SPACE_MARK = "▁"
 _REPLACEMENT = "�"
 # Python's "surrogateescape" turns each byte that is not UTF-8 into one of these code points.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), _REPLACEMENT)
-_MEMO_BYTES, _BYTES_PER_ENTRY, _BYTES_PER_CHARACTER = 128 << 20, 130, 3
+_MEMO_BYTES, _BYTES_PER_ENTRY, _BYTES_PER_CHARACTER = 32 << 20, 130, 3
+_LONG_WORD_CHARACTERS = 64
 
 
 def encode(
@@ -98,7 +100,8 @@ class Vocabulary:
         adds_space = library.normalize("a").startswith(_SPACE_MARK)
         spaced = (number for piece, number in self.ids.items() if adds_space and piece[0] == " ")
         self._opens_with_added_space = self._flags(spaced)
-        self.merged = MergeMemo(self.merge)
+        self._short_words = Agendas(self.ids, self._ranks, self._byte_ids)
+        self._long_words = MergeMemo(self.merge)
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -138,6 +141,14 @@ class Vocabulary:
                 ids.append(number)
         return ids
 
+    def merge_all(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """What :meth:`merge` gives for each word. The agendas of short words advance together."""
+        is_long = pc.utf8_length(words).to_numpy() >= _LONG_WORD_CHARACTERS
+        short = self._short_words.merge(words.filter(~is_long))
+        long = self._long_words.of(words.filter(is_long))
+        places = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
+        return pa.concat_arrays([short, long]).take(places)
+
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The normalised texts cut wherever no piece can span, and each text's bounds among them.
 
@@ -157,7 +168,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array, add_begin: bool, add_end: bool) -> pa.ListArray:
         words, bounds = self.pre_tokens(texts)
         coded = words.dictionary_encode()
-        by_word = self.merged.of(coded.dictionary).take(coded.indices)
+        by_word = self.merge_all(coded.dictionary).take(coded.indices)
         ids, bounds = by_word.values.to_numpy(), by_word.offsets.to_numpy()[bounds]
         one_more_each = np.arange(len(bounds))
         if add_begin:

@@ -30,7 +30,7 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
         coded = words.dictionary_encode()
         is_whole = pc.is_in(coded.dictionary, proven).to_numpy(zero_copy_only=False)
         tokens = np.ones(len(is_whole), np.int64)
-        tokens[~is_whole] = vocabulary.merged.of(coded.dictionary.filter(~is_whole)).value_lengths()
+        tokens[~is_whole] = vocabulary.merge_all(coded.dictionary.filter(~is_whole)).value_lengths()
         index = coded.indices.to_numpy()
         return [pa.array(np.diff(bounds_of(each[index])[bounds])) for each in (tokens, is_whole)]
 

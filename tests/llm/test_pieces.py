@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from hustings.llm import pieces, queries
+from hustings.llm.agendas import Agendas
 from hustings.llm.token_counts import count_tokens, whole_tokens
 from tests.llm.corpora import by_id, documents, read_column
 from tests.support import rows_of
@@ -52,6 +53,26 @@ def test_any_ids_are_decoded_as_the_library_does(vocabulary, library, lists):
     assert found == list(map(library.decode, lists))
 
 
+@often
+@given(st.lists(st.text() | st.text("a=") | st.text("the inrs日🙂", min_size=55, max_size=70)))
+def test_words_merged_together_equal_words_merged_one_by_one(vocabulary, words):
+    together = vocabulary.merge_all(pa.array(words, pa.large_string())).to_pylist()
+    assert together == list(map(vocabulary.merge, words))
+
+
+def test_every_piece_and_every_run_of_spaces_merges_alike_in_both_ways(vocabulary):
+    words = [*vocabulary.ids, *(" " * size for size in range(130))]
+    together = vocabulary.merge_all(pa.array(words, pa.large_string())).to_pylist()
+    assert together == list(map(vocabulary.merge, words))
+
+
+def test_the_leftmost_of_equal_pairs_wins_and_a_piece_may_hold_an_unlisted_character():
+    ids = {"a": 300, "b": 301, "ab": 302, "ba": 303, "bé": 304}
+    agendas = Agendas(ids, dict.fromkeys(ids, 1.0), {byte: byte for byte in range(256)})
+    merged = agendas.merge(pa.array(["aba", "bab", "bé", "abé", "?"], pa.large_string()))
+    assert merged.to_pylist() == [[302, 300], [303, 301], [304], [302, 0xC3, 0xA9], [0x3F]]
+
+
 def test_tricky_texts_survive_a_round_trip_through_stored_ids(spark, library):
     encoded = pieces.encode(documents(spark, TRICKY), add_begin=True, check=False)
     assert by_id(encoded, "ids") == library.encode(TRICKY, add_bos=True, add_eos=True)
