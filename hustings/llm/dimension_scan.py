@@ -1,4 +1,4 @@
-"""The scan of one list of vectors that reads no more dimensions than it needs.
+"""The scan of probed lists of vectors that reads no more dimensions than it needs.
 
 This is ADSampling (Gao and Long, SIGMOD 2023) over blocks of columns (Kuffo, Krippner and Boncz,
 SIGMOD 2025). A candidate ``x`` beats the inner product ``s`` with a query ``q`` exactly if its

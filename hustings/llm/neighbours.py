@@ -101,7 +101,7 @@ def measure_recall(candidates: DataFrame, queries: DataFrame, found: DataFrame,
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """One ``vector`` for each ``vec_id`` that can take part. Floats stay so, to move fewer bytes."""
+    """One ``vector`` for each ``vec_id`` that can take part. Floats are not widened yet."""
     vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
     if dict(vectors.dtypes)["vector"] != "array<float>":
         vectors = vectors.withColumn("vector", F.col("vector").cast("array<double>"))
