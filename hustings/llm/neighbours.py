@@ -49,7 +49,7 @@ class Tuning:
 
     # The centroids are fitted on at most so many rows, chosen by a hash of their ids.
     sample_rows: int = 20_000
-    # So many of those are searched by brute force, against all rows. Queries then probe as many
+    # So many other rows are searched by brute force, against all rows. Queries then probe as many
     # lists as it takes to reach that share of the true neighbours.
     trial_queries: int = 200
     coverage: float = 0.98
@@ -116,7 +116,7 @@ class _Index:
 
     def __init__(self, vectors: DataFrame, rows: int, k: int, tuning: Tuning, workspace: Workspace):
         self._k, self._tuning, self._workspace = k, tuning, workspace
-        sample = bounded_sample(vectors, tuning.sample_rows, ["vec_id"], rows).toArrow()
+        sample, trials = _sample_and_trials(vectors, rows, tuning)
         points = directions(_matrix(sample["vector"]))
         lists = min(round(math.sqrt(rows) / 4), len(points) // _SAMPLE_ROWS_PER_LIST)
         self._centroids = _spherical_means(points, max(lists, 1))
@@ -133,7 +133,7 @@ class _Index:
         self._batch_queries = min(fitting, tuning.batch_queries)
         # Even the smallest lists must offer a query k candidates besides itself.
         enough = np.searchsorted(np.cumsum(np.sort(sizes)), k + 1) + 1
-        needed = self._probes_needed(listed, sample[: tuning.trial_queries])
+        needed = self._probes_needed(listed, trials)
         self._probes = int(min(max(enough, needed), len(sizes)))
 
     def search(self, queries: DataFrame) -> DataFrame:
@@ -218,6 +218,19 @@ def arrange_in_aisles(sizes: np.ndarray, shelf_rows: int) -> tuple[np.ndarray, n
     return np.array(aisles), -(-np.array(loads) // shelf_rows)
 
 
+def _sample_and_trials(vectors: DataFrame, rows: int, tuning: Tuning) -> tuple[pa.Table, pa.Table]:
+    """The rows to fit the centroids on, and other rows to try as queries.
+
+    A fitted row draws a centroid towards itself, so it needs fewer probes than an ordinary query.
+    The two overlap only where the trials are most of the table, and so stand for it anyway.
+    """
+    drawn = bounded_sample(vectors, tuning.sample_rows + tuning.trial_queries, ["vec_id"], rows)
+    drawn = drawn.toArrow()
+    untried = max(drawn.num_rows - tuning.trial_queries, 0)
+    fitted = min(max(untried, -(-drawn.num_rows // 2)), tuning.sample_rows)
+    return drawn[:fitted], drawn[untried:]
+
+
 def _rows_by(number: str, rows: DataFrame, below: int) -> np.ndarray:
     counts = dict(rows.groupBy(number).count().collect())
     return np.array([counts.get(value, 0) for value in range(below)])

@@ -48,6 +48,15 @@ def test_clusters_unequal_lengths_and_a_third_of_copies_in_small_segments(spark)
     assert [row[2] for row in rows_of(found)[:10]] == list(range(3, 33, 3))
 
 
+def test_recall_holds_with_as_many_lists_as_trial_queries(spark):
+    vectors = directions(np.random.default_rng(4).normal(size=(40_000, 24)))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    # So many rows make 50 lists.
+    tuning = Tuning(sample_rows=2_000, trial_queries=50)
+    found = nearest_neighbours(table, table.where("vec_id % 200 = 0"), 20, tuning)
+    assert recall_and_check(rows_of(found), vectors, range(0, 40_000, 200), 20) >= 0.95
+
+
 def test_short_lists_share_a_shelf_and_a_long_one_gets_several():
     aisles, shelves = arrange_in_aisles(np.array([0, 40, 60, 10, 350, 0, 30, 30]), shelf_rows=100)
     assert (aisles.tolist(), shelves.tolist()) == ([0, 0, 0, 1, 2, 2, 3, 3], [1, 1, 4, 1])
