@@ -44,10 +44,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def located(text: Column, pattern: str) -> Column:
-    """The spans of a pattern's leftmost matches that do not overlap.
-
-    Each has its ``value``, and the text ``before`` and ``after`` it as far as the next match.
-    """
+    """The spans of a pattern's leftmost matches that do not overlap, each with its ``value``."""
 
     def place(values: Column, gaps: Column) -> Column:
         strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
@@ -59,8 +56,6 @@ def located(text: Column, pattern: str) -> Column:
                     (ends[at + 1] - F.length(value)).alias("start"),
                     ends[at + 1].alias("end"),
                     value.alias("value"),
-                    gaps[at].alias("before"),
-                    gaps[at + 1].alias("after"),
                 ),
             )
 

@@ -3,7 +3,9 @@
 import math
 import random
 import re
+from collections import Counter
 from hashlib import sha256
+from itertools import product
 
 import pytest
 
@@ -95,6 +97,53 @@ def test_disclosure_is_mutual_information_over_information_content(spark, villag
     ]
 
 
+def test_a_name_discloses_an_address_from_anywhere_in_the_text(spark):
+    body = "and so on " * 30
+    letters = [f"Dear Quenby, {body}cc{n}@example.com q@example.com" for n in range(3)]
+    others = [f"Dear reader {n}, {body}" for n in range(50)]
+    found = by_id(sanitise(documents(spark, letters + others)), "text")
+    assert found == [f"Dear [REMOVED], {body}[EMAIL] [EMAIL]"] * 3 + others
+
+
+def disclosures_by_counting(texts, min_texts):
+    address = re.compile(r"\w+@example\.com")
+    mentioning, holding, together, exposed = Counter(), Counter(), Counter(), Counter()
+    for text, copies in Counter(texts).items():
+        entities, terms = set(address.findall(text)), set(re.findall(r"\w+", text))
+        mentioning.update(dict.fromkeys(entities, copies))
+        holding.update(dict.fromkeys(terms, copies))
+        together.update(dict.fromkeys(product(entities, terms), copies))
+        exposed.update(product(entities, set(address.sub(" ", text).split())))
+    greatest = {}
+    for entity, term in (pair for pair, count in exposed.items() if count >= min_texts):
+        information = math.log(len(texts) / mentioning[entity])
+        disclosure = 1 + math.log(together[entity, term] / holding[term]) / information
+        greatest[term] = max(disclosure, greatest.get(term, -math.inf))
+    return [(term, holding[term], pytest.approx(greatest[term])) for term in sorted(greatest)]
+
+
+@pytest.mark.parametrize("min_texts", [1, 2, 3])
+def test_disclosures_equal_plain_counts_over_whole_documents(spark, nothing_is_small, min_texts):
+    chance = random.Random(5)
+    pieces = [f"w{n}" for n in range(300)] + [f"w{n}@example.com" for n in range(25)]
+    pieces.append("one@example.com twin@example.com")
+    texts = [" ".join(chance.choices(pieces, k=chance.randint(1, 60))) for _ in range(80)]
+    texts += chance.choices(texts, k=30)
+    policy = Policy(generalise_from=-math.inf, min_texts=min_texts)
+    with Workspace(spark, "test") as workspace:
+        found = rows_of(disclosing_terms(documents(spark, texts), policy, workspace))
+    assert found == disclosures_by_counting(texts, min_texts)
+
+
+def test_long_lists_of_recurring_addresses_stay_cheap(spark):
+    staff, roster = (" ".join(f"{u}{n}@example.com {u}x{n}" for n in range(8_000)) for u in "ab")
+    notes = [f"ax{n} wrote from a{n}@example.com" for n in range(8_000)]
+    docs = documents(spark, [staff, *notes, roster, f"{roster} again"])
+    with Workspace(spark, "test") as workspace:
+        found = rows_of(disclosing_terms(docs, Policy(), workspace))
+    assert found == sorted((f"{u}x{n}", 2, 1.0) for u in "ab" for n in range(8_000))
+
+
 def test_disclosing_terms_are_removed_or_generalised_where_there_are_mentions(village):
     found = by_id(sanitise(village), "text")
     assert found[0] == "Ask the [WORD] [REMOVED] at [EMAIL]"
