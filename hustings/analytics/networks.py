@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.keys import is_known_author
-from hustings.operators.graphs import connected_components, page_rank, page_rank_in_memory
-from hustings.operators.sizing import broadcast_if_small, is_small
+from hustings.operators.graphs import connected_components, page_rank
+from hustings.operators.sizing import broadcast_if_small
 from hustings.scratch import Workspace, materialize
 
 
@@ -33,8 +33,7 @@ def candidate_centrality(hits: DataFrame, steps: int = 20, damping: float = 0.85
         .groupBy("node")
         .agg(F.expr("sum(if(candidate_a = candidate_b, 0, posts)) AS strength"))
     )
-    rank = page_rank_in_memory if is_small(counts) else page_rank
-    return rank(nodes, ties, steps, damping).toDF("candidate", "strength", "centrality")
+    return page_rank(nodes, ties, steps, damping).toDF("candidate", "strength", "centrality")
 
 
 def coordinated_groups(submissions: DataFrame, shortest_title: int = 40) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,20 +59,6 @@ def page_rank(nodes: DataFrame, ties: DataFrame, steps: int, damping: float) ->
         return materialize(ranks, "ranks")
 
 
-def page_rank_in_memory(nodes: DataFrame, ties: DataFrame, steps: int, damping: float) -> DataFrame:
-    """:func:`page_rank` for a graph that has passed a size check, without a job per step."""
-    table, links = nodes.toArrow(), ties.toArrow().to_pandas()
-    names, strength = pd.Index(table["node"].to_pandas()), table["strength"].to_numpy()
-    source, target = names.get_indexer(links.source), names.get_indexer(links.target)
-    shares = links.weight.to_numpy() / strength[source]
-    size = max(len(names), 1)
-    rank = np.full(len(names), 1 / size)
-    for _ in range(steps):
-        received = np.bincount(target, rank[source] * shares, len(names))
-        rank = (1 - damping) / size + damping * (received + rank[strength == 0].sum() / size)
-    return nodes.sparkSession.createDataFrame(table.append_column("rank", pa.array(rank)))
-
-
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     lesser_end = F.least(
         *(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")

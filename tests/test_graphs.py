@@ -94,6 +94,16 @@ def test_isolated_candidates_hand_their_centrality_to_all(make_tables, either_pl
     assert sum(row[2] for row in found) == pytest.approx(1)
 
 
+def test_even_a_small_graph_is_ranked_without_being_collected(spark, monkeypatch):
+    mentions = [(1, "a"), (1, "b"), (2, "a"), (2, "c"), (3, "d")]
+    hits = spark.createDataFrame(mentions, "post_id long, candidate string")
+    with monkeypatch.context() as patch:
+        for method in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(hits), method, lambda *_: pytest.fail("the graph was collected"))
+        found = candidate_centrality(hits.selectExpr("*", "1 AS score"))
+    assert_same_rows(found, centrality_by_looping(mentions))
+
+
 def test_adjusted_polarity_equals_ten_plain_steps(spark, awkward_dir, either_plan):
     sql = f"""SELECT user_id, candidate, polarity FROM ({COMPLETE_OPINIONS})
               WHERE user_id <> '[deleted]'"""
