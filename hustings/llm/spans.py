@@ -43,7 +43,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return F.concat(F.array(F.lit(0)), let(F.transform(firsts, scan_block), carry_over))
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: str | Column) -> Column:
     """The spans of a pattern's leftmost matches that do not overlap, each with its ``value``."""
 
     def place(values: Column, gaps: Column) -> Column:

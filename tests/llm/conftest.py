@@ -8,7 +8,7 @@ from tests.llm.corpora import DOCUMENTS, prose
 # Names of the operators' own output and working columns.
 CLASHING = """ids decoded n_tokens matches removed spans fingerprint SCORE lang_pred size shard slot
     count key row note text_hash term label words draw _record _key _cuts _terms _text_hash _doc_id
-    _statistics a.b""".split()
+    _statistics a.b secrets document piece trigram _document _rules""".split()
 
 
 @pytest.fixture(scope="session")
