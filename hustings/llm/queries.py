@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.llm import pieces
+from hustings.llm.clustering import KMeans, cluster_vectors
 from hustings.llm.decontamination import mark_contamination
 from hustings.llm.language_id import fit_languages
+from hustings.llm.lexical_search import rank_documents
 from hustings.llm.neighbours import nearest_neighbours
 from hustings.llm.personal_data import KINDS
 from hustings.llm.quality import fit_rules
 from hustings.llm.repeated_spans import remove_repeated_spans
 from hustings.llm.sanitisation import TERM_KIND, sanitise
+from hustings.llm.secret_scan import BASE_RULES, find_secrets
 from hustings.llm.sharding import assign_shards
 from hustings.llm.simhash import near_duplicate_groups
 from hustings.llm.token_counts import count_tokens
@@ -24,6 +27,8 @@ NEIGHBOURS, QUERY_EVERY = 20, 20
 CONTEXT_TOKENS = 4096
 GOOD_FROM = 0.3
 SHARDS = 8
+BEST_DOCUMENTS = 20
+CLUSTERING = KMeans(clusters=40, dimensions=64, steps=5, scale=256, seed=2)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -132,6 +137,47 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's secrets: counts and a digest of the generic kinds, and the spans of all kinds."""
+    kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*names))
+
+    def listed(spans: Column) -> Column:
+        def spelled(span: Column) -> Column:
+            return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+        return F.array_join(F.transform(spans, spelled), ",")
+
+    return find_secrets(_texts(spark, folder)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the 20 documents that its words point to most, by BM25."""
+    items = read_table(spark, folder, "benchmark")
+    return rank_documents(_texts(spark, folder), items, BEST_DOCUMENTS)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster among 40, its distance, the inertias, and its centroid's digest."""
+    found = cluster_vectors(read_table(spark, folder, "embeddings"), CLUSTERING)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(found.inertia).cast("long").alias("inertia"),
+        digest.alias("centroid_sha256"),
+    )
+    described = found.members.join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents")).select("doc_id", "text")
 

@@ -22,3 +22,30 @@ BENCHMARK_CONTAMINATION = f"""
            coalesce(list(item_id ORDER BY item_id NULLS FIRST) FILTER (containment > 0), [])
                AS item_ids
     FROM documents LEFT JOIN contained USING (doc_id) GROUP BY doc_id"""
+
+
+def term_counts(table: str, key: str) -> str:
+    folded = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    terms = rf"regexp_extract_all({folded}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
+    return f"""
+        SELECT {key}, term, count(*) AS uses, sum(count(*)) OVER (PARTITION BY {key}) AS length
+        FROM (SELECT {key}, unnest({terms}) AS term FROM {table}) GROUP BY {key}, term"""
+
+
+RANKED_DOCUMENTS = f"""
+    WITH held AS ({term_counts("documents", "doc_id")}),
+    asked AS ({term_counts("(SELECT DISTINCT item_id, text FROM benchmark)", "item_id, text")}),
+    corpus AS (SELECT count(DISTINCT doc_id) AS documents, sum(uses) AS terms FROM held),
+    gains AS (
+        SELECT doc_id, term, count(*) OVER (PARTITION BY term) AS holders,
+               floor(1000 * ln((2 * documents + 2) / (2 * holders + 1)))::BIGINT AS weight,
+               1000000000 * uses // (1000 * uses + 12 * (75 + 25 * length * documents // terms))
+                   AS impact
+        FROM held, corpus),
+    scored AS (
+        SELECT item_id, text, doc_id, sum(uses * weight * impact)::BIGINT AS score
+        FROM asked JOIN gains USING (term) GROUP BY item_id, text, doc_id HAVING score > 0)
+    SELECT item_id,
+           row_number() OVER (PARTITION BY item_id, text ORDER BY score DESC, doc_id)::INT AS rank,
+           doc_id, score
+    FROM scored QUALIFY rank <= 20"""
