@@ -18,6 +18,18 @@ ARCHIVE_ITEM = (
     "title STRING, selftext STRING"
 )
 QUARANTINE = f"{ARCHIVE_RESPONSES}, reason STRING"
+BAD_FILES = "run_no INT, file_name STRING, reason STRING, detail STRING"
+LEDGER = (
+    "run_no INT, file_name STRING, status STRING, "
+    "rows_read BIGINT, rows_matched BIGINT, keys_added BIGINT"
+)
+MARKS = "user_id STRING, posted_at TIMESTAMP"
+FILED_SIGHTINGS = f"{SUBMISSIONS}, filed_on DATE"
+INDEX_ENTRIES = "word STRING, created_utc BIGINT, post_id BIGINT, increment BIGINT, shelf INT"
+INDEXED_POSTS = (
+    "post_id BIGINT, author STRING, created_utc BIGINT, score BIGINT, title STRING, "
+    "fetched_at TIMESTAMP, increment BIGINT, replaces BIGINT"
+)
 LABELLED_POSTS = "row_ord BIGINT, text STRING, label STRING"
 CATALOG = "query_ord BIGINT, candidate STRING, query_text STRING"
 LEXICON = "word STRING, valence DECIMAL(5,3), subjectivity DECIMAL(4,3)"

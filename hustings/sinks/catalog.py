@@ -1,5 +1,7 @@
 """Names in the table catalog, under which any SQL reader finds a table's current rows."""
 
+import zlib
+
 from hustings.sinks.versioned import COMMITS, VersionedTable
 
 
@@ -11,11 +13,12 @@ def expose(table: VersionedTable, name: str) -> None:
     that stays open while others write needs ``REFRESH TABLE`` on those two, or
     ``spark.sql.metadataCacheTTLSeconds``.
     """
-    spark, suffix = table.spark, table.identity()[:8]
+    spark, schema = table.spark, table.file_schema
+    suffix = f"{zlib.crc32((table.identity() + schema.toDDL()).encode()):08x}"
     files, commits = quoted(f"{name}_files_{suffix}"), quoted(f"{name}_commits_{suffix}")
     for external, columns, source, path in (
         (commits, "snapshot INT, batch INT", "json", f"{table.uri}/{COMMITS}"),
-        (files, table.file_schema.toDDL(), "parquet", table.uri),
+        (files, schema.toDDL(), "parquet", table.uri),
     ):
         storage = f"USING {source} LOCATION {literal(path)}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {external} ({columns}) {storage}")
@@ -24,7 +27,7 @@ def expose(table: VersionedTable, name: str) -> None:
         f"""CREATE OR REPLACE VIEW {quoted(name)} AS
             WITH latest AS (
                 SELECT * FROM {commits} WHERE snapshot = (SELECT max(snapshot) FROM {commits}))
-            SELECT {", ".join(map(quoted, table.schema.names))} FROM {files}
+            SELECT * EXCEPT (snapshot, batch) FROM {files}
             WHERE snapshot = (SELECT max(snapshot) FROM {commits})
               AND array_contains((SELECT collect_list(batch) FROM latest), batch)"""
     )

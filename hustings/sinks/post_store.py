@@ -1,48 +1,58 @@
 """The post store: every scored post once, under a key that is never given up."""
 
 import math
-from collections.abc import Callable, Iterable
-from itertools import accumulate
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings import schemas
-from hustings.functions.keys import key_month
-from hustings.operators.sizing import estimated_bytes, is_small, writer_count
+from hustings.figures import Figures, RowCounter
+from hustings.functions.dates import day_of, month_start, week_start
+from hustings.operators.sizing import estimated_bytes, writer_count
 from hustings.scratch import cached
+from hustings.sinks.key_table import KeyTable
+from hustings.sinks.marks import Marks
 from hustings.sinks.versioned import Version, VersionedTable
 
 FILE_BYTES = 256 << 20
 # About what a post takes besides its key and text.
 _OTHER_BYTES = 64
+_MARKS = "_marks.json"
+_SIZES = pa.schema({"day": pa.int32(), "posts": pa.int64(), "bytes": pa.int64()})
 
 
 class PostStore(VersionedTable):
     """One row per ``pk``. The row that is stored first stays.
 
-    The store is partitioned by the month written in the key, so looking for known keys reads one
-    column of only those months that a batch touches. Every job writes it in the same layout, with
-    about one file for each task and one more for each month.
+    Posts lie in a folder for the month of ``posted_at``, in order of their day, so a filter on the
+    day, week or month skips the rest. Every job writes that layout, with about one file for each
+    task and one more for each month. Known keys are found in :attr:`keys`, which goes by the keys
+    alone, so it does no harm if a row's key and time disagree.
     """
 
+    derived_columns = "posted_on DATE, posted_week DATE, posted_month DATE"
+
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.POSTS, {"key_month": key_month("pk")})
+        super().__init__(spark, path, schemas.POSTS)
+        self.keys = KeyTable(self)
 
     def load(self, posts: DataFrame) -> None:
         """Add scored posts with distinct keys, such as an existing history, unless stored."""
-        if self.version() is None:
-            self.append(_in_even_files(posts, _bytes_per_month(posts)))
+        self.create()
+        if self.version() is None and self.marks() is None:
+            self.add(posts)
             return
         # Keys are compared on their own, so that the texts of known posts are never even read.
-        unknown = posts.select("pk").join(self.read().select("pk"), "pk", "left_anti")
-        with cached(unknown) as keys:
+        taken = self._with_marked_keys(self.read().select("pk"), posts)
+        with cached(posts.select("pk").join(taken, "pk", "left_anti")) as keys:
             if keys.count():
-                new = posts.join(keys, "pk", "left_semi")
-                self.append(_in_even_files(new, _bytes_per_month(new)))
+                self.add(posts.join(keys, "pk", "left_semi"))
 
-    def add_new(self, posts: DataFrame, score: Callable[[DataFrame], DataFrame]) -> None:
-        """Add those of a batch of unscored posts with distinct keys that are not stored yet.
+    def add_new(self, posts: DataFrame, score: Callable[[DataFrame], DataFrame]) -> Figures:
+        """Add those of a batch of unscored posts with distinct keys that are :meth:`admissible`.
 
         ``score`` maps posts to their ``pk``, ``polarity`` and ``subjectivity``. That is the
         expensive step, so it gets only the posts that are new. A batch that comes partitioned by
@@ -50,54 +60,96 @@ class PostStore(VersionedTable):
         """
         self.create()
         with cached(posts) as batch:
-            if months := _bytes_per_month(batch):
-                new = batch.join(self._known_keys(batch, list(months)), "pk", "left_anti")
-                self.append(_in_even_files(batch.join(score(new), "pk"), months))
+            days, marks = _sizes_per_day(batch), self.marks()
+            if not days:
+                return Figures()
+            scored = batch.join(score(self.admissible(batch)), "pk")
+            added = RowCounter(_in_even_files(scored, days))
+            self.append(added.rows)
+            return Figures(
+                keys_matched=pc.sum(days["posts"]).as_py(),
+                keys_added=added.total(),
+                kept_out=marks.marked_keys(batch).count() if marks else 0,
+            )
+
+    def admissible(self, posts: DataFrame) -> DataFrame:
+        """Those of some saved or cached posts that are neither stored nor marked as withdrawn."""
+        taken = self._with_marked_keys(self.keys.known(posts.select("pk")), posts)
+        return posts.join(taken, "pk", "left_anti")
+
+    def add(self, posts: DataFrame, like: DataFrame | None = None) -> None:
+        """Add scored posts that are known to be admissible. ``like`` has them before scoring."""
+        self.append(_in_even_files(posts, _sizes_per_day(posts if like is None else like)))
 
     def rewrite(self, posts: DataFrame) -> Version:
         """Make ``posts``, a revised edition of the stored ones, the whole store."""
-        return self.replace(_in_even_files(posts, _bytes_per_month(self.read())))
+        return self.replace(_in_even_files(posts, _sizes_per_day(self.read())))
 
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
         """Rewrite the small files that appends leave into ones of about ``file_bytes`` on disk."""
         if file_bytes < 1:
             raise ValueError("the size of a file must be positive")
         posts = self.read()
-        if months := _bytes_per_month(posts):
+        if days := _sizes_per_day(posts):
             tasks = math.ceil(estimated_bytes(self._scan()) / file_bytes)
-            self.replace(_in_even_files(posts, months, tasks))
-
-    def _known_keys(self, batch: DataFrame, months: list[str]) -> DataFrame:
-        """Stored keys, among them all that the batch holds."""
-        stored = self._scan().where(F.col("key_month").isin(months)).select("pk")
-        keys = batch.select("pk")
-        if is_small(keys) and not is_small(stored):
-            # An anti join cannot broadcast its left side; this spares shuffling the stored keys.
-            return stored.join(F.broadcast(keys), "pk", "left_semi")
-        return stored
-
+            self.replace(_in_even_files(posts, days, tasks))
 
-def _bytes_per_month(posts: DataFrame) -> dict[str, int]:
+    def heed(self, marks: Marks) -> None:
+        """Keep marked posts out from now on. The store remembers this, so every job does."""
+        self.create()
+        if (heeded := self.marks()) is None:
+            self._folder.write_json(_MARKS, {"location": marks.uri})
+        elif heeded.uri != marks.uri:
+            raise ValueError(f"the marks of {self.uri} are at {heeded.uri}, not {marks.uri}")
+
+    def marks(self) -> Marks | None:
+        if not self._folder.exists(_MARKS):
+            return None
+        return Marks(self.spark, self._folder.read_json(_MARKS)["location"])
+
+    def require_layout(self) -> None:
+        """Older stores are filed by the month in the key. They can only be read whole."""
+        if self._folder.glob("snapshot=*/batch=*/key_month=*"):
+            raise ValueError(f"{self.uri} is not filed by date; load it into a new store")
+
+    def _with_marked_keys(self, keys: DataFrame, posts: DataFrame) -> DataFrame:
+        marks = self.marks()
+        return keys.union(marks.marked_keys(posts)) if marks else keys
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        self.require_layout()
+        day = day_of("posted_at")
+        dates = {"posted_on": day, "posted_week": week_start(day), "posted_month": month_start(day)}
+        in_order = rows.withColumns(dates).sortWithinPartitions("posted_month", "posted_on")
+        in_order.write.partitionBy("posted_month").parquet(path)
+
+
+def _sizes_per_day(posts: DataFrame) -> pa.Table:
+    """The ``posts`` and ``bytes`` of each numbered ``day``, in order. The calendar bounds them."""
     size = F.octet_length("pk") + F.coalesce(F.octet_length("text"), F.lit(0)) + _OTHER_BYTES
-    return dict(sorted(posts.groupBy(key_month("pk")).agg(F.sum(size)).collect()))
+    by_day = posts.groupBy(F.unix_date(day_of("posted_at")).alias("day"))
+    sizes = by_day.agg(F.count("*").alias("posts"), F.sum(size).alias("bytes")).collect()
+    return pa.Table.from_pylist([row.asDict() for row in sizes], _SIZES).sort_by("day")
 
 
-def _in_even_files(posts: DataFrame, months: dict[str, int], tasks: int | None = None) -> DataFrame:
-    """Lay the months end to end by their sizes and give each task an equal stretch of them.
+def _in_even_files(posts: DataFrame, days: pa.Table, tasks: int | None = None) -> DataFrame:
+    """Lay the days end to end by their sizes and give each task an equal stretch of them.
 
     Partitioning by key would make every task write a small file for every month, and partitioning
-    by month would leave the current month, which is most of a batch, to a single task. Posts of a
-    month that is not listed are dealt to all tasks.
+    by day would leave the current day, which is most of a batch, to a single task. Posts of a day
+    that is not listed are dealt to all tasks.
     """
-    if not months:
+    if not days:
         return posts
-
-    def of_month(values: Iterable[int]) -> Column:
-        entries = ", ".join(f"'{month}', {value}L" for month, value in zip(months, values))
-        return F.expr(f"map({entries})")[key_month("pk")]
-
-    *starts, total = accumulate(months.values(), initial=0)
-    tasks, draw = tasks or writer_count(posts.sparkSession, total), F.xxhash64("pk")
-    in_month = of_month(starts) + F.pmod(draw, of_month(months.values()))
-    place = F.coalesce(in_month, F.pmod(draw, F.lit(total)))
-    return posts.repartitionById(tasks, F.floor(place / total * tasks).cast("int"))
+    ends = pc.cumulative_sum(days["bytes"])
+    stretches = pa.table({"_day": days["day"], "_end": ends, "_bytes": days["bytes"]})
+    stretches = F.broadcast(posts.sparkSession.createDataFrame(stretches))
+    total, draw = ends[-1].as_py(), F.xxhash64("pk")
+    tasks = tasks or writer_count(posts.sparkSession, total)
+    place = F.coalesce(F.col("_end") - 1 - F.pmod(draw, "_bytes"), F.pmod(draw, F.lit(total)))
+    return (
+        posts.join(stretches, F.unix_date(day_of("posted_at")).eqNullSafe(F.col("_day")), "left")
+        .select(*posts.columns, F.floor(place / total * tasks).cast("int").alias("_task"))
+        .repartitionById(tasks, "_task")
+        .drop("_task")
+    )

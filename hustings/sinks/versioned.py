@@ -9,11 +9,10 @@ keeps showing the version that it was read from.
 
 import re
 import uuid
-from collections.abc import Mapping
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,19 +43,15 @@ class Version(NamedTuple):
 
 
 class VersionedTable:
-    """A table with a fixed schema. ``partitions`` derives text columns to split each write by."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType,
-        partitions: Mapping[str, Column] | None = None,
-    ):
+    """A table with a fixed schema."""
+
+    # Columns that are worked out from the others as the files are written, for scans to skip by.
+    derived_columns = ""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._folder = Folder(spark, path)
-        self._partitions = dict(partitions or {})
         self._own_writes: set[Version] = set()
 
     @property
@@ -65,11 +60,9 @@ class VersionedTable:
 
     @property
     def file_schema(self) -> StructType:
-        """The table's columns, followed by those that its folders are named by."""
-        schema = StructType(list(self.schema)).add("snapshot", "integer").add("batch", "integer")
-        for name in self._partitions:
-            schema.add(name, "string")
-        return schema
+        """The table's columns, the derived ones, and the two that say which write made a file."""
+        added = ", ".join(filter(None, [self.derived_columns, "snapshot INT, batch INT"]))
+        return StructType([*self.schema, *StructType.fromDDL(added)])
 
     def exists(self) -> bool:
         return self._folder.exists(_DEFINITION)
@@ -148,8 +141,7 @@ class VersionedTable:
         typed = rows.selectExpr(
             *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
         )
-        writer = typed.withColumns(self._partitions).write.partitionBy(*self._partitions)
-        writer.parquet(self._folder / version.folder)
+        self._write_files(typed, self._folder / version.folder)
         # A slow run that the next one has overtaken would store its keys a second time.
         if self.version() != previous:
             raise OvertakenError(f"{self._folder.path} changed while it was being written to")
@@ -159,8 +151,12 @@ class VersionedTable:
         self.spark._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
         return version
 
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        """A subclass may add its ``derived_columns`` here, sort the rows and split them up."""
+        rows.write.parquet(path)
+
     def _scan(self, version: Version | None = None, after: Version | None = None) -> DataFrame:
-        """Like :meth:`read`, but with the partition columns and the ``batch`` number."""
+        """Like :meth:`read`, but with the derived columns and the ``batch`` number."""
         self._require()
         complete = self._complete_writes()
         version = version or max(complete, default=None)

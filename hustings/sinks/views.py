@@ -2,9 +2,13 @@
 
 A view that other sessions can read must be SQL text, so the figures of
 :mod:`hustings.operators.approval` are stated here once more. The tests hold the two together.
+
+Each view's date is a column of the store's files and not an expression, so a filter on it reaches
+the scan. A month, or one day or week, opens only its folders. A range of days or weeks reads the
+footers of the other files too, but none of their rows.
 """
 
-from hustings.functions.dates import DAILY, MONTHLY, SECONDS_PER_DAY, WEEKLY
+from hustings.functions.dates import DAILY, MONTHLY, WEEKLY
 from hustings.functions.exact import POLARITY_SCALE
 from hustings.functions.opinion import APPROVES, DISAPPROVES, SUBJECTIVITY_CUTOFF
 from hustings.sinks.catalog import expose, quoted
@@ -19,6 +23,7 @@ def define_views(store: PostStore, database: str | None = None) -> None:
     They read whatever the store holds when they are queried, and need none of this library's code.
     They last as long as the session's table catalog does.
     """
+    store.require_layout()
     spark, prefix = store.spark, f"{database}." if database else ""
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
@@ -30,15 +35,19 @@ def define_views(store: PostStore, database: str | None = None) -> None:
 
 
 def _statements(posts: str) -> dict[str, str]:
+    # Always true. Given a day or a week, Catalyst folds this into a choice of folders.
+    in_their_folders = """
+        posted_month <=> trunc(posted_on, 'month') AND (posted_month IS NULL OR
+        posted_month >= trunc(posted_week, 'month') AND posted_month <= date_add(posted_week, 6))"""
     sides = f"""
-        SELECT candidate,
-               date_from_unix_date(int(floor(unix_seconds(posted_at) / {SECONDS_PER_DAY}))) AS date,
+        SELECT candidate, posted_on AS date, posted_week, posted_month,
                if(polarity > 0, '{APPROVES}', '{DISAPPROVES}') AS opinion,
                sum(votes) AS votes, sum(if(polarity > 0, votes, -votes)) AS votes_opinion,
                sum(votes * bigint(rint(polarity * {POLARITY_SCALE}))) AS weight
-        FROM {posts} WHERE polarity != 0 AND subjectivity < {SUBJECTIVITY_CUTOFF}
+        FROM {posts}
+        WHERE polarity != 0 AND subjectivity < {SUBJECTIVITY_CUTOFF} AND {in_their_folders}
         GROUP BY ALL"""
-    dated = f"SELECT * FROM ({sides}) WHERE candidate IS NOT NULL AND date IS NOT NULL"
+    dated = f"SELECT * FROM ({sides}) WHERE candidate IS NOT NULL AND posted_month IS NOT NULL"
     shares = f"""
         SELECT candidate, date, opinion, votes, votes_opinion,
                {_ratio("weight", POLARITY_SCALE, 2)} AS weighted_votes_opinion, total_votes,
@@ -60,9 +69,9 @@ def _statements(posts: str) -> dict[str, str]:
             SELECT candidate, {start} AS {name},
                    {_ratio("sum(credited)", "sum(total)", 3)} AS votes_opinion_pct,
                    sum(total) AS total_votes
-            FROM (SELECT candidate, date, sum(votes) AS total,
+            FROM (SELECT candidate, date, {start}, sum(votes) AS total,
                          sum(if(opinion = '{APPROVES}' AND votes > 0, votes, 0)) AS credited
-                  FROM ({dated}) GROUP BY candidate, date HAVING max(votes) > 0)
+                  FROM ({dated}) GROUP BY candidate, date, {start} HAVING max(votes) > 0)
             GROUP BY ALL"""
 
     def stacked(periods: str, start: str, time_frame: str) -> str:
@@ -71,11 +80,12 @@ def _statements(posts: str) -> dict[str, str]:
                    NULL, '{time_frame}'
             FROM ({periods})"""
 
-    weekly = of_periods("next_day(date_sub(date, 7), 'Sunday')", "start_of_week")
-    monthly = of_periods("trunc(date, 'month')", "month_year")
+    weekly = of_periods("posted_week", "start_of_week")
+    monthly = of_periods("posted_month", "month_year")
     return {
         "daily_opinion": f"""
-            SELECT * EXCEPT (weight), weight / {POLARITY_SCALE} AS weighted_votes_opinion
+            SELECT candidate, date, opinion, votes, votes_opinion,
+                   weight / {POLARITY_SCALE} AS weighted_votes_opinion
             FROM ({sides})""",
         "daily_shares": shares,
         "daily_approval": daily,

@@ -6,13 +6,15 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 from decimal import Decimal
 from itertools import count
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from hustings.functions.keys import post_key
 from hustings.sources.tables import TABLE_SCHEMAS
 
 CATALOG = [(1, "Ada", "ada"), (2, "Bo", "bo")]
@@ -70,6 +72,33 @@ def response(response_id, body, candidate="Ada", day="2024-06-29"):
     return (response_id, candidate, candidate.lower(), epoch(day), epoch(day) + 86_400, text)
 
 
+def forum(spark: SparkSession, posts: int) -> DataFrame:
+    """Sightings of six words each, 1,000 a day from the start of 2024. Ten share a word run<n>."""
+    return spark.range(posts).selectExpr(
+        "id AS post_id",
+        "'ann' AS author",
+        f"{epoch('2024-01-01')} + id * 864 div 10 AS created_utc",
+        "2L AS score",
+        "concat('Ada run', id div 10) AS title",
+        "concat('a', id % 11, ' b', id % 101, ' c', id % 1009, ' d', id % 10007) AS selftext",
+        "timestamp_seconds(created_utc) AS fetched_at",
+    )
+
+
+def history(spark: SparkSession, first: int, stop: int) -> DataFrame:
+    """Scored posts, 100 a day from the start of 2024, each with its number as its votes."""
+    posts = spark.range(first, stop).selectExpr(
+        "'ann' AS user_id",
+        f"timestamp_seconds({epoch('2024-01-01')} + id * 864) AS posted_at",
+        "'text' AS text",
+        "id AS votes",
+        "'Ada' AS candidate",
+        "0.5D AS polarity",
+        "0.1D AS subjectivity",
+    )
+    return posts.select(post_key("user_id", "posted_at", "candidate").alias("pk"), "*")
+
+
 def write_tables(folder, **rows) -> str:
     rows = {"entity_queries": CATALOG, "lexicon": LEXICON, "modifiers": MODIFIERS} | rows
     for name in TABLE_SCHEMAS:
@@ -118,22 +147,44 @@ def assert_same_rows(actual, expected) -> None:
 
 def shuffles(rows: DataFrame) -> list[tuple[list[str], int]]:
     """Compute the rows, and give the columns and the row count of each shuffle that it took."""
+    return [
+        ([column.name() for column in _each(node.output())], _metric(node, "shuffleRecordsWritten"))
+        for node in _executed(rows)
+        if node.nodeName() == "Exchange"
+    ]
+
+
+class Scanned(NamedTuple):
+    files: int
+    rows: int
+
 
-    def each(sequence) -> list:
-        return [sequence.apply(at) for at in range(sequence.size())]
+def scanned(rows: DataFrame) -> Scanned:
+    """Compute the rows, and give how many Parquet files that opened and how many rows it read."""
+    scans = [node for node in _executed(rows) if node.nodeName().startswith("Scan parquet")]
+    totals = (sum(_metric(scan, name) for scan in scans) for name in ("numFiles", "numOutputRows"))
+    return Scanned(*totals)
 
-    def below(node) -> Iterator[tuple[list[str], int]]:
+
+def _executed(rows: DataFrame) -> Iterator:
+    def below(node) -> Iterator:
+        yield node
         name = node.nodeName()
-        if name == "Exchange":
-            written = node.metrics().apply("shuffleRecordsWritten").value()
-            yield [column.name() for column in each(node.output())], written
         if name == "AdaptiveSparkPlan":
             yield from below(node.executedPlan())
-        for child in [node.plan()] if name.endswith("QueryStage") else each(node.children()):
+        for child in [node.plan()] if name.endswith("QueryStage") else _each(node.children()):
             yield from below(child)
 
     rows.collect()
-    return list(below(rows._jdf.queryExecution().executedPlan()))
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def _each(sequence) -> list:
+    return [sequence.apply(at) for at in range(sequence.size())]
+
+
+def _metric(node, name: str) -> int:
+    return node.metrics().apply(name).value()
 
 
 def _order(row: tuple) -> list:

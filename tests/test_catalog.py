@@ -1,9 +1,12 @@
 """What other sessions see by name, with plain SQL and none of the library's code."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from hustings.functions.keys import key_month
 from hustings.operators.approval import VIEWS, day_tallies
 from hustings.operators.summary import SummaryError
 from hustings.plans.publish import refresh_summary
@@ -13,7 +16,7 @@ from hustings.sinks.post_store import PostStore
 from hustings.sinks.versioned import VersionedTable
 from hustings.sinks.views import define_views
 from hustings.sources.tables import Tables
-from tests.support import assert_same_rows, post, rows_of
+from tests.support import assert_same_rows, history, post, rows_of, scanned
 
 
 def test_all_six_views_equal_the_operators_after_an_append(spark, awkward_dir, tmp_path):
@@ -29,6 +32,61 @@ def test_all_six_views_equal_the_operators_after_an_append(spark, awkward_dir, t
         assert_same_rows(found, expected)
 
 
+@pytest.fixture(scope="module")
+def year(spark, tmp_path_factory):
+    """A year of posts behind views. One of 29 June has a key of January, and one has no time."""
+    time = "CASE votes WHEN 7 THEN TIMESTAMP '2024-06-29 23:59:59Z' WHEN 8 THEN NULL"
+    posts = history(spark, 0, 36_600).withColumn("posted_at", F.expr(f"{time} ELSE posted_at END"))
+    store = PostStore(spark, tmp_path_factory.mktemp("year"))
+    store.load(posts)
+    define_views(store, "year")
+    return posts
+
+
+@pytest.mark.parametrize(
+    ("view", "condition", "opened_months", "read_months"),
+    [
+        ("daily_opinion", "date = '2024-06-29'", 1, 1),
+        ("daily_shares", "date = '2024-06-29'", 1, 1),
+        ("daily_approval", "date = '2024-06-29'", 1, 1),
+        ("daily_approval", "date >= '2024-12-25'", 12, 1),
+        ("weekly_approval", "start_of_week = '2024-06-30'", 2, 2),
+        ("monthly_approval", "month_year >= '2024-11-01'", 2, 2),
+        ("all_time_frames", "date = '2024-09-01'", 3, 3),
+    ],
+)
+def test_a_filter_on_the_date_skips_the_other_months(
+    spark, year, view, condition, opened_months, read_months
+):
+    found = spark.newSession().sql(f"SELECT * FROM year.{view} WHERE {condition}")
+    files, rows = scanned(found)
+    assert files <= opened_months and 0 < rows <= 3_101 * read_months
+    assert_same_rows(found, VIEWS[view](day_tallies(year)).where(condition))
+
+
+def test_one_day_of_a_busy_month_reads_about_that_day(spark, tmp_path):
+    store = PostStore(spark, tmp_path)
+    store.load(history(spark, 0, 3_000))
+    store.compact(file_bytes=4_000)
+    define_views(store, "busy")
+    one_day = spark.sql("SELECT * FROM busy.daily_approval WHERE date = '2024-01-09'")
+    assert 100 <= scanned(one_day).rows < 700
+
+
+def test_a_store_filed_by_its_keys_can_only_be_loaded_into_a_new_one(spark, tmp_path):
+    def write_by_key(rows, path):
+        rows.withColumn("key_month", key_month("pk")).write.partitionBy("key_month").parquet(path)
+
+    older, newer = (PostStore(spark, tmp_path / name) for name in ("older", "newer"))
+    with mock.patch.object(older, "_write_files", write_by_key):
+        older.load(history(spark, 1, 5))
+    for use in (lambda: define_views(older), lambda: older.load(history(spark, 5, 6))):
+        with pytest.raises(ValueError, match="load it into a new store"):
+            use()
+    newer.load(older.read())
+    assert_same_rows(newer.read(), history(spark, 1, 5))
+
+
 def test_a_name_shows_only_complete_writes_of_the_latest_snapshot(spark, tmp_path):
     path = f"{tmp_path}/it's a table"
     table = VersionedTable(spark, path, "id BIGINT")
