@@ -39,8 +39,8 @@ def search(submissions: DataFrame, query_text: str, days: DayRange | None = None
     """
     terms = word_set(F.lit(query_text))
     # A substring test rules out most posts at a fraction of the cost of tokenising them.
-    may_match = F.contains(F.lower(_searched_text()), F.array_max(terms))
-    matches = may_match & holds_all(words(_searched_text()), terms)
+    may_match = F.contains(F.lower(searched_text()), F.array_max(terms))
+    matches = may_match & holds_all(words(searched_text()), terms)
     posted_at = F.timestamp_seconds("created_utc").alias("posted_at")
     hit = F.struct("author", posted_at, "score", "title").alias("hit")
     searched = submissions.where(days.holds("created_utc")) if days else submissions
@@ -99,7 +99,7 @@ def with_content(hits: DataFrame, submissions: DataFrame) -> DataFrame:
     return hits.join(content, SIGHTING)
 
 
-def _searched_text() -> Column:
+def searched_text() -> Column:
     return F.concat_ws(" ", "title", "selftext")
 
 
@@ -121,21 +121,20 @@ def _with_catalog_words(submissions: DataFrame, catalog: DataFrame) -> DataFrame
     joined back to itself, so there each post keeps all of its words instead.
     """
     vocabulary = usable_queries(catalog).select(F.explode("terms").alias("word"))
-    post_words = words(_searched_text())
+    post_words = words(searched_text())
     if len(inlined := vocabulary.take(_MOST_INLINED_WORDS + 1)) <= _MOST_INLINED_WORDS:
         listed = sorted({row.word for row in inlined})
         found = F.array_distinct(F.filter(post_words, lambda word: word.isin(listed)))
         return spread(submissions).withColumn("found", found)
     if submissions.isStreaming:
         return submissions.withColumn("found", F.array_distinct(post_words))
-    distinct = distinct_sightings(submissions)
     found = (
-        distinct.select(*SIGHTING, F.explode(F.array_distinct(post_words)).alias("word"))
+        submissions.select(*SIGHTING, F.explode(F.array_distinct(post_words)).alias("word"))
         .join(broadcast_if_small(vocabulary, like=catalog), "word", "left_semi")
         .groupBy(*SIGHTING)
         .agg(F.collect_set("word").alias("found"))
     )
-    return distinct.join(found, SIGHTING, "left")
+    return submissions.join(found, SIGHTING, "left")
 
 
 def _join_queries(posts: DataFrame, catalog: DataFrame) -> DataFrame:

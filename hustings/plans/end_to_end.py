@@ -21,9 +21,9 @@ def ingest_and_publish(
     database: str | None = None,
 ) -> None:
     """The three-hourly job: store the new posts, define the views, publish and mark success."""
-    ingest(tables, store, newest)
+    figures = {"landed": ingest(tables, store, newest)}
     define_views(store, database)
-    publish_store(store, dashboard)
+    publish_store(store, dashboard, figures=figures)
 
 
 def rebuild_from_raw(
@@ -35,7 +35,7 @@ def rebuild_from_raw(
 ) -> None:
     """Set up or recover everything. Live posts go first, so they win over the archive's."""
     store.create()
-    ingest(tables, store)
-    backfill_from_archive(tables, store, days)
+    figures = {"landed": ingest(tables, store)}
+    figures["archive"] = backfill_from_archive(tables, store, days)
     define_views(store, database)
-    publish_store(store, dashboard)
+    publish_store(store, dashboard, figures=figures)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from hustings.figures import Figures, RowCounter
 from hustings.operators.posts import earliest_sightings, live_posts
 from hustings.operators.search import match_sightings, newest_hits
 from hustings.operators.sentiment import text_scores
@@ -9,26 +10,29 @@ from hustings.sinks.post_store import PostStore
 from hustings.sources.tables import Tables
 
 
-def ingest(tables: Tables, store: PostStore, newest: int | None = None) -> None:
+def ingest(tables: Tables, store: PostStore, newest: int | None = None) -> Figures:
     """Add the landed posts that match the catalog to the store, creating it if need be.
 
     ``newest`` keeps only that many posts per query, as a capped live search would. By default
     every match is stored.
     """
-    ingest_batch(tables.submissions, tables, store, newest)
+    return ingest_batch(tables.submissions, tables, store, newest)
 
 
 def ingest_batch(
     submissions: DataFrame, tables: Tables, store: PostStore, newest: int | None = None
-) -> None:
+) -> Figures:
     """Like :func:`ingest`, for sightings that the caller has read."""
+    read = RowCounter(submissions)
     if newest is None:
-        hits = match_sightings(submissions, tables.catalog)
+        found = match_sightings(read.rows, tables.catalog)
     else:
-        hits = newest_hits(match_sightings(earliest_sightings(submissions), tables.catalog), newest)
-    score_and_store(live_posts(hits), tables, store)
+        found = newest_hits(match_sightings(earliest_sightings(read.rows), tables.catalog), newest)
+    hits = RowCounter(found)
+    figures = score_and_store(live_posts(hits.rows), tables, store)
+    return figures._replace(rows_read=read.total(), hits=hits.total())
 
 
-def score_and_store(posts: DataFrame, tables: Tables, store: PostStore) -> None:
+def score_and_store(posts: DataFrame, tables: Tables, store: PostStore) -> Figures:
     """The last step of every job that adds posts: score those that are new, and append them."""
-    store.add_new(posts, lambda new: text_scores(new, ["pk"], tables.word_lists))
+    return store.add_new(posts, lambda new: text_scores(new, ["pk"], tables.word_lists))

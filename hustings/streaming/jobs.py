@@ -31,9 +31,9 @@ def start_ingest(
 
     def handle(batch: DataFrame) -> None:
         submissions = _with_waiting_rivals(batch, tables) if schedule.batch_bytes else batch
-        ingest_batch(submissions.drop("landed"), tables, store)
+        figures = ingest_batch(submissions.drop("landed"), tables, store)
         if dashboard:
-            publish_store(store, dashboard)
+            publish_store(store, dashboard, figures={"landed": figures})
 
     stream = tables.stream("submissions", schedule.batch_bytes).withColumn("landed", _landed())
     return for_each_batch(stream, handle, schedule)
