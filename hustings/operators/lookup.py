@@ -57,6 +57,14 @@ def sift_apart(
     return rows.join(*sieve, "left_semi"), rows.join(*sieve, "left_anti")
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join on all columns of a saved table, which shuffles few of the rows that stay."""
+    if is_small(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    likely, rest = sift_apart(rows, keys, *keys.columns)
+    return rest.unionByName(likely.join(keys, keys.columns, "left_anti"))
+
+
 def _sieve(
     rows: DataFrame, wanted: DataFrame, keys: tuple[ColumnOrName, ...]
 ) -> tuple[DataFrame, Column]:

@@ -64,6 +64,10 @@ KEYWORD_SEARCH = f"""
 
 DATE_RANGE_SEARCH = f"{KEYWORD_SEARCH} AND {in_backfill_range('created_utc')}"
 
+WORD_INDEX = f"""
+    SELECT DISTINCT unnest({POST_WORDS}) AS word, post_id, {instant("created_utc")} AS posted_at
+    FROM ({EARLIEST_SIGHTINGS})"""
+
 MATCH_CANDIDATES = f"""
     SELECT post_id, query_ord, candidate, author, created_utc, score, fetched_at
     FROM ({hits_of(EARLIEST_SIGHTINGS)})"""
