@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.analytics.coverage import day_windows_report, failed_requests
+from hustings.figures import Figures, RowCounter
 from hustings.functions.dates import DayRange
 from hustings.operators.posts import archive_posts, history_posts
 from hustings.operators.search import ARCHIVE_DAY_LIMIT, best_hits_per_day, with_content
@@ -19,9 +20,12 @@ class BadResponseError(ValueError):
     """An archive response cannot be used, and the caller asked for strictness."""
 
 
-def backfill_from_archive(tables: Tables, store: PostStore, days: DayRange) -> None:
+def backfill_from_archive(tables: Tables, store: PostStore, days: DayRange) -> Figures:
     """Store the upvoted posts of the days from the archive's responses, skipping bad ones."""
-    score_and_store(archive_posts(archive_items(tables.archive_responses), days), tables, store)
+    read = RowCounter(tables.archive_responses)
+    items = RowCounter(archive_items(read.rows))
+    figures = score_and_store(archive_posts(items.rows, days), tables, store)
+    return figures._replace(rows_read=read.total(), hits=items.total())
 
 
 def backfill_from_history(
@@ -38,8 +42,9 @@ def backfill_from_history(
     """
     catalog = tables.catalog if catalog is None else catalog
     with Workspace(tables.spark, "backfill") as workspace:
-        hits = workspace.save(best_hits_per_day(tables.submissions, catalog, days, per_day))
-        in_range = tables.submissions.where(days.holds("created_utc"))
+        submissions = tables.submissions_for(days)
+        hits = workspace.save(best_hits_per_day(submissions, catalog, days, per_day))
+        in_range = submissions.where(days.holds("created_utc"))
         score_and_store(history_posts(with_content(hits, in_range)), tables, store)
         return materialize(day_windows_report(hits, days), "day-windows")
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings import schemas
 from hustings.files import Folder
+from hustings.functions.dates import DayRange
 from hustings.operators.sentiment import WordLists
 from hustings.sinks.post_store import PostStore
+from hustings.sinks.sightings import Sightings
 from hustings.sources import sheets
 
 TABLE_SCHEMAS = {
@@ -81,8 +83,13 @@ class Tables:
 
     @property
     def submissions(self) -> DataFrame:
-        """Raw posts as they landed, one row per sighting."""
-        return self.read("submissions")
+        """Raw posts as they landed, one row per sighting: a table, or sightings filed by day."""
+        return self.submissions_for(None)
+
+    def submissions_for(self, days: DayRange | None) -> DataFrame:
+        """At least the sightings that decide about the posts of these days."""
+        filed = Sightings(self.spark, self.location("submissions"))
+        return filed.of_days(days) if filed.exists() else self.read("submissions")
 
     @property
     def stored_posts(self) -> DataFrame:
