@@ -20,6 +20,18 @@ class Quarantine(VersionedTable):
         self.append(bad)
 
 
+class BadFiles(VersionedTable):
+    """One row for each run and landed file that it could not read. The files stay in place."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, schemas.BAD_FILES)
+
+    def add(self, files: DataFrame) -> None:
+        """List those of the files that have a ``reason``, unless a stopped run has done so."""
+        bad = files.where("reason IS NOT NULL")
+        self.append(bad.join(self.read(), ["run_no", "file_name"], "left_anti"))
+
+
 class Duplicates(VersionedTable):
     """The posts that a repair took out of the store, each with the key of the one that stayed."""
 
