@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.columns import ColumnOrName
 from hustings.functions.dates import DayRange
 from hustings.functions.keys import author_or_deleted, post_key
-from hustings.functions.text import backfill_text, live_text
+from hustings.functions.text import REMOVAL_NOTICES, backfill_text, live_text
+from hustings.operators.lookup import sift
 from hustings.operators.ranking import first_per_key
 
 # A post starts with its author's own vote; backfills keep only posts that got further.
@@ -31,6 +32,24 @@ def latest_sightings(submissions: DataFrame) -> DataFrame:
     return first_per_key(submissions, ["post_id"], [F.desc("fetched_at")])
 
 
+def withdrawal_marks(submissions: DataFrame) -> DataFrame:
+    """Each ``user_id`` and ``posted_at`` under which a withdrawn post was ever seen.
+
+    A post is withdrawn if the body of its last sighting is a removal notice and nothing else. Only
+    about the posts that ever had such a body are shuffled, and never their texts.
+    """
+    is_notice = F.coalesce(F.col("selftext").isin(*REMOVAL_NOTICES), F.lit(False))
+    user_id, posted_at = author_or_deleted("author"), F.timestamp_seconds("created_utc")
+    return (
+        sift(submissions, submissions.where(is_notice), "post_id")
+        .groupBy("post_id", user_id.alias("user_id"), posted_at.alias("posted_at"))
+        .agg(F.max(F.struct("fetched_at", is_notice.alias("is_notice"))).alias("last"))
+        .withColumn("last", F.max("last").over(Window.partitionBy("post_id")))
+        .where("last.is_notice")
+        .select("user_id", "posted_at")
+    )
+
+
 def with_post_key(hits: DataFrame) -> DataFrame:
     """Add ``user_id``, ``posted_at`` and ``pk`` to rows with an author, a time and a candidate."""
     user_id, posted_at = author_or_deleted("author"), F.timestamp_seconds("created_utc")
