@@ -13,6 +13,11 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+# As in ``from_json``, the last value of a repeated name counts. Variants are saved as they are.
+VARIANT_SETTINGS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.variant.inferShreddingSchema": "false",
+}
 # A field name that no body can know.
 _SEAL = f"seal_{secrets.token_hex(8)}"
 
@@ -33,6 +38,16 @@ def archive_items(responses: DataFrame) -> DataFrame:
     )
 
 
+def whole_items(responses: DataFrame) -> DataFrame:
+    """The rows of :func:`archive_items`, each with all that it holds as the variant ``item``.
+
+    Compute them under ``VARIANT_SETTINGS``, or a response that repeats a name gives no rows.
+    """
+    document = F.try_parse_json(F.when(response_items().isNotNull(), F.col("body")))
+    items = F.posexplode(F.try_variant_get(document, "$.data", "array<variant>"))
+    return spread(responses).select("response_id", "candidate", items.alias("item_no", "item"))
+
+
 def with_failure_reason(responses: DataFrame) -> DataFrame:
     """Add ``reason``: ``no_body``, ``malformed``, ``no_data``, or null for a usable response."""
     reason = (
