@@ -2,8 +2,9 @@
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from hustings.operators.sizing import is_small
 from hustings.scratch import new_folder
 
 Scorer = Callable[[str], tuple[float, float]]
+BatchScorer = Callable[[list[str]], Sequence[tuple[float, float]]]
+ModelLoader = Callable[[], BatchScorer]
 
 
 def with_custom_scores(rows: DataFrame, scorer: Scorer) -> DataFrame:
@@ -22,34 +25,82 @@ def with_custom_scores(rows: DataFrame, scorer: Scorer) -> DataFrame:
     The scorer gets one lower-cased text at a time and never sees a null; null text has null
     scores. Texts travel in Arrow batches, and nothing is shuffled.
     """
+    return with_batch_scores(rows, lambda: lambda texts: [tuple(scorer(text)) for text in texts])
+
+
+def with_batch_scores(
+    rows: DataFrame, load: ModelLoader, batch_texts: int = 256, batch_chars: int = 1 << 18
+) -> DataFrame:
+    """Like :func:`with_custom_scores`, for a model that is slow to load and fast on batches.
+
+    ``load`` runs on the executors, once in each task that has a text, so the model itself need not
+    be picklable. It returns a function from a list of texts to their pairs of scores.
+
+    A batch holds texts of similar length: at most ``batch_texts``, and no more than make
+    ``batch_chars`` if all are padded to the longest. A still longer text comes whole and alone.
+    """
+    if min(batch_texts, batch_chars) < 1:
+        raise ValueError("a batch must have room for a text")
+
+    def places_of_batches(texts: pd.Series) -> Iterator[np.ndarray]:
+        lengths = texts.dropna().map(len).sort_values(ascending=False)
+        first = 0
+        while first < len(lengths):
+            size = np.clip(batch_chars // max(lengths.iloc[first], 1), 1, batch_texts)
+            yield lengths.index[first : first + size].to_numpy()
+            first += size
 
     @F.pandas_udf("polarity DOUBLE, subjectivity DOUBLE")
-    def score_batch(texts: pd.Series) -> pd.DataFrame:
-        scores = [(None, None) if pd.isna(text) else tuple(scorer(text)) for text in texts]
-        return pd.DataFrame(scores, columns=["polarity", "subjectivity"], dtype="float64")
+    def score_task(deliveries: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = None
+        for texts in deliveries:
+            scores = np.full((len(texts), 2), np.nan)
+            for places in places_of_batches(texts):
+                model = load() if model is None else model
+                found = np.array(model(texts[places].tolist()), np.float64)
+                if found.shape != (len(places), 2):
+                    raise ValueError(f"{len(places)} texts got scores of shape {found.shape}")
+                scores[places] = found
+            yield pd.DataFrame(scores, columns=["polarity", "subjectivity"])
 
     kept = rows.drop("polarity", "subjectivity")
-    return kept.withColumn("scores", score_batch(F.lower("text"))).select(*kept.columns, "scores.*")
+    return kept.withColumn("scores", score_task(F.lower("text"))).select(*kept.columns, "scores.*")
 
 
-def sign_count_scorer(lexicon: DataFrame) -> Scorer:
-    """A simple scorer that weighs a text's positive pieces against its negative ones.
+def sign_count_model(lexicon: DataFrame) -> ModelLoader:
+    """A simple model that weighs a text's positive pieces against its negative ones.
 
     Pieces are cut at white space and keep their punctuation, so emoticons count. A small lexicon
-    travels with the scorer. A larger one is written to shared storage, from which the workers load
-    it when they score their first text.
+    travels with the tasks. A larger one is written to shared storage and loaded from there.
     """
     signed = lexicon.where("valence != 0").select("word", F.signum("valence").alias("sign"))
-    signs, unread = (dict(signed.collect()), []) if is_small(lexicon) else ({}, _shipped(signed))
+    inlined, files = (dict(signed.collect()), []) if is_small(lexicon) else ({}, _shipped(signed))
     piece_pattern = re.compile(r"[^ \t\r\n]+")
 
-    def score(text: str) -> tuple[float, float]:
-        while unread:
-            with open(SparkFiles.get(unread.pop()), "rb") as lines:
+    def load() -> BatchScorer:
+        signs = dict(inlined)
+        for name in files:
+            with open(SparkFiles.get(name), "rb") as lines:
                 signs.update((entry["word"], entry["sign"]) for entry in map(json.loads, lines))
-        pieces = piece_pattern.findall(text)
-        found = [signs[piece] for piece in pieces if piece in signs]
-        return (sum(found) / len(found), len(found) / len(pieces)) if found else (0.0, 0.0)
+
+        def score(text: str) -> tuple[float, float]:
+            pieces = piece_pattern.findall(text)
+            found = [signs[piece] for piece in pieces if piece in signs]
+            return (sum(found) / len(found), len(found) / len(pieces)) if found else (0.0, 0.0)
+
+        return lambda texts: list(map(score, texts))
+
+    return load
+
+
+def sign_count_scorer(lexicon: DataFrame) -> Scorer:
+    """:func:`sign_count_model` as a function of one text, which loads it on the first call."""
+    load, loaded = sign_count_model(lexicon), []
+
+    def score(text: str) -> tuple[float, float]:
+        if not loaded:
+            loaded.append(load())
+        return loaded[0]([text])[0]
 
     return score
 

@@ -2,9 +2,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from hustings import schemas
-from hustings.operators.custom_scoring import sign_count_scorer, with_custom_scores
+from hustings.operators.custom_scoring import (
+    sign_count_scorer,
+    with_batch_scores,
+    with_custom_scores,
+)
 from hustings.operators.informal_sentiment import informal_scores
 from hustings.operators.sentiment import sentence_polarity, text_scores
 from hustings.queries.scoring import score_with_full_rule_set
@@ -111,6 +116,32 @@ def test_any_scorer_can_be_supplied_and_sees_lower_case_text(make_tables):
     ]
 
 
+def test_a_model_is_loaded_once_in_each_task_with_texts_and_sees_whole_batches(spark):
+    loads = spark.sparkContext.accumulator(0)
+
+    def load():
+        loads.add(1)
+        return lambda texts: [(int(text), len(texts)) for text in texts]
+
+    rows = spark.range(75_000, numPartitions=3).selectExpr("id", "if(id < 50000, id, NULL) AS text")
+    scored = rows_of(with_batch_scores(rows, load, batch_texts=500).drop("text"))
+    assert scored == [(n, n, 500) if n < 50_000 else (n, None, None) for n in range(75_000)]
+    assert loads.value == 2
+
+
+def test_batches_hold_texts_of_similar_length_and_a_very_long_one_comes_whole(spark):
+    lengths = [0, 400, 5, 3_000, 5, 400, 5, 400]
+    rows = spark.createDataFrame([("x" * n,) for n in lengths], "text string").coalesce(1)
+
+    def load():
+        return lambda texts: [(len(text), len(texts)) for text in texts]
+
+    scored = with_batch_scores(rows, load, batch_chars=1_200).drop("text")
+    assert rows_of(scored) == [(0, 4), *[(5, 4)] * 3, *[(400, 3)] * 3, (3_000, 1)]
+    with pytest.raises(PythonException, match="8 texts got scores of shape"):
+        with_batch_scores(rows, lambda: lambda texts: [(0, 0)]).collect()
+
+
 def test_workers_load_a_large_lexicon_from_shared_storage(make_tables, nothing_is_small):
     tables = make_tables(stored_posts=[post(text="good good bad x")])
     scored = with_custom_scores(tables.stored_posts, sign_count_scorer(tables.lexicon))
