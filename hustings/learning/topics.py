@@ -29,9 +29,8 @@ from hustings.scratch import Workspace, materialize
 
 _LEAST_BURSTINESS = 2.5
 _LEAST_CORRELATION, _LEAST_Z_SCORE = 0.02, 3.5
-# Two topical words occur together if at most so many steps lie between them among the post's
-# topical words. A post then has pairs in proportion to its length, however long it is.
-_NEAR = 12
+# With how many other words of its post each word is paired. See _pairs.
+_PARTNERS = 12
 _FEWEST_WORDS_PER_ISSUE = 2
 _KEYWORDS = 6
 
@@ -152,11 +151,12 @@ def _group_words(texts: DataFrame, vocabulary: DataFrame, workspace: Workspace)
 def _words_and_ties(
     texts: DataFrame, vocabulary: DataFrame, total: int, workspace: Workspace
 ) -> tuple[DataFrame, DataFrame]:
-    each_word = texts.select("post", F.posexplode(F.array_distinct("words")).alias("place", "word"))
+    each_word = texts.select("post", F.explode(F.array_distinct("words")).alias("word"))
+    shuffled = F.sort_array(F.collect_list(F.struct(F.xxhash64("post", "word"), "word")))["word"]
     present = workspace.save(
         look_up(each_word, vocabulary, "word", "inner")
         .groupBy("post")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))
+        .agg(shuffled.alias("words"))
         .select("words")
     )
     groups = workspace.save(
@@ -166,22 +166,39 @@ def _words_and_ties(
         .where("share < 1")
         .selectExpr("*", "1L AS words", "sqrt(share / (1 - share)) AS odds")
     )
-    near = present.selectExpr("words", "posexplode(words) AS (place, a)").selectExpr(
-        "a", f"explode(slice(words, place + 2, {_NEAR})) AS b", "1 AS tie"
-    )
-    deviations = "sqrt(share_a * (1 - share_a) * share_b * (1 - share_b))"
-    ties = _with_both_groups(_summed_by_pair(near), groups).selectExpr(
-        "a", "b", f"tie / {max(total, 1)} / {deviations} AS tie"
+    unit = f"({max(total, 1)} * sqrt(share_a * (1 - share_a) * share_b * (1 - share_b)))"
+    ties = _with_both_groups(_summed_by_pair(_pairs(present)), groups).selectExpr(
+        "a", "b", f"tie / {unit} AS tie", f"variance / pow({unit}, 2) AS variance"
     )
     return groups, workspace.save(ties)
 
 
+def _pairs(posts: DataFrame) -> DataFrame:
+    """Weighted pairs whose ``tie`` sums, on average, to the number of posts that hold both words.
+
+    A post's words stand in a ring in random order, and each is paired with the next few. In a short
+    post that makes all pairs. In a long one it makes each pair with the same chance, and the pair
+    weighs the inverse of that. So pairs grow only in proportion to a post's length, and a long post
+    still counts in full. ``variance`` sums to how far the weights may be off.
+    """
+    ring = posts.selectExpr("words", "size(words) AS size", "posexplode(words) AS (place, a)")
+    # Two words that face each other across an even ring would both reach the other.
+    steps = f"least({_PARTNERS}, int((size - if(2 * place < size, 0, 1)) div 2))"
+    return (
+        ring.selectExpr("*", f"explode(if({steps} > 0, sequence(1, {steps}), NULL)) AS step")
+        .withColumn("tie", F.greatest(F.lit(1.0), (F.col("size") - 1) / (2 * _PARTNERS)))
+        .selectExpr("a", "words[(place + step) % size] AS b", "tie", "tie * (tie - 1) AS variance")
+    )
+
+
 def _best_partners(groups: DataFrame, ties: DataFrame, total: int) -> DataFrame:
     least_sum = _LEAST_Z_SCORE / math.sqrt(max(total, 1))
     rarer_first = "if(round(odds_a, 9) <= round(odds_b, 9), array(a, b), array(b, a)) AS ends"
+    # Less one standard error, or a single heavy pair from a long post could decide.
+    summed = "tie - sqrt(variance) - odds_a * odds_b AS summed"
     clear = (
         _with_both_groups(ties, groups)
-        .selectExpr(rarer_first, "tie - odds_a * odds_b AS summed", "words_a * words_b AS pairs")
+        .selectExpr(rarer_first, summed, "words_a * words_b AS pairs")
         .where(f"summed / pairs > {_LEAST_CORRELATION} AND summed / sqrt(pairs) > {least_sum}")
         .selectExpr("ends[0] AS a", "ends[1] AS b", "round(summed / pairs, 9) AS correlation")
     )
@@ -196,8 +213,9 @@ def _with_both_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _summed_by_pair(ties: DataFrame) -> DataFrame:
-    ordered = ties.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "tie")
-    return ordered.groupBy("a", "b").agg(F.sum("tie").alias("tie"))
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    sums = (F.sum(name).alias(name) for name in ("tie", "variance"))
+    return ties.where("a != b").groupBy(*ends).agg(*sums)
 
 
 def _renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:

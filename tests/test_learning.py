@@ -1,9 +1,11 @@
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hustings.learning import topics
 from hustings.learning.camps import author_camps
@@ -179,6 +181,25 @@ def test_seventy_issues_of_twenty_words_are_all_recovered(make_tables):
     assert found == [(topic, 340 - 2 * topic) for topic in range(1, 71)]
 
 
+def test_issues_are_recovered_from_long_posts(make_tables):
+    chance = random.Random(5)
+    planted = [[f"issue{number}word{place}" for place in range(200)] for number in range(5)]
+    texts = [" ".join(chance.sample(issue, 150) * 2) for issue in planted * 300]
+    posts = make_tables(stored_posts=[post(text=text) for text in texts]).stored_posts
+    assert words_by_issue(topics.learn_issues(posts)) == sorted(map(sorted, planted))
+
+
+def test_a_post_of_any_length_weighs_as_all_its_pairs_but_lists_few(spark):
+    lengths = [1, 2, 3, 24, 25, 26, 5_000]
+    posts = spark.createDataFrame([([f"{n} {at}" for at in range(n)],) for n in lengths], ["words"])
+    by_post = topics._pairs(posts).groupBy(F.split("a", " ")[0].cast("int"))
+    different = F.count_distinct(F.least("a", "b"), F.greatest("a", "b"))
+    assert rows_of(by_post.agg(F.count("*"), different, F.sum("tie"))) == [
+        (n, *[min(math.comb(n, 2), 12 * n)] * 2, pytest.approx(math.comb(n, 2)))
+        for n in lengths[1:]
+    ]
+
+
 def test_the_larger_sample_discusses_ten_issues(spark, larger_sample_dir):
     found = models.discussion_topics(spark, larger_sample_dir)
     assert rows_of(found.select("topic").distinct()) == [(topic,) for topic in range(11)]
