@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.keys import is_known_author
 from hustings.operators.graphs import connected_components, page_rank
-from hustings.operators.sizing import broadcast_if_small
+from hustings.operators.skew import salted_join
 from hustings.scratch import Workspace, materialize
 
 
@@ -41,7 +41,7 @@ def coordinated_groups(submissions: DataFrame, shortest_title: int = 40) -> Data
 
     Short titles are ignored, since people hit on those independently. The authors of a title are
     each linked to one of them and not to each other, so a title costs as many links as it has
-    authors.
+    authors. A viral title and a giant group are each dealt over many tasks.
     """
     telling = is_known_author("author") & (F.length("title") >= shortest_title)
     digest = F.unhex(F.sha2("title", 256)).alias("title")
@@ -49,7 +49,8 @@ def coordinated_groups(submissions: DataFrame, shortest_title: int = 40) -> Data
         uses = workspace.save(submissions.where(telling).select("author", digest).distinct())
         titles = uses.groupBy("title").agg(F.expr("min(author) hub"), F.expr("count(*) authors"))
         hubs = workspace.save(titles.where("authors > 1"))
-        links = workspace.save(uses.join(broadcast_if_small(hubs), "title").select("author", "hub"))
+        shared = salted_join(uses, hubs, "title", "inner", "authors", F.col("author"))
+        links = workspace.save(shared.select("author", "hub"))
 
         components = connected_components(links.toDF("a", "b"), workspace)
         members = workspace.save(
@@ -62,7 +63,7 @@ def coordinated_groups(submissions: DataFrame, shortest_title: int = 40) -> Data
                 F.min("author").alias("group_author"), F.count("*").alias("group_size")
             )
         )
-        result = members.join(broadcast_if_small(groups), "component")
+        result = salted_join(members, groups, "component", "inner", "group_size", F.col("author"))
         return materialize(
             result.select("author", "group_author", "group_size", "shared_titles"), "author-groups"
         )

@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from hustings.analytics import networks
 from hustings.functions.dates import DayRange
 from hustings.learning import valences
 from hustings.operators import graphs
@@ -111,7 +112,8 @@ def test_a_hot_month_is_written_by_all_tasks_and_a_rare_one_by_few(spark, tmp_pa
     posts = spark.range(20_000).selectExpr(
         f"concat('u', id, '_2024-0', {month}, '-01 00:00:00_Ada') AS pk",
         "repeat(sha2(string(id), 512), 4) AS text",
-        *(f"NULL AS {name}" for name in ("user_id", "posted_at", "votes", "candidate")),
+        f"make_timestamp(2024, {month}, 1, 0, 0, 0, 'UTC') AS posted_at",
+        *(f"NULL AS {name}" for name in ("user_id", "votes", "candidate")),
     )
     store = PostStore(spark, str(tmp_path))
     store.add_new(posts, lambda new: new.selectExpr("pk", "0 AS polarity", "0 AS subjectivity"))
@@ -228,6 +230,24 @@ def test_a_hub_with_a_third_of_all_edges_overloads_no_partition(spark, nothing_i
     assert max(loads) < 3_000
 
 
+def test_a_title_of_a_third_of_all_authors_overloads_no_partition(spark, nothing_is_small):
+    title = "sha2(string(if(id < 4000, 0, id div 2)), 256) AS title"
+    landed, loads = spark.range(12_000).selectExpr("string(id) AS author", title), []
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+
+    def watched_join(*arguments):
+        joined = salted_join(*arguments)
+        by_task = joined.groupBy(F.spark_partition_id()).count()
+        loads.append(max(rows for _, rows in by_task.collect()))
+        return joined
+
+    with temporary_settings(spark, settings):
+        with mock.patch.object(networks, "salted_join", watched_join):
+            groups = networks.coordinated_groups(landed)
+    assert rows_of(groups.groupBy("group_size").count()) == [(2, 8_000), (4_000, 4_000)]
+    assert len(loads) == 2 and max(loads) < 2 * 12_000 / 16
+
+
 @pytest.mark.parametrize(
     "query",
     [
