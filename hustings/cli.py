@@ -12,16 +12,23 @@ from hustings.functions.dates import DayRange
 from hustings.operators.catalog import single_query
 from hustings.operators.search import search
 from hustings.plans import backfill, end_to_end, maintenance, publish, quality
+from hustings.plans.erasure import erase_and_publish
 from hustings.plans.ingest import ingest
+from hustings.plans.landing import ingest_files
 from hustings.queries import approval, archive, insights, models, scoring, store
 from hustings.queries import search as searches
 from hustings.session import build_session
 from hustings.sinks.dashboard import Dashboard
 from hustings.sinks.database import DatabaseTable
+from hustings.sinks.ledger import Ledger
+from hustings.sinks.marks import Marks
 from hustings.sinks.post_store import FILE_BYTES, PostStore
-from hustings.sinks.quarantine import Duplicates, Quarantine
+from hustings.sinks.quarantine import BadFiles, Duplicates, Quarantine
+from hustings.sinks.search_index import SearchIndex
+from hustings.sinks.sightings import Sightings
 from hustings.sinks.versioned import write_report
 from hustings.sinks.views import define_views
+from hustings.sources.landing import Landing
 from hustings.sources.tables import ALL_SCHEMAS, Tables
 from hustings.streaming import jobs
 from hustings.streaming.runner import EVERY_THREE_HOURS, Schedule
@@ -45,6 +52,12 @@ _OPTIONS = {
     "--keep": {"type": int, "default": 0, "help": "how many replaced publications to keep"},
     "--database": {"help": "database of the table catalog for the views, if not the current one"},
     "--quarantine": {"required": True, "help": "folder for the rows that are set aside"},
+    "--landing": {"required": True, "help": "folder in which posts land as Parquet files"},
+    "--ledger": {"required": True, "help": "folder of the record of the files that were tried"},
+    "--marks": {"required": True, "help": "folder of the record of withdrawn posts"},
+    "--index": {"required": True, "help": "folder of the word index"},
+    "--sightings": {"required": True, "help": "folder of the landed posts, filed by day"},
+    "--compact": {"action": "store_true", "help": "then merge the files of all runs"},
     "--output": {"required": True, "help": "folder of the report"},
     "--start": {"required": True, "type": date.fromisoformat, "help": "first UTC day"},
     "--end": {"required": True, "type": date.fromisoformat, "help": "last UTC day"},
@@ -101,6 +114,14 @@ class _Call:
     def days(self) -> DayRange:
         return DayRange(self.args.start, self.args.end)
 
+    @property
+    def days_between(self) -> DayRange | None:
+        return self.args.between and DayRange(*self.args.between)
+
+    @property
+    def index(self) -> SearchIndex:
+        return SearchIndex(self.spark, self.args.index)
+
     @property
     def schedule(self) -> Schedule:
         return Schedule(self.args.checkpoint, self.args.every, self.args.batch_bytes)
@@ -154,7 +175,16 @@ def _load_history(call: _Call) -> None:
 @_command("ingest", "--store", "--newest")
 def _ingest(call: _Call) -> None:
     """Match, score and store landed posts, without publishing."""
-    ingest(call.tables, call.store, call.args.newest)
+    print(ingest(call.tables, call.store, call.args.newest))
+
+
+@_command("ingest-files", "--landing", "--store", "--ledger", "--quarantine")
+def _ingest_files(call: _Call) -> None:
+    """Ingest the landed files that are not loaded yet, and list the damaged ones."""
+    landing, ledger = Landing(call.spark, call.args.landing), Ledger(call.spark, call.args.ledger)
+    bad_files = BadFiles(call.spark, call.args.quarantine)
+    ingest_files(landing, call.tables, call.store, ledger, bad_files)
+    print(f"last run: {ledger.runs.last()}")
 
 
 @_command("publish", "--store", *_DASHBOARD)
@@ -190,17 +220,19 @@ def _merge(call: _Call) -> None:
 
 @_command("status", *_DASHBOARD)
 def _status(call: _Call) -> None:
-    """Print when the last successful run finished, or fail if there has been none."""
+    """Print when the last successful run finished and its figures, or fail if there was none."""
     run = call.dashboard.last_run()
     if run is None:
         raise FileNotFoundError(f"no run has finished at {call.args.dashboard}")
     print(run.finished_at.isoformat())
+    for source, figures in run.figures.items():
+        print(f"{source}: {figures}")
 
 
 @_command("backfill-archive", "--store", *_DAYS)
 def _backfill_archive(call: _Call) -> None:
     """Fill a date range of the store from archive responses."""
-    backfill.backfill_from_archive(call.tables, call.store, call.days)
+    print(backfill.backfill_from_archive(call.tables, call.store, call.days))
 
 
 @_command("backfill-history", "--store", *_DAYS, "--only")
@@ -239,6 +271,15 @@ def _repair(call: _Call) -> None:
     mended.selectExpr("count(*) AS posts", "count_if(pk != old_pk) AS new_keys").show()
 
 
+@_command("erase", "--store", "--marks", *_DASHBOARD, "--between")
+def _erase(call: _Call) -> None:
+    """Erase withdrawn posts for good, backfill the given days if any, and publish again."""
+    marks = Marks(call.spark, call.args.marks)
+    done = erase_and_publish(call.tables, call.store, marks, call.dashboard, call.days_between)
+    print(f"erased {done.erased} rows and kept {done.kept_out} out")
+    print(*done.obsolete, sep="\n")
+
+
 @_command("compact", "--store", "--file-bytes")
 def _compact(call: _Call) -> None:
     """Rewrite the store into few large files and list the folders that are no longer needed."""
@@ -278,8 +319,34 @@ def _stream_archive(call: _Call) -> None:
 @_command("search", "query", "--between", "--output")
 def _search(call: _Call) -> None:
     """Find the landed posts that hold every word of a query."""
-    days = call.args.between and DayRange(*call.args.between)
-    write_report(search(call.tables.submissions, call.args.query, days), call.args.output).show()
+    days = call.days_between
+    found = search(call.tables.submissions_for(days), call.args.query, days)
+    write_report(found, call.args.output).show()
+
+
+@_command("index", "--index", "--compact")
+def _index(call: _Call) -> None:
+    """Extend the word index with the landed posts that it lacks."""
+    print(f"indexed {call.index.extend(call.tables.submissions)} posts")
+    if call.args.compact:
+        call.index.compact()
+        print(*call.index.obsolete_folders(), sep="\n")
+
+
+@_command("search-index", "query", "--index", "--between", "--output")
+def _search_index(call: _Call) -> None:
+    """Find the posts that hold every word of a query, from the word index alone."""
+    write_report(call.index.search(call.args.query, call.days_between), call.args.output).show()
+
+
+@_command("file", "--sightings", "--compact")
+def _file(call: _Call) -> None:
+    """File landed posts by day. Given as the table submissions, they are then read by date."""
+    filed = Sightings(call.spark, call.args.sightings)
+    filed.add(call.tables.submissions)
+    if call.args.compact:
+        filed.compact()
+        print(*filed.obsolete_folders(), sep="\n")
 
 
 @_command("report", "name", "--output")

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.analytics import coverage
+from hustings.analytics.fields import field_inventory
 from hustings.plans.backfill import quarantine_responses
 from hustings.queries.campaign import BACKFILL_DAYS
 from hustings.scratch import new_folder
 from hustings.sinks.quarantine import Quarantine
+from hustings.sinks.versioned import write_report
 from hustings.sources.archive import archive_items
 from hustings.sources.tables import Data, Tables
 
@@ -16,6 +18,12 @@ def parse_archive_responses(spark: SparkSession, data: Data) -> DataFrame:
     return archive_items(Tables.of(spark, data).archive_responses)
 
 
+def archive_field_inventory(spark: SparkSession, data: Data) -> DataFrame:
+    """Every field that the archive's posts carry, at any depth, with its types and counts."""
+    inventory = field_inventory(Tables.of(spark, data).archive_responses)
+    return write_report(inventory, new_folder(spark, "inventory"))
+
+
 def quarantine_bad_responses(spark: SparkSession, data: Data, strict: bool = False) -> DataFrame:
     """Set unusable answers aside with a reason, and show which requests must be made again."""
     quarantine = Quarantine(spark, new_folder(spark, "quarantine"))

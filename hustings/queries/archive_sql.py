@@ -9,15 +9,35 @@ JUDGED_RESPONSES = """
               END AS reason
     FROM (SELECT *, if(json_valid(body), body, NULL) AS document FROM archive_responses)"""
 
+ARCHIVE_ITEMS = f"""
+    SELECT response_id, candidate, unnest(items) AS item, unnest(range(len(items))) AS item_no
+    FROM (SELECT *, json_extract(document, '$.data[*]') AS items
+          FROM ({JUDGED_RESPONSES}) WHERE reason IS NULL)"""
+
 PARSE_ARCHIVE_RESPONSES = f"""
     SELECT response_id, item_no::INT AS item_no, candidate, (item ->> 'post_id')::BIGINT AS post_id,
            item ->> 'author' AS author,
            floor((item ->> 'created_utc')::DOUBLE)::BIGINT AS created_utc,
            (item ->> 'score')::BIGINT AS score, item ->> 'title' AS title,
            item ->> 'selftext' AS selftext
-    FROM (SELECT response_id, candidate, unnest(items) AS item, unnest(range(len(items))) AS item_no
-          FROM (SELECT *, json_extract(document, '$.data[*]') AS items
-                FROM ({JUDGED_RESPONSES}) WHERE reason IS NULL))"""
+    FROM ({ARCHIVE_ITEMS})"""
+
+ARCHIVE_FIELD_INVENTORY = f"""
+    WITH RECURSIVE found AS (
+        SELECT response_id, item_no, NULL::TEXT AS route, item AS held, 'OBJECT' AS kind
+        FROM ({ARCHIVE_ITEMS})
+        UNION ALL
+        SELECT response_id, item_no, if(kind = 'ARRAY', route || '[]', concat_ws('.', route, key)),
+               value, type
+        FROM (FROM found WHERE kind IN ('OBJECT', 'ARRAY')),
+             (FROM json_each(held) QUALIFY id = max(id) OVER (PARTITION BY key)))
+    SELECT route AS path,
+           if(kind IN ('BIGINT', 'UBIGINT', 'DOUBLE'), 'number',
+              replace(lower(kind), 'varchar', 'string')) AS json_type,
+           route IN ('post_id', 'author', 'created_utc', 'score', 'title', 'selftext') AS declared,
+           count(*) AS occurrences, count(DISTINCT (response_id, item_no)) AS posts,
+           min(response_id) AS first_response_id
+    FROM found WHERE route IS NOT NULL GROUP BY ALL"""
 
 QUARANTINE_BAD_RESPONSES = f"""
     WITH judged AS ({JUDGED_RESPONSES})

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from hustings.functions.text import live_text
 from hustings.operators import evaluation
-from hustings.operators.custom_scoring import Scorer, sign_count_scorer, with_custom_scores
+from hustings.operators.custom_scoring import (
+    ModelLoader,
+    Scorer,
+    sign_count_model,
+    sign_count_scorer,
+    with_batch_scores,
+    with_custom_scores,
+)
 from hustings.operators.informal_sentiment import informal_scores
 from hustings.operators.posts import SIGHTING, earliest_sightings
 from hustings.operators.sentiment import sentence_polarity, text_scores
@@ -48,6 +55,16 @@ def score_with_custom_scorer(
     return scored.select("pk", "polarity", "subjectivity")
 
 
+def score_with_batch_model(
+    spark: SparkSession, data: Data, load: ModelLoader | None = None
+) -> DataFrame:
+    """Score every stored post in batches, with a model that each task loads once."""
+    tables = Tables.of(spark, data)
+    load = load or sign_count_model(tables.lexicon)
+    scored = with_batch_scores(spread(tables.stored_posts), load)
+    return scored.select("pk", "polarity", "subjectivity")
+
+
 def candidate_sentence_polarity(spark: SparkSession, data: Data) -> DataFrame:
     """Score only the sentences that name a post's candidate, so praise of a rival doesn't count."""
     tables = Tables.of(spark, data)

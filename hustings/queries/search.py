@@ -7,8 +7,12 @@ from hustings.operators import search
 from hustings.operators.catalog import review_catalog
 from hustings.queries.campaign import BACKFILL_DAYS, SEARCH_TEXT
 from hustings.scratch import new_folder
+from hustings.sinks.search_index import SearchIndex
+from hustings.sinks.sightings import Sightings
+from hustings.sinks.versioned import write_report
 from hustings.sources.sheets import write_catalog_sheet
 from hustings.sources.tables import Data, Tables
+from hustings.streaming.replay import batches_as_fetched
 
 
 def load_candidate_catalog(spark: SparkSession, data: Data) -> DataFrame:
@@ -28,6 +32,26 @@ def date_range_search(spark: SparkSession, data: Data, query_text: str = SEARCH_
     return search.search(Tables.of(spark, data).submissions, query_text, BACKFILL_DAYS)
 
 
+def maintain_search_index(
+    spark: SparkSession, data: Data, query_text: str = SEARCH_TEXT
+) -> DataFrame:
+    """A word index that was extended as the posts landed. It also answers a query into a report."""
+    index = SearchIndex(spark, new_folder(spark, "index"))
+    for landed in batches_as_fetched(Tables.of(spark, data).submissions):
+        index.extend(landed)
+    write_report(index.search(query_text), new_folder(spark, "found"))
+    return index.read()
+
+
+def indexed_range_search(
+    spark: SparkSession, data: Data, query_text: str = SEARCH_TEXT
+) -> DataFrame:
+    """Index all posts, and find those of the backfill range that match without reading a text."""
+    index = SearchIndex(spark, new_folder(spark, "index"))
+    index.extend(Tables.of(spark, data).submissions)
+    return index.search(query_text, BACKFILL_DAYS)
+
+
 def match_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """Which posts each catalog query matches, and so which candidates they mention."""
     tables = Tables.of(spark, data)
@@ -49,10 +73,19 @@ def newest_hits_per_query(spark: SparkSession, data: Data) -> DataFrame:
 def top_hits_per_query_day(spark: SparkSession, data: Data) -> DataFrame:
     """The 100 best-voted posts of every catalog query on each day of the backfill range."""
     tables = Tables.of(spark, data)
-    hits = search.best_hits_per_day(tables.submissions, tables.catalog, BACKFILL_DAYS)
+    submissions = tables.submissions_for(BACKFILL_DAYS)
+    hits = search.best_hits_per_day(submissions, tables.catalog, BACKFILL_DAYS)
     return hits.select("query_ord", "date", "hit_rank", "candidate", "post_id", "score")
 
 
+def filed_top_hits_per_day(spark: SparkSession, data: Data) -> DataFrame:
+    """The same from sightings that were filed by day as they landed, reading only those days."""
+    tables, filed = Tables.of(spark, data), Sightings(spark, new_folder(spark, "sightings"))
+    for landed in batches_as_fetched(tables.submissions):
+        filed.add(landed)
+    return top_hits_per_query_day(spark, tables.relocated("submissions", filed.uri))
+
+
 def query_yield(spark: SparkSession, data: Data) -> DataFrame:
     """What each catalog query contributes, to find dead, redundant and ambiguous ones."""
     return audits.query_yield(match_candidates(spark, data), Tables.of(spark, data).catalog)

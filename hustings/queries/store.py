@@ -7,20 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings.analytics import audits, coverage
 from hustings.analytics.revisions import revision_history
+from hustings.figures import Figures
 from hustings.operators.search import LIVE_SEARCH_LIMIT
 from hustings.plans import backfill, end_to_end, maintenance, publish, quality
-from hustings.plans.ingest import ingest
+from hustings.plans.erasure import erase_and_publish
+from hustings.plans.ingest import ingest, ingest_batch
 from hustings.queries.campaign import BACKFILL_DAYS
 from hustings.scratch import new_folder
 from hustings.sinks.catalog import literal
 from hustings.sinks.dashboard import Dashboard
 from hustings.sinks.database import DatabaseTable
+from hustings.sinks.marks import Marks
 from hustings.sinks.post_store import FILE_BYTES, PostStore
 from hustings.sinks.quarantine import Duplicates
 from hustings.sinks.versioned import write_report
 from hustings.sinks.views import define_views
 from hustings.sources.tables import Data, Tables
-from hustings.streaming.replay import batches_out_of_order
+from hustings.streaming.replay import batches_as_fetched, batches_out_of_order
 
 # As many as a day of three-hourly runs makes.
 _APPENDS = 8
@@ -60,6 +63,16 @@ def capped_live_ingest(spark: SparkSession, data: Data) -> DataFrame:
     return live_ingest(spark, data, LIVE_SEARCH_LIMIT)
 
 
+def ingest_with_key_table(spark: SparkSession, data: Data) -> DataFrame:
+    """The store after several runs of ingest, each finding known keys in the bucketed key table."""
+    tables = Tables.of(spark, data)
+    store = store_with_history(tables)
+    for landed in batches_as_fetched(tables.submissions):
+        store.keys.update()
+        ingest_batch(landed, tables, store)
+    return store.read()
+
+
 def archive_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """The store after filling the backfill range from the archive's answers."""
     tables = Tables.of(spark, data)
@@ -119,6 +132,14 @@ def rebuild_from_raw(spark: SparkSession, data: Data) -> DataFrame:
     return dashboard.summary.read()
 
 
+def run_figures(spark: SparkSession, data: Data) -> DataFrame:
+    """What a rebuild read, matched and added from each source, as its success marker records it."""
+    store, dashboard = PostStore(spark, new_folder(spark, "store")), new_dashboard(spark)
+    end_to_end.rebuild_from_raw(Tables.of(spark, data), store, dashboard, BACKFILL_DAYS)
+    rows = [(source, *figures) for source, figures in dashboard.last_run().figures.items()]
+    return spark.createDataFrame(rows, ["source", *Figures._fields])
+
+
 def incremental_summary_merge(spark: SparkSession, data: Data) -> DataFrame:
     """The serving table after merging in only the periods that an archive backfill touched."""
     tables, dashboard = Tables.of(spark, data), new_dashboard(spark)
@@ -140,6 +161,15 @@ def refresh_stored_votes(spark: SparkSession, data: Data) -> DataFrame:
     return maintenance.refresh_votes(store_with_history(tables), tables.submissions)
 
 
+def erase_deleted_posts(spark: SparkSession, data: Data) -> DataFrame:
+    """The store after withdrawn posts were erased, and a backfill that kept them out."""
+    tables, marks = Tables.of(spark, data), Marks(spark, new_folder(spark, "marks"))
+    store = store_with_history(tables)
+    erasure = erase_and_publish(tables, store, marks, new_dashboard(spark), BACKFILL_DAYS)
+    logging.getLogger(__name__).info("%s", erasure)
+    return store.read()
+
+
 def persistent_approval_views(spark: SparkSession, data: Data) -> DataFrame:
     """All time frames as a new session sees them by name, after a backfill extended the store."""
     tables, database = Tables.of(spark, data), _new_database(spark)
@@ -149,6 +179,16 @@ def persistent_approval_views(spark: SparkSession, data: Data) -> DataFrame:
     return spark.newSession().sql(f"SELECT * FROM {database}.all_time_frames")
 
 
+def date_range_approval(spark: SparkSession, data: Data) -> DataFrame:
+    """Daily approval in the backfill range through the lasting view, which skips the other days."""
+    database = _new_database(spark)
+    define_views(store_with_history(Tables.of(spark, data)), database)
+    return spark.newSession().sql(
+        f"SELECT * FROM {database}.daily_approval WHERE date BETWEEN ? AND ?",
+        [str(BACKFILL_DAYS.first), str(BACKFILL_DAYS.last)],
+    )
+
+
 def republish_serving_table(spark: SparkSession, data: Data) -> DataFrame:
     """The serving table as a new session sees it by name, published again with the latest votes."""
     tables, name = Tables.of(spark, data), f"{_new_database(spark)}.approval_summary"

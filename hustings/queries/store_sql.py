@@ -14,6 +14,7 @@ from hustings.queries.scoring_sql import LIVE_TEXT, scored
 from hustings.queries.search_sql import (
     BEST_HITS_PER_DAY,
     EARLIEST_SIGHTINGS,
+    LATEST_SIGHTINGS,
     NEWEST_HITS,
     POST_KEY,
     hits_of,
@@ -40,10 +41,7 @@ def with_live_posts(store: str, hits: str = hits_of("SELECT * FROM submissions")
 
 
 def with_archive_posts(store: str, order: str = "score DESC, text") -> str:
-    items = f"""
-        SELECT * FROM ({PARSE_ARCHIVE_RESPONSES})
-        WHERE title IS NOT NULL AND score > 1 AND {in_backfill_range("created_utc")}"""
-    return extended(store, items, BACKFILL_TEXT, order)
+    return extended(store, BACKFILL_ITEMS, BACKFILL_TEXT, order)
 
 
 def summary(store: str) -> str:
@@ -70,6 +68,9 @@ def side(polarity: str, subjectivity: str) -> str:
                     ELSE 'ignored' END"""
 
 
+BACKFILL_ITEMS = f"""
+    SELECT * FROM ({PARSE_ARCHIVE_RESPONSES})
+    WHERE title IS NOT NULL AND score > 1 AND {in_backfill_range("created_utc")}"""
 BACKFILL_TEXT = """concat_ws(': ', title,
     nullif(replace(replace(selftext, '[removed]', ''), '[deleted]', ''), ''))"""
 
@@ -82,6 +83,30 @@ REFRESH_SUMMARY = summary(STORED_POSTS)
 INGEST_AND_PUBLISH = summary(LIVE_INGEST)
 REBUILD_FROM_RAW = summary(with_archive_posts(with_live_posts(f"{STORED_POSTS} WHERE false")))
 
+DATE_RANGE_APPROVAL = f"""
+    SELECT * FROM ({daily_approval(STORED_POSTS)})
+    WHERE date BETWEEN DATE '2024-06-01' AND DATE '2024-09-29'"""
+
+RUN_FIGURES = f"""
+    WITH live AS (SELECT {POST_KEY} AS pk FROM ({hits_of("SELECT * FROM submissions")})),
+    numbered AS (SELECT *, row_number() OVER () AS row_no FROM submissions)
+    SELECT 'landed' AS source, (SELECT count(*) FROM submissions) AS rows_read,
+           (SELECT count(*) FROM ({hits_of("SELECT * FROM numbered")})) AS hits,
+           count(DISTINCT pk) AS keys_matched, count(DISTINCT pk) AS keys_added,
+           0::BIGINT AS kept_out
+    FROM live UNION ALL
+    SELECT 'archive', (SELECT count(*) FROM archive_responses),
+           (SELECT count(*) FROM ({PARSE_ARCHIVE_RESPONSES})), count(DISTINCT pk),
+           count(DISTINCT pk) FILTER (pk NOT IN (SELECT pk FROM live)), 0
+    FROM (SELECT {POST_KEY} AS pk FROM ({BACKFILL_ITEMS}))"""
+
+ERASE_DELETED_POSTS = f"""
+    WITH marks AS (
+        SELECT coalesce(author, '[deleted]') AS user_id, to_timestamp(created_utc) AS posted_at
+        FROM submissions WHERE post_id IN (
+            SELECT post_id FROM ({LATEST_SIGHTINGS}) WHERE selftext IN ('[deleted]', '[removed]')))
+    SELECT * FROM ({ARCHIVE_BACKFILL}) ANTI JOIN marks USING (user_id, posted_at)"""
+
 INCREMENTAL_SUMMARY_MERGE = f"""
     WITH backfilled AS ({ARCHIVE_BACKFILL}),
     touched AS (

@@ -11,7 +11,12 @@ from hustings.scratch import new_folder
 from hustings.sinks.quarantine import Quarantine
 from hustings.sources.tables import Data, Tables
 from hustings.streaming import jobs, monitors
-from hustings.streaming.replay import Replay, batches_in_order, batches_out_of_order
+from hustings.streaming.replay import (
+    Replay,
+    batches_as_fetched,
+    batches_in_order,
+    batches_out_of_order,
+)
 
 
 def stream_ingest(spark: SparkSession, data: Data) -> DataFrame:
@@ -84,7 +89,7 @@ def stream_vote_tracker(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _sightings_as_fetched(tables: Tables) -> Replay:
-    batches = batches_in_order(tables.submissions, F.unix_micros("fetched_at"))
+    batches = batches_as_fetched(tables.submissions)
     return Replay(tables, "submissions", batches)
 
 

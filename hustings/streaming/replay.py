@@ -26,6 +26,11 @@ def batches_in_order(
     return [rows.where(position.between(start, end - 1)) for start, end in zip(starts, starts[1:])]
 
 
+def batches_as_fetched(submissions: DataFrame) -> list[DataFrame]:
+    """The sightings in the order in which they landed. Those of one fetch stay together."""
+    return batches_in_order(submissions, F.unix_micros("fetched_at"))
+
+
 def batches_out_of_order(
     rows: DataFrame, keys: Sequence[str], count: int = REPLAY_BATCHES
 ) -> list[DataFrame]:

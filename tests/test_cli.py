@@ -75,6 +75,25 @@ def test_a_search_can_be_limited_to_dates(spark, run, tmp_path):
         assert read_report(spark, f"{tmp_path}/found").count() == hits
 
 
+def test_landed_posts_are_indexed_and_filed_and_then_searched(spark, run, tmp_path):
+    run("index --index @/index --compact")
+    run("search-index GOOD --index @/index --output @/indexed")
+    run("file --sightings @/filed")
+    run("search good --table submissions @/filed --between 2024-06-29 2024-06-29 --output @/dated")
+    for name in ("indexed", "dated"):
+        assert rows_of(read_report(spark, f"{tmp_path}/{name}").select("post_id")) == [(1,), (2,)]
+
+
+def test_files_are_ingested_and_withdrawn_posts_erased(spark, run, tmp_path, capsys):
+    spark.read.parquet(f"{tmp_path}/submissions.parquet").write.parquet(f"{tmp_path}/landing")
+    run("ingest-files --landing @/landing --store @/store --ledger @/ledger --quarantine @/bad")
+    write_tables(tmp_path, submissions=[sighting(1, "Ada is good", "[removed]")])
+    run("erase --store @/store --marks @/marks --dashboard @/board")
+    printed = capsys.readouterr().out
+    assert "'keys_added': 1" in printed and "erased 1 rows" in printed
+    assert printed.endswith(f"{tmp_path}/store/snapshot=1\n")
+
+
 def test_a_store_is_repaired_and_offered_by_name(spark, run, tmp_path, capsys):
     run("load-history --store @/store")
     run("views --store @/store --database forum")

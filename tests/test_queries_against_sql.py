@@ -27,16 +27,20 @@ STATEMENTS = {
     store.create_post_store: store_sql.CREATE_POST_STORE,
     store.live_ingest: store_sql.LIVE_INGEST,
     store.capped_live_ingest: store_sql.CAPPED_LIVE_INGEST,
+    store.ingest_with_key_table: store_sql.LIVE_INGEST,
     store.archive_backfill: store_sql.ARCHIVE_BACKFILL,
     store.history_backfill: store_sql.HISTORY_BACKFILL,
     store.refresh_summary: store_sql.REFRESH_SUMMARY,
     store.publish_summary_to_database: store_sql.REFRESH_SUMMARY,
     store.ingest_and_publish: store_sql.INGEST_AND_PUBLISH,
     store.rebuild_from_raw: store_sql.REBUILD_FROM_RAW,
+    store.run_figures: store_sql.RUN_FIGURES,
     store.incremental_summary_merge: store_sql.INCREMENTAL_SUMMARY_MERGE,
     store.rescore_store: store_sql.RESCORE_STORE,
     store.refresh_stored_votes: store_sql.REFRESH_STORED_VOTES,
+    store.erase_deleted_posts: store_sql.ERASE_DELETED_POSTS,
     store.persistent_approval_views: store_sql.PERSISTENT_APPROVAL_VIEWS,
+    store.date_range_approval: store_sql.DATE_RANGE_APPROVAL,
     store.republish_serving_table: store_sql.REPUBLISH_SERVING_TABLE,
     store.compact_post_store: store_sql.CREATE_POST_STORE,
     store.repair_post_store: store_sql.REPAIR_POST_STORE,
@@ -47,14 +51,18 @@ STATEMENTS = {
     search.load_candidate_catalog: search_sql.LOAD_CANDIDATE_CATALOG,
     search.keyword_search: search_sql.KEYWORD_SEARCH,
     search.date_range_search: search_sql.DATE_RANGE_SEARCH,
+    search.maintain_search_index: search_sql.WORD_INDEX,
+    search.indexed_range_search: search_sql.DATE_RANGE_SEARCH,
     search.match_candidates: search_sql.MATCH_CANDIDATES,
     search.newest_hits_per_query: search_sql.NEWEST_HITS_PER_QUERY,
     search.top_hits_per_query_day: search_sql.TOP_HITS_PER_QUERY_DAY,
+    search.filed_top_hits_per_day: search_sql.TOP_HITS_PER_QUERY_DAY,
     search.query_yield: search_sql.QUERY_YIELD,
     search.poll_cap_loss: search_sql.POLL_CAP_LOSS,
     search.key_collision_audit: search_sql.KEY_COLLISION_AUDIT,
     search.candidate_co_mentions: search_sql.CANDIDATE_CO_MENTIONS,
     archive.parse_archive_responses: archive_sql.PARSE_ARCHIVE_RESPONSES,
+    archive.archive_field_inventory: archive_sql.ARCHIVE_FIELD_INVENTORY,
     archive.quarantine_bad_responses: archive_sql.QUARANTINE_BAD_RESPONSES,
     archive.rank_archive_posts: archive_sql.RANK_ARCHIVE_POSTS,
     archive.backfill_coverage: archive_sql.BACKFILL_COVERAGE,
@@ -63,6 +71,7 @@ STATEMENTS = {
     scoring.score_polarity: scoring_sql.SCORE_POLARITY,
     scoring.score_subjectivity: scoring_sql.SCORE_SUBJECTIVITY,
     scoring.score_with_custom_scorer: scoring_sql.SCORE_WITH_CUSTOM_SCORER,
+    scoring.score_with_batch_model: scoring_sql.SCORE_WITH_CUSTOM_SCORER,
     scoring.candidate_sentence_polarity: scoring_sql.CANDIDATE_SENTENCE_POLARITY,
     scoring.load_labelled_sheet: scoring_sql.LOAD_LABELLED_SHEET,
     scoring.predicted_labels: scoring_sql.PREDICTED_LABELS,
@@ -116,6 +125,8 @@ def test_on_awkward_tables(spark, awkward_dir, query):
 @each(
     store.rebuild_from_raw,
     store.history_backfill,
+    store.erase_deleted_posts,
+    archive.archive_field_inventory,
     search.match_candidates,
     scoring.score_polarity,
     scoring.score_subjectivity,
@@ -151,7 +162,11 @@ def test_with_a_very_long_catalog(spark, tmp_path, query):
     store.rebuild_from_raw,
     store.incremental_summary_merge,
     store.store_gap_ranges,
+    store.erase_deleted_posts,
+    search.maintain_search_index,
+    search.filed_top_hits_per_day,
     search.poll_cap_loss,
+    archive.archive_field_inventory,
     archive.rank_archive_posts,
     scoring.evaluate_scorer,
     scoring.confusion_matrix,
