@@ -10,28 +10,32 @@ An item of ``q`` shingles, a share ``t`` of them in blocks of at most ``4q``, ag
 under one hash function with a chance of at least ``t / 5``. That holds however long the document is
 and however the shingles are scattered in it, and it sets the number of hash functions. Every
 candidate is then verified on the words themselves.
+
+An item with fewer words than a shingle is one shingle of its own length. Each such length is a
+partition too, which sees the documents in blocks of one shingle and so overlooks nothing.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from hustings.functions.columns import spare_name
 from hustings.llm.batches import SLICE_BYTES, annotate, bounds_of, members_of, slices
 from hustings.llm.documents import DOCUMENT_KEY, keyed_texts, whole_text, with_note
-from hustings.llm.words import Words, WordSplitter, shingles
+from hustings.llm.shingles import Shingles, ShingleSieve
+from hustings.llm.words import WordSplitter
 from hustings.scratch import Workspace, materialize
 
 _MATCH = pa.struct({"item_id": pa.int64(), "containment": pa.float64()})
 _BLOCK_PER_ITEM_SIZE = 4
-_ODD_MIXER = np.uint64(0x9E3779B97F4A7C15)
+# In a key, stands for the partitions of the items that are shorter than a shingle.
+_SHORT = 127
 _SIEVE_SLOTS_PER_KEY = 16
 
 
@@ -61,14 +65,15 @@ def mark_contamination(
 ) -> DataFrame:
     """Add ``matches``: ``item_id`` and ``containment`` of the items that each text contains.
 
-    ``items`` has ``item_id`` and ``text``. Case and punctuation are ignored. A text shorter than a
-    shingle is one shingle, so such an item matches only documents of just those words, and a text
-    without words matches nothing. Repeated items count once, a null item id is reported as null,
-    and matches are sorted by id. The package's rules for odd rows apply.
+    ``items`` has ``item_id`` and ``text``. Case and punctuation are ignored, and in scripts without
+    spaces each character is a word. An item shorter than a shingle matches wherever all its words
+    stand in a row, so leave out items like "Yes". A text without words matches nothing. Repeated
+    items count once, a null item id is reported as null, and matches are sorted by id. The
+    package's rules for odd rows apply.
 
-    Documents are scanned once and never shuffled. A benchmark whose index would exceed about
-    ``index_bytes`` is searched in parts of that size, with one scan for each, and what they find is
-    joined to the documents.
+    Documents are scanned once and never shuffled. If the index would exceed about ``index_bytes``,
+    that scan only strips them to the little that they may share with any item. Those remains are
+    searched with one part of the index at a time, and what is found is joined to the documents.
     """
     items = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     entry_bytes = F.octet_length("text") + rule.hash_functions * (12 + _SIEVE_SLOTS_PER_KEY)
@@ -83,7 +88,11 @@ def mark_contamination(
         return search(docs, 0)
     each_match = [*DOCUMENT_KEY, F.explode("matches").alias("match")]
     with Workspace(docs.sparkSession, "contamination") as workspace:
-        passes = (search(keyed_texts(docs), part).select(each_match) for part in range(parts))
+        items = workspace.save(items)
+        sieve = ShingleSieve(items, rule.shingle_words, index_bytes, workspace)
+        stripped = annotate(keyed_texts(docs), sieve, "text string")
+        remains = workspace.save(stripped.where(F.col("text") != ""))
+        passes = (search(remains, part).select(each_match) for part in range(parts))
         found = reduce(lambda earlier, more: earlier.union(more), map(workspace.save, passes))
         notes = found.groupBy(DOCUMENT_KEY).agg(F.sort_array(F.collect_set("match")).alias("note"))
         notes = materialize(notes, "contamination")
@@ -112,67 +121,84 @@ class _ItemIndex:
 
         keys, owners = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
         for part in slices(self._texts, SLICE_BYTES):
-            for key, item in self._signatures(self._split(self._texts[part].to_pylist())):
+            for key, item in self._signatures(Shingles(self._texts[part], self._split)):
                 keys.append(key)
                 owners.append((item + part.start).astype(np.int32))
         keys = np.concatenate(keys)
         order = np.argsort(keys)
         self._keys, self._owners = keys[order], np.concatenate(owners)[order]
-        self._partitions = np.unique(keys >> 56).tolist()
+        is_short = keys >> 56 == _SHORT
+        self._partitions = np.unique(keys[~is_short] >> 56).tolist()
+        self._short_lengths = np.unique(keys[is_short] >> 32 & 0xFFFFFF).tolist()
         # One look at this table rejects nearly every minimum that no item has.
         sieve_bits = max(20, (len(keys) * _SIEVE_SLOTS_PER_KEY).bit_length() - 1)
         self._sieve = np.zeros(1 << sieve_bits, bool)
         self._sieve[keys & (len(self._sieve) - 1)] = True
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        words = self._split(texts.to_pylist())
-        candidates = self._candidates(words)
+        found, longest = Shingles(texts, self._split), self._rule.shingle_words
+        candidates = self._candidates(found)
         wanted = sorted(set().union(*candidates.values()))
-        wanted_words = self._split([self._texts[item].as_py() for item in wanted])
-        of_item = {item: self._shingle_set(wanted_words, at) for at, item in enumerate(wanted)}
+        asked = Shingles(self._texts.take(pa.array(wanted, pa.int64())), self._split)
+        of_item = {
+            item: (asked.of_text(at, longest), min(asked.sizes[at], longest))
+            for at, item in enumerate(wanted)
+        }
 
         matches = [[]] * len(texts)
         for text, items in candidates.items():
-            held, verified = self._shingle_set(words, text), set()
+            held, verified = cache(partial(found.of_text, text)), set()
             for item in items:
-                containment = len(of_item[item] & held) / len(of_item[item])
+                own, length = of_item[item]
+                containment = len(own & held(length)) / len(own)
                 if containment >= self._rule.threshold:
                     verified.add((self._ids[item].as_py(), containment))
             matches[text] = sorted(verified, key=lambda match: (match[0] is not None, match))
         return [pa.array(matches, pa.list_(_MATCH))]
 
-    def _signatures(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each hash function, the keys of the items that have any words, and those items."""
-        hashes, counts = self._shingle_hashes(words)
+    def _signatures(self, found: Shingles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Keys and their items: one for each short item, and one per hash function for the rest."""
+        length = self._rule.shingle_words
+        hashes, counts = _narrowed(found.hashes(length)), found.counts(length)
         items = np.flatnonzero(counts)
-        sizes = [len(self._shingle_set(words, item)) for item in items]
+        firsts, is_short = bounds_of(counts)[items], found.sizes[items] < length
+        yield _key(_SHORT, found.sizes[items], hashes[firsts])[is_short], items[is_short]
+        sizes = [len(found.of_text(item, length)) for item in items]
         partitions = np.array([size.bit_length() - 1 for size in sizes], np.int64)
         for function, multiplier in enumerate(self._multipliers):
-            minima = np.minimum.reduceat(hashes * multiplier, bounds_of(counts)[items])
-            yield _key(partitions, function, minima), items
+            minima = np.minimum.reduceat(hashes * multiplier, firsts)
+            yield _key(partitions, function, minima)[~is_short], items[~is_short]
 
-    def _candidates(self, words: Words) -> dict[int, set[int]]:
+    def _candidates(self, found: Shingles) -> dict[int, set[int]]:
         """For each text, the items that share a minimum with one of its blocks."""
-        hashes, counts = self._shingle_hashes(words)
-        blocks = list(self._blocks(counts))
         keys, texts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for function, multiplier in enumerate(self._multipliers):
-            minima = hashes * multiplier
-            for partition, firsts, text_of_block in blocks:
-                minima = np.minimum.reduceat(minima, firsts)
-                passed = np.flatnonzero(self._sieve.take(minima & (len(self._sieve) - 1)))
-                keys.append(_key(partition, function, minima[passed]))
-                texts.append(text_of_block[passed])
+        for partition, function, minima, text_of_block in self._block_minima(found):
+            passed = np.flatnonzero(self._sieve.take(minima & (len(self._sieve) - 1)))
+            keys.append(_key(partition, function, minima[passed]))
+            texts.append(text_of_block[passed])
 
         keys, texts = np.concatenate(keys), np.concatenate(texts)
         first = np.searchsorted(self._keys, keys)
-        found = self._keys.take(first, mode="clip") == keys
-        stop = np.searchsorted(self._keys, keys[found], "right")
+        known = self._keys.take(first, mode="clip") == keys
+        stop = np.searchsorted(self._keys, keys[known], "right")
         candidates = {}
-        for text, *run in set(zip(texts[found].tolist(), first[found].tolist(), stop.tolist())):
+        for text, *run in set(zip(texts[known].tolist(), first[known].tolist(), stop.tolist())):
             candidates.setdefault(text, set()).update(self._owners[slice(*run)].tolist())
         return candidates
 
+    def _block_minima(self, found: Shingles) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For each partition and hash function, the minimum and the text of every block."""
+        for length in self._short_lengths:
+            text, _ = members_of(found.counts(length))
+            yield _SHORT, length, _narrowed(found.hashes(length)), text
+        length = self._rule.shingle_words
+        hashes, blocks = _narrowed(found.hashes(length)), list(self._blocks(found.counts(length)))
+        for function, multiplier in enumerate(self._multipliers):
+            minima = hashes * multiplier
+            for partition, firsts, text_of_block in blocks:
+                minima = np.minimum.reduceat(minima, firsts)
+                yield partition, function, minima, text_of_block
+
     def _blocks(self, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each partition, how its blocks are made of the finer ones before, and their texts."""
         finer_width = 1
@@ -183,23 +209,10 @@ class _ItemIndex:
             text, place = members_of(counts)
             yield partition, origins[text] + place * step, text
 
-    def _shingle_hashes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """A 32-bit hash of every shingle, text after text, and how many each text has."""
-        spelled = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        of_word = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64)[words.index]
-        sizes = np.diff(words.bounds)
-        counts = np.maximum(sizes - self._rule.shingle_words + 1, np.minimum(sizes, 1))
-        text, place = members_of(counts)
-        first, size = words.bounds[text] + place, sizes[text]
-        hashes = np.zeros(len(first), np.uint64)
-        for skip in range(self._rule.shingle_words):
-            hashes += of_word.take(first + skip, mode="clip") * (skip < size)
-            hashes *= _ODD_MIXER
-        return (hashes >> 32).astype(np.uint32), counts
-
-    def _shingle_set(self, words: Words, text: int) -> set[tuple]:
-        return set(shingles(words.of_text(text), self._rule.shingle_words))
-
-
-def _key(partition: np.ndarray | int, function: int, minima: np.ndarray) -> np.ndarray:
+
+def _narrowed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 32).astype(np.uint32)
+
+
+def _key(partition: np.ndarray | int, function: np.ndarray | int, minima: np.ndarray) -> np.ndarray:
     return partition << 56 | function << 32 | minima.astype(np.int64)

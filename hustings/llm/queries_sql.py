@@ -1,11 +1,14 @@
 """The results of the corpus queries that DuckDB SQL can state, computed by brute force."""
 
+from hustings.llm.shingles import UNSPACED
+
 
 def shingle_sets(table: str, key: str) -> str:
     return rf"""
         SELECT DISTINCT {key}, unnest([array_to_string(words[i:i + 4], ' ')
                                        FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-        FROM (SELECT *, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM {table})
+        FROM (SELECT *, regexp_replace(lower(text), '{UNSPACED}', ' \0 ', 'g') AS spaced,
+                     regexp_extract_all(spaced, '[\pL\pM\pN]+') AS words FROM {table})
         WHERE len(words) > 0"""
 
 

@@ -1,11 +1,15 @@
 import random
 
+import pyarrow as pa
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from hustings.llm import queries
 from hustings.llm.decontamination import Containment, decontaminate, mark_contamination
 from hustings.llm.queries_sql import BENCHMARK_CONTAMINATION
+from hustings.llm.shingles import ShingleSieve
+from hustings.scratch import Workspace
 from tests.llm.corpora import by_id, documents, words
 from tests.support import assert_same_rows, run_sql
 
@@ -14,9 +18,11 @@ def benchmark(spark, rows):
     return spark.createDataFrame(rows, "item_id long, text string")
 
 
-def shingle_set(text):
-    found = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
-    return {tuple(found[at : at + 5]) for at in range(max(len(found) - 4, 1)) if found}
+def shingle_sets(text):
+    """The text's runs of 1 to 5 words, as far as it has any."""
+    found = regex.findall(r"\p{Han}|(?:(?!\p{Han})[\p{L}\p{M}\p{N}])+", text.lower())
+    lengths = range(1, min(len(found), 5) + 1)
+    return [set(zip(*(found[skip:] for skip in range(length)))) for length in lengths]
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +30,8 @@ def planted():
     """Items of all sizes, inside texts whole, shouted, cut short, edited or in two pieces."""
     chance = random.Random(3)
     items = [words(chance, size) for size in [5, 6, 9, 14, 20, 37, 60, 130, 400] * 4]
+    items += [words(chance, size, "lu") for size in [1, 2, 3, 4] * 2]
+    items += [["".join(chr(chance.randint(0x4E00, 0x4FFF)) for _ in range(n))] for n in (3, 27)]
     texts = []
     for item in items:
         half, edited = len(item) // 2, list(item)
@@ -45,10 +53,10 @@ def planted():
 @pytest.mark.parametrize(("threshold", "index_bytes"), [(0.8, 64 << 20), (0.5, 60_000)])
 def test_the_search_finds_what_brute_force_finds(spark, planted, threshold, index_bytes):
     texts, items = planted
-    wanted = list(map(shingle_set, items))
+    wanted = [shingle_sets(item)[-1] for item in items]
     expected = [
         [(n, share) for n, item in enumerate(wanted) if (share := len(item & held) / len(item))]
-        for held in map(shingle_set, texts)
+        for held in (set().union(*shingle_sets(text)) for text in texts)
     ]
     expected = [[match for match in matches if match[1] >= threshold] for matches in expected]
     listed = benchmark(spark, list(enumerate(items)))
@@ -61,10 +69,45 @@ def test_the_search_finds_what_brute_force_finds(spark, planted, threshold, inde
 def test_odd_items(spark):
     long = "one two three four five six"
     items = [(1, "Yes, sir"), (2, None), (3, "?!"), (None, long), (4, long), (4, long)]
-    docs = documents(spark, ["yes sir!", "he said yes sir", "", f"zero {long}"])
+    docs = documents(spark, ["yes sir!", "he said yes sir", "sir yes", "", f"zero {long}"])
     marked = mark_contamination(docs, benchmark(spark, items))
-    assert by_id(marked, "matches") == [[(1, 1.0)], [], [], [(None, 1.0), (4, 1.0)]]
-    assert by_id(decontaminate(docs, benchmark(spark, items)), "text") == ["he said yes sir", ""]
+    assert by_id(marked, "matches") == [[(1, 1.0)], [(1, 1.0)], [], [], [(None, 1.0), (4, 1.0)]]
+    assert by_id(decontaminate(docs, benchmark(spark, items)), "text") == ["sir yes", ""]
+
+
+@pytest.mark.parametrize("index_bytes", [64 << 20, 2_000])
+def test_short_and_unspaced_items_are_found_inside_long_texts(spark, index_bytes):
+    items = ["Who wrote Moby Dick?", "下列哪一位作家写了关于一头白色鲸鱼的著名长篇小说"]
+    filler = " ".join(words(random.Random(1), 5_000))
+    inserts = [items[0], f"请回答{items[1]}谢谢", "Who wrote of Moby Dick?", items[1][:12]]
+    docs = documents(spark, [f"{filler} {insert} {filler}" for insert in inserts])
+    marked = mark_contamination(docs, benchmark(spark, enumerate(items)), index_bytes=index_bytes)
+    assert by_id(marked, "matches") == [[(0, 1.0)], [(1, 1.0)], [], []]
+
+
+def test_a_benchmark_in_many_parts_takes_no_more_scans_than_one_in_two(spark, planted):
+    texts, items = planted
+    read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(batch: pa.Array) -> pa.Array:
+        read.add(len(batch))
+        return batch
+
+    docs = documents(spark, texts).withColumn("text", counted.asNondeterministic()("text"))
+    mark_contamination(docs, benchmark(spark, enumerate(items)), index_bytes=20_000).collect()
+    # One scan strips the texts, and one joins the matches to them.
+    assert read.value == 2 * len(texts)
+
+
+def test_stripping_leaves_shared_passages_and_next_to_nothing_else(spark, planted):
+    item, clean = planted[1][5], " ".join(words(random.Random(2), 20_000, "ру"))
+    with Workspace(spark, "test") as workspace:
+        sieve = ShingleSieve(benchmark(spark, enumerate(planted[1])), 5, 1 << 20, workspace)
+    text = f"{clean} {item} {clean}"
+    (stripped,) = sieve(pa.array([text, "", item]))
+    assert item in stripped[0].as_py() and len(stripped[0].as_py()) < len(text) / 50
+    assert stripped[1:].to_pylist() == ["", item]
 
 
 def test_an_empty_benchmark_keeps_everything(spark):
