@@ -10,11 +10,10 @@ from itertools import cycle, islice
 
 import numpy as np
 
-from hustings.llm.batches import bounds_of, members_of
-
 NO_FEATURE = 0
 _LEAST_STEPS, _EPOCHS = 40, 3
 _LEARNING_RATE, _DAMPING = 0.3, 1.0
+_WALKERS_EVERY, _ROUNDING = 100, 1e-13
 
 
 @dataclass(frozen=True)
@@ -73,51 +72,48 @@ class ChainModel:
 
         followers = np.setdiff1d(np.arange(len(truth)), observed.chains)
         seen = np.bincount(truth[followers - 1] * labels + truth[followers], minlength=labels**2)
-        return by_feature, seen.reshape(labels, labels) - lattice.expected_transitions()
+        return by_feature, seen.reshape(labels, labels) - lattice.expected_transitions(followers)
 
 
 class _Lattice:
-    """Forward-backward, with each step taken in all chains together.
-
-    Words are laid out by step, longest chain first. A step is then one slice of columns, and the
-    words before it are the beginning of the previous slice.
-    """
+    """Forward-backward over whole chains."""
 
     def __init__(self, scores: np.ndarray, transitions: np.ndarray, observed: Observed):
-        lengths = np.diff(observed.chains)
-        running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        step, chain = members_of(running)
-        self._order = observed.chains[np.argsort(-lengths, kind="stable")][chain] + step
-        edges = bounds_of(running).tolist()
-        self._steps = [
-            (slice(before, before + stop - start), slice(start, stop))
-            for before, start, stop in zip(edges, edges[1:], edges[2:])
-        ]
-        self._moves = np.exp(transitions - transitions.max())
-        self._evidence = np.exp(scores - scores.max(0)).take(observed.index[self._order], axis=1)
-
-        self._forward = self._evidence.copy()
-        for before, now in self._steps:
-            arriving = self._moves.T @ self._forward[:, before]
-            self._forward[:, now] = _normalised(arriving * self._evidence[:, now])
-        self._backward = np.ones_like(self._evidence)
-        for before, now in reversed(self._steps):
-            self._backward[:, before] = _normalised(self._moves @ self._ahead(now))
+        self._moves, self._chains = np.exp(transitions - transitions.max()), observed.chains
+        self._evidence = np.exp(scores - scores.max(0)).take(observed.index, axis=1)
+        self._forward = _messages(self._evidence, self._moves.T, self._chains) * self._evidence
+        mirrored, mirrored_chains = self._evidence[:, ::-1].copy(), self._chains[-1] - self._chains
+        self._backward = _messages(mirrored, self._moves, mirrored_chains)[:, ::-1]
 
     def posteriors(self) -> np.ndarray:
-        back_in_order = np.empty_like(self._order)
-        back_in_order[self._order] = np.arange(len(self._order))
-        return _normalised(self._forward * self._backward).take(back_in_order, axis=1)
-
-    def expected_transitions(self) -> np.ndarray:
-        counts = np.zeros_like(self._moves)
-        for before, now in self._steps:
-            behind, ahead = self._forward[:, before], self._ahead(now)
-            counts += (behind / (behind * (self._moves @ ahead)).sum(0)) @ ahead.T
-        return counts * self._moves
-
-    def _ahead(self, now: slice) -> np.ndarray:
-        return self._evidence[:, now] * self._backward[:, now]
+        return _normalised(self._forward * self._backward)
+
+    def expected_transitions(self, followers: np.ndarray) -> np.ndarray:
+        behind = self._forward[:, followers - 1]
+        ahead = (self._evidence * self._backward)[:, followers]
+        return (behind / (behind * (self._moves @ ahead)).sum(0)) @ ahead.T * self._moves
+
+
+def _messages(evidence: np.ndarray, moves: np.ndarray, chains: np.ndarray) -> np.ndarray:
+    """What all earlier words of its chain say about the label of each word.
+
+    One walk along a long chain would take as many array operations as it has words. So walkers set
+    out together from many places, as if a chain began at each. One that reaches the trail of
+    another corrects it, until their messages agree to rounding and the rest of the trail is right.
+    """
+    labels, words = evidence.shape
+    goes_on = np.ones(words + 1, bool)
+    goes_on[chains] = False
+    at = np.union1d(chains[chains < words], np.arange(0, words, _WALKERS_EVERY))
+    messages, carried = np.zeros((labels, words + 1)), np.ones((labels, len(at)))
+    messages[:, at] = carried
+    while len(at):
+        carried, at = _normalised(moves @ (carried * evidence.take(at, axis=1))), at + 1
+        differs = np.abs(carried - messages.take(at, axis=1)) > _ROUNDING * carried
+        walking = np.flatnonzero(goes_on[at] & differs.any(0))
+        at, carried = at[walking], carried.take(walking, axis=1)
+        messages[:, at] = carried
+    return messages[:, :-1]
 
 
 def _normalised(values: np.ndarray) -> np.ndarray:

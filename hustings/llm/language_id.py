@@ -3,6 +3,9 @@
 A word's features are its prefixes and suffixes of up to three letters, its character n-grams of up
 to four, and which languages' lexicons list it. Learned transitions let clear words decide for their
 ambiguous neighbours, and still let a text switch language.
+
+The field must choose among the languages that it knows, even for Greek or base64. Whether a text is
+in any of them is told apart by how much of its spelling has been seen before.
 """
 
 from dataclasses import dataclass
@@ -24,13 +27,15 @@ from hustings.scratch import Workspace
 UNDETERMINED = "und"
 
 _SEGMENT = "struct<lang: string, start: int, end: int>"
-_COLUMNS = f"lang_pred string, score double, segments array<{_SEGMENT}>"
+_COLUMNS = f"lang_pred string, score double, familiarity double, segments array<{_SEGMENT}>"
 _LETTER = regex.compile(r"\p{L}")
 _LONGEST_GRAM = 4
 _ODD_MIXER = np.uint32(0x9E3779B1)
 # Hashed features for each language, and for all together, which bounds the broadcast model.
 _SLOTS, _ALL_SLOTS = 1 << 17, 1 << 23
-_CHAIN_WORDS = 256
+_MOST_LANGUAGES = 2048
+# A trigram is familiar from so many different texts on, so that one mislabelled text teaches none.
+_FAMILIAR_FROM, _TRIGRAM_BITS = 3, 22
 _RUN_WORDS, _MEAN_STRETCH_WORDS = 64, 24
 _TRAINING_CHAIN_WORDS, _BATCH_WORDS = 32, 8192
 
@@ -48,69 +53,93 @@ class _Features:
         return (1 << self.bits) + 1 + int(self.listings.max(initial=0))
 
     def observe(self, distinct: pa.StringArray, index: np.ndarray, chains: np.ndarray) -> Observed:
-        """A space marks each end of a word, so a gram with a space is a prefix or a suffix."""
-        bounds = bounds_of(pc.utf8_length(distinct).to_numpy() + 1)
-        spaced = " ".join(["", *distinct.to_numpy(zero_copy_only=False)]) + " " * _LONGEST_GRAM
-        codes, size = code_points(spaced), bounds[-1]
-        slots = np.empty((_LONGEST_GRAM, size), np.intp)
-        hashes, within_word = np.zeros(size, np.uint32), np.ones(size, bool)
-        for skip in range(_LONGEST_GRAM):
-            last = codes[skip : skip + size]
-            hashes = ((hashes ^ hashes >> 15) + last) * _ODD_MIXER
-            slots[skip] = np.where(within_word, hashes >> (32 - self.bits), NO_FEATURE)
-            within_word &= (last != SPACE) | (skip == 0)
-
+        hashes, within_word, bounds = _grams(distinct)
+        slots = np.where(within_word, hashes >> (32 - self.bits), NO_FEATURE).astype(np.intp)
         # The lone space before a word says nothing, so the lexicon feature takes its place.
         listed = pc.index_in(distinct, self.lexicon).fill_null(-1).to_numpy()
         slots[0, bounds[:-1]] = (1 << self.bits) + np.append(self.listings, 0)[listed]
         return Observed(slots, bounds, index, chains)
 
 
+@dataclass(frozen=True)
+class _Spelling:
+    """Which hashed trigrams are ``familiar``, and their ``usual`` share in each language."""
+
+    familiar: np.ndarray
+    usual: np.ndarray
+
+    @classmethod
+    def learned(cls, runs: pa.Table, languages: list[str]) -> "_Spelling":
+        """The usual share leaves each text out of its own evidence, and so holds for new texts."""
+        lists = runs["words"].combine_chunks()
+        run, _ = members_of(lists.value_lengths().to_numpy())
+        word, trigram = _trigrams(lists.flatten())
+        _, text = np.unique(runs["draw"].to_numpy(), return_inverse=True)
+        once_per_text = np.unique(text[run[word]] << _TRIGRAM_BITS | trigram)
+        texts = np.bincount(once_per_text % (1 << _TRIGRAM_BITS), minlength=1 << _TRIGRAM_BITS)
+        shares = _means(texts[trigram] > _FAMILIAR_FROM, word, len(run))
+        language = pc.index_in(runs["lang"], pa.array(languages)).to_numpy()[run]
+        return cls(texts >= _FAMILIAR_FROM, _means(shares, language, len(languages)))
+
+    def familiarity(self, words: Words, languages: np.ndarray) -> np.ndarray:
+        """Every word has one voice, however long it is. Numbers have none."""
+        word, trigram = _trigrams(words.distinct)
+        shares = _means(self.familiar[trigram], word, len(words.distinct))[words.index]
+        counts = ~pc.utf8_is_numeric(words.distinct).to_numpy(zero_copy_only=False)[words.index]
+        text = np.repeat(np.arange(len(languages)), np.diff(words.bounds))
+        found, usual = _means(shares[counts], text[counts], len(languages)), self.usual[languages]
+        return np.divide(found, usual, out=np.ones_like(found), where=found < usual)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
     features: _Features
     field: ChainModel
+    spelling: _Spelling
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang_pred``, its ``score`` and the ``segments`` of each text.
+        """Add ``lang_pred``, its ``score``, the ``familiarity`` and the ``segments`` of each text.
 
         The score is the expected share of the words that are in the language, and the language is
         the one with the greatest share, or the first in order among equals. A segment is a run of
-        words with the same likeliest ``lang``, from ``start`` to ``end`` in code points. A long
-        text is labelled whole, as consecutive chains of at most 256 words.
+        words with the same likeliest ``lang``, from ``start`` to ``end`` in code points. A text of
+        any length is one chain. Familiarity is the share of its trigrams that training has seen,
+        from 0 up to 1 for as many as is usual in the language, or if too little of that was seen.
 
-        A text that is null or has no letter is ``und``, with score 0 and no segments. Only the text
-        is read and nothing is shuffled; the package's rules for odd rows apply.
+        A text that is null or has no letter is ``und``, with both figures 0 and no segments. Only
+        the text is read and nothing is shuffled; the package's rules for odd rows apply.
         """
-        split, features, field = WordSplitter(), self.features, self.field
+        split, features, field, spelling = WordSplitter(), self.features, self.field, self.spelling
         known, names = len(self.languages), pa.array([*self.languages, UNDETERMINED])
 
         def label(batch: pa.Array) -> list[pa.Array]:
             words = split([text if _LETTER.search(text) else "" for text in batch.to_pylist()])
             sizes = np.diff(words.bounds)
-            chains = _even_chains(sizes, _CHAIN_WORDS)
-            chances = field.posteriors(features.observe(words.distinct, words.index, chains))
+            chances = field.posteriors(features.observe(words.distinct, words.index, words.bounds))
             worded = np.flatnonzero(sizes)
             shares = np.zeros((known, len(sizes)))
             shares[:, worded] = np.add.reduceat(chances, words.bounds[worded], 1) / sizes[worded]
             # The last digits would depend on which texts share a batch.
             shares = shares.round(9)
             best = names.take(np.where(sizes > 0, shares.argmax(0), known))
-            return [best, pa.array(shares.max(0)), _segments(words, chances.argmax(0), names)]
+            familiarity = spelling.familiarity(words, shares.argmax(0)) * (sizes > 0)
+            segments = _segments(words, chances.argmax(0), names)
+            return [best, pa.array(shares.max(0)), pa.array(familiarity), segments]
 
         return annotate(docs, label, _COLUMNS, 4 * SLICE_BYTES // max(known, 4))
 
 
 def fit_languages(
-    docs: DataFrame, max_texts: int = 4_000, max_words: int = 240_000, lexicon_words: int = 8_000
+    docs: DataFrame, max_texts: int = 4_000, max_words: int = 240_000, read_words: int = 1_000_000
 ) -> LanguageModel:
     """Learn from the texts that have a letter and a ``lang``.
 
     The model is fitted on a sample that the languages share equally: at most ``max_texts``
-    different texts, chosen by hash. Their commonest ``lexicon_words`` words make the lexicons, and
-    about ``max_words`` words from all over them train the field. Since texts are labelled and not
-    words, stretches of different languages are spliced into code-switched chains.
+    different texts, chosen by hash. About ``read_words`` words from all over them are read, and all
+    that occur in three different places make the lexicons. About ``max_words`` of them train the
+    field. Since texts are labelled and not words, stretches of different languages are spliced into
+    code-switched chains. More than 2,048 different labels are an error.
 
     Repeated texts count once, and a text with two labels once for each. With nothing to learn from,
     the only language is ``und``, which then has the score 1 for any text with a letter.
@@ -120,8 +149,10 @@ def fit_languages(
     )
     with Workspace(docs.sparkSession, "languages") as workspace:
         draws = workspace.save(labelled.select("lang", "draw").distinct())
-        languages = sorted(row.lang for row in draws.select("lang").distinct().collect())
-        languages = languages or [UNDETERMINED]
+        labels = draws.select("lang").distinct().take(_MOST_LANGUAGES + 1)
+        if len(labels) > _MOST_LANGUAGES:
+            raise ValueError(f"lang has more than {_MOST_LANGUAGES} different values")
+        languages = sorted(row.lang for row in labels) or [UNDETERMINED]
 
         def share_of(rows: DataFrame, total: int, *order) -> DataFrame:
             quota = max(total // len(languages), 1)
@@ -135,20 +166,50 @@ def fit_languages(
         chosen = F.broadcast(drawn(draws, max_texts, "draw"))
         sample = workspace.save(_in_runs(labelled.join(chosen, ["lang", "draw"]).distinct()))
         runs = drawn(sample, max_words // _RUN_WORDS, "run").toArrow()
-        uses = sample.select("lang", F.explode(F.array_distinct("words")).alias("word"))
-        common = uses.groupBy("lang", "word").count().where("count > 2")
-        listed = share_of(common, lexicon_words, F.desc("count"), "word").collect()
+        read = drawn(sample, read_words // _RUN_WORDS, "run")
+        uses = read.select("lang", F.explode(F.array_distinct("words")).alias("word"))
+        listed = uses.groupBy("lang", "word").count().where("count > 2").collect()
 
     features = _features_with(listed, len(languages))
     batches = _spliced_batches(runs, languages, features)
     field = ChainModel.fit(batches, len(languages), len(features))
-    return LanguageModel(languages, features, field)
+    return LanguageModel(languages, features, field, _Spelling.learned(runs, languages))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which one language has ``min_score`` of the words."""
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_familiarity: float = 0.5
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that look familiar and have a main language."""
     identified = model.identify(docs.select("text", F.struct("*").alias("row")))
-    return identified.where(F.col("score") >= min_score).select("row.*")
+    is_known = (F.col("score") >= min_score) & (F.col("familiarity") >= min_familiarity)
+    return identified.where(is_known).select("row.*")
+
+
+def _grams(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By length and place, each gram's hash and whether it lies within a word; the words' places.
+
+    A space marks each end of a word, so a gram with a space is a prefix or a suffix.
+    """
+    bounds = bounds_of(pc.utf8_length(words).to_numpy() + 1)
+    spaced = " ".join(["", *words.to_numpy(zero_copy_only=False)]) + " " * _LONGEST_GRAM
+    codes, size = code_points(spaced), bounds[-1]
+    hashes, within_word = [np.zeros(size, np.uint32)], [np.ones(size, bool)]
+    for skip in range(_LONGEST_GRAM):
+        last = codes[skip : skip + size]
+        hashes.append(((hashes[-1] ^ hashes[-1] >> 15) + last) * _ODD_MIXER)
+        within_word.append(within_word[-1] & ((last != SPACE) | (skip == 0)))
+    return np.array(hashes[1:]), np.array(within_word[:-1]), bounds
+
+
+def _trigrams(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The word and the hashed number of every trigram."""
+    hashes, within_word, bounds = _grams(words)
+    word = np.repeat(np.arange(len(words)), np.diff(bounds))
+    return word[within_word[2]], hashes[2][within_word[2]] >> (32 - _TRIGRAM_BITS)
+
+
+def _means(values: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
+    return np.bincount(group, values, groups) / np.maximum(np.bincount(group, minlength=groups), 1)
 
 
 def _in_runs(texts: DataFrame) -> DataFrame:

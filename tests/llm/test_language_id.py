@@ -1,6 +1,7 @@
+import base64
 import random
 import zlib
-from itertools import pairwise, product
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from hustings.llm import queries
 from hustings.llm.crf import ChainModel, Observed
 from hustings.llm.language_id import fit_languages, keep_identified
-from tests.llm.corpora import SYLLABLES, by_id, documents, prose, read_column, write_corpus
+from tests.llm.corpora import SYLLABLES, by_id, documents, prose, read_column, words, write_corpus
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,28 @@ def test_forward_backward_matches_a_sum_over_all_labellings(toy):
     assert toy[0].posteriors(toy[1]) == pytest.approx(expected)
 
 
+def plain_posteriors(scores, transitions):
+    """Forward-backward over one chain, word by word and in logarithms."""
+    forward, backward = [scores[0]], [np.zeros(len(transitions))]
+    for score in scores[1:]:
+        forward.append(np.logaddexp.reduce(forward[-1][:, None] + transitions) + score)
+    for score in scores[:0:-1]:
+        backward.append(np.logaddexp.reduce(transitions + score + backward[-1], axis=1))
+    joint = np.add(forward, backward[::-1])
+    return np.exp(joint - np.logaddexp.reduce(joint, axis=1, keepdims=True))
+
+
+@pytest.mark.parametrize(("stickiness", "evidence"), [(3, 1), (12, 0.01)])
+def test_long_chains_are_not_cut_however_far_a_word_is_felt(stickiness, evidence):
+    chance, chains = np.random.default_rng(1), np.array([0, 0, 99, 101, 5_101, 5_101, 5_400])
+    transitions = stickiness * np.eye(3) + chance.normal(size=(3, 3))
+    model = ChainModel(evidence * chance.normal(size=(3, 50)), transitions)
+    observed = Observed(np.arange(50)[None], np.arange(51), chance.integers(0, 50, 5_400), chains)
+    scores = np.split(model.weights.T[observed.index], chains[1:-1])
+    expected = np.vstack([plain_posteriors(chain, transitions) for chain in scores if len(chain)])
+    assert np.abs(model.posteriors(observed).T - expected).max() < 1e-8
+
+
 def test_the_gradient_is_the_slope_of_the_likelihood(toy):
     (model, observed), truth = toy, np.array([0, 0, 2, 1, 1, 1, 0, 2])
 
@@ -86,6 +109,49 @@ def test_a_long_text_is_judged_by_all_of_it(spark, model):
     assert (found.lang_pred, found.score) == ("lu", pytest.approx(0.7, abs=0.02))
 
 
+def plain_scores(model, word):
+    """The weights of a word's lexicon feature and of each of its grams, one by one."""
+    features, spaced = model.features, f" {word} "
+    place = features.lexicon.index(word).as_py()
+    slots = [(1 << features.bits) + (features.listings[place] if place >= 0 else 0)]
+    for start, length in product(range(len(spaced)), range(1, 5)):
+        if start + length <= len(spaced) and (gram := spaced[start : start + length]) != " ":
+            hashed = 0
+            for code in map(ord, gram):
+                hashed = ((hashed ^ hashed >> 15) + code) * 0x9E3779B1 % 2**32
+            slots.append(hashed >> 32 - features.bits)
+    return model.field.weights[:, slots].sum(axis=1, dtype=float)
+
+
+def test_whole_texts_are_labelled_as_a_plain_loop_labels_them(spark, model):
+    chance = random.Random(18)
+    texts = [
+        sum((words(chance, chance.randint(1, 40), lang) for lang in langs), [])
+        for langs in (chance.choices(list(SYLLABLES), k=count) for count in (1, 3, 250))
+    ]
+    found = sorted(model.identify(documents(spark, list(map(" ".join, texts)))).collect())
+    for row, text in zip(found, texts):
+        chances = plain_posteriors([plain_scores(model, w) for w in text], model.field.transitions)
+        assert row.lang_pred == model.languages[chances.mean(axis=0).argmax()]
+        assert row.score == pytest.approx(chances.mean(axis=0).max(), abs=1e-6)
+        runs = [(model.languages[best], len(list(run))) for best, run in groupby(chances.argmax(1))]
+        assert [(s.lang, len(row.text[s.start : s.end].split())) for s in row.segments] == runs
+
+
+def test_texts_in_no_learned_language_get_a_learned_label_but_are_rejected(spark, model):
+    chance = random.Random(19)
+    foreign = [
+        "Η γρήγορη καφέ αλεπού πηδάει πάνω από τον τεμπέλη σκύλο.",
+        "今天天气很好，我们一起去公园散步吧。",
+        "The quick brown fox jumps over the lazy dog.",
+        base64.b64encode(chance.randbytes(600)).decode(),
+    ]
+    clean = [prose(chance, 1, lang) for lang in SYLLABLES] + ["Kati 2024 1999 7 koru qqqqqqqqqqqqq"]
+    docs = documents(spark, foreign + clean)
+    assert set(by_id(model.identify(docs), "lang_pred")) <= set(SYLLABLES)
+    assert by_id(keep_identified(docs, model), "text") == clean
+
+
 def test_texts_without_letters_or_a_main_language_are_rejected(spark, model):
     texts = ["kati koru", "12 34 !", None, "kati koru verlö bäung сло рабо"]
     assert by_id(keep_identified(documents(spark, texts), model), "text") == texts[:1]

@@ -31,6 +31,7 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
         (22, edited, "ka"),
         (23, f"{prose(chance, 40)} {question} {prose(chance, 40)}", "ka"),
         (24, f"{private} ann@example.com", None),
+        (25, "Η γρήγορη καφέ αλεπού πηδάει πάνω από τον τεμπέλη σκύλο.", "ka"),
     ]
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, clean + planted, [question]))
     assert rows_of(pieces.decode(result).select("doc_id", "decoded")) == [
@@ -42,17 +43,17 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
-        ("language_id", [4, 5, 5, 5, None]),
-        ("simhash_near_dedup", [1, 4, 5, 5, None]),
-        ("benchmark_decontamination", [1, 2, 3, 4, 5, 5, 5, None]),
-        ("pii", [1, 2, 3, 4, 5, 5, 5, None]),
-        ("sentencepiece", [1, 2, 3, 4, 5, 5, 5, None]),
+        ("language_id", [-1, 4, 5, 5, 5, LARGEST, None]),
+        ("simhash_near_dedup", [-1, 1, 4, 5, 5, LARGEST, None]),
+        ("benchmark_decontamination", [-1, 1, 2, 3, 4, 5, 5, 5, None]),
+        ("pii", [-1, 1, 2, 3, 4, 5, 5, 5, LARGEST, None]),
+        ("sentencepiece", [-1, 1, 2, 3, 4, 5, 5, 5, LARGEST, None]),
     ],
 )
 def test_each_stage_takes_odd_rows(spark, odd_docs, folder, name, kept):
     result = STAGES[name](spark, odd_docs, folder)
     ids = [doc_id for (doc_id,) in rows_of(result.toArrow().select(["doc_id"]))]
-    assert [doc_id for doc_id in ids if doc_id not in (-1, LARGEST)] == kept
+    assert ids == kept
     assert name == "sentencepiece" or result.dtypes == odd_docs.dtypes
 
 
