@@ -6,12 +6,14 @@ import re
 from collections import Counter
 from hashlib import sha256
 from itertools import product
+from unittest import mock
 
 import pytest
 
-from hustings.llm import queries
+from hustings.llm import disclosure, queries
+from hustings.llm.disclosure import Policy, disclosing_terms
 from hustings.llm.personal_data import Kind
-from hustings.llm.sanitisation import Policy, disclosing_terms, sanitise
+from hustings.llm.sanitisation import sanitise
 from hustings.scratch import Workspace
 from tests.llm.corpora import by_id, documents, read_column, write_corpus
 from tests.support import rows_of, shuffles
@@ -105,7 +107,7 @@ def test_a_name_discloses_an_address_from_anywhere_in_the_text(spark):
     assert found == [f"Dear [REMOVED], {body}[EMAIL] [EMAIL]"] * 3 + others
 
 
-def disclosures_by_counting(texts, min_texts):
+def disclosures_by_counting(texts, min_texts, threshold):
     address = re.compile(r"\w+@example\.com")
     mentioning, holding, together, exposed = Counter(), Counter(), Counter(), Counter()
     for text, copies in Counter(texts).items():
@@ -117,22 +119,30 @@ def disclosures_by_counting(texts, min_texts):
     greatest = {}
     for entity, term in (pair for pair, count in exposed.items() if count >= min_texts):
         information = math.log(len(texts) / mentioning[entity])
-        disclosure = 1 + math.log(together[entity, term] / holding[term]) / information
-        greatest[term] = max(disclosure, greatest.get(term, -math.inf))
-    return [(term, holding[term], pytest.approx(greatest[term])) for term in sorted(greatest)]
+        disclosed = 1 + math.log(together[entity, term] / holding[term]) / information
+        greatest[term] = max(disclosed, greatest.get(term, -math.inf))
+    return [
+        (term, holding[term], pytest.approx(greatest[term]))
+        for term in sorted(greatest)
+        if greatest[term] >= threshold
+    ]
 
 
-@pytest.mark.parametrize("min_texts", [1, 2, 3])
-def test_disclosures_equal_plain_counts_over_whole_documents(spark, nothing_is_small, min_texts):
+@pytest.mark.parametrize(
+    ("min_texts", "threshold"), [(1, -math.inf), (2, -math.inf), (3, -math.inf), (2, 0.61)]
+)
+def test_disclosures_equal_plain_counts_over_whole_documents(
+    spark, nothing_is_small, min_texts, threshold
+):
     chance = random.Random(5)
     pieces = [f"w{n}" for n in range(300)] + [f"w{n}@example.com" for n in range(25)]
-    pieces.append("one@example.com twin@example.com")
+    pieces += ["one@example.com twin@example.com", "sure@example.com sure", "always together"]
     texts = [" ".join(chance.choices(pieces, k=chance.randint(1, 60))) for _ in range(80)]
     texts += chance.choices(texts, k=30)
-    policy = Policy(generalise_from=-math.inf, min_texts=min_texts)
-    with Workspace(spark, "test") as workspace:
+    policy = Policy(generalise_from=threshold, min_texts=min_texts)
+    with Workspace(spark, "test") as workspace, mock.patch.object(disclosure, "_BLOCK", 3):
         found = rows_of(disclosing_terms(documents(spark, texts), policy, workspace))
-    assert found == disclosures_by_counting(texts, min_texts)
+    assert found == disclosures_by_counting(texts, min_texts, threshold) != []
 
 
 def test_long_lists_of_recurring_addresses_stay_cheap(spark):
@@ -144,6 +154,29 @@ def test_long_lists_of_recurring_addresses_stay_cheap(spark):
     assert found == sorted((f"{u}x{n}", 2, 1.0) for u in "ab" for n in range(8_000))
 
 
+def test_overlapping_directories_shuffle_in_proportion_to_their_entries(spark):
+    chance, loads, save = random.Random(6), [], Workspace.save
+    entries = [f"name{n} the u{n}@example.com" for n in range(1_000)]
+    texts = [" ".join(chance.sample(entries, 500)) for _ in range(20)] + ["the"] * 200
+
+    def watched(workspace, rows):
+        loads.extend(count for _, count in shuffles(rows))
+        return save(workspace, rows)
+
+    with mock.patch.object(Workspace, "save", watched), Workspace(spark, "test") as workspace:
+        found = rows_of(disclosing_terms(documents(spark, texts), Policy(), workspace))
+    assert [term for term, *_ in found] == sorted(f"name{n}" for n in range(1_000))
+    assert sum(loads) < 4 * 20 * 500
+
+
+def test_two_long_texts_full_of_disclosing_words_stay_cheap(spark):
+    log = " ".join(f"w{number}" for number in range(150_000))
+    texts = [f"{log} q@example.com", f"{log} q@example.com again", *["other"] * 200]
+    masked = "[REMOVED] " * 150_000 + "[EMAIL]"
+    found = by_id(sanitise(documents(spark, texts)), "text")
+    assert found == [masked, f"{masked} again", *texts[2:]]
+
+
 def test_disclosing_terms_are_removed_or_generalised_where_there_are_mentions(village):
     found = by_id(sanitise(village), "text")
     assert found[0] == "Ask the [WORD] [REMOVED] at [EMAIL]"
