@@ -20,12 +20,11 @@ _SPAN_HASH = np.dtype({"names": ["high", "low"], "formats": ["<i8", "<i4"], "ite
 _COMBINED_BYTES = 8 << 20
 
 
-def remove_repeated_spans(
-    docs: DataFrame, shape: SpanShape = SpanShape(passage_words=50)
-) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
     """Cut from ``text`` each sentence that lies in a span which has occurred before.
 
-    By default, no verbatim repeat of over 50 words stays whole, wherever its sentences end.
+    Only whole sentences are cut, unless ``shape`` has ``passage_words``. Then no verbatim repeat of
+    more words stays whole, wherever its sentences end.
 
     Adds ``removed``, the ``start`` and ``end`` of each cut in code points of the original text.
     Spans are equal if they differ at most in white space. "Before" means earlier in the same text,

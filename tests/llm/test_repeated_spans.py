@@ -1,11 +1,13 @@
 import random
 import re
+from itertools import product
 
 from hustings.llm import queries
 from hustings.llm.repeated_spans import SpanShape, remove_repeated_spans
 from tests.llm.corpora import by_id, documents, prose, read_column, words
 
 THREE_SENTENCES = SpanShape(sentences=3, min_chars=0, ample_chars=10**9)
+ANY_PASSAGE = SpanShape(passage_words=50)
 
 
 def without_repeated_triples(texts):
@@ -76,6 +78,31 @@ def test_the_query_empties_later_copies_and_accounts_for_every_character(spark,
     assert 0.7 < sum(row.removed_chars == 0 for row in found) / len(texts) < 1
 
 
+def runs_of(lengths):
+    """From each sentence, the shortest run forwards and backwards that is long enough."""
+    for first, step in product(range(len(lengths)), (1, -1)):
+        run = []
+        for at in range(first, len(lengths) if step == 1 else -1, step):
+            run.append(at)
+            if sum(lengths[each] for each in run) >= (120 if len(run) >= 3 else 180):
+                yield tuple(sorted(run))
+                break
+
+
+def test_the_query_removes_the_whole_sentences_that_a_plain_loop_removes(spark, sample_dir):
+    texts, seen, expected = read_column(sample_dir, "documents", "doc_id", "text"), set(), []
+    for _, text in sorted(texts.items()):
+        sentences = re.findall(r"(?=\S).*?(?:[.!?][^\w\s,;:]{0,8}\s|\n|\Z)\s*", text)
+        covered = set()
+        for run in sorted(set(runs_of([len(" ".join(each.split())) for each in sentences]))):
+            span = "".join(word for at in run for word in sentences[at].split())
+            covered.update(run if span in seen else ())
+            seen.add(span)
+        kept = (sentence for at, sentence in enumerate(sentences) if at not in covered)
+        expected.append(text.removesuffix(text.lstrip()) + "".join(kept))
+    assert by_id(queries.sentence_span_dedup(spark, sample_dir), "text") == expected
+
+
 def test_quotes_and_markup_may_close_a_sentence(spark):
     shared = 'He said "go." **Really!** Yes, e.g., at 1.5 sharp? '
     texts = [f"One.\n{shared}Two", f"Three.) {shared}Four"]
@@ -100,8 +127,8 @@ def test_a_passage_of_51_words_is_cut_wherever_its_sentences_end(spark):
         ("".join(rambling(chance, chance.randint(0, 60))) + f"🙂{n} ", passage, f"{n} goes on.")
         for n, passage in enumerate(passages * 2)
     ]
-    found = remove_repeated_spans(documents(spark, list(map("".join, parts))).repartition(4))
-    removed = by_id(found, "removed")
+    docs = documents(spark, list(map("".join, parts))).repartition(4)
+    removed = by_id(remove_repeated_spans(docs, ANY_PASSAGE), "removed")
     assert not any(removed[:300]) and all(removed[300:])
     for (before, passage, _), cuts in zip(parts[300:], removed[300:]):
         assert len(before) <= cuts[0].start and cuts[-1].end <= len(before + passage)
@@ -112,11 +139,12 @@ def test_a_sentence_that_only_begins_like_an_earlier_one_stays_whole(spark):
     shared = [" ".join(words(chance, 70)) + "." for _ in range(40)]
     own = [f"It is the {n}th time." for n in range(80)]
     texts = list(map(" ".join, zip(shared * 2, own)))
-    assert by_id(remove_repeated_spans(documents(spark, texts)), "text") == texts[:40] + own[40:]
+    found = remove_repeated_spans(documents(spark, texts), ANY_PASSAGE)
+    assert by_id(found, "text") == texts[:40] + own[40:]
 
 
 def test_one_word_repeated_without_end_makes_one_cut(spark):
-    (found,) = remove_repeated_spans(documents(spark, ["ka " * 300_000])).collect()
+    (found,) = remove_repeated_spans(documents(spark, ["ka " * 300_000]), ANY_PASSAGE).collect()
     first_span, remainder = 34, 300_000 % 34
     assert len(found.removed) == 1 and found.text == "ka " * (first_span + remainder)
 
@@ -125,4 +153,4 @@ def test_texts_that_repeat_nothing_stay_whole(spark):
     chance = random.Random(11)
     sentences = (" ".join(words(chance, chance.randint(30, 38))) + "." for _ in range(3_000))
     texts = list(map(" ".join, zip(*[sentences] * 10)))
-    assert by_id(remove_repeated_spans(documents(spark, texts)), "text") == texts
+    assert by_id(remove_repeated_spans(documents(spark, texts), ANY_PASSAGE), "text") == texts
