@@ -61,6 +61,8 @@ def column_blocks(vectors: np.ndarray, rotation: np.ndarray) -> list[np.ndarray]
 def critical_shares(dimensions: int, deviations: float) -> np.ndarray:
     """After each block, the greatest share of a squared distance that is still plausible."""
     firsts = np.arange(0, dimensions, BLOCK_DIMENSIONS)
+    if deviations == np.inf:
+        return np.ones(len(firsts), np.float32)
     mean = np.minimum(firsts + BLOCK_DIMENSIONS, dimensions) / dimensions
     spread = np.sqrt(2 * mean * (1 - mean) / (dimensions + 2))
     return np.minimum(mean + deviations * spread, 1).astype(np.float32)

@@ -47,6 +47,9 @@ _FEWEST_SHELVES = 8
 class Tuning:
     """How the index is fitted and cut. Every usable row is indexed, whatever these say."""
 
+    # Probe every list, and abandon a candidate only once it surely loses. That gives the true
+    # neighbours, at a cost of queries times rows.
+    exact: bool = False
     # The centroids are fitted on at most so many rows, chosen by a hash of their ids.
     sample_rows: int = 20_000
     # So many other rows are searched by brute force, against all rows. Queries then probe as many
@@ -133,7 +136,7 @@ class _Index:
         self._batch_queries = min(fitting, tuning.batch_queries)
         # Even the smallest lists must offer a query k candidates besides itself.
         enough = np.searchsorted(np.cumsum(np.sort(sizes)), k + 1) + 1
-        needed = self._probes_needed(listed, trials)
+        needed = len(sizes) if tuning.exact else self._probes_needed(listed, trials)
         self._probes = int(min(max(enough, needed), len(sizes)))
 
     def search(self, queries: DataFrame) -> DataFrame:
@@ -166,7 +169,8 @@ class _Index:
             .withColumn("shelf", F.pmod("segment", shelves))
             .withColumn("batch", _each_below(batches))
         )
-        scan = Scan(self._rotation, self._k, self._tuning.deviations)
+        deviations = math.inf if self._tuning.exact else self._tuning.deviations
+        scan = Scan(self._rotation, self._k, deviations)
 
         def meet(shelf: pa.Table, batch: pa.Table) -> pa.Table:
             if shelf.num_rows == 0 or batch.num_rows == 0:

@@ -63,12 +63,11 @@ def test_short_lists_share_a_shelf_and_a_long_one_gets_several():
 
 
 @pytest.mark.parametrize("shelf_bytes", [10_000, 32 << 20])
-def test_shelves_of_any_size_lose_no_neighbour_of_float_vectors(spark, shelf_bytes):
+def test_the_exact_search_loses_no_neighbour_with_shelves_of_any_size(spark, shelf_bytes):
     vectors = np.random.default_rng(3).normal(size=(2_400, 20)).astype(np.float32).astype(float)
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
     floats = table.selectExpr("vec_id", "CAST(embedding AS array<float>)")
-    exact = dict(trial_queries=2_400, coverage=1.0, deviations=100.0)
-    tuning = Tuning(**exact, segment_rows=50, shelf_bytes=shelf_bytes)
+    tuning = Tuning(exact=True, segment_rows=50, shelf_bytes=shelf_bytes)
     found = nearest_neighbours(floats, table.where("vec_id % 20 = 0"), 5, tuning)
     assert recall_and_check(rows_of(found), vectors, range(0, 2_400, 20), 5) == 1
 
