@@ -65,6 +65,25 @@ def test_a_bounded_sample_gives_few_rules_that_hold_on_unseen_texts(spark):
     assert ensemble == fit_rules(docs.repartition(3), labels.repartition(2), max_examples=200)
 
 
+def test_scores_are_sums_of_rules_whose_weights_solve_the_lasso(spark):
+    docs, chance, penalty = documents(spark, mixed_texts(400)), random.Random(14), 0.01
+    good = np.array([(n % 2 == 0) != (chance.random() < 0.15) for n in range(400)], int)
+    labels = spark.createDataFrame(list(enumerate(good.tolist())), LABELS)
+    ensemble = fit_rules(docs, labels, trees=4, depth=2, penalty=penalty)
+    statistics = by_id(docs.withColumn("found", text_statistics(F.col("text"))), "found")
+
+    def holds(rule, found):
+        return all((found[c.statistic] > c.bound) == (c.comparison == ">") for c in rule)
+
+    design = np.array([[holds(rule, found) for rule in ensemble.weights] for found in statistics])
+    weights = np.array(list(ensemble.weights.values()))
+    scores = 1 / (1 + np.exp(-ensemble.intercept - design @ weights))
+    assert by_id(ensemble.score(docs), "score") == pytest.approx(scores)
+    # At the optimum, the pull of the data on each weight just balances that of the penalty.
+    assert (good - scores) @ design / 400 == pytest.approx(penalty * np.sign(weights), abs=1e-3)
+    assert (good - scores).mean() == pytest.approx(0, abs=1e-3) and len(weights) > 0
+
+
 def test_one_class_gives_its_smoothed_share(spark):
     docs = documents(spark, mixed_texts(4))
     ensemble = fit_rules(docs, spark.createDataFrame([(0, 1), (1, 1)], LABELS))

@@ -2,8 +2,10 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from hustings.llm import queries
 from hustings.llm.sharding import assign_shards, write_shards
@@ -59,6 +61,19 @@ def test_without_tolerance_every_splitter_is_within_half_a_row(spark):
     assert sizes == pytest.approx([sum(sizes) / 7] * 7, abs=largest)
 
 
+def test_without_tolerance_shards_are_those_of_a_plain_sort_and_prefix_sum(spark):
+    texts = sorted(set(varied_texts(2_000)))
+    in_order = sorted(texts, key=lambda text: xxh64_intdigest(text.encode(), seed=42))
+    sizes = [len(text.encode()) + 1 for text in in_order]
+    expected, filled, total = {}, Counter(), sum(sizes)
+    for text, size, end in zip(in_order, sizes, accumulate(sizes)):
+        shard = (2 * end - size) * 7 // (2 * total)
+        expected[text] = (shard, filled[shard])
+        filled[shard] += 1
+    rows = assign_shards(documents(spark, texts), 7, tolerance=0).collect()
+    assert {row.text: (row.shard, row.slot) for row in rows} == expected
+
+
 def test_rows_equal_in_every_column_are_parted_evenly(spark):
     docs = spark.createDataFrame([(None, "same")] * 100, "doc_id long, text string")
     assert sizes_of_gapless_shards(assign_shards(docs, 4).collect()) == [125] * 4
