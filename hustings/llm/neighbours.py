@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, for any number of vectors and of queries.
 
-Vectors are grouped into lists around centroids, and a query probes the lists of its nearest
-centroids with the adaptive scan of :mod:`dimension_scan`. Lists are stored in segments, on shelves
-of bounded size. An aisle is one shelf of several short lists, or the several shelves of a long one.
+Vectors are grouped into lists around centroids, and a query probes the lists that :mod:`routing`
+finds nearest with the adaptive scan of :mod:`dimension_scan`. A larger table gets more lists, not
+longer ones. Lists are stored in segments, on shelves of bounded size. An aisle is one shelf of
+several short lists, or the several shelves of a long one.
 
 A query travels once to each shelf that it needs, however many lists it probes there. One shelf
 meets one batch of its queries in a shuffle, so neither side is broadcast and a crowded or popular
@@ -28,15 +29,15 @@ from hustings.llm.dimension_scan import (
     lengths,
 )
 from hustings.llm.documents import bounded_sample
+from hustings.llm.routing import Router, spherical_means
 from hustings.operators.ranking import first_per_key, top_k
 from hustings.scratch import Workspace, materialize
 
 _FOUND = "query_id long, vec_id long, score double"
 _FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_SEGMENTS = "list int, segment int, ids binary, vectors binary, blocks array<binary>"
+_SEGMENTS = "list int, segment long, ids binary, vectors binary, blocks array<binary>"
 _MEETING = ["aisle", "shelf", "batch"]
-_CLUSTERING_STEPS, _SAMPLE_ROWS_PER_LIST = 8, 16
-_ROWS_AT_ONCE = 2048
+_SAMPLE_ROWS_PER_CENTROID = 16
 # A component is scanned as a rotated float and scored as the original double.
 _BYTES_PER_COMPONENT = 12
 # A small index gets smaller shelves, so that several tasks scan it.
@@ -50,8 +51,12 @@ class Tuning:
     # Probe every list, and abandon a candidate only once it surely loses. That gives the true
     # neighbours, at a cost of queries times rows.
     exact: bool = False
-    # The centroids are fitted on at most so many rows, chosen by a hash of their ids.
+    # The regions are fitted on at most so many rows, chosen by a hash of their ids, and the lists
+    # of each region on about as many of its own.
     sample_rows: int = 20_000
+    # Regions are cut into lists of about so many rows, as long as all centroids fit in these bytes.
+    list_rows: int = 1024
+    centroid_bytes: int = 64 << 20
     # So many other rows are searched by brute force, against all rows. Queries then probe as many
     # lists as it takes to reach that share of the true neighbours.
     trial_queries: int = 200
@@ -115,40 +120,50 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 class _Index:
-    """The segments of all lists, saved in a workspace, and how many lists a query probes."""
+    """The segments of all lists, saved in a workspace, and how many regions and lists to probe."""
 
     def __init__(self, vectors: DataFrame, rows: int, k: int, tuning: Tuning, workspace: Workspace):
         self._k, self._tuning, self._workspace = k, tuning, workspace
         sample, trials = _sample_and_trials(vectors, rows, tuning)
         points = directions(_matrix(sample["vector"]))
-        lists = min(round(math.sqrt(rows) / 4), len(points) // _SAMPLE_ROWS_PER_LIST)
-        self._centroids = _spherical_means(points, max(lists, 1))
+        count = min(round(math.sqrt(rows) / 4), len(points) // _SAMPLE_ROWS_PER_CENTROID)
+        regions = spherical_means(points, max(count, 1))
         noise = np.random.default_rng(0).standard_normal((points.shape[1],) * 2)
         self._rotation = np.linalg.qr(noise).Q
 
-        listed = workspace.save(vectors.withColumn("list", _nearest_lists(self._centroids, 1)[0]))
-        sizes = _rows_by("list", listed, len(self._centroids))
+        def in_lists(router: Router) -> tuple[Router, DataFrame, np.ndarray]:
+            homes = _routed(vectors, router, 1, 1).withColumn("list", F.col("lists")[0])
+            saved = workspace.save(homes.drop("lists"))
+            return router, saved, _rows_by("list", saved, len(router.numbers))
+
+        router, listed, sizes = in_lists(Router.of(regions, {}))
+        if finer := _finer_centroids(listed, sizes, points.shape[1], tuning):
+            router, listed, sizes = in_lists(Router.of(regions, finer))
+        self._router = router.keeping(sizes > 0)
         self._segment_counts = -(-sizes // tuning.segment_rows)
         self._segments = workspace.save(self._packed(listed))
         fitting = max(tuning.shelf_bytes // (_BYTES_PER_COMPONENT * points.shape[1]), 1)
         shelf_rows = max(min(fitting, rows // _FEWEST_SHELVES), tuning.segment_rows)
         self._aisles, self._shelf_counts = arrange_in_aisles(sizes, shelf_rows)
         self._batch_queries = min(fitting, tuning.batch_queries)
-        # Even the smallest lists must offer a query k candidates besides itself.
-        enough = np.searchsorted(np.cumsum(np.sort(sizes)), k + 1) + 1
-        needed = len(sizes) if tuning.exact else self._probes_needed(listed, trials)
-        self._probes = int(min(max(enough, needed), len(sizes)))
+        # Even the smallest regions and lists must offer a query k candidates besides itself.
+        levels = np.bincount(router.region_of, sizes), sizes[sizes > 0]
+        enough = [np.searchsorted(np.cumsum(np.sort(level)), k + 1) + 1 for level in levels]
+        needed = list(map(len, levels))
+        if not tuning.exact:
+            needed = self._probes_needed(listed, trials, router.region_of)
+        self._probes = np.maximum(enough, needed).tolist()
 
     def search(self, queries: DataFrame) -> DataFrame:
         """Scan each query's nearest list first. What it finds there sets the bar for the others."""
-        routed = queries.withColumn("lists", _nearest_lists(self._centroids, self._probes))
+        routed = _routed(queries, self._router, *self._probes)
         routed = self._workspace.save(routed.withColumnRenamed("vec_id", "query_id"))
         unbarred = routed.withColumn("floor", F.lit(None).cast("double"))
         first = self._scan(unbarred, F.slice("lists", 1, 1), routed)
         first = self._workspace.save(_ranked(first, self._k))
         floors = first.where(F.col("rank") == self._k).selectExpr("query_id", "score AS floor")
         barred = routed.join(floors, "query_id", "left")
-        rest = self._scan(barred, F.slice("lists", 2, self._probes), routed)
+        rest = self._scan(barred, F.slice("lists", 2, F.size("lists")), routed)
         return _ranked(rest.unionByName(first.drop("rank")), self._k)
 
     def _scan(self, queries: DataFrame, lists: Column, routed: DataFrame) -> DataFrame:
@@ -202,13 +217,29 @@ class _Index:
         grouped = listed.withColumn("segment", segment).groupBy("list", "segment")
         return grouped.applyInArrow(pack, _SEGMENTS)
 
-    def _probes_needed(self, listed: DataFrame, trials: pa.Table) -> int:
+    def _probes_needed(self, listed: DataFrame, trials: pa.Table, region_of: np.ndarray) -> list:
+        """Of the neighbours that may be missed, half may go to the choice of regions."""
         truth = _brute_force(listed.select("vec_id", "vector"), trials, self._k)
-        homes = listed.join(F.broadcast(truth), "vec_id").select("query_id", "list").collect()
-        nearest_first = _by_nearness(_matrix(trials["vector"]), self._centroids)
-        turns = dict(zip(trials["vec_id"].to_pylist(), np.argsort(nearest_first, axis=1) + 1))
-        needed = [turns[query][home] for query, home in homes] or [1]
-        return np.quantile(needed, self._tuning.coverage, method="higher")
+        homes = listed.join(F.broadcast(truth), "vec_id").groupBy("query_id")
+        homes = dict(homes.agg(F.collect_list("list")).collect())
+        if not homes:
+            return [1, 1]
+        router, coverage = self._router, self._tuning.coverage
+        tried = list(zip(_matrix(trials["vector"])[:, None], trials["vec_id"].to_pylist()))
+
+        def turns(nearest_first: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+            turn = np.full(len(region_of), len(region_of))
+            turn[nearest_first] = np.arange(len(nearest_first)) + 1
+            return turn[wanted]
+
+        def covering(share: float, each_trial: list[np.ndarray]) -> int:
+            return int(np.quantile(np.concatenate(each_trial), share, method="higher"))
+
+        waits = [turns(router.regions_by_nearness(v)[0], region_of[homes[n]]) for v, n in tried]
+        regions = covering((1 + coverage) / 2, waits)
+        orders = (next(router.nearest(vector, regions, len(region_of)))[0] for vector, _ in tried)
+        waits = [turns(order, homes[query]) for order, (_, query) in zip(orders, tried)]
+        return [regions, covering(coverage, waits)]
 
 
 def arrange_in_aisles(sizes: np.ndarray, shelf_rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -271,35 +302,44 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _spherical_means(points: np.ndarray, count: int) -> np.ndarray:
-    centroids = points[:count].copy()
-    for _ in range(_CLUSTERING_STEPS):
-        sums = np.zeros_like(centroids)
-        for part in np.array_split(points, -(-len(points) // _ROWS_AT_ONCE)):
-            np.add.at(sums, (part @ centroids.T).argmax(axis=1), part)
-        moved = sums.any(axis=1)
-        centroids[moved] = directions(sums[moved])
-    return centroids
+def _finer_centroids(
+    listed: DataFrame, sizes: np.ndarray, dimensions: int, tuning: Tuning
+) -> dict[int, np.ndarray]:
+    """Centroids for the parts of each list that is too long, each list's fitted in one task."""
+    list_rows = max(tuning.list_rows, sizes.sum() * dimensions * 4 / tuning.centroid_bytes)
+    most = tuning.sample_rows // _SAMPLE_ROWS_PER_CENTROID
+    parts = np.minimum(np.rint(sizes / list_rows).astype(int), most)
+    if parts.max() < 2:
+        return {}
+
+    def fit(rows: pa.Table) -> pa.Table:
+        points = directions(_matrix(rows.sort_by("draw")["vector"]))
+        centroids = spherical_means(points, parts[rows["list"][0].as_py()]).astype(np.float32)
+        return pa.table({"list": rows["list"][:1], "centroids": [centroids.tobytes()]})
 
+    size = _table(sizes)[F.col("list")]
+    quota = _table((parts > 1) * tuning.sample_rows)[F.col("list")]
+    drawn = listed.withColumn("draw", F.xxhash64("vec_id")).where(F.pmod("draw", size) < quota)
+    fitted = drawn.groupBy("list").applyInArrow(fit, "list int, centroids binary").collect()
+    return {at: np.frombuffer(packed, np.float32).reshape(-1, dimensions) for at, packed in fitted}
 
-def _by_nearness(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return np.argsort(-directions(vectors) @ centroids.T, axis=1, kind="stable")
 
+def _routed(rows: DataFrame, router: Router, regions: int, lists: int) -> DataFrame:
+    """Add each vector's nearest ``lists``."""
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(router))
 
-def _nearest_lists(centroids: np.ndarray, count: int) -> Column:
     @F.arrow_udf("array<int>")
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for first in range(0, len(batch), _ROWS_AT_ONCE):
-                vectors = _matrix(batch[first : first + _ROWS_AT_ONCE])
-                lists = _by_nearness(vectors, centroids)[:, :count].astype(np.int32)
-                yield lists_of(pa.array(lists.ravel()), np.arange(len(lists) + 1) * count)
+        for batch in filter(len, batches):
+            for found, bounds in Router(*shared.value).nearest(_matrix(batch), regions, lists):
+                yield lists_of(pa.array(found, pa.int32()), bounds)
 
-    return nearest("vector")
+    return rows.withColumn("lists", nearest("vector"))
 
 
 def _table(values: np.ndarray) -> Column:
-    return F.expr(f"array({', '.join(map(str, values))})")
+    """A constant array. It is folded from one string, since there may be very many values."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
 def _each_below(count: Column) -> Column:

@@ -1,9 +1,10 @@
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from hustings.llm import queries
+from hustings.llm import neighbours, queries
 from hustings.llm.dimension_scan import column_blocks, critical_shares, directions, survivors
 from hustings.llm.neighbours import Tuning, arrange_in_aisles, measure_recall, nearest_neighbours
 from tests.llm.corpora import read_column
@@ -41,7 +42,7 @@ def test_clusters_unequal_lengths_and_a_third_of_copies_in_small_segments(spark)
     vectors[::3] = 4 * centres[0]
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
     wanted = table.where("vec_id % 25 = 0")
-    tuning = Tuning(sample_rows=600, segment_rows=300, batch_queries=30)
+    tuning = Tuning(sample_rows=600, list_rows=100, segment_rows=300, batch_queries=30)
     found = nearest_neighbours(table, wanted, 10, tuning)
     recall = recall_and_check(rows_of(found), vectors, range(0, 3_000, 25), 10)
     assert recall >= 0.95 and measure_recall(table, wanted, found, 10) == pytest.approx(recall)
@@ -57,6 +58,24 @@ def test_recall_holds_with_as_many_lists_as_trial_queries(spark):
     assert recall_and_check(rows_of(found), vectors, range(0, 40_000, 200), 20) >= 0.95
 
 
+def test_a_query_scans_a_short_list_or_two_even_among_eight_times_the_clusters(spark):
+    chance, search, scanned = np.random.default_rng(5), neighbours._Index.search, []
+
+    def watched(index, wanted):
+        scanned.append(len(vectors) * index._probes[1] / len(index._router.numbers))
+        return search(index, wanted)
+
+    for clusters in (200, 1_600):
+        centres = directions(chance.normal(size=(clusters, 24))).repeat(25, axis=0)
+        vectors = directions(centres + 0.02 * chance.normal(size=centres.shape))
+        table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+        with mock.patch.object(neighbours._Index, "search", watched):
+            wanted = table.where(f"vec_id % {clusters} = 0")
+            found = rows_of(nearest_neighbours(table, wanted, 5, Tuning(list_rows=100)))
+        assert recall_and_check(found, vectors, range(0, len(vectors), clusters), 5) >= 0.95
+    assert max(scanned) < 250
+
+
 def test_short_lists_share_a_shelf_and_a_long_one_gets_several():
     aisles, shelves = arrange_in_aisles(np.array([0, 40, 60, 10, 350, 0, 30, 30]), shelf_rows=100)
     assert (aisles.tolist(), shelves.tolist()) == ([0, 0, 0, 1, 2, 2, 3, 3], [1, 1, 4, 1])
@@ -67,7 +86,7 @@ def test_the_exact_search_loses_no_neighbour_with_shelves_of_any_size(spark, she
     vectors = np.random.default_rng(3).normal(size=(2_400, 20)).astype(np.float32).astype(float)
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
     floats = table.selectExpr("vec_id", "CAST(embedding AS array<float>)")
-    tuning = Tuning(exact=True, segment_rows=50, shelf_bytes=shelf_bytes)
+    tuning = Tuning(exact=True, list_rows=80, segment_rows=50, shelf_bytes=shelf_bytes)
     found = nearest_neighbours(floats, table.where("vec_id % 20 = 0"), 5, tuning)
     assert recall_and_check(rows_of(found), vectors, range(0, 2_400, 20), 5) == 1
 
