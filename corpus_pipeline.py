@@ -25,8 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the texts that have at least half of their words in one of the corpus's languages.
 
     Languages are learned from ``lang`` where it is not null. Texts that are null or have no letter
-    go, and so do those whose spelling is mostly unknown, such as another script or base64. With too
-    few labelled texts to tell, or none, they stay. Repeated rows share their fate.
+    go, and so do those whose spelling is mostly unknown, such as another script or base64. If no
+    row has a language, all texts with a letter stay. Repeated rows share their fate.
     """
     return keep_identified(spread(docs), fit_languages(docs))
 

@@ -23,7 +23,7 @@ from hustings.sinks.versioned import Version, VersionedTable
 _FEWEST_BUCKETS = 4
 # Once the store needs so many times its buckets, all keys are dealt anew.
 _OUTGROWN = 4
-_MOST_ASKED_KEYS_PER_BUCKET = 4_000_000
+_MOST_ASKED_KEYS_PER_BUCKET = 1_000_000
 
 
 class _State(NamedTuple):
@@ -90,12 +90,15 @@ class KeyTable:
             )
             bucketed = self._spark.table(name).where(F.col("part").isin(state.parts))
         asked = dict(keys.groupBy(key_month("pk")).count().collect())
+        stored = bucketed.where(F.col("key_month").isin(list(asked))).select("pk")
         if is_small(keys):
             keys = F.broadcast(keys)
         elif sum(asked.values()) <= state.buckets * _MOST_ASKED_KEYS_PER_BUCKET:
             # The stored keys stream past a hash table of the asked ones, and need no sort either.
             keys = keys.repartition(state.buckets, "pk").hint("shuffle_hash")
-        stored = bucketed.where(F.col("key_month").isin(list(asked))).select("pk")
+        else:
+            # A batch that rivals the whole store needs more tasks than there are buckets.
+            stored = stored.repartition("pk")
         return stored.join(keys, "pk", "left_semi")
 
     def _keys_after(self, state: _State | None, version: Version | None) -> DataFrame:
