@@ -12,7 +12,7 @@ from hustings.functions.dates import DayRange
 from hustings.operators.catalog import single_query
 from hustings.operators.search import search
 from hustings.plans import backfill, end_to_end, maintenance, publish, quality
-from hustings.plans.erasure import erase_and_publish
+from hustings.plans.erasure import erase_and_publish, erase_copies
 from hustings.plans.ingest import ingest
 from hustings.plans.landing import ingest_files
 from hustings.queries import approval, archive, insights, models, scoring, store
@@ -280,6 +280,24 @@ def _erase(call: _Call) -> None:
     print(*done.obsolete, sep="\n")
 
 
+@_command("erase-indexed", "--index")
+def _erase_indexed(call: _Call) -> None:
+    """Erase withdrawn posts from the word index for good."""
+    _erase_from(call.index, call)
+
+
+@_command("erase-filed", "--sightings")
+def _erase_filed(call: _Call) -> None:
+    """Erase withdrawn posts from the filed sightings for good."""
+    _erase_from(Sightings(call.spark, call.args.sightings), call)
+
+
+def _erase_from(copy: SearchIndex | Sightings, call: _Call) -> None:
+    (erased,) = erase_copies(call.tables.submissions, [copy])
+    print(f"erased {erased} posts")
+    print(*copy.obsolete_folders(), sep="\n")
+
+
 @_command("compact", "--store", "--file-bytes")
 def _compact(call: _Call) -> None:
     """Rewrite the store into few large files and list the folders that are no longer needed."""
@@ -339,6 +357,12 @@ def _search_index(call: _Call) -> None:
     write_report(call.index.search(call.args.query, call.days_between), call.args.output).show()
 
 
+@_command("match-index", "--index", "--between", "--output")
+def _match_index(call: _Call) -> None:
+    """Find the posts that each catalog query matches, from the word index alone."""
+    write_report(call.index.match(call.tables.catalog, call.days_between), call.args.output).show()
+
+
 @_command("file", "--sightings", "--compact")
 def _file(call: _Call) -> None:
     """File landed posts by day. Given as the table submissions, they are then read by date."""

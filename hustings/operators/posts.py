@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.columns import ColumnOrName
@@ -32,13 +32,24 @@ def latest_sightings(submissions: DataFrame) -> DataFrame:
     return first_per_key(submissions, ["post_id"], [F.desc("fetched_at")])
 
 
+def withdrawn_posts(submissions: DataFrame) -> DataFrame:
+    """Each ``post_id`` whose last sighting has a removal notice, and nothing else, for a body."""
+    return (
+        sift(submissions, submissions.where(_is_notice()), "post_id")
+        .groupBy("post_id")
+        .agg(F.max_by(_is_notice(), "fetched_at").alias("withdrawn"))
+        .where("withdrawn")
+        .select("post_id")
+    )
+
+
 def withdrawal_marks(submissions: DataFrame) -> DataFrame:
     """Each ``user_id`` and ``posted_at`` under which a withdrawn post was ever seen.
 
     A post is withdrawn if the body of its last sighting is a removal notice and nothing else. Only
     about the posts that ever had such a body are shuffled, and never their texts.
     """
-    is_notice = F.coalesce(F.col("selftext").isin(*REMOVAL_NOTICES), F.lit(False))
+    is_notice = _is_notice()
     user_id, posted_at = author_or_deleted("author"), F.timestamp_seconds("created_utc")
     return (
         sift(submissions, submissions.where(is_notice), "post_id")
@@ -82,6 +93,10 @@ def archive_posts(items: DataFrame, days: DayRange, by_arrival: bool = False) ->
     )
 
 
+def _is_notice() -> Column:
+    return F.coalesce(F.col("selftext").isin(*REMOVAL_NOTICES), F.lit(False))
+
+
 def _one_per_key(hits: DataFrame, order: Sequence[ColumnOrName], *kept: str) -> DataFrame:
     return first_per_key(with_post_key(hits), ["pk"], order).select(
         "pk", "user_id", "posted_at", "text", F.col("score").alias("votes"), "candidate", *kept

@@ -58,13 +58,13 @@ def match_sightings(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
 
     It keeps no state, so ``submissions`` may be a stream.
     """
-    return _join_queries(_with_catalog_words(submissions, catalog), catalog)
+    return join_queries(_with_catalog_words(submissions, catalog), catalog)
 
 
 def match_posts(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
     """One hit per post and matching query, judged by the post's first sighting."""
     posts = earliest_sightings(_with_catalog_words(submissions, catalog))
-    return _join_queries(posts, catalog).select(
+    return join_queries(posts, catalog).select(
         "post_id", "query_ord", "candidate", "author", "created_utc", "score", "fetched_at"
     )
 
@@ -86,7 +86,7 @@ def best_hits_per_day(
     inside = _with_catalog_words(submissions.where(days.holds("created_utc")), catalog)
     sightings = _with_sightings_outside(inside.drop("title", "selftext"), submissions, days)
     posts = latest_sightings(sightings)
-    hits = _join_queries(posts.where(F.col("score") > OWN_VOTE), catalog)
+    hits = join_queries(posts.where(F.col("score") > OWN_VOTE), catalog)
     dated = hits.withColumn("date", day_of_epoch("created_utc"))
     return top_k(dated, ["query_ord", "date"], [F.desc("score"), "post_id"], limit, "hit_rank")
 
@@ -99,6 +99,19 @@ def with_content(hits: DataFrame, submissions: DataFrame) -> DataFrame:
     return hits.join(content, SIGHTING)
 
 
+def join_queries(posts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every row once per query whose words are all among its distinct words ``found``."""
+    longest_term = F.expr("array_max(transform(terms, term -> struct(length(term), term))).term")
+    queries = usable_queries(catalog).withColumn("anchor", longest_term)
+    # A plain explode would make Catalyst add an emptiness filter that tokenises a second time.
+    return (
+        posts.withColumn("anchor", F.explode_outer("found"))
+        .join(broadcast_if_small(queries, like=catalog), "anchor")
+        .where((F.size("terms") == 1) | holds_all("found", "terms"))
+        .drop("anchor", "found", "terms")
+    )
+
+
 def searched_text() -> Column:
     return F.concat_ws(" ", "title", "selftext")
 
@@ -135,15 +148,3 @@ def _with_catalog_words(submissions: DataFrame, catalog: DataFrame) -> DataFrame
         .agg(F.collect_set("word").alias("found"))
     )
     return submissions.join(found, SIGHTING, "left")
-
-
-def _join_queries(posts: DataFrame, catalog: DataFrame) -> DataFrame:
-    longest_term = F.expr("array_max(transform(terms, term -> struct(length(term), term))).term")
-    queries = usable_queries(catalog).withColumn("anchor", longest_term)
-    # A plain explode would make Catalyst add an emptiness filter that tokenises a second time.
-    return (
-        posts.withColumn("anchor", F.explode_outer("found"))
-        .join(broadcast_if_small(queries, like=catalog), "anchor")
-        .where((F.size("terms") == 1) | holds_all("found", "terms"))
-        .drop("anchor", "found", "terms")
-    )

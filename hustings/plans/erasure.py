@@ -1,5 +1,6 @@
 """Erasing the posts that were deleted or removed at their source, for good."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -7,13 +8,15 @@ from pyspark.sql import DataFrame
 from hustings.figures import Figures
 from hustings.functions.dates import DayRange
 from hustings.operators.lookup import without_keys
-from hustings.operators.posts import withdrawal_marks
+from hustings.operators.posts import withdrawal_marks, withdrawn_posts
 from hustings.plans.backfill import backfill_from_archive
 from hustings.plans.publish import publish_store
 from hustings.scratch import Workspace
 from hustings.sinks.dashboard import Dashboard
 from hustings.sinks.marks import Marks
 from hustings.sinks.post_store import PostStore
+from hustings.sinks.search_index import SearchIndex
+from hustings.sinks.sightings import Sightings
 from hustings.sources.tables import Tables
 
 
@@ -52,3 +55,18 @@ def erase_withdrawn(submissions: DataFrame, store: PostStore, marks: Marks) -> i
         if erased := leaving.count():
             store.rewrite(without_keys(posts, leaving))
     return erased
+
+
+def erase_copies(submissions: DataFrame, copies: Sequence[SearchIndex | Sightings]) -> list[int]:
+    """Erase the withdrawn posts from what is kept for searching, and say how many each held.
+
+    Unlike the store, these know a post by its id, so another post of the same author and second
+    stays. Erase from the store first if ``submissions`` are read from one of the copies: afterwards
+    it no longer shows which posts were withdrawn.
+    """
+    with Workspace(submissions.sparkSession, "erasure") as workspace:
+        withdrawn = workspace.save(withdrawn_posts(submissions))
+        erased = [copy.erase(withdrawn) for copy in copies]
+    for copy in copies:
+        copy.remove_own_obsolete()
+    return erased

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hustings.analytics import audits, networks
 from hustings.operators import search
 from hustings.operators.catalog import review_catalog
+from hustings.plans.erasure import erase_copies
 from hustings.queries.campaign import BACKFILL_DAYS, SEARCH_TEXT
 from hustings.scratch import new_folder
 from hustings.sinks.search_index import SearchIndex
@@ -52,12 +53,39 @@ def indexed_range_search(
     return index.search(query_text, BACKFILL_DAYS)
 
 
+def erase_indexed_posts(spark: SparkSession, data: Data) -> DataFrame:
+    """The word index without the withdrawn posts, which stay out when all posts land again."""
+    landed = Tables.of(spark, data).submissions
+    index = SearchIndex(spark, new_folder(spark, "index"))
+    index.extend(landed)
+    erase_copies(landed, [index])
+    index.extend(landed)
+    return index.read()
+
+
+def erase_filed_posts(spark: SparkSession, data: Data) -> DataFrame:
+    """The filed sightings without the withdrawn posts, which stay out when all posts land again."""
+    landed = Tables.of(spark, data).submissions
+    filed = Sightings(spark, new_folder(spark, "sightings"))
+    filed.add(landed)
+    erase_copies(landed, [filed])
+    filed.add(landed)
+    return filed.of_days()
+
+
 def match_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """Which posts each catalog query matches, and so which candidates they mention."""
     tables = Tables.of(spark, data)
     return search.match_posts(tables.submissions, tables.catalog)
 
 
+def indexed_catalog_match(spark: SparkSession, data: Data) -> DataFrame:
+    """The same from a word index, as when a changed catalog is tried on the whole history."""
+    tables, index = Tables.of(spark, data), SearchIndex(spark, new_folder(spark, "index"))
+    index.extend(tables.submissions)
+    return index.match(tables.catalog)
+
+
 def newest_hits_per_query(spark: SparkSession, data: Data) -> DataFrame:
     """The 250 newest posts of every catalog query, as one live search returns them."""
     return search.newest_hits(match_candidates(spark, data)).selectExpr(

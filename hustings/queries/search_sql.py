@@ -68,6 +68,15 @@ WORD_INDEX = f"""
     SELECT DISTINCT unnest({POST_WORDS}) AS word, post_id, {instant("created_utc")} AS posted_at
     FROM ({EARLIEST_SIGHTINGS})"""
 
+WITHDRAWN_POSTS = f"""
+    SELECT post_id FROM ({LATEST_SIGHTINGS}) WHERE selftext IN ('[deleted]', '[removed]')"""
+
+WORD_INDEX_AFTER_ERASURE = f"""
+    SELECT * FROM ({WORD_INDEX}) ANTI JOIN ({WITHDRAWN_POSTS}) USING (post_id)"""
+
+SIGHTINGS_AFTER_ERASURE = f"""
+    SELECT * FROM submissions ANTI JOIN ({WITHDRAWN_POSTS}) USING (post_id)"""
+
 MATCH_CANDIDATES = f"""
     SELECT post_id, query_ord, candidate, author, created_utc, score, fetched_at
     FROM ({hits_of(EARLIEST_SIGHTINGS)})"""

@@ -24,6 +24,7 @@ LEDGER = (
     "rows_read BIGINT, rows_matched BIGINT, keys_added BIGINT"
 )
 MARKS = "user_id STRING, posted_at TIMESTAMP"
+POST_IDS = "post_id BIGINT"
 FILED_SIGHTINGS = f"{SUBMISSIONS}, filed_on DATE"
 INDEX_ENTRIES = "word STRING, created_utc BIGINT, post_id BIGINT, increment BIGINT, shelf INT"
 INDEXED_POSTS = (

@@ -6,6 +6,9 @@ It is two tables. ``entries`` has a row for each post and distinct word, in orde
 Each extension writes to both under a number of its own, entries first. An entry counts only if the
 current row of its post carries the same number. So entries that a stopped job left behind are never
 seen, and a sighting that was fetched earlier but lands later replaces a post without a deletion.
+
+A withdrawn post is replaced by a blank row. That has no time of fetching and so comes before every
+sighting, which keeps the post out for good.
 """
 
 import secrets
@@ -16,17 +19,20 @@ from pyspark.sql import functions as F
 from hustings import schemas
 from hustings.functions.dates import DayRange
 from hustings.functions.text import word_set, words
+from hustings.operators.catalog import usable_queries
 from hustings.operators.lookup import sift, without_keys
 from hustings.operators.posts import earliest_sightings
-from hustings.operators.search import searched_text
-from hustings.operators.seeking import seek, seekable_by
+from hustings.operators.search import join_queries, searched_text
+from hustings.operators.seeking import seek
 from hustings.operators.sizing import estimated_bytes, writer_count
 from hustings.scratch import Workspace, materialize
+from hustings.sinks.by_post_id import ByPostId, in_id_ranges
 from hustings.sinks.versioned import VersionedTable
 
 # About what an entry and a post take on disk.
 _ENTRY_BYTES, _POST_BYTES = 8, 80
 _MOST_SHELF_BITS = 12
+_MOST_LISTED_WORDS = 2_000
 _PAGE_ROWS = 1 << 12
 
 
@@ -36,7 +42,7 @@ class SearchIndex:
     def __init__(self, spark: SparkSession, path: str, shelf_bytes: int = 64 << 20):
         self._spark, self._shelf_bytes = spark, shelf_bytes
         self._entries = _Entries(spark, f"{path}/entries", schemas.INDEX_ENTRIES)
-        self._posts = _Posts(spark, f"{path}/posts", schemas.INDEXED_POSTS)
+        self._posts = ByPostId(spark, f"{path}/posts", schemas.INDEXED_POSTS)
 
     def extend(self, submissions: DataFrame) -> int:
         """Index the posts that are new, and say how many they were.
@@ -62,7 +68,7 @@ class SearchIndex:
             if posts:
                 each_word = new.withColumn("word", F.explode("words"))
                 self._entries.append(self._shelved(each_word, entries * _ENTRY_BYTES))
-                self._posts.append(_in_id_ranges(new, posts * _POST_BYTES))
+                self._posts.append(in_id_ranges(new, posts * _POST_BYTES))
         return posts
 
     def search(self, query_text: str, days: DayRange | None = None) -> DataFrame:
@@ -71,10 +77,9 @@ class SearchIndex:
         It reads the entries of the query's words, and then the posts around the hits. Of a common
         word's entries, only about those whose post also holds the rarest word are shuffled.
         """
-        terms = self._spark.range(1).select(word_set(F.lit(query_text))).first()[0]
-        shelves = [_shelf(F.lit(t), bits) for t in terms for bits in range(_MOST_SHELF_BITS + 1)]
-        wanted = F.col("shelf").isin(shelves) & F.col("word").isin(terms)
-        entries = self._entries.read().where(wanted & days.holds("created_utc") if days else wanted)
+        asked = self._spark.range(1, numPartitions=1).select(word_set(F.lit(query_text)))
+        terms = asked.first()[0]
+        entries = self._entries_of(asked.toDF("terms"), days).where(F.col("word").isin(terms))
         if len(terms) > 1:
             counts = dict(entries.groupBy("word").count().collect())
             rarest = min(terms, key=lambda term: counts.get(term, 0))
@@ -84,6 +89,51 @@ class SearchIndex:
         found = self._current(hits).join(hits, ["post_id", "increment"], "left_semi")
         return found.select("post_id", "author", _posted_at(), "score", "title")
 
+    def match(self, catalog: DataFrame, days: DayRange | None = None) -> DataFrame:
+        """The rows of :func:`hustings.operators.search.match_posts` for all indexed posts.
+
+        All queries are answered together, so a changed catalog can be tried on the whole history
+        without reading a text. The entries of a word are read once however many queries use it,
+        and shuffled only for about the posts that hold the rarest word of some query.
+        """
+        queries = usable_queries(catalog)
+        entries = self._entries_of(queries, days)
+        entries = sift(entries, sift(entries, _rarest_words(queries, entries), "word"), "post_id")
+        posts = entries.groupBy("post_id", "increment").agg(F.collect_set("word").alias("found"))
+        hits = materialize(join_queries(posts, catalog), "hits")
+        return hits.join(self._current(hits), ["post_id", "increment"]).select(
+            "post_id", "query_ord", "candidate", "author", "created_utc", "score", "fetched_at"
+        )
+
+    def withdraw(self, posts: DataFrame) -> int:
+        """Hide each ``post_id`` of a saved table for good, and say how many had been indexed.
+
+        The work grows with these posts and not with the index, but their words and titles stay in
+        the files until :meth:`compact`. Posts that have not landed yet are kept out too.
+        """
+        known = self._current(posts).selectExpr("post_id", "fetched_at", "increment AS replaces")
+        due = (
+            posts.select("post_id")
+            .dropna()
+            .distinct()
+            .join(known, "post_id", "left")
+            .where("replaces IS NULL OR fetched_at IS NOT NULL")
+            .select("post_id", "replaces", F.lit(secrets.randbits(63)).alias("increment"))
+        )
+        with Workspace(self._spark, "withdrawal") as workspace:
+            new = workspace.save(due)
+            rows, indexed = new.agg(F.count("*"), F.count("replaces")).first()
+            if rows:
+                self._posts.append(in_id_ranges(new.to(self._posts.schema), rows * _POST_BYTES))
+        return indexed
+
+    def erase(self, posts: DataFrame) -> int:
+        """:meth:`withdraw` posts, and rewrite the index if its files hold any withdrawn post."""
+        withdrawn = self.withdraw(posts)
+        if not self._posts.read().where("fetched_at IS NULL AND replaces IS NOT NULL").isEmpty():
+            self.compact()
+        return withdrawn
+
     def read(self) -> DataFrame:
         """The whole index: ``word``, ``post_id`` and ``posted_at``."""
         return self._counting_entries().select("word", "post_id", _posted_at())
@@ -94,12 +144,36 @@ class SearchIndex:
         self._entries.replace(self._shelved(self._counting_entries(), size))
         posts = self._posts.read()
         current = earliest_sightings(posts).withColumn("replaces", F.lit(None))
-        self._posts.replace(_in_id_ranges(current, estimated_bytes(posts)))
+        self._posts.replace(in_id_ranges(current, estimated_bytes(posts)))
 
     def obsolete_folders(self) -> list[str]:
         """The folders that compacting has replaced, to remove once nobody reads them."""
         return self._entries.obsolete_folders() + self._posts.obsolete_folders()
 
+    def remove_own_obsolete(self) -> None:
+        """Remove those :meth:`obsolete_folders` that were written wholly through this object."""
+        self._entries.remove_own_obsolete()
+        self._posts.remove_own_obsolete()
+
+    def _entries_of(self, queries: DataFrame, days: DayRange | None) -> DataFrame:
+        """The entries of all the queries' ``terms``, and few others.
+
+        The words and their shelves are named to the scan, unless they are so many that most
+        shelves hold one.
+        """
+        entries = self._entries.read()
+        entries = entries.where(days.holds("created_utc")) if days else entries
+        wanted = queries.select(F.explode("terms").alias("word"))
+        homes = F.array(*(_shelf(F.col("word"), bits) for bits in range(_MOST_SHELF_BITS + 1)))
+        listed = wanted.select("word", homes.alias("shelves")).take(_MOST_LISTED_WORDS + 1)
+        if len(listed) > _MOST_LISTED_WORDS:
+            return sift(entries, wanted, "word")
+        if not listed:
+            return entries.limit(0)
+        shelves = sorted({shelf for row in listed for shelf in row.shelves})
+        on_shelves = entries.where(f"shelf IN ({', '.join(map(str, shelves))})")
+        return on_shelves.where(F.col("word").isin(sorted({row.word for row in listed})))
+
     def _current(self, wanted: DataFrame) -> DataFrame:
         return earliest_sightings(seek(self._posts.read(), wanted, "post_id"))
 
@@ -128,11 +202,6 @@ class _Entries(VersionedTable):
         writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
 
 
-class _Posts(VersionedTable):
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        rows.sortWithinPartitions("post_id").write.options(**seekable_by("post_id")).parquet(path)
-
-
 def _shelf(word: Column, bits: int) -> Column:
     """The word's folder in a write that has ``2**bits`` of them, numbered from ``2**bits`` on.
 
@@ -142,8 +211,13 @@ def _shelf(word: Column, bits: int) -> Column:
     return ((1 << bits) + F.pmod(F.xxhash64(word), F.lit(1 << bits))).cast("int")
 
 
-def _in_id_ranges(posts: DataFrame, size: int) -> DataFrame:
-    return posts.repartitionByRange(writer_count(posts.sparkSession, size), "post_id")
+def _rarest_words(queries: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ``word`` with the fewest entries among each query's ``terms``."""
+    counts = entries.groupBy("word").count()
+    each_word = queries.select("terms").distinct().withColumn("word", F.explode("terms"))
+    counted = each_word.join(counts, "word", "left").fillna(0, ["count"])
+    rarest = F.min(F.struct("count", "word"))["word"].alias("word")
+    return counted.groupBy("terms").agg(rarest).drop("terms")
 
 
 def _posted_at() -> Column:

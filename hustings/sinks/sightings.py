@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from hustings import schemas
 from hustings.functions.dates import DayRange, day_of_epoch, month_start
+from hustings.operators.lookup import without_keys
 from hustings.operators.posts import SIGHTING
 from hustings.operators.seeking import seek, seekable_by
 from hustings.operators.sizing import broadcast_if_small, estimated_bytes, writer_count
 from hustings.scratch import Workspace
+from hustings.sinks.by_post_id import ByPostId, in_id_ranges
 from hustings.sinks.versioned import VersionedTable
 
 
@@ -25,9 +27,10 @@ class Sightings(VersionedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.FILED_SIGHTINGS)
+        self._erased = ByPostId(spark, self._folder / "_erased", schemas.POST_IDS)
 
     def add(self, landed: DataFrame) -> None:
-        """File the sightings that are not filed yet. They may come in any order.
+        """File the sightings that are not filed yet, unless their post was erased, in any order.
 
         Files are in order of id within each day and have Bloom filters, so earlier sightings of the
         same posts are found without reading most of the others.
@@ -35,6 +38,9 @@ class Sightings(VersionedTable):
         self.create()
         dated = [*SIGHTING, "created_utc"]
         with Workspace(self.spark, "sightings") as workspace:
+            if self._erased.exists():
+                barred = workspace.save(seek(self._erased.read(), landed, "post_id"))
+                landed = without_keys(landed, barred)
             known = workspace.save(seek(self.of_days().select(dated), landed, "post_id"))
             again = workspace.save(known.join(landed, SIGHTING, "left_semi"))
             new = workspace.save(landed.join(broadcast_if_small(again), SIGHTING, "left_anti"))
@@ -55,6 +61,26 @@ class Sightings(VersionedTable):
         wanted = is_own | ~days.holds("created_utc") if days else is_own
         return rows.where(wanted).select(self.schema.names).drop("filed_on")
 
+    def erase(self, posts: DataFrame) -> int:
+        """Take out each ``post_id`` of a saved table for good, and say how many had been filed.
+
+        The ids are saved first. From then on none of their sightings is added, and after a stop the
+        next call takes out whatever is left. The table is rewritten only if it holds any of them.
+        """
+        rows = self.read()
+        self._erased.create()
+        with Workspace(self.spark, "erasure") as workspace:
+            known = seek(self._erased.read(), posts, "post_id")
+            new = workspace.save(posts.select("post_id").dropna().subtract(known))
+            if not new.isEmpty():
+                self._erased.append(in_id_ranges(new, estimated_bytes(new)))
+            erased = self._erased.read()
+            near = seek(rows.select("post_id"), erased, "post_id")
+            leaving = workspace.save(near.intersect(erased))
+            if count := leaving.count():
+                self.replace(without_keys(rows, leaving))
+        return count
+
     def compact(self) -> None:
         """Merge the files that many additions leave, so that a day is again in one place."""
         rows = self.read()

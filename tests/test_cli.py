@@ -84,6 +84,20 @@ def test_landed_posts_are_indexed_and_filed_and_then_searched(spark, run, tmp_pa
         assert rows_of(read_report(spark, f"{tmp_path}/{name}").select("post_id")) == [(1,), (2,)]
 
 
+def test_withdrawn_posts_leave_the_index_and_the_filed_sightings(spark, run, tmp_path, capsys):
+    write_tables(tmp_path, submissions=[sighting(1, "Ada", "[removed]"), sighting(2, "Ada")])
+    run("index --index @/index")
+    run("file --sightings @/filed")
+    run("erase-indexed --index @/index")
+    run("erase-filed --sightings @/filed")
+    printed = capsys.readouterr().out
+    assert printed.count("erased 1 posts") == 2 and printed.count("/snapshot=1\n") == 3
+    run("match-index --index @/index --output @/matched")
+    run("search ada --table submissions @/filed --output @/found")
+    for name in ("matched", "found"):
+        assert {row.post_id for row in read_report(spark, f"{tmp_path}/{name}").collect()} == {2}
+
+
 def test_files_are_ingested_and_withdrawn_posts_erased(spark, run, tmp_path, capsys):
     spark.read.parquet(f"{tmp_path}/submissions.parquet").write.parquet(f"{tmp_path}/landing")
     run("ingest-files --landing @/landing --store @/store --ledger @/ledger --quarantine @/bad")

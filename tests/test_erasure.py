@@ -1,15 +1,18 @@
 from datetime import date
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from hustings.functions.dates import DayRange
-from hustings.operators.posts import withdrawal_marks
-from hustings.plans.erasure import erase_and_publish, erase_withdrawn
+from hustings.operators.posts import withdrawal_marks, withdrawn_posts
+from hustings.plans.erasure import erase_and_publish, erase_copies, erase_withdrawn
 from hustings.plans.ingest import ingest
 from hustings.sinks.dashboard import Dashboard
 from hustings.sinks.marks import Marks
 from hustings.sinks.post_store import PostStore
+from hustings.sinks.search_index import SearchIndex
+from hustings.sinks.sightings import Sightings
 from tests.support import item, post, response, rows_of, sighting
 
 JUNE = DayRange(date(2024, 6, 1), date(2024, 6, 30))
@@ -85,3 +88,45 @@ def test_a_stopped_erasure_is_finished_from_the_saved_marks(
     assert len(texts(store)) == 5
     assert erase_withdrawn(tables.submissions.limit(0), store, marks) == 2
     assert texts(store) == ["a second later", "no author", "no time"]
+
+
+def on_disk(folder) -> str:
+    return str([pq.ParquetFile(file).read().to_pylist() for file in folder.glob("**/*.parquet")])
+
+
+def test_a_post_that_was_restored_is_not_withdrawn(make_tables):
+    bodies = [("text", "[removed]"), ("[deleted]", "back"), ("[deleted]", None), ("", "[Removed]")]
+    sightings = [
+        sighting(post_id, "Ada", body, fetched=f"2024-07-0{day}")
+        for post_id, in_turn in enumerate(bodies)
+        for day, body in enumerate(in_turn, 1)
+    ]
+    assert rows_of(withdrawn_posts(make_tables(submissions=sightings * 2).submissions)) == [(0,)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "add", "rewrite"), [(SearchIndex, "extend", "compact"), (Sightings, "add", "replace")]
+)
+def test_no_file_of_a_copy_keeps_an_erased_text_even_after_a_stop(
+    spark, tables, make_tables, tmp_path, nothing_is_small, kind, add, rewrite
+):
+    folder, landed = tmp_path / "copy", tables.submissions
+    copy = kind(spark, folder)
+    same_second = sighting(2, "Ada is good", "meant")
+    getattr(copy, add)(landed.union(make_tables(submissions=[same_second]).submissions))
+    stop = mock.patch.object(copy, rewrite, side_effect=KeyboardInterrupt)
+    with stop, pytest.raises(KeyboardInterrupt):
+        erase_copies(landed, [copy])
+    assert "regretted" in on_disk(folder)
+    erase_copies(landed.limit(0), [copy])
+    delayed = sighting(1, "regretted", at="2024-06-01", fetched="2024-06-02")
+    getattr(copy, add)(landed.union(make_tables(submissions=[delayed]).submissions))
+    assert "regretted" not in on_disk(folder) and "meant" in on_disk(folder)
+    files = set(folder.glob("**/*"))
+    assert erase_copies(landed, [copy]) == [0] and set(folder.glob("**/*")) == files
+
+
+@pytest.mark.parametrize("kind", [SearchIndex, Sightings])
+def test_a_mistyped_path_does_not_pass_for_an_erased_copy(spark, tables, tmp_path, kind):
+    with pytest.raises(FileNotFoundError):
+        erase_copies(tables.submissions, [kind(spark, tmp_path / "nowhere")])

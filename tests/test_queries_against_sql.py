@@ -53,6 +53,9 @@ STATEMENTS = {
     search.date_range_search: search_sql.DATE_RANGE_SEARCH,
     search.maintain_search_index: search_sql.WORD_INDEX,
     search.indexed_range_search: search_sql.DATE_RANGE_SEARCH,
+    search.indexed_catalog_match: search_sql.MATCH_CANDIDATES,
+    search.erase_indexed_posts: search_sql.WORD_INDEX_AFTER_ERASURE,
+    search.erase_filed_posts: search_sql.SIGHTINGS_AFTER_ERASURE,
     search.match_candidates: search_sql.MATCH_CANDIDATES,
     search.newest_hits_per_query: search_sql.NEWEST_HITS_PER_QUERY,
     search.top_hits_per_query_day: search_sql.TOP_HITS_PER_QUERY_DAY,
@@ -150,7 +153,12 @@ def test_when_nothing_may_be_broadcast(spark, awkward_dir, nothing_is_small, que
     check(spark, query, awkward_dir)
 
 
-@each(store.live_ingest, search.top_hits_per_query_day, streams.stream_mention_counts)
+@each(
+    store.live_ingest,
+    search.top_hits_per_query_day,
+    search.indexed_catalog_match,
+    streams.stream_mention_counts,
+)
 def test_with_a_very_long_catalog(spark, tmp_path, query):
     tables = awkward_tables()
     filler = [(100 + number, f"Extra {number}", f"ada extra{number}") for number in range(6_000)]
@@ -164,6 +172,9 @@ def test_with_a_very_long_catalog(spark, tmp_path, query):
     store.store_gap_ranges,
     store.erase_deleted_posts,
     search.maintain_search_index,
+    search.indexed_catalog_match,
+    search.erase_indexed_posts,
+    search.erase_filed_posts,
     search.filed_top_hits_per_day,
     search.poll_cap_loss,
     archive.archive_field_inventory,

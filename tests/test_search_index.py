@@ -4,11 +4,13 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from hustings import schemas
 from hustings.functions.dates import DayRange
-from hustings.operators.search import search
+from hustings.operators.search import match_posts, search
 from hustings.queries.search_sql import WORD_INDEX
 from hustings.scratch import materialize
 from hustings.sinks import search_index
+from hustings.sinks.by_post_id import ByPostId
 from hustings.sinks.search_index import SearchIndex
 from hustings.sources.tables import Tables
 from hustings.streaming.replay import batches_out_of_order
@@ -28,6 +30,9 @@ def test_sightings_in_any_order_give_the_index_and_the_hits_of_a_scan(spark, awk
     summer = DayRange(date(2024, 6, 1), date(2024, 9, 29))
     for query, days in [("TAX, plan tax", None), ("ada", summer), ("tax zzz", None), ("?", None)]:
         assert_same_rows(index.search(query, days), search(landed, query, days))
+    catalog = Tables(spark, awkward_dir).catalog
+    in_summer = match_posts(landed, catalog).where(summer.holds("created_utc"))
+    assert_same_rows(index.match(catalog, summer), in_summer)
     index.compact()
     assert_same_rows(index.read(), run_sql(WORD_INDEX, awkward_dir))
     assert len(index.read().inputFiles()) == 1 and len(index.obsolete_folders()) == 2
@@ -44,7 +49,7 @@ def test_the_first_fetch_counts_whenever_it_lands(make_tables, tmp_path, nothing
     assert rows_of(index.search("tax").select("post_id", "title")) == [(1, "Tax")]
 
 
-@pytest.mark.parametrize("table", [search_index._Entries, search_index._Posts])
+@pytest.mark.parametrize("table", [search_index._Entries, ByPostId])
 def test_a_stop_in_mid_write_loses_and_doubles_no_entry(spark, make_tables, tmp_path, table):
     index, write = SearchIndex(spark, tmp_path), table._write_files
     landed = make_tables(submissions=[sighting(1, "tax"), sighting(2, "tax plan")]).submissions
@@ -79,8 +84,29 @@ def test_a_search_reads_about_its_own_entries_and_hits(spark, tmp_path):
     with mock.patch.object(search_index, "materialize", watched):
         rare, with_common = index.search("run77"), index.search("Ada run77")
         one_day = index.search("ada", DayRange(date(2024, 2, 1), date(2024, 2, 1)))
+        asked = [(1, "Ada", "Ada run77"), (2, "Ada", "ada run9000"), (3, "Bo", "ada nowhere")]
+        matched = index.match(spark.createDataFrame(asked, schemas.CATALOG))
     assert [found.count() for found in (rare, with_common, one_day)] == [10, 10, 1_000]
     assert scanned(plans[0]).rows < 10_000 and scanned(plans[0]).files <= 2 < len(files) / 3
     assert scanned(rare).rows < 5_000
     assert sum(rows for _, rows in shuffles(plans[1])) < 100
     assert scanned(plans[2]).rows < 15_000
+    assert rows_of(matched.groupBy("query_ord").count()) == [(1, 10), (2, 10)]
+    assert sum(rows for _, rows in shuffles(plans[3])) < 200 and scanned(matched).rows < 10_000
+
+
+def test_a_withdrawn_post_is_hidden_at_once_and_for_good(make_tables, tmp_path):
+    tables = make_tables(submissions=[sighting(n, "Ada tax") for n in (1, 2)])
+    spark, index = tables.spark, SearchIndex(tables.spark, tmp_path / "index")
+    index.extend(tables.submissions)
+    entry_files = set(tmp_path.glob("index/entries/**/*.parquet"))
+    withdrawn = spark.createDataFrame([(1,), (1,), (3,), (None,)], schemas.POST_IDS)
+    assert [index.withdraw(withdrawn) for _ in range(2)] == [1, 0]
+    assert set(tmp_path.glob("index/entries/**/*.parquet")) == entry_files
+    delayed = [sighting(n, "Ada tax", fetched="1970-01-01") for n in (1, 3)]
+    for _ in range(2):
+        assert index.extend(make_tables(submissions=delayed).submissions) == 0
+        assert entries(index) == [(2, "ada"), (2, "tax")]
+        for found in (index.search("tax"), index.match(tables.catalog)):
+            assert rows_of(found.select("post_id").distinct()) == [(2,)]
+        index.compact()
