@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.llm.documents import whole_text
+from hustings.llm.spans import let
 from hustings.llm.trigram_queries import Query
 
 SHARD_DOCUMENTS = 1024
 # A longer text is read in pieces that overlap by two characters, which bounds a row's memory.
 _PIECE_CHARS = 1 << 16
+# Up to about so many trigrams are found sooner one by one than by a pattern tried at every place.
+_MOST_SOUGHT_SINGLY = 200
 
 
 def document_hash() -> Column:
@@ -40,9 +43,7 @@ def posting_lists(
     overlapping = F.lit(rf"(?s)(?=(.{{3,{_PIECE_CHARS + 2}}}+)).{{1,{_PIECE_CHARS}}}+")
     is_long = F.octet_length("text") > _PIECE_CHARS
     pieces = F.when(is_long, F.regexp_extract_all(whole_text(), overlapping, 1))
-    wanted = "..." if vocabulary is None else _as_trie(sorted(vocabulary))
-    # A look-ahead consumes nothing, so trigrams that overlap are all found.
-    trigrams = F.array_distinct(F.regexp_extract_all("piece", F.lit(f"(?si)(?=({wanted}))"), 1))
+    trigrams = _trigrams_of(F.col("piece"), None if vocabulary is None else sorted(vocabulary))
     return (
         docs.select(document_hash().alias("document"), "text")
         .select("document", F.explode_outer(pieces.otherwise(F.array(whole_text()))).alias("piece"))
@@ -89,6 +90,27 @@ def vocabulary_of(queries: Mapping[int, Query]) -> frozenset[str]:
     return frozenset().union(*map(Query.vocabulary, queries.values()))
 
 
+def _trigrams_of(text: Column, wanted: list[str] | None) -> Column:
+    """A text's distinct trigrams in either case, or those of them that are ``wanted``."""
+    if wanted and len(wanted) <= _MOST_SOUGHT_SINGLY and all(map(str.isascii, wanted)):
+        # A Turkish locale would drop the dot of I. That a few signs turn into ASCII loses nothing.
+        folded = F.lower(F.replace(text, F.lit("I"), F.lit("i")))
+        return let(folded, lambda bound: _substrings_among(wanted, bound))
+    pattern = "..." if wanted is None else _as_trie(wanted)
+    # A look-ahead consumes nothing, so trigrams that overlap are all found.
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?si)(?=({pattern}))"), 1))
+
+
+def _substrings_among(strings: list[str], text: Column) -> Column:
+    """A miss reads the whole text, so strings with a character that it lacks are not sought."""
+
+    def spelt_with(characters: Column) -> Column:
+        return F.filter(F.lit(strings), lambda s: (F.btrim(s, characters) == "") & text.contains(s))
+
+    held = F.filter(F.lit(sorted(set("".join(strings)))), lambda each: text.contains(each))
+    return let(F.array_join(held, ""), spelt_with)
+
+
 def _as_trie(strings: list[str]) -> str:
     """A pattern for sorted strings of one length that tests each shared beginning only once."""
     if strings == [""]:
