@@ -6,14 +6,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hustings.functions.dates import DayRange
 from hustings.operators.catalog import single_query
 from hustings.operators.search import search
 from hustings.plans import backfill, end_to_end, maintenance, publish, quality
 from hustings.plans.erasure import erase_and_publish, erase_copies
-from hustings.plans.ingest import ingest
+from hustings.plans.ingest import ingest, ingest_from_index
 from hustings.plans.landing import ingest_files
 from hustings.queries import approval, archive, insights, models, scoring, store
 from hustings.queries import search as searches
@@ -122,6 +122,14 @@ class _Call:
     def index(self) -> SearchIndex:
         return SearchIndex(self.spark, self.args.index)
 
+    @property
+    def filed(self) -> Sightings:
+        return Sightings(self.spark, self.args.sightings)
+
+    @property
+    def only_query(self) -> DataFrame | None:
+        return single_query(self.spark, *self.args.only) if self.args.only else None
+
     @property
     def schedule(self) -> Schedule:
         return Schedule(self.args.checkpoint, self.args.every, self.args.batch_bytes)
@@ -178,6 +186,13 @@ def _ingest(call: _Call) -> None:
     print(ingest(call.tables, call.store, call.args.newest))
 
 
+@_command("ingest-indexed", "--index", "--store", "--only", "--between", "--newest")
+def _ingest_indexed(call: _Call) -> None:
+    """Score and store the posts that the word index finds, fetching only their texts."""
+    wanted = call.only_query, call.days_between, call.args.newest
+    print(ingest_from_index(call.index, call.tables, call.store, *wanted))
+
+
 @_command("ingest-files", "--landing", "--store", "--ledger", "--quarantine")
 def _ingest_files(call: _Call) -> None:
     """Ingest the landed files that are not loaded yet, and list the damaged ones."""
@@ -238,8 +253,7 @@ def _backfill_archive(call: _Call) -> None:
 @_command("backfill-history", "--store", *_DAYS, "--only")
 def _backfill_history(call: _Call) -> None:
     """Fill a date range of the store with the best-voted landed posts of each day."""
-    catalog = single_query(call.spark, *call.args.only) if call.args.only else None
-    windows = backfill.backfill_from_history(call.tables, call.store, call.days, catalog)
+    windows = backfill.backfill_from_history(call.tables, call.store, call.days, call.only_query)
     windows.orderBy("window_no").show(len(call.days))
 
 
@@ -289,7 +303,7 @@ def _erase_indexed(call: _Call) -> None:
 @_command("erase-filed", "--sightings")
 def _erase_filed(call: _Call) -> None:
     """Erase withdrawn posts from the filed sightings for good."""
-    _erase_from(Sightings(call.spark, call.args.sightings), call)
+    _erase_from(call.filed, call)
 
 
 def _erase_from(copy: SearchIndex | Sightings, call: _Call) -> None:
@@ -334,6 +348,12 @@ def _stream_archive(call: _Call) -> None:
     ).awaitTermination()
 
 
+@_command("stream-index", "--index", "--sightings", *_SCHEDULE)
+def _stream_index(call: _Call) -> None:
+    """File and index posts as a stream over the folder in which submissions land."""
+    jobs.start_indexing(call.tables, call.index, call.schedule, call.filed).awaitTermination()
+
+
 @_command("search", "query", "--between", "--output")
 def _search(call: _Call) -> None:
     """Find the landed posts that hold every word of a query."""
@@ -366,7 +386,7 @@ def _match_index(call: _Call) -> None:
 @_command("file", "--sightings", "--compact")
 def _file(call: _Call) -> None:
     """File landed posts by day. Given as the table submissions, they are then read by date."""
-    filed = Sightings(call.spark, call.args.sightings)
+    filed = call.filed
     filed.add(call.tables.submissions)
     if call.args.compact:
         filed.compact()

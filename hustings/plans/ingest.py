@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 
 from hustings.figures import Figures, RowCounter
+from hustings.functions.dates import DayRange
 from hustings.operators.posts import earliest_sightings, live_posts
-from hustings.operators.search import match_sightings, newest_hits
+from hustings.operators.search import match_sightings, newest_hits, with_content
+from hustings.operators.seeking import seek
 from hustings.operators.sentiment import text_scores
+from hustings.scratch import Workspace
 from hustings.sinks.post_store import PostStore
+from hustings.sinks.search_index import SearchIndex
 from hustings.sources.tables import Tables
 
 
@@ -33,6 +37,29 @@ def ingest_batch(
     return figures._replace(rows_read=read.total(), hits=hits.total())
 
 
+def ingest_from_index(
+    index: SearchIndex,
+    tables: Tables,
+    store: PostStore,
+    catalog: DataFrame | None = None,
+    days: DayRange | None = None,
+    newest: int | None = None,
+) -> Figures:
+    """Like :func:`ingest`, but the index finds the posts, and only the hits' texts are fetched.
+
+    That is how to catch up on a new candidate: ``catalog`` replaces the usual one, for instance
+    with a single query. A post counts as its first sighting. The texts come from the table
+    ``submissions``, which skips most other posts if it is a folder of filed sightings. A hit that
+    it does not hold, such as an erased one, is counted but not stored.
+    """
+    found = index.match(tables.catalog if catalog is None else catalog, days)
+    with Workspace(tables.spark, "ingest") as workspace:
+        hits = workspace.save(found if newest is None else newest_hits(found, newest))
+        fetched = workspace.save(seek(tables.submissions_for(days), hits, "post_id"))
+        figures = score_and_store(live_posts(with_content(hits, fetched)), tables, store)
+        return figures._replace(rows_read=fetched.count(), hits=hits.count())
+
+
 def score_and_store(posts: DataFrame, tables: Tables, store: PostStore) -> Figures:
     """The last step of every job that adds posts: score those that are new, and append them."""
     return store.add_new(posts, lambda new: text_scores(new, ["pk"], tables.word_lists))

@@ -11,7 +11,7 @@ from hustings.figures import Figures
 from hustings.operators.search import LIVE_SEARCH_LIMIT
 from hustings.plans import backfill, end_to_end, maintenance, publish, quality
 from hustings.plans.erasure import erase_and_publish
-from hustings.plans.ingest import ingest, ingest_batch
+from hustings.plans.ingest import ingest, ingest_batch, ingest_from_index
 from hustings.queries.campaign import BACKFILL_DAYS
 from hustings.scratch import new_folder
 from hustings.sinks.catalog import literal
@@ -20,6 +20,8 @@ from hustings.sinks.database import DatabaseTable
 from hustings.sinks.marks import Marks
 from hustings.sinks.post_store import FILE_BYTES, PostStore
 from hustings.sinks.quarantine import Duplicates
+from hustings.sinks.search_index import SearchIndex
+from hustings.sinks.sightings import Sightings
 from hustings.sinks.versioned import write_report
 from hustings.sinks.views import define_views
 from hustings.sources.tables import Data, Tables
@@ -63,6 +65,18 @@ def capped_live_ingest(spark: SparkSession, data: Data) -> DataFrame:
     return live_ingest(spark, data, LIVE_SEARCH_LIMIT)
 
 
+def indexed_live_ingest(spark: SparkSession, data: Data) -> DataFrame:
+    """The same poll put to a word index, with the texts of its hits from the filed sightings."""
+    tables = Tables.of(spark, data)
+    index = SearchIndex(spark, new_folder(spark, "index"))
+    filed, store = Sightings(spark, new_folder(spark, "sightings")), store_with_history(tables)
+    filed.add(tables.submissions)
+    index.extend(tables.submissions)
+    from_filed = tables.relocated("submissions", filed.uri)
+    ingest_from_index(index, from_filed, store, newest=LIVE_SEARCH_LIMIT)
+    return store.read()
+
+
 def ingest_with_key_table(spark: SparkSession, data: Data) -> DataFrame:
     """The store after several runs of ingest, each finding known keys in the bucketed key table."""
     tables = Tables.of(spark, data)

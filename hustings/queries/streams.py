@@ -9,6 +9,7 @@ from hustings.queries.campaign import BACKFILL_DAYS
 from hustings.queries.store import new_dashboard, store_with_history
 from hustings.scratch import new_folder
 from hustings.sinks.quarantine import Quarantine
+from hustings.sinks.search_index import SearchIndex
 from hustings.sources.tables import Data, Tables
 from hustings.streaming import jobs, monitors
 from hustings.streaming.replay import (
@@ -37,6 +38,14 @@ def stream_ingest_and_publish(spark: SparkSession, data: Data) -> DataFrame:
     return dashboard.summary.read()
 
 
+def stream_search_index(spark: SparkSession, data: Data) -> DataFrame:
+    """The word index after a stream in which the sightings of a post come in any order."""
+    index = SearchIndex(spark, new_folder(spark, "index"))
+    with _sightings_out_of_order(Tables.of(spark, data)) as replay:
+        replay.run(lambda schedule: jobs.start_indexing(replay.tables, index, schedule))
+    return index.read()
+
+
 def stream_archive_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """The store after backfilling from archive answers as they arrive, with bad ones set aside."""
     tables = Tables.of(spark, data)

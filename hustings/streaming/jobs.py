@@ -19,6 +19,8 @@ from hustings.plans.publish import publish_store
 from hustings.sinks.dashboard import Dashboard
 from hustings.sinks.post_store import PostStore
 from hustings.sinks.quarantine import Quarantine
+from hustings.sinks.search_index import SearchIndex
+from hustings.sinks.sightings import Sightings
 from hustings.sources.archive import archive_items, with_failure_reason
 from hustings.sources.tables import Tables
 from hustings.streaming.runner import Schedule, for_each_batch
@@ -53,6 +55,23 @@ def start_archive_backfill(
     return for_each_batch(responses, handle, schedule)
 
 
+def start_indexing(
+    tables: Tables, index: SearchIndex, schedule: Schedule, filed: Sightings | None = None
+) -> StreamingQuery:
+    """Keep the word index current as submissions land, and with ``filed`` their texts as well.
+
+    Both ignore what they hold, so they are the state. Sightings are filed first: wherever the job
+    stops, the text of every hit can be fetched.
+    """
+
+    def handle(batch: DataFrame) -> None:
+        if filed:
+            filed.add(batch)
+        index.extend(batch)
+
+    return for_each_batch(tables.stream("submissions", schedule.batch_bytes), handle, schedule)
+
+
 def start_summary_refresh(
     tables: Tables, dashboard: Dashboard, schedule: Schedule
 ) -> StreamingQuery:

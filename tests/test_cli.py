@@ -84,6 +84,16 @@ def test_landed_posts_are_indexed_and_filed_and_then_searched(spark, run, tmp_pa
         assert rows_of(read_report(spark, f"{tmp_path}/{name}").select("post_id")) == [(1,), (2,)]
 
 
+def test_a_new_candidate_is_caught_up_on_from_a_streamed_index(spark, run, tmp_path, capsys):
+    spark.read.parquet(f"{tmp_path}/submissions.parquet").write.parquet(f"{tmp_path}/landing")
+    kept = "--index @/index --sightings @/filed"
+    run(f"stream-index --table submissions @/landing {kept} --checkpoint @/progress")
+    run("ingest-indexed --table submissions @/filed --index @/index --store @/store --only cy Cy")
+    assert "rows_read=1, hits=1, keys_matched=1, keys_added=1" in capsys.readouterr().out
+    stored = PostStore(spark, f"{tmp_path}/store").read()
+    assert rows_of(stored.select("candidate", "text")) == [("Cy", "Cy is good")]
+
+
 def test_withdrawn_posts_leave_the_index_and_the_filed_sightings(spark, run, tmp_path, capsys):
     write_tables(tmp_path, submissions=[sighting(1, "Ada", "[removed]"), sighting(2, "Ada")])
     run("index --index @/index")

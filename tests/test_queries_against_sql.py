@@ -27,6 +27,7 @@ STATEMENTS = {
     store.create_post_store: store_sql.CREATE_POST_STORE,
     store.live_ingest: store_sql.LIVE_INGEST,
     store.capped_live_ingest: store_sql.CAPPED_LIVE_INGEST,
+    store.indexed_live_ingest: store_sql.CAPPED_LIVE_INGEST,
     store.ingest_with_key_table: store_sql.LIVE_INGEST,
     store.archive_backfill: store_sql.ARCHIVE_BACKFILL,
     store.history_backfill: store_sql.HISTORY_BACKFILL,
@@ -98,6 +99,7 @@ STATEMENTS = {
     insights.opinion_filter_funnel: insights_sql.OPINION_FILTER_FUNNEL,
     insights.author_balanced_approval: insights_sql.AUTHOR_BALANCED_APPROVAL,
     streams.stream_ingest: store_sql.LIVE_INGEST,
+    streams.stream_search_index: search_sql.WORD_INDEX,
     streams.stream_ingest_and_publish: store_sql.INGEST_AND_PUBLISH,
     streams.stream_archive_backfill: streams_sql.ARCHIVE_BACKFILL_BY_ARRIVAL,
     streams.stream_summary_refresh: store_sql.REFRESH_SUMMARY,
@@ -171,6 +173,7 @@ def test_with_a_very_long_catalog(spark, tmp_path, query):
     store.incremental_summary_merge,
     store.store_gap_ranges,
     store.erase_deleted_posts,
+    store.indexed_live_ingest,
     search.maintain_search_index,
     search.indexed_catalog_match,
     search.erase_indexed_posts,
