@@ -93,8 +93,8 @@ class SearchIndex:
         """The rows of :func:`hustings.operators.search.match_posts` for all indexed posts.
 
         All queries are answered together, so a changed catalog can be tried on the whole history
-        without reading a text. The entries of a word are read once however many queries use it,
-        and shuffled only for about the posts that hold the rarest word of some query.
+        without reading a text. The entries of its words are scanned three times, however many
+        queries share them, and shuffled only for about the posts that hold a query's rarest word.
         """
         queries = usable_queries(catalog)
         entries = self._entries_of(queries, days)
@@ -128,7 +128,10 @@ class SearchIndex:
         return indexed
 
     def erase(self, posts: DataFrame) -> int:
-        """:meth:`withdraw` posts, and rewrite the index if its files hold any withdrawn post."""
+        """:meth:`withdraw` posts, and rewrite the index if it holds any withdrawn post.
+
+        Words that a stopped extension left behind cause no rewrite, but go with the next one.
+        """
         withdrawn = self.withdraw(posts)
         if not self._posts.read().where("fetched_at IS NULL AND replaces IS NOT NULL").isEmpty():
             self.compact()
