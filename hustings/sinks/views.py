@@ -4,8 +4,7 @@ A view that other sessions can read must be SQL text, so the figures of
 :mod:`hustings.operators.approval` are stated here once more. The tests hold the two together.
 
 Each view's date is a column of the store's files and not an expression, so a filter on it reaches
-the scan. A month, or one day or week, opens only its folders. A range of days or weeks reads the
-footers of the other files too, but none of their rows.
+the scan. Any choice of days, weeks or months opens only the folders that can hold them.
 """
 
 from hustings.functions.dates import DAILY, MONTHLY, WEEKLY
@@ -15,6 +14,8 @@ from hustings.sinks.catalog import expose, quoted
 from hustings.sinks.post_store import PostStore
 
 POSTS_VIEW = "post_store"
+# These 36,525 days are broadcast. Posts of other times count too, but their folders are all opened.
+_FIRST_DAY, _LAST_DAY = "DATE '2000-01-01'", "DATE '2099-12-31'"
 
 
 def define_views(store: PostStore, database: str | None = None) -> None:
@@ -35,18 +36,15 @@ def define_views(store: PostStore, database: str | None = None) -> None:
 
 
 def _statements(posts: str) -> dict[str, str]:
-    # Always true. Given a day or a week, Catalyst folds this into a choice of folders.
-    in_their_folders = """
-        posted_month <=> trunc(posted_on, 'month') AND (posted_month IS NULL OR
-        posted_month >= trunc(posted_week, 'month') AND posted_month <= date_add(posted_week, 6))"""
-    sides = f"""
+    tallies = f"""
         SELECT candidate, posted_on AS date, posted_week, posted_month,
                if(polarity > 0, '{APPROVES}', '{DISAPPROVES}') AS opinion,
                sum(votes) AS votes, sum(if(polarity > 0, votes, -votes)) AS votes_opinion,
                sum(votes * bigint(rint(polarity * {POLARITY_SCALE}))) AS weight
         FROM {posts}
-        WHERE polarity != 0 AND subjectivity < {SUBJECTIVITY_CUTOFF} AND {in_their_folders}
+        WHERE polarity != 0 AND subjectivity < {SUBJECTIVITY_CUTOFF}
         GROUP BY ALL"""
+    sides = _through_calendar(tallies)
     dated = f"SELECT * FROM ({sides}) WHERE candidate IS NOT NULL AND posted_month IS NOT NULL"
     shares = f"""
         SELECT candidate, date, opinion, votes, votes_opinion,
@@ -63,16 +61,18 @@ def _statements(posts: str) -> dict[str, str]:
         SELECT * FROM (SELECT * EXCEPT ({", ".join(both)}), {", ".join(best)}
                        FROM ({shares}) WINDOW same_day AS (PARTITION BY candidate, date))
         WHERE votes > 0"""
+    # Weeks and months are summed from the very same rows, so that they share one scan when stacked.
+    days = f"""
+        SELECT candidate, date, posted_week, posted_month, sum(votes) AS total,
+               sum(if(opinion = '{APPROVES}' AND votes > 0, votes, 0)) AS credited
+        FROM ({dated}) GROUP BY candidate, date, posted_week, posted_month HAVING max(votes) > 0"""
 
     def of_periods(start: str, name: str) -> str:
         return f"""
             SELECT candidate, {start} AS {name},
                    {_ratio("sum(credited)", "sum(total)", 3)} AS votes_opinion_pct,
                    sum(total) AS total_votes
-            FROM (SELECT candidate, date, {start}, sum(votes) AS total,
-                         sum(if(opinion = '{APPROVES}' AND votes > 0, votes, 0)) AS credited
-                  FROM ({dated}) GROUP BY candidate, date, {start} HAVING max(votes) > 0)
-            GROUP BY ALL"""
+            FROM ({days}) GROUP BY ALL"""
 
     def stacked(periods: str, start: str, time_frame: str) -> str:
         return f"""
@@ -98,6 +98,26 @@ def _statements(posts: str) -> dict[str, str]:
     }
 
 
+def _through_calendar(rows: str) -> str:
+    """The same rows, stated so that a filter on ``date`` or ``posted_week`` chooses their months.
+
+    Catalyst cannot tell which months a range of days lies in. But it copies the filter across a
+    join to the calendar, and dynamic partition pruning then opens the months that are left there.
+    """
+    calendar = f"""
+        SELECT date, date_sub(date, dayofweek(date) - 1) AS posted_week,
+               trunc(date, 'month') AS posted_month
+        FROM (SELECT date_from_unix_date(int(id)) AS date
+              FROM range(unix_date({_FIRST_DAY}), unix_date({_LAST_DAY}) + 1, 1, 1))"""
+    is_covered = f"posted_month >= {_FIRST_DAY} AND posted_month <= {_LAST_DAY}"
+    return f"""
+        SELECT /*+ BROADCAST(calendar) */ * FROM ({rows}) AS filed
+        LEFT SEMI JOIN ({calendar}) AS calendar
+        ON filed.date = calendar.date AND filed.posted_week = calendar.posted_week
+           AND filed.posted_month = calendar.posted_month
+        UNION ALL SELECT * FROM ({rows}) WHERE ({is_covered}) IS NOT TRUE"""
+
+
 def _ratio(part: str, whole: str | int, decimals: int) -> str:
     exact = f"try_divide(CAST({part} AS DECIMAL(19, 0)), CAST({whole} AS DECIMAL(19, 0)))"
     return f"double(round({exact}, {decimals}))"

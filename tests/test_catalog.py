@@ -49,10 +49,15 @@ def year(spark, tmp_path_factory):
         ("daily_opinion", "date = '2024-06-29'", 1, 1),
         ("daily_shares", "date = '2024-06-29'", 1, 1),
         ("daily_approval", "date = '2024-06-29'", 1, 1),
-        ("daily_approval", "date >= '2024-12-25'", 12, 1),
+        ("daily_approval", "date >= '2024-12-25'", 1, 1),
+        ("daily_approval", "date BETWEEN '2024-02-25' AND '2024-03-02'", 2, 2),
+        ("daily_approval", "date IN ('2024-01-31', '2024-10-01')", 2, 2),
+        ("daily_shares", "year(date) = 2024 AND quarter(date) = 2", 3, 3),
         ("weekly_approval", "start_of_week = '2024-06-30'", 2, 2),
+        ("weekly_approval", "start_of_week < '2024-01-29'", 2, 2),
         ("monthly_approval", "month_year >= '2024-11-01'", 2, 2),
         ("all_time_frames", "date = '2024-09-01'", 3, 3),
+        ("all_time_frames", "date >= '2024-12-01'", 3, 3),
     ],
 )
 def test_a_filter_on_the_date_skips_the_other_months(
@@ -64,6 +69,22 @@ def test_a_filter_on_the_date_skips_the_other_months(
     assert_same_rows(found, VIEWS[view](day_tallies(year)).where(condition))
 
 
+def test_weeks_and_months_share_one_scan_when_stacked(spark, year):
+    assert scanned(spark.table("year.all_time_frames")).rows <= 2 * year.count()
+
+
+def test_posts_at_and_beyond_the_ends_of_the_calendar_count_once(spark, make_tables, tmp_path):
+    days = ["1969-07-20", "1999-12-31", "2000-01-01", "2099-12-31", "2100-01-01", None]
+    posts = make_tables(stored_posts=[post(at=day) for day in days]).stored_posts
+    store = PostStore(spark, tmp_path)
+    store.load(posts)
+    define_views(store, "ages")
+    for name in ("daily_opinion", "all_time_frames"):
+        for condition in ("true", "date >= '2099-12-27'"):
+            found, expected = spark.table(f"ages.{name}"), VIEWS[name](day_tallies(posts))
+            assert_same_rows(found.where(condition), expected.where(condition))
+
+
 def test_one_day_of_a_busy_month_reads_about_that_day(spark, tmp_path):
     store = PostStore(spark, tmp_path)
     store.load(history(spark, 0, 3_000))
