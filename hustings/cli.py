@@ -377,10 +377,13 @@ def _search_index(call: _Call) -> None:
     write_report(call.index.search(call.args.query, call.days_between), call.args.output).show()
 
 
-@_command("match-index", "--index", "--between", "--output")
+@_command("match-index", "--index", "--between", "--newest", "--output")
 def _match_index(call: _Call) -> None:
     """Find the posts that each catalog query matches, from the word index alone."""
-    write_report(call.index.match(call.tables.catalog, call.days_between), call.args.output).show()
+    index, catalog, days = call.index, call.tables.catalog, call.days_between
+    newest = call.args.newest
+    found = index.match(catalog, days) if newest is None else index.newest(catalog, newest, days)
+    write_report(found, call.args.output).show()
 
 
 @_command("file", "--sightings", "--compact")

@@ -52,9 +52,10 @@ def ingest_from_index(
     ``submissions``, which skips most other posts if it is a folder of filed sightings. A hit that
     it does not hold, such as an erased one, is counted but not stored.
     """
-    found = index.match(tables.catalog if catalog is None else catalog, days)
+    catalog = tables.catalog if catalog is None else catalog
+    found = index.match(catalog, days) if newest is None else index.newest(catalog, newest, days)
     with Workspace(tables.spark, "ingest") as workspace:
-        hits = workspace.save(found if newest is None else newest_hits(found, newest))
+        hits = workspace.save(found)
         fetched = workspace.save(seek(tables.submissions_for(days), hits, "post_id"))
         figures = score_and_store(live_posts(with_content(hits, fetched)), tables, store)
         return figures._replace(rows_read=fetched.count(), hits=hits.count())

@@ -88,14 +88,14 @@ def indexed_catalog_match(spark: SparkSession, data: Data) -> DataFrame:
 
 def newest_hits_per_query(spark: SparkSession, data: Data) -> DataFrame:
     """The 250 newest posts of every catalog query, as one live search returns them."""
-    return search.newest_hits(match_candidates(spark, data)).selectExpr(
-        "query_ord",
-        "hit_rank",
-        "candidate",
-        "post_id",
-        "timestamp_seconds(created_utc) AS posted_at",
-        "score AS votes",
-    )
+    return _as_search_result(search.newest_hits(match_candidates(spark, data)))
+
+
+def indexed_newest_hits(spark: SparkSession, data: Data) -> DataFrame:
+    """The same from a word index, which is read back in time only as far as each query needs."""
+    tables, index = Tables.of(spark, data), SearchIndex(spark, new_folder(spark, "index"))
+    index.extend(tables.submissions)
+    return _as_search_result(index.newest(tables.catalog))
 
 
 def top_hits_per_query_day(spark: SparkSession, data: Data) -> DataFrame:
@@ -137,3 +137,14 @@ def candidate_co_mentions(spark: SparkSession, data: Data) -> DataFrame:
 def candidate_centrality(spark: SparkSession, data: Data) -> DataFrame:
     """How central each candidate is in the discussion, from who is named together with whom."""
     return networks.candidate_centrality(match_candidates(spark, data))
+
+
+def _as_search_result(newest: DataFrame) -> DataFrame:
+    return newest.selectExpr(
+        "query_ord",
+        "hit_rank",
+        "candidate",
+        "post_id",
+        "timestamp_seconds(created_utc) AS posted_at",
+        "score AS votes",
+    )

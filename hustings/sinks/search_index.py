@@ -11,7 +11,9 @@ A withdrawn post is replaced by a blank row. That has no time of fetching and so
 sighting, which keeps the post out for good.
 """
 
+import math
 import secrets
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from hustings.functions.text import word_set, words
 from hustings.operators.catalog import usable_queries
 from hustings.operators.lookup import sift, without_keys
 from hustings.operators.posts import earliest_sightings
-from hustings.operators.search import join_queries, searched_text
+from hustings.operators.search import LIVE_SEARCH_LIMIT, join_queries, newest_hits, searched_text
 from hustings.operators.seeking import seek
 from hustings.operators.sizing import estimated_bytes, writer_count
 from hustings.scratch import Workspace, materialize
@@ -34,6 +36,8 @@ _ENTRY_BYTES, _POST_BYTES = 8, 80
 _MOST_SHELF_BITS = 12
 _MOST_LISTED_WORDS = 2_000
 _PAGE_ROWS = 1 << 12
+# The newest hits are first sought among so many posts for each, then among so many times more.
+_FIRST_POSTS_PER_HIT, _WIDENING = 32, 16
 
 
 class SearchIndex:
@@ -79,7 +83,7 @@ class SearchIndex:
         """
         asked = self._spark.range(1, numPartitions=1).select(word_set(F.lit(query_text)))
         terms = asked.first()[0]
-        entries = self._entries_of(asked.toDF("terms"), days).where(F.col("word").isin(terms))
+        entries = self._entries_of(asked.toDF("terms"), _in(days)).where(F.col("word").isin(terms))
         if len(terms) > 1:
             counts = dict(entries.groupBy("word").count().collect())
             rarest = min(terms, key=lambda term: counts.get(term, 0))
@@ -96,14 +100,31 @@ class SearchIndex:
         without reading a text. The entries of its words are scanned three times, however many
         queries share them, and shuffled only for about the posts that hold a query's rarest word.
         """
-        queries = usable_queries(catalog)
-        entries = self._entries_of(queries, days)
-        entries = sift(entries, sift(entries, _rarest_words(queries, entries), "word"), "post_id")
-        posts = entries.groupBy("post_id", "increment").agg(F.collect_set("word").alias("found"))
-        hits = materialize(join_queries(posts, catalog), "hits")
-        return hits.join(self._current(hits), ["post_id", "increment"]).select(
-            "post_id", "query_ord", "candidate", "author", "created_utc", "score", "fetched_at"
-        )
+        return self._match(catalog, _in(days))
+
+    def newest(
+        self, catalog: DataFrame, limit: int = LIVE_SEARCH_LIMIT, days: DayRange | None = None
+    ) -> DataFrame:
+        """The rows of :func:`hustings.operators.search.newest_hits` for those of :meth:`match`.
+
+        The search goes back in time by ever longer stretches, and a query drops out once it has its
+        hits. So a common name costs about its recent entries, however long the history is, and only
+        a query with fewer hits than ``limit`` reads all of its own. Choosing the stretches takes
+        one scan of the posts' times.
+        """
+        if limit < 1:
+            raise ValueError("at least one hit must be asked for")
+        with Workspace(self._spark, "newest") as workspace:
+            unfilled, kept = catalog, None
+            for stretch in self._back_in_time(_in(days), limit * _FIRST_POSTS_PER_HIT):
+                hits = self._match(unfilled, stretch)
+                hits = hits if kept is None else hits.union(kept.drop("hit_rank"))
+                kept = workspace.save(newest_hits(hits, limit))
+                filled = kept.where(F.col("hit_rank") == limit)
+                unfilled = workspace.save(catalog.join(filled, "query_ord", "left_anti"))
+                if usable_queries(unfilled).isEmpty():
+                    break
+            return materialize(kept, "newest")
 
     def withdraw(self, posts: DataFrame) -> int:
         """Hide each ``post_id`` of a saved table for good, and say how many had been indexed.
@@ -158,14 +179,39 @@ class SearchIndex:
         self._entries.remove_own_obsolete()
         self._posts.remove_own_obsolete()
 
-    def _entries_of(self, queries: DataFrame, days: DayRange | None) -> DataFrame:
+    def _match(self, catalog: DataFrame, in_time: Column) -> DataFrame:
+        queries = usable_queries(catalog)
+        entries = self._entries_of(queries, in_time)
+        entries = sift(entries, sift(entries, _rarest_words(queries, entries), "word"), "post_id")
+        posts = entries.groupBy("post_id", "increment").agg(F.collect_set("word").alias("found"))
+        hits = materialize(join_queries(posts, catalog), "hits")
+        return hits.join(self._current(hits), ["post_id", "increment"]).select(
+            "post_id", "query_ord", "candidate", "author", "created_utc", "score", "fetched_at"
+        )
+
+    def _back_in_time(self, in_time: Column, first_posts: int) -> list[Column]:
+        """Conditions that divide a time into stretches, newest first.
+
+        They are measured in posts, so neither an outage nor a wrongly dated post wastes one.
+        """
+        time = F.col("created_utc")
+        times = self._posts.read().where(in_time).select(time)
+        first_share = min(first_posts / max(times.count(), 1), 1)
+        steps = range(math.ceil(-math.log(first_share, _WIDENING)))
+        older = [max(1 - first_share * _WIDENING**step, 0.0) for step in steps]
+        found = times.select(F.percentile_approx(time, older)).first()[0] if older else None
+        if not (cuts := sorted(set(found or []), reverse=True)):
+            return [in_time]
+        between = ((time >= start) & (time < end) for end, start in pairwise(cuts))
+        return [in_time & stretch for stretch in (time >= cuts[0], *between, time < cuts[-1])]
+
+    def _entries_of(self, queries: DataFrame, in_time: Column) -> DataFrame:
         """The entries of all the queries' ``terms``, and few others.
 
         The words and their shelves are named to the scan, unless they are so many that most
         shelves hold one.
         """
-        entries = self._entries.read()
-        entries = entries.where(days.holds("created_utc")) if days else entries
+        entries = self._entries.read().where(in_time)
         wanted = queries.select(F.explode("terms").alias("word"))
         homes = F.array(*(_shelf(F.col("word"), bits) for bits in range(_MOST_SHELF_BITS + 1)))
         listed = wanted.select("word", homes.alias("shelves")).take(_MOST_LISTED_WORDS + 1)
@@ -223,5 +269,9 @@ def _rarest_words(queries: DataFrame, entries: DataFrame) -> DataFrame:
     return counted.groupBy("terms").agg(rarest).drop("terms")
 
 
+def _in(days: DayRange | None) -> Column:
+    return days.holds("created_utc") if days else F.lit(True)
+
+
 def _posted_at() -> Column:
     return F.timestamp_seconds("created_utc").alias("posted_at")

@@ -59,6 +59,7 @@ STATEMENTS = {
     search.erase_filed_posts: search_sql.SIGHTINGS_AFTER_ERASURE,
     search.match_candidates: search_sql.MATCH_CANDIDATES,
     search.newest_hits_per_query: search_sql.NEWEST_HITS_PER_QUERY,
+    search.indexed_newest_hits: search_sql.NEWEST_HITS_PER_QUERY,
     search.top_hits_per_query_day: search_sql.TOP_HITS_PER_QUERY_DAY,
     search.filed_top_hits_per_day: search_sql.TOP_HITS_PER_QUERY_DAY,
     search.query_yield: search_sql.QUERY_YIELD,
@@ -176,6 +177,7 @@ def test_with_a_very_long_catalog(spark, tmp_path, query):
     store.indexed_live_ingest,
     search.maintain_search_index,
     search.indexed_catalog_match,
+    search.indexed_newest_hits,
     search.erase_indexed_posts,
     search.erase_filed_posts,
     search.filed_top_hits_per_day,

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from hustings import schemas
 from hustings.functions.dates import DayRange
-from hustings.operators.search import match_posts, search
+from hustings.operators.catalog import single_query
+from hustings.operators.search import match_posts, newest_hits, search
 from hustings.queries.search_sql import WORD_INDEX
 from hustings.scratch import materialize
 from hustings.sinks import search_index
@@ -86,6 +87,7 @@ def test_a_search_reads_about_its_own_entries_and_hits(spark, tmp_path):
         one_day = index.search("ada", DayRange(date(2024, 2, 1), date(2024, 2, 1)))
         asked = [(1, "Ada", "Ada run77"), (2, "Ada", "ada run9000"), (3, "Bo", "ada nowhere")]
         matched = index.match(spark.createDataFrame(asked, schemas.CATALOG))
+        newest = index.newest(single_query(spark, "ada", "Ada"), 50)
     assert [found.count() for found in (rare, with_common, one_day)] == [10, 10, 1_000]
     assert scanned(plans[0]).rows < 10_000 and scanned(plans[0]).files <= 2 < len(files) / 3
     assert scanned(rare).rows < 5_000
@@ -93,6 +95,29 @@ def test_a_search_reads_about_its_own_entries_and_hits(spark, tmp_path):
     assert scanned(plans[2]).rows < 15_000
     assert rows_of(matched.groupBy("query_ord").count()) == [(1, 10), (2, 10)]
     assert sum(rows for _, rows in shuffles(plans[3])) < 200 and scanned(matched).rows < 10_000
+    assert rows_of(newest.select("post_id")) == [(n,) for n in range(posts - 50, posts)]
+    assert len(plans) == 6 and scanned(plans[4]).rows < posts / 8
+
+
+def test_the_newest_hits_are_those_of_a_scan_wherever_time_is_cut(make_tables, tmp_path):
+    """Posts share their second in threes. Of Ada's newest, one is withdrawn and one replaced."""
+    titles = {0: "Cy", 1: "Bo", 30: "Bo", 31: "Bo", 32: "Bo", 58: "Ada Bo"}
+    landed = [sighting(n, titles.get(n, "Ada"), at=f"2024-06-{n // 3 + 1:02}") for n in range(60)]
+    delayed = [sighting(57, "Cy", at="2024-06-02")]
+    catalog = [(1, "Ada", "ada"), (2, "Bo", "bo"), (3, "Cy", "cy"), (4, None, "ada"), (5, "Di", "")]
+    tables = make_tables(submissions=landed[:59] + delayed, entity_queries=catalog)
+    index = SearchIndex(tables.spark, tmp_path)
+    for batch in (landed, delayed):
+        index.extend(make_tables(submissions=batch).submissions)
+    index.withdraw(make_tables(submissions=landed[59:]).submissions)
+    hits = match_posts(tables.submissions, tables.catalog)
+    days = DayRange(date(2024, 6, 11), date(2024, 6, 12))
+    with mock.patch.object(search_index, "_FIRST_POSTS_PER_HIT", 1):
+        assert_same_rows(index.newest(tables.catalog, 3), newest_hits(hits, 3))
+        of_days = newest_hits(hits.where(days.holds("created_utc")), 2)
+        assert_same_rows(index.newest(tables.catalog, 2, days), of_days)
+    with pytest.raises(ValueError, match="at least one hit"):
+        index.newest(tables.catalog, 0)
 
 
 def test_a_withdrawn_post_is_hidden_at_once_and_for_good(make_tables, tmp_path):
