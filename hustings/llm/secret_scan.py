@@ -71,9 +71,11 @@ def find_secrets(
     start and then by rule, and those of different rules may overlap. A null or empty text has none,
     and the package's rules for odd rows apply.
 
-    ``postings`` is a saved :func:`trigram_index.posting_lists` of these documents. Without it, an
-    index of just the trigrams that the rules ask for is built first. Texts are shuffled only if the
-    candidates are too many to broadcast, and then mainly those of the candidates.
+    ``postings`` is a saved :func:`trigram_index.posting_lists` of these documents. A document that
+    it lacks is a candidate for no rule, so append :func:`trigram_index.missing_postings` whenever
+    the corpus has changed. Without it, an index of just the trigrams that the rules ask for is
+    built first. Texts are shuffled only if the candidates are too many to broadcast, and then
+    mainly those of the candidates.
     """
     if not rules:
         raise ValueError("there must be a rule to scan for")

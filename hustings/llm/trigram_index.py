@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 from hustings.llm.documents import whole_text
 from hustings.llm.spans import let
 from hustings.llm.trigram_queries import Query
+from hustings.operators.lookup import sift
+from hustings.operators.sizing import broadcast_if_small
+from hustings.scratch import materialize
 
 SHARD_DOCUMENTS = 1024
 # A longer text is read in pieces that overlap by two characters, which bounds a row's memory.
 _PIECE_CHARS = 1 << 16
 # Up to about so many trigrams are found sooner one by one than by a pattern tried at every place.
 _MOST_SOUGHT_SINGLY = 200
+# In an index of all trigrams, this one lists every document of its shard.
+_ROLL = ""
 
 
 def document_hash() -> Column:
@@ -44,6 +49,8 @@ def posting_lists(
     is_long = F.octet_length("text") > _PIECE_CHARS
     pieces = F.when(is_long, F.regexp_extract_all(whole_text(), overlapping, 1))
     trigrams = _trigrams_of(F.col("piece"), None if vocabulary is None else sorted(vocabulary))
+    if vocabulary is None:
+        trigrams = F.array_append(trigrams, _ROLL)
     return (
         docs.select(document_hash().alias("document"), "text")
         .select("document", F.explode_outer(pieces.otherwise(F.array(whole_text()))).alias("piece"))
@@ -58,6 +65,27 @@ def posting_lists(
     )
 
 
+def missing_postings(
+    docs: DataFrame, postings: DataFrame, shard_documents: int = SHARD_DOCUMENTS
+) -> DataFrame:
+    """What to append to a saved index of all trigrams so that it covers ``docs``.
+
+    Only new and edited documents are cut into trigrams, and they get shards of their own, so no
+    saved list changes. An index that is current gives no rows. The postings of documents that are
+    gone stay, and match nothing. A document counts as indexed if its 64-bit hash is.
+    """
+    rolls = postings.where(F.col("trigram") == _ROLL)
+    last_shard = rolls.agg(F.max("shard")).first()[0]
+    if last_shard is None and not postings.isEmpty():
+        raise ValueError("only an index of all trigrams can be extended")
+    keyed = docs.select("doc_id", "text", document_hash().alias("document"))
+    unlisted = keyed.select("document").subtract(rolls.select(F.explode("documents")))
+    due = materialize(unlisted, "unindexed")
+    new = sift(keyed, due, "document").join(broadcast_if_small(due), "document", "left_semi")
+    shard = F.col("shard") + (0 if last_shard is None else last_shard + 1)
+    return posting_lists(new, shard_documents=shard_documents).withColumn("shard", shard)
+
+
 def candidates(postings: DataFrame, queries: Mapping[int, Query]) -> DataFrame:
     """Each ``document`` that satisfies any of the numbered queries, and those ``numbers``.
 
