@@ -1,13 +1,21 @@
-"""Which fields the archive's posts carry, to show what parsing by the declared schema drops."""
+"""The fields that the archive's posts carry beyond the declared ones, and approval by them."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hustings import schemas
+from hustings.functions.dates import DayRange
+from hustings.functions.exact import share
+from hustings.functions.opinion import is_opinion
+from hustings.operators.approval import vote_sums
+from hustings.operators.posts import archive_posts
+from hustings.operators.sentiment import WordLists, text_scores
 from hustings.scratch import Workspace, materialize
 from hustings.session import temporary_settings
-from hustings.sources.archive import VARIANT_SETTINGS, whole_items
+from hustings.sources.archive import VARIANT_SETTINGS, Field, archive_items, whole_items
 
 _POST = ["response_id", "item_no"]
 
@@ -34,6 +42,31 @@ def field_inventory(responses: DataFrame) -> DataFrame:
         return materialize(_tallies(spark.read.schema(columns).parquet(*levels)), "fields")
 
 
+def approval_by_fields(
+    responses: DataFrame,
+    word_lists: WordLists,
+    days: DayRange,
+    by: Mapping[str, Field],
+    summed: Mapping[str, Field] | None = None,
+) -> DataFrame:
+    """Each candidate's ``approval`` for each value of the fields ``by``, which the store lacks.
+
+    It counts the opinions among the posts that a backfill of the days would give an empty store,
+    and adds up their ``summed`` fields. Posts without a field are grouped under null, so a
+    candidate's groups add up to the whole. Of equally good sightings of a post, the one with the
+    greatest fields counts.
+    """
+    spark, further = responses.sparkSession, {**by, **(summed or {})}
+    with temporary_settings(spark, VARIANT_SETTINGS), Workspace(spark, "fields") as workspace:
+        items = archive_items(responses, further)
+        posts = workspace.save(archive_posts(items, days, also_kept=list(further)))
+        scored = text_scores(posts, ["pk", "candidate", "votes", *further], word_lists)
+        sums = [*vote_sums(), *(F.sum(name).alias(name) for name in summed or {})]
+        groups = scored.where(is_opinion()).groupBy("candidate", *by).agg(*sums)
+        approval = share("approving_votes", "total_votes")
+        return materialize(groups.withColumn("approval", approval), "approval")
+
+
 def _members(nested: DataFrame) -> DataFrame:
     """The fields of each object ``value`` and the items of each array."""
 

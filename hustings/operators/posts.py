@@ -79,17 +79,20 @@ def history_posts(hits: DataFrame) -> DataFrame:
     return _one_per_key(hits.withColumn("text", backfill_text()), [F.desc("score"), "post_id"])
 
 
-def archive_posts(items: DataFrame, days: DayRange, by_arrival: bool = False) -> DataFrame:
+def archive_posts(
+    items: DataFrame, days: DayRange, by_arrival: bool = False, also_kept: Sequence[str] = ()
+) -> DataFrame:
     """One unscored post per key from the archive's items in a date range: the best-voted one.
 
     With ``by_arrival`` an earlier response beats a better score. A stream needs that rule, since
     the store keeps what came first and the result must not depend on where batches are cut.
     """
     wanted = F.col("title").isNotNull() & (F.col("score") > OWN_VOTE) & days.holds("created_utc")
-    best_first = [F.desc("score"), "text"]
+    best_first = [F.desc("score"), "text", *map(F.desc_nulls_last, also_kept)]
     return _one_per_key(
         items.where(wanted).withColumn("text", backfill_text()),
         ["response_id", *best_first] if by_arrival else best_first,
+        *also_kept,
     )
 
 

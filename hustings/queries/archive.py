@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.analytics import coverage
-from hustings.analytics.fields import field_inventory
+from hustings.analytics.fields import approval_by_fields, field_inventory
 from hustings.plans.backfill import quarantine_responses
 from hustings.queries.campaign import BACKFILL_DAYS
 from hustings.scratch import new_folder
 from hustings.sinks.quarantine import Quarantine
 from hustings.sinks.versioned import write_report
-from hustings.sources.archive import archive_items
+from hustings.sources.archive import Field, archive_items
 from hustings.sources.tables import Data, Tables
 
 
@@ -24,6 +24,14 @@ def archive_field_inventory(spark: SparkSession, data: Data) -> DataFrame:
     return write_report(inventory, new_folder(spark, "inventory"))
 
 
+def approval_by_forum(spark: SparkSession, data: Data) -> DataFrame:
+    """Each candidate's approval and comments in each forum, which only the archive's posts name."""
+    tables = Tables.of(spark, data)
+    by, summed = {"forum": Field("forum")}, {"comments": Field("num_comments", "BIGINT")}
+    responses = tables.archive_responses
+    return approval_by_fields(responses, tables.word_lists, BACKFILL_DAYS, by, summed)
+
+
 def quarantine_bad_responses(spark: SparkSession, data: Data, strict: bool = False) -> DataFrame:
     """Set unusable answers aside with a reason, and show which requests must be made again."""
     quarantine = Quarantine(spark, new_folder(spark, "quarantine"))

@@ -1,6 +1,7 @@
 """The results of the archive queries, stated in DuckDB SQL."""
 
-from hustings.queries.search_sql import in_backfill_range, instant
+from hustings.queries.scoring_sql import scored
+from hustings.queries.search_sql import POST_KEY, in_backfill_range, instant
 
 JUDGED_RESPONSES = """
     SELECT *, CASE WHEN coalesce(body, '') = '' THEN 'no_body'
@@ -22,6 +23,12 @@ PARSE_ARCHIVE_RESPONSES = f"""
            item ->> 'selftext' AS selftext
     FROM ({ARCHIVE_ITEMS})"""
 
+BACKFILL_ITEMS = f"""
+    SELECT * FROM ({PARSE_ARCHIVE_RESPONSES})
+    WHERE title IS NOT NULL AND score > 1 AND {in_backfill_range("created_utc")}"""
+BACKFILL_TEXT = """concat_ws(': ', title,
+    nullif(replace(replace(selftext, '[removed]', ''), '[deleted]', ''), ''))"""
+
 ARCHIVE_FIELD_INVENTORY = f"""
     WITH RECURSIVE found AS (
         SELECT response_id, item_no, NULL::TEXT AS route, item AS held, 'OBJECT' AS kind
@@ -39,6 +46,24 @@ ARCHIVE_FIELD_INVENTORY = f"""
            min(response_id) AS first_response_id
     FROM found WHERE route IS NOT NULL GROUP BY ALL"""
 
+POSTS_WITH_FORUM = f"""
+    SELECT {POST_KEY} AS pk, candidate, forum, comments, score AS votes, text
+    FROM (SELECT *, {BACKFILL_TEXT} AS text FROM ({BACKFILL_ITEMS}))
+    JOIN (SELECT response_id, item_no, item ->> 'forum' AS forum,
+                 TRY_CAST(item ->> 'num_comments' AS BIGINT) AS comments
+          FROM ({ARCHIVE_ITEMS})) USING (response_id, item_no)
+    QUALIFY row_number() OVER (
+        PARTITION BY pk
+        ORDER BY score DESC, text, forum DESC NULLS LAST, comments DESC NULLS LAST) = 1"""
+
+APPROVAL_BY_FORUM = f"""
+    SELECT *, ((2000 * approving_votes + total_votes) // (2 * total_votes)) / 1000 AS approval
+    FROM (SELECT candidate, forum, count(*) AS posts,
+                 sum(if(polarity > 0, votes, 0))::BIGINT AS approving_votes,
+                 sum(votes)::BIGINT AS total_votes, sum(comments)::BIGINT AS comments
+          FROM ({scored(POSTS_WITH_FORUM, "pk")})
+          WHERE polarity != 0 AND subjectivity < 0.5 GROUP BY ALL)"""
+
 QUARANTINE_BAD_RESPONSES = f"""
     WITH judged AS ({JUDGED_RESPONSES})
     SELECT response_id, candidate, query_text, {instant("after_utc")}::DATE AS request_date, reason,

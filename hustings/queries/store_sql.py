@@ -9,7 +9,7 @@ from hustings.queries.approval_sql import (
     daily_approval,
     post_opinions,
 )
-from hustings.queries.archive_sql import PARSE_ARCHIVE_RESPONSES
+from hustings.queries.archive_sql import BACKFILL_ITEMS, BACKFILL_TEXT, PARSE_ARCHIVE_RESPONSES
 from hustings.queries.scoring_sql import LIVE_TEXT, scored
 from hustings.queries.search_sql import (
     BEST_HITS_PER_DAY,
@@ -68,12 +68,6 @@ def side(polarity: str, subjectivity: str) -> str:
                     ELSE 'ignored' END"""
 
 
-BACKFILL_ITEMS = f"""
-    SELECT * FROM ({PARSE_ARCHIVE_RESPONSES})
-    WHERE title IS NOT NULL AND score > 1 AND {in_backfill_range("created_utc")}"""
-BACKFILL_TEXT = """concat_ws(': ', title,
-    nullif(replace(replace(selftext, '[removed]', ''), '[deleted]', ''), ''))"""
-
 CREATE_POST_STORE = STORED_POSTS
 LIVE_INGEST = with_live_posts(STORED_POSTS)
 CAPPED_LIVE_INGEST = with_live_posts(STORED_POSTS, NEWEST_HITS)

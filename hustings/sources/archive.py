@@ -1,6 +1,8 @@
 """The raw JSON answers of the archive search service, good and bad."""
 
 import secrets
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +24,27 @@ VARIANT_SETTINGS = {
 _SEAL = f"seal_{secrets.token_hex(8)}"
 
 
+class Field(NamedTuple):
+    """A field beyond the declared ones: its path in a post, such as ``media.url``, and a type."""
+
+    path: str
+    sql_type: str = "STRING"
+
+
 def response_items() -> Column:
     """The ``data`` array of a ``body``, or null unless the body is a whole JSON object with one."""
     return _whole_object(f"data ARRAY<STRUCT<{schemas.ARCHIVE_ITEM}>>")["data"]
 
 
-def archive_items(responses: DataFrame) -> DataFrame:
-    """One typed row per post in the usable responses. The others give no rows."""
-    numbered = F.posexplode(response_items()).alias("item_no", "item")
+def archive_items(responses: DataFrame, further: Mapping[str, Field] | None = None) -> DataFrame:
+    """One typed row per post in the usable responses. The others give no rows.
+
+    Each of the ``further`` fields adds a column under its name, or replaces one. It is null where
+    the field is missing or cannot be cast, so asking for one never loses a post. Compute them under
+    ``VARIANT_SETTINGS``, or they are also null throughout a response that repeats a name.
+    """
+    items = _with_further(response_items(), further) if further else response_items()
+    numbered = F.posexplode(items).alias("item_no", "item")
     return (
         spread(responses)
         .select("response_id", "candidate", numbered)
@@ -43,8 +58,7 @@ def whole_items(responses: DataFrame) -> DataFrame:
 
     Compute them under ``VARIANT_SETTINGS``, or a response that repeats a name gives no rows.
     """
-    document = F.try_parse_json(F.when(response_items().isNotNull(), F.col("body")))
-    items = F.posexplode(F.try_variant_get(document, "$.data", "array<variant>"))
+    items = F.posexplode(_variant_items(F.when(response_items().isNotNull(), F.col("body"))))
     return spread(responses).select("response_id", "candidate", items.alias("item_no", "item"))
 
 
@@ -59,6 +73,20 @@ def with_failure_reason(responses: DataFrame) -> DataFrame:
     return spread(responses).withColumn("reason", reason)
 
 
+def _variant_items(body: Column) -> Column:
+    return F.try_variant_get(F.try_parse_json(body), "$.data", "array<variant>")
+
+
+def _with_further(items: Column, further: Mapping[str, Field]) -> Column:
+    def extended(item: Column, whole: Column) -> Column:
+        for name, field in further.items():
+            value = F.try_variant_get(whole, f"$.{field.path}", field.sql_type)
+            item = item.withField(f"`{name}`", value)
+        return item
+
+    return F.zip_with(items, F.coalesce(_variant_items(F.col("body")), F.array()), extended)
+
+
 def _whole_object(fields: str) -> Column:
     """The body as a struct of ``fields``, or null unless it is one complete JSON object.
 

@@ -1,9 +1,13 @@
 import json
 import random
 from collections import defaultdict
+from datetime import date
 
-from hustings.analytics.fields import field_inventory
-from tests.support import response, rows_of
+from hustings.analytics.fields import approval_by_fields, field_inventory
+from hustings.functions.dates import DayRange
+from hustings.session import temporary_settings
+from hustings.sources.archive import VARIANT_SETTINGS, Field, archive_items
+from tests.support import assert_same_rows, item, response, rows_of
 
 DECLARED = {"post_id", "author", "created_utc", "score", "title", "selftext"}
 TYPES = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
@@ -56,3 +60,34 @@ def test_the_inventory_equals_a_walk_through_every_post(make_tables):
     responses = [response(*numbered) for numbered in enumerate([*made, *BODIES, None, ""])]
     found = field_inventory(make_tables(archive_responses=responses).archive_responses)
     assert rows_of(found) == sorted(expected)
+
+
+def test_further_fields_become_columns_and_never_cost_a_post(spark, make_tables):
+    posts = [{"n": 3, "media": {"sizes": [1, 2]}}, {"n": "many", "media": "none"}, {"n": None}, {}]
+    bodies = [posts, '{"data": [{"n": 1, "n": 2}]}', *BODIES, None]
+    responses = [response(*numbered) for numbered in enumerate(bodies)]
+    responses = make_tables(archive_responses=responses).archive_responses
+    further = {"n": Field("n", "INT"), "height": Field("media.sizes[1]", "DOUBLE")}
+    assert_same_rows(archive_items(responses, further).drop(*further), archive_items(responses))
+    with temporary_settings(spark, VARIANT_SETTINGS):
+        found = archive_items(responses, further).dropna("all", subset=list(further))
+        assert rows_of(found.select("response_id", *further)) == [(0, 3, 2.0), (1, 2, None)]
+
+
+def test_approval_by_a_field_counts_each_post_once_even_without_the_field(make_tables):
+    def in_forum(forum, replies, *arguments, **named):
+        return item(*arguments, **named) | {"forum": forum, "replies": replies}
+
+    first = [in_forum("news", 1, "good", score=2), in_forum("news", 5, "bad", author="bob")]
+    again = [item("good", score=9), in_forum("news", 4, "good", score=9)]
+    others = [item("bad", author="cat"), in_forum("chat", 7, "lovely", author="dan")]
+    responses = [response(*numbered) for numbered in enumerate([first, again, others])]
+    tables = make_tables(archive_responses=responses)
+    found = approval_by_fields(
+        tables.archive_responses,
+        tables.word_lists,
+        DayRange(date(2024, 6, 1), date(2024, 6, 30)),
+        by={"forum": Field("forum")},
+        summed={"replies": Field("replies", "INT")},
+    )
+    assert rows_of(found) == [("Ada", "news", 2, 9, 12, 9, 0.75), ("Ada", None, 1, 0, 3, None, 0.0)]

@@ -68,6 +68,7 @@ STATEMENTS = {
     search.candidate_co_mentions: search_sql.CANDIDATE_CO_MENTIONS,
     archive.parse_archive_responses: archive_sql.PARSE_ARCHIVE_RESPONSES,
     archive.archive_field_inventory: archive_sql.ARCHIVE_FIELD_INVENTORY,
+    archive.approval_by_forum: archive_sql.APPROVAL_BY_FORUM,
     archive.quarantine_bad_responses: archive_sql.QUARANTINE_BAD_RESPONSES,
     archive.rank_archive_posts: archive_sql.RANK_ARCHIVE_POSTS,
     archive.backfill_coverage: archive_sql.BACKFILL_COVERAGE,
@@ -133,6 +134,7 @@ def test_on_awkward_tables(spark, awkward_dir, query):
     store.history_backfill,
     store.erase_deleted_posts,
     archive.archive_field_inventory,
+    archive.approval_by_forum,
     search.match_candidates,
     scoring.score_polarity,
     scoring.score_subjectivity,
@@ -183,6 +185,7 @@ def test_with_a_very_long_catalog(spark, tmp_path, query):
     search.filed_top_hits_per_day,
     search.poll_cap_loss,
     archive.archive_field_inventory,
+    archive.approval_by_forum,
     archive.rank_archive_posts,
     scoring.evaluate_scorer,
     scoring.confusion_matrix,
