@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.llm.batches import annotate, bounds_of, lists_of
+from hustings.llm.dimension_scan import best_of_each
 from hustings.llm.documents import whole_text
 from hustings.operators.lookup import look_up
 from hustings.operators.ranking import top_k
@@ -40,6 +41,7 @@ _TERM_BYTES = re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower())
 # What a posting takes besides its term, and what a place in a heap takes.
 _POSTING_BYTES, _HEAP_ENTRY_BYTES = 24, 160
 _VALUES_AT_ONCE = 1 << 20
+_LAST_ID = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -138,19 +140,26 @@ class _Heaps:
     def __init__(self, items: np.ndarray, k: int):
         self._items, self._k = items, k
         self._heaps = [[] for _ in items]
-        # The least score that can still enter each heap.
+        # The least score that can still enter each heap, and the greatest id with which it can.
         self._floors = np.ones(len(items), np.int64)
+        self._floor_ids = np.full(len(items), _LAST_ID)
 
-    def offer(self, doc_ids: list[int | None], scores: np.ndarray) -> None:
+    def offer(self, doc_ids: pa.Array, scores: np.ndarray) -> None:
+        """Documents come in order of id. Of copies that tie, only the first few reach a heap."""
         cut = max(len(scores) - self._k, 0)
         bars = np.maximum(self._floors, np.partition(scores, cut, axis=0)[cut])
         docs, items = np.nonzero(scores >= bars)
-        for doc, item, score in zip(docs.tolist(), items.tolist(), scores[docs, items].tolist()):
-            heap, doc_id = self._heaps[item], doc_ids[doc]
+        wins_tie = doc_ids.fill_null(_LAST_ID).to_numpy()[docs] <= self._floor_ids[items]
+        may_enter = wins_tie | (scores[docs, items] > self._floors[items])
+        docs, items = docs[may_enter], items[may_enter]
+        items, docs, best, _ = best_of_each(items, docs, scores[docs, items], self._k)
+        offers = zip(doc_ids.take(docs).to_pylist(), items.tolist(), best.tolist())
+        for doc_id, item, score in offers:
+            heap = self._heaps[item]
             add = heapq.heappush if len(heap) < self._k else heapq.heappushpop
             add(heap, (score, -math.inf if doc_id is None else -doc_id, doc_id))
             if len(heap) == self._k:
-                self._floors[item] = heap[0][0]
+                self._floors[item], self._floor_ids[item] = heap[0][0], min(-heap[0][1], _LAST_ID)
 
     def contents(self) -> pa.RecordBatch:
         items = np.repeat(self._items, [len(heap) for heap in self._heaps])
@@ -166,9 +175,10 @@ def _stream_past(postings: DataFrame, docs: DataFrame, k: int, workspace: Worksp
         index = _ItemIndex(*shared.value)
         heaps, step = _Heaps(index.items, k), _VALUES_AT_ONCE // (len(index.items) + 1) + 1
         for batch in batches:
+            in_order = batch.sort_by("doc_id")
             for first in range(0, len(batch), step):
-                part = batch[first : first + step]
-                heaps.offer(part["doc_id"].to_pylist(), index.scores(part))
+                part = in_order[first : first + step]
+                heaps.offer(part["doc_id"], index.scores(part))
         yield heaps.contents()
 
     kept = workspace.save(docs.mapInArrow(fill_heaps, _KEPT))

@@ -1,9 +1,12 @@
+import heapq
 import math
 import random
 import re
 from collections import Counter
 from unittest import mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from hustings.llm import lexical_search, queries
@@ -84,6 +87,32 @@ def test_a_task_hands_on_only_its_heaps_however_many_documents_tie(spark):
     assert [row[2] for row in rows_of(found)] == [0, 2, 4, 6] and merged[0] <= 3 * 4
 
 
+def test_copies_that_lose_their_tie_never_reach_a_heap():
+    heaps = lexical_search._Heaps(np.arange(50), 4)
+    with mock.patch.object(heapq, "heappushpop", wraps=heapq.heappushpop) as displace:
+        for first in (1_000, 2_000, 0):
+            heaps.offer(pa.array(range(first, first + 1_000)), np.full((1_000, 50), 7))
+    assert set(heaps.contents()["doc_id"].to_pylist()) == {0, 1, 2, 3}
+    assert displace.call_count == 4 * 50
+
+
+@pytest.mark.parametrize("k", [1, 3, 12])
+def test_heaps_end_as_a_plain_sort_does_with_null_repeated_and_extreme_ids(k):
+    chance, heaps, offered = random.Random(k), lexical_search._Heaps(np.arange(300), k), []
+    for choice in ([None], [None, 2**63 - 1], [None, 5, 6], [5, 7, -(2**63)]):
+        ids = pa.array(chance.choices(choice, k=6), pa.int64()).sort()
+        scores = [chance.choices([0, 1, 2], [4, 3, 1], k=300) for _ in ids]
+        heaps.offer(ids, np.array(scores))
+        offered += zip(ids.to_pylist(), scores)
+    expected = [
+        (item, doc_id, -negated)
+        for item in range(300)
+        for negated, _, doc_id in sorted((-row[item], n is None, n) for n, row in offered)[:k]
+        if negated
+    ]
+    assert rows_of(pa.table(heaps.contents())) == rows_of(expected)
+
+
 def test_odd_documents_and_items(spark, odd_docs):
     docs = [tuple(row) for row in odd_docs.select("doc_id", "text").collect()]
     items = [(1, None), (2, ""), (3, "?!"), (4, "x" * 200_000), (None, "🙂 ANN"), (7, docs[3][1])]
