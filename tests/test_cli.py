@@ -103,6 +103,8 @@ def test_withdrawn_posts_leave_the_index_and_the_filed_sightings(spark, run, tmp
     printed = capsys.readouterr().out
     assert printed.count("erased 1 posts") == 2 and printed.count("/snapshot=1\n") == 3
     run("match-index --index @/index --output @/matched")
+    run("match-index --index @/index --newest 1 --output @/newest")
+    assert {row.hit_rank for row in read_report(spark, f"{tmp_path}/newest").collect()} == {1}
     run("search ada --table submissions @/filed --output @/found")
     for name in ("matched", "found"):
         assert {row.post_id for row in read_report(spark, f"{tmp_path}/{name}").collect()} == {2}
