@@ -1,6 +1,7 @@
 from datetime import date
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,19 @@ def entries(index):
     return rows_of(index.read().select("post_id", "word"))
 
 
+def written_entries(write):
+    """The rows of each write of entries that the call makes, and the shuffles that they take."""
+    seen, write_files = [], search_index._Entries._write_files
+
+    def watched(table, rows, path):
+        seen.append((rows.count(), sum(count for _, count in shuffles(rows))))
+        write_files(table, rows, path)
+
+    with mock.patch.object(search_index._Entries, "_write_files", watched):
+        write()
+    return seen
+
+
 def test_sightings_in_any_order_give_the_index_and_the_hits_of_a_scan(spark, awkward_dir, tmp_path):
     landed, index = Tables(spark, awkward_dir).submissions, SearchIndex(spark, tmp_path)
     for batch in batches_out_of_order(landed, ["post_id", "fetched_at"]):
@@ -135,3 +149,18 @@ def test_a_withdrawn_post_is_hidden_at_once_and_for_good(make_tables, tmp_path):
         for found in (index.search("tax"), index.match(tables.catalog)):
             assert rows_of(found.select("post_id").distinct()) == [(2,)]
         index.compact()
+
+
+def test_entries_are_shuffled_in_runs_and_filed_by_word_and_time(spark, tmp_path):
+    index = SearchIndex(spark, tmp_path, shelf_bytes=1 << 16)
+    scrambled = F.col("post_id") * 7_919 % 10_007
+    landed = forum(spark, 10_000).withColumns(
+        {"created_utc": scrambled, "selftext": F.lit(" Tax,  tax plan für 税 ")}
+    )
+    [(written, shuffled)] = written_entries(lambda: index.extend(landed))
+    assert written == 60_000 and shuffled < written / 10
+    files = [pq.ParquetFile(file).read() for file in tmp_path.glob("entries/**/*.parquet")]
+    assert sum(map(len, files)) == written
+    for file in files:
+        order = list(zip(file["word"].to_pylist(), file["created_utc"].to_pylist()))
+        assert order == sorted(order)
