@@ -11,7 +11,8 @@ class ByPostId(VersionedTable):
     """Each file is in order of ``post_id`` and has Bloom filters of it."""
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
-        rows.sortWithinPartitions("post_id").write.options(**seekable_by("post_id")).parquet(path)
+        writer = rows.sortWithinPartitions("post_id").write.options(**seekable_by("post_id"))
+        writer.parquet(path, compression="zstd")
 
 
 def in_id_ranges(posts: DataFrame, size: int) -> DataFrame:

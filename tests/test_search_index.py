@@ -10,7 +10,7 @@ from hustings.functions.dates import DayRange
 from hustings.operators.catalog import single_query
 from hustings.operators.search import match_posts, newest_hits, search
 from hustings.queries.search_sql import WORD_INDEX
-from hustings.scratch import materialize
+from hustings.scratch import Workspace, materialize
 from hustings.sinks import search_index
 from hustings.sinks.by_post_id import ByPostId
 from hustings.sinks.search_index import SearchIndex
@@ -164,3 +164,23 @@ def test_entries_are_shuffled_in_runs_and_filed_by_word_and_time(spark, tmp_path
     for file in files:
         order = list(zip(file["word"].to_pylist(), file["created_utc"].to_pylist()))
         assert order == sorted(order)
+
+
+def test_erasing_shuffles_no_entry_and_landing_again_no_known_text(
+    spark, tmp_path, nothing_is_small
+):
+    index, landed = SearchIndex(spark, tmp_path, shelf_bytes=1 << 13), forum(spark, 1_001)
+    landed = materialize(landed, "landed")
+    index.extend(landed.where("post_id < 1000"))
+    withdrawn = landed.where("post_id < 100").select("post_id")
+    assert written_entries(lambda: index.erase(withdrawn)) == [(6 * 900, 0)]
+    texts, save = [], Workspace.save
+
+    def watched(workspace, rows):
+        texts.extend(count for columns, count in shuffles(rows) if "selftext" in columns)
+        return save(workspace, rows)
+
+    with mock.patch.object(Workspace, "save", watched):
+        assert index.extend(landed) == 1
+    assert texts == [1]
+    assert_same_rows(index.search("ada a3"), search(landed.where("post_id >= 100"), "ada a3"))
