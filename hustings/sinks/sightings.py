@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hustings import schemas
 from hustings.functions.dates import DayRange, day_of_epoch, month_start
-from hustings.operators.lookup import without_keys
+from hustings.operators.lookup import sift, without_keys
 from hustings.operators.posts import SIGHTING
 from hustings.operators.seeking import seek, seekable_by
 from hustings.operators.sizing import broadcast_if_small, estimated_bytes, writer_count
@@ -46,7 +46,9 @@ class Sightings(VersionedTable):
             new = workspace.save(landed.join(broadcast_if_small(again), SIGHTING, "left_anti"))
             if new.isEmpty():
                 return
-            notes = workspace.save(_notes(known.union(new.select(dated))))
+            seen = known.union(new.select(dated))
+            moved = workspace.save(_at_several_times(seen))
+            notes = workspace.save(_notes(sift(seen, moved, "post_id")))
             rows = new.withColumn("filed_on", _day()).unionByName(notes, allowMissingColumns=True)
             tasks = writer_count(self.spark, estimated_bytes(new))
             self.append(rows.repartitionByRange(tasks, "filed_on", *SIGHTING))
@@ -93,6 +95,12 @@ class Sightings(VersionedTable):
         writer.options(**seekable_by("post_id")).partitionBy("filed_month").parquet(path)
 
 
+def _at_several_times(sightings: DataFrame) -> DataFrame:
+    """Each ``post_id`` that may need notes. Two numbers a post are cheaper to gather than a set."""
+    differ = F.min("created_utc") != F.max("created_utc")
+    return sightings.groupBy("post_id").agg(differ.alias("differ")).where("differ").drop("differ")
+
+
 def _notes(sightings: DataFrame) -> DataFrame:
     """Each post's first and last sighting, under the other days on which it has one."""
     sighting = F.struct("fetched_at", "created_utc")
