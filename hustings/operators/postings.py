@@ -57,14 +57,21 @@ def entries_per_bucket(posts: DataFrame, rows: int) -> np.ndarray:
 def in_even_tasks(runs: DataFrame, sizes: np.ndarray, shelves: int, tasks: int) -> DataFrame:
     """Lay the buckets end to end, shelf by shelf, and give each task an equal stretch of them.
 
-    The runs of a bucket are scattered over its stretch, so a word in every post is shared by
-    several tasks. A word's shelf must follow from its hash modulo ``shelves``, a power of two.
+    So that a search opens few files, a shelf of up to two shares stays whole, and so does a bucket
+    of up to one. The runs of a larger bucket are scattered over its stretch. A word's shelf must
+    follow from its hash modulo ``shelves``, a power of two.
     """
     buckets = np.argsort(np.arange(_BUCKETS) % shelves, kind="stable")
     widths = sizes[buckets] + 1
-    stretches = pa.table({"_bucket": buckets, "_end": widths.cumsum(), "_width": widths})
-    place = F.col("_end") - 1 - F.pmod(F.xxhash64("word", F.get("post_id", 0)), "_width")
-    task = F.floor(place / int(widths.sum()) * tasks).cast("int")
+    total, width = int(widths.sum()), F.col("_width")
+    shelf, per_shelf = buckets % shelves, widths.reshape(shelves, -1).sum(axis=1)
+    is_whole = (per_shelf <= 2 * total / tasks)[shelf]
+    ends = np.where(is_whole, (per_shelf.cumsum() - per_shelf // 2)[shelf], widths.cumsum())
+    widths[is_whole] = 1
+    stretches = pa.table({"_bucket": buckets, "_end": ends, "_width": widths})
+    scattered = F.pmod(F.xxhash64("word", F.get("post_id", 0)), width)
+    place = F.col("_end") - F.when(width > total / tasks, scattered + 1).otherwise(width / 2)
+    task = F.floor(place / total * tasks).cast("int")
     return (
         _with_bucket(runs)
         .join(F.broadcast(runs.sparkSession.createDataFrame(stretches)), "_bucket")

@@ -166,14 +166,13 @@ def test_entries_are_shuffled_in_runs_and_filed_by_word_and_time(spark, tmp_path
         assert order == sorted(order)
 
 
-def test_erasing_shuffles_no_entry_and_landing_again_no_known_text(
-    spark, tmp_path, nothing_is_small
-):
+def test_erasing_shuffles_no_entry_and_landing_again_no_known_text(spark, tmp_path, request):
     index, landed = SearchIndex(spark, tmp_path, shelf_bytes=1 << 13), forum(spark, 1_001)
     landed = materialize(landed, "landed")
     index.extend(landed.where("post_id < 1000"))
     withdrawn = landed.where("post_id < 100").select("post_id")
     assert written_entries(lambda: index.erase(withdrawn)) == [(6 * 900, 0)]
+    request.getfixturevalue("nothing_is_small")
     texts, save = [], Workspace.save
 
     def watched(workspace, rows):
@@ -184,3 +183,22 @@ def test_erasing_shuffles_no_entry_and_landing_again_no_known_text(
         assert index.extend(landed) == 1
     assert texts == [1]
     assert_same_rows(index.search("ada a3"), search(landed.where("post_id >= 100"), "ada a3"))
+
+
+def index_of_small_tasks(spark, folder, *batches):
+    """An index whose tasks take 5,000 entries each. No file may hold much more than that."""
+    index = SearchIndex(spark, folder)
+    with mock.patch.object(search_index, "_TASK_ENTRIES", 5_000):
+        for batch in batches:
+            index.extend(batch)
+        if len(batches) > 1:
+            index.compact()
+    files = folder.glob("entries/**/*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 12_000
+    return index
+
+
+def test_a_word_in_every_post_is_shared_by_tasks_and_gives_its_newest_hits(spark, tmp_path):
+    index = index_of_small_tasks(spark, tmp_path, forum(spark, 12_000))
+    newest = index.newest(single_query(spark, "ada", "Ada"), 3)
+    assert rows_of(newest.select("post_id")) == [(11_997,), (11_998,), (11_999,)]
