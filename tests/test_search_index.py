@@ -202,3 +202,9 @@ def test_a_word_in_every_post_is_shared_by_tasks_and_gives_its_newest_hits(spark
     index = index_of_small_tasks(spark, tmp_path, forum(spark, 12_000))
     newest = index.newest(single_query(spark, "ada", "Ada"), 3)
     assert rows_of(newest.select("post_id")) == [(11_997,), (11_998,), (11_999,)]
+
+
+def test_a_date_range_is_found_across_the_files_of_many_tasks(spark, tmp_path):
+    landed, days = forum(spark, 12_000), DayRange(date(2024, 1, 3), date(2024, 1, 9))
+    index = index_of_small_tasks(spark, tmp_path, landed)
+    assert_same_rows(index.search("ada a3", days), search(landed, "ada a3", days))
