@@ -208,3 +208,10 @@ def test_a_date_range_is_found_across_the_files_of_many_tasks(spark, tmp_path):
     landed, days = forum(spark, 12_000), DayRange(date(2024, 1, 3), date(2024, 1, 9))
     index = index_of_small_tasks(spark, tmp_path, landed)
     assert_same_rows(index.search("ada a3", days), search(landed, "ada a3", days))
+
+
+def test_a_catalog_is_matched_after_many_tasks_merged_the_extensions(spark, tmp_path):
+    landed = forum(spark, 12_000)
+    index = index_of_small_tasks(spark, tmp_path, *batches_out_of_order(landed, ["post_id"], 2))
+    catalog = spark.createDataFrame([(1, "Ada", "ada"), (2, "Bo", "ada b7")], schemas.CATALOG)
+    assert_same_rows(index.match(catalog), match_posts(landed, catalog))
