@@ -11,6 +11,8 @@ from hustings.functions.keys import author_or_deleted, post_key
 from hustings.functions.text import REMOVAL_NOTICES, backfill_text, live_text
 from hustings.operators.lookup import sift
 from hustings.operators.ranking import first_per_key
+from hustings.operators.sizing import rows_and_bytes, sort_shares, sorter_count
+from hustings.operators.skew import crowding_hashes
 
 # A post starts with its author's own vote; backfills keep only posts that got further.
 OWN_VOTE = 1
@@ -27,6 +29,22 @@ def earliest_sightings(submissions: DataFrame) -> DataFrame:
     return first_per_key(submissions, ["post_id"], ["fetched_at"])
 
 
+def earliest_in_bounded_tasks(submissions: DataFrame) -> DataFrame:
+    """The :func:`earliest_sightings`, from so many tasks that none sorts more as the input grows.
+
+    The rows are measured and dealt out first. Otherwise each scanning task would sort all the texts
+    of its files, only to drop a few. That is left to posts whose sightings would crowd a task.
+    """
+    rows, size = rows_and_bytes(submissions)
+    shares = sort_shares(size)
+    if shares > 1 and (hot := crowding_hashes(submissions, "post_id", rows / shares)):
+        is_hot = F.xxhash64("post_id").isin(hot)
+        firsts = earliest_sightings(submissions.where(is_hot))
+        submissions = submissions.where(~is_hot).union(firsts)
+    tasks = sorter_count(submissions.sparkSession, size)
+    return earliest_sightings(submissions.repartition(tasks, "post_id"))
+
+
 def latest_sightings(submissions: DataFrame) -> DataFrame:
     """Each post once, as it was when last fetched."""
     return first_per_key(submissions, ["post_id"], [F.desc("fetched_at")])

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 
 from hustings.operators.seeking import seekable_by
-from hustings.operators.sizing import writer_count
+from hustings.operators.sizing import sort_shares, writer_count
 from hustings.sinks.versioned import VersionedTable
 
+# About how many times larger rows are in a sort than on disk.
+_UNPACKING = 3
+
 
 class ByPostId(VersionedTable):
     """Each file is in order of ``post_id`` and has Bloom filters of it."""
@@ -17,4 +20,5 @@ class ByPostId(VersionedTable):
 
 def in_id_ranges(posts: DataFrame, size: int) -> DataFrame:
     """Deal rows of about ``size`` bytes out so that the files of one write do not overlap."""
-    return posts.repartitionByRange(writer_count(posts.sparkSession, size), "post_id")
+    tasks = max(writer_count(posts.sparkSession, size), sort_shares(size * _UNPACKING))
+    return posts.repartitionByRange(tasks, "post_id")

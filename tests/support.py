@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hustings.functions.keys import post_key
 from hustings.sources.tables import TABLE_SCHEMAS
@@ -154,6 +155,23 @@ def shuffles(rows: DataFrame) -> list[tuple[list[str], int]]:
     ]
 
 
+def held_while_scanning(rows: DataFrame) -> set[str]:
+    """Compute the rows, and give the columns that tasks sorted or grouped before any shuffle."""
+    return {
+        column.name()
+        for node in _executed(rows)
+        if node.nodeName().endswith(("Sort", "Aggregate"))
+        and node.collectLeaves().head().nodeName() != "ShuffleQueryStage"
+        for column in _each(node.output())
+    }
+
+
+def largest_task(rows: DataFrame) -> int:
+    """Compute the rows, and give the most of them that came from one task."""
+    tasks = rows.withColumn("_task", F.spark_partition_id()).toArrow()["_task"]
+    return max(tasks.value_counts().field("counts").to_pylist(), default=0)
+
+
 class Scanned(NamedTuple):
     files: int
     rows: int

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hustings import schemas
 from hustings.functions.dates import DayRange
+from hustings.operators import sizing
 from hustings.operators.catalog import single_query
 from hustings.operators.search import match_posts, newest_hits, search
 from hustings.queries.search_sql import WORD_INDEX
@@ -16,7 +17,17 @@ from hustings.sinks.by_post_id import ByPostId
 from hustings.sinks.search_index import SearchIndex
 from hustings.sources.tables import Tables
 from hustings.streaming.replay import batches_out_of_order
-from tests.support import assert_same_rows, forum, rows_of, run_sql, scanned, shuffles, sighting
+from tests.support import (
+    assert_same_rows,
+    forum,
+    held_while_scanning,
+    largest_task,
+    rows_of,
+    run_sql,
+    scanned,
+    shuffles,
+    sighting,
+)
 
 
 def entries(index):
@@ -215,3 +226,45 @@ def test_a_catalog_is_matched_after_many_tasks_merged_the_extensions(spark, tmp_
     index = index_of_small_tasks(spark, tmp_path, *batches_out_of_order(landed, ["post_id"], 2))
     catalog = spark.createDataFrame([(1, "Ada", "ada"), (2, "Bo", "ada b7")], schemas.CATALOG)
     assert_same_rows(index.match(catalog), match_posts(landed, catalog))
+
+
+@pytest.fixture
+def small_sorts(monkeypatch, nothing_is_small):
+    """A task sorts 128 KB, which is under 1,000 posts or 2,000 entries."""
+    monkeypatch.setattr(sizing, "_SORTED_BYTES", 1 << 17)
+
+
+def of_new_posts(index, landed, measure):
+    """Extend the index, and measure the step that picks the new posts and cuts them into words."""
+    seen, save = [], Workspace.save
+
+    def watched(workspace, rows):
+        if "words" in rows.columns:
+            seen.append(measure(rows))
+        return save(workspace, rows)
+
+    with mock.patch.object(Workspace, "save", watched):
+        index.extend(landed)
+    return seen[0]
+
+
+def test_indexing_and_searching_sort_a_bounded_share_in_each_task(spark, tmp_path, small_sorts):
+    index, landed = SearchIndex(spark, tmp_path), materialize(forum(spark, 12_000), "landed")
+    held, most = of_new_posts(index, landed, lambda r: (held_while_scanning(r), largest_task(r)))
+    assert "selftext" not in held and most < 1_100
+    assert max(pq.read_metadata(f).num_rows for f in tmp_path.glob("posts/**/*.parquet")) < 1_000
+    days = DayRange(date(2024, 1, 2), date(2024, 1, 11))
+    with mock.patch.object(search_index, "materialize", wraps=materialize) as saved:
+        found = index.search("ada", days)
+    hits = saved.call_args.args[0]
+    assert "increment" not in held_while_scanning(hits) and largest_task(hits) < 2_000
+    assert "title" not in held_while_scanning(found) and largest_task(found) < 1_000
+    assert_same_rows(found, search(landed, "ada", days))
+
+
+def test_a_post_that_is_seen_very_often_crowds_no_task(spark, tmp_path, small_sorts):
+    one_of_few = F.expr("CASE WHEN post_id < 100 THEN post_id WHEN post_id % 2 = 0 THEN 100 END")
+    landed = materialize(forum(spark, 6_000).withColumn("post_id", one_of_few), "landed")
+    index = SearchIndex(spark, tmp_path)
+    assert sum(count for _, count in of_new_posts(index, landed, shuffles)) < 120
+    assert_same_rows(index.search("ada"), search(forum(spark, 101), "ada"))
