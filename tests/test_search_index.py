@@ -268,3 +268,16 @@ def test_a_post_that_is_seen_very_often_crowds_no_task(spark, tmp_path, small_so
     index = SearchIndex(spark, tmp_path)
     assert sum(count for _, count in of_new_posts(index, landed, shuffles)) < 120
     assert_same_rows(index.search("ada"), search(forum(spark, 101), "ada"))
+
+
+def test_matching_a_catalog_sorts_a_bounded_share_in_each_task(spark, tmp_path, small_sorts):
+    index, landed = SearchIndex(spark, tmp_path), forum(spark, 6_000)
+    index.extend(landed)
+    catalog = spark.createDataFrame([(1, "Ada", "ada"), (2, "Bo", "ada a7")], schemas.CATALOG)
+    with mock.patch.object(search_index, "materialize", wraps=materialize) as saved:
+        matched = index.match(catalog)
+    hits = saved.call_args.args[0]
+    assert "increment" not in held_while_scanning(hits)
+    assert sum("author" in columns for columns, _ in shuffles(matched)) == 1
+    assert largest_task(matched) < 1_000
+    assert_same_rows(matched, match_posts(landed, catalog))
